@@ -1,0 +1,203 @@
+"""Readers of the order log that keep their progress as offsets, and reports on that progress."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatwarden.functions.times import micros_between
+from chatwarden.operators.frames import lookup
+from chatwarden.operators.records import decode_orders, is_valid
+from chatwarden.operators.scans import OFFSET_SLICES, number_rows, scan
+from chatwarden.sources.inputs import Dataset, read_log, read_table
+from chatwarden.sources.outputs import AppendTable
+from chatwarden.sources.schemas import BIGINT, ORDER_COMMITS, STRING, TIMESTAMP, schema_of
+from chatwarden.sources.scratch import scratch_folder
+
+BATCH_SIZE = 10
+
+# Each group gets a copy of every record, so this many can only come from a corrupt commit table.
+MAX_READER_GROUPS = 10_000
+
+_READER = ["reader_group", "log_partition"]
+_DECODED_RECORD = {
+    "log_partition": BIGINT,
+    "log_offset": BIGINT,
+    "status": STRING,
+    "order_id": STRING,
+    "username": STRING,
+    "created_at": TIMESTAMP,
+}
+BATCHED_RECORDS = schema_of(batch_no=BIGINT, **_DECODED_RECORD)
+RESUMED_RECORDS = schema_of(reader_group=STRING, **_DECODED_RECORD)
+BATCH_PROGRESS = schema_of(
+    log_partition=BIGINT,
+    batch_no=BIGINT,
+    first_offset=BIGINT,
+    last_offset=BIGINT,
+    n_records=BIGINT,
+    n_valid=BIGINT,
+    n_unreadable=BIGINT,
+    next_offset=BIGINT,
+)
+
+
+def _is_pending() -> Column:
+    return F.isnull("next_offset") | (F.col("log_offset") >= F.col("next_offset"))
+
+
+class BatchReader:
+    """Reads each partition of an order log in consecutive batches of a fixed size.
+
+    `records` holds what was read, with the valid orders and each kind of bad record in folders of
+    their own. `progress` has one row per batch, with the offset from which to go on.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, batch_size: int = BATCH_SIZE):
+        self.records = AppendTable(spark, f"{output}/records", BATCHED_RECORDS, ["status"])
+        self.progress = AppendTable(spark, f"{output}/progress", BATCH_PROGRESS)
+        self._batch_size = batch_size
+
+    def run(self, log: DataFrame, max_batches: int | None = None) -> None:
+        """Read on from the saved progress: to the end, or for `max_batches` in each partition."""
+        load = self.progress.next_load()
+        if self.records.folder(load).exists():
+            # The last run stopped between writing its records and saving its progress.
+            self._save_progress(load)
+            load += 1
+        self.records.append(load, decode_orders(self._next_batches(log, max_batches)))
+        self._save_progress(load)
+
+    def _next_batches(self, log: DataFrame, max_batches: int | None) -> DataFrame:
+        saved = (
+            self.progress.read()
+            .groupBy("log_partition")
+            .agg(F.max("next_offset").alias("next_offset"), F.count("*").alias("n_batches"))
+        )
+        pending = lookup(log, saved, ["log_partition"]).where(_is_pending())
+        numbered = number_rows(pending, ["log_partition"], "log_offset", "record_no")
+        if max_batches is not None:
+            numbered = numbered.where(F.col("record_no") <= max_batches * self._batch_size)
+        batch_in_run = F.floor((F.col("record_no") - 1) / self._batch_size)
+        return numbered.withColumn("batch_no", F.zeroifnull("n_batches") + batch_in_run)
+
+    def _save_progress(self, load: int) -> None:
+        batches = (
+            self.records.read([load])
+            .groupBy("log_partition", "batch_no")
+            .agg(
+                F.min("log_offset").alias("first_offset"),
+                F.max("log_offset").alias("last_offset"),
+                F.count("*").alias("n_records"),
+                F.count_if(is_valid()).alias("n_valid"),
+                F.count_if(~is_valid()).alias("n_unreadable"),
+                (F.max("log_offset") + 1).alias("next_offset"),
+            )
+        )
+        self.progress.append(load, batches)
+
+
+def read_order_batches(
+    spark: SparkSession, order_log: str, output: str, max_batches: int | None = None
+) -> DataFrame:
+    """Consume an order log in batches of ten, going on from the progress saved below `output`."""
+    reader = BatchReader(spark, output)
+    reader.run(read_log(spark, order_log), max_batches)
+    return reader.progress.read()
+
+
+def order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, bad records and saved progress of each batch of ten in the order log."""
+    order_log = Dataset(spark, data_dir).path("order_log")
+    return read_order_batches(spark, order_log, scratch_folder(spark, "order-batches"))
+
+
+def _for_each_group(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each record once for every `reader_group` that has committed anywhere."""
+    found = commits.select("reader_group").distinct().limit(MAX_READER_GROUPS + 1).collect()
+    if len(found) > MAX_READER_GROUPS:
+        raise ValueError(f"the commits name more than {MAX_READER_GROUPS} reader groups")
+    groups = F.lit([row.reader_group for row in found]).cast("array<string>")
+    return records.withColumn("reader_group", F.explode(groups))
+
+
+def _with_next_offset(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each record per group, with the group's `next_offset` there; null if it has none."""
+    in_force = commits.groupBy(*_READER).agg(
+        F.max_by("next_offset", "commit_no").alias("next_offset")
+    )
+    return lookup(_for_each_group(log, commits), in_force, _READER)
+
+
+def resume_readers(
+    spark: SparkSession, order_log: str, order_commits: str, output: str
+) -> DataFrame:
+    """Hand each reader group the records it has still to read, then commit past them.
+
+    Appends to `<output>/records` and `<output>/commits`, and returns the records of this run. The
+    new commits count in later runs, which therefore read only what has arrived since.
+    """
+    handed = AppendTable(spark, f"{output}/records", RESUMED_RECORDS)
+    saved = AppendTable(spark, f"{output}/commits", ORDER_COMMITS)
+    commits = read_table(spark, order_commits, ORDER_COMMITS).unionByName(saved.read())
+    load = saved.next_load()
+    pending = _with_next_offset(read_log(spark, order_log), commits).where(_is_pending())
+    handed.append(load, decode_orders(pending))
+    records = handed.read([load])
+    last_commit_no = commits.agg(F.max("commit_no")).scalar()
+    new_commits = (
+        records.groupBy(*_READER)
+        .agg((F.max("log_offset") + 1).alias("next_offset"))
+        .withColumn("commit_no", last_commit_no + 1 + F.monotonically_increasing_id())
+        .withColumn("committed_at", F.current_timestamp())
+    )
+    saved.append(load, new_commits)
+    return records
+
+
+def order_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each reader group gets when it restarts from its committed offsets."""
+    data = Dataset(spark, data_dir)
+    output = scratch_folder(spark, "order-resume")
+    return resume_readers(spark, data.path("order_log"), data.path("order_commits"), output)
+
+
+def order_reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reader group is behind in each partition of the order log."""
+    data = Dataset(spark, data_dir)
+    return (
+        _with_next_offset(data.read("order_log"), data.read("order_commits"))
+        .groupBy(*_READER, "next_offset")
+        .agg(
+            (F.max("log_offset") + 1).alias("end_offset"),
+            F.count_if(_is_pending()).alias("n_pending"),
+            F.min(F.when(_is_pending(), F.col("record_ts"))).alias("oldest_pending_ts"),
+        )
+    )
+
+
+def order_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every order record, how long each reader group took to commit past it.
+
+    Commits can rewind, so the first one past a record is not simply the next by offset. Walking
+    each partition from its end, it is the lowest-numbered commit met so far.
+    """
+    data = Dataset(spark, data_dir)
+    commits = data.read("order_commits")
+    passes = commits.groupBy(*_READER, (F.col("next_offset") - 1).alias("log_offset")).agg(
+        F.min(F.struct("commit_no", "committed_at")).alias("commit")
+    )
+    records = data.read("order_log").select("log_partition", "log_offset", "record_ts")
+    timeline = (
+        _for_each_group(records, commits)
+        .unionByName(passes, allowMissingColumns=True)
+        .withColumns({"from_end": -F.col("log_offset"), "is_record": F.isnotnull("record_ts")})
+    )
+    return (
+        scan(timeline, _READER, "from_end", {"commit": F.min}, OFFSET_SLICES, tiebreak=["is_record"])
+        .where("is_record")
+        .select(
+            *_READER,
+            "log_offset",
+            "commit.commit_no",
+            micros_between("record_ts", "commit.committed_at").alias("delay_micros"),
+        )
+    )
