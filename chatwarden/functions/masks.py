@@ -72,8 +72,10 @@ def search_terms(text: Column | str) -> Column:
     Characters that match each other always fold to the same string. The folding also merges some
     that do not, such as `ß` and `SS`, which costs no more than a needless try of an entry.
     """
-    pieces = F.concat_ws(" ", F.lit(""), F.regexp_extract_all(text, F.lit(r"(?U)\w+|[^\w ]+"), 0))
-    return F.split(F.upper(F.lower(F.replace(pieces, F.lit("İ"), F.lit("i")))), " ")
+    spaced = F.regexp_replace(text, r"(?U)[^ \w]+", " $0 ")
+    lowered = F.lower(F.replace(spaced, F.lit("İ"), F.lit("i")))
+    # Joining between the two steps also stops Catalyst from reducing them to a plain `upper`.
+    return F.split(F.upper(F.concat_ws(" ", F.lit(""), lowered)), " ")
 
 
 def anchor_term(entry: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatwarden.functions.times import SECOND
 
-_WHITE_SPACE = " \t\r\n"
+_WHITE_SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?\d[\d.eE+-]*+"
 _EPOCH_TIME = r"-?\d++(?:\.\d++)?(?:[eE][+-]?\d{1,3})?"
 _ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -21,7 +21,7 @@ _END_SECOND = 253_402_300_800
 
 def is_json_null(raw: Column) -> Column:
     """Whether a raw value is missing or the JSON null."""
-    return raw.isNull() | (F.btrim(raw, F.lit(_WHITE_SPACE)) == "null")
+    return raw.isNull() | raw.rlike(rf"^{_WHITE_SPACE}null{_WHITE_SPACE}\z")
 
 
 def parse_sealed(raw: Column) -> Column:
@@ -37,28 +37,26 @@ def parse_sealed(raw: Column) -> Column:
 def is_object(raw: Column, parsed: Column) -> Column:
     """Whether `raw` is exactly one JSON object without a repeated member name."""
     sealed = F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(raw))
-    return sealed & F.btrim(raw, F.lit(_WHITE_SPACE)).startswith("{")
-
-
-def member_type(parsed: Column, name: str) -> Column:
-    """The SQL type name of a member, such as `STRING`; null if the member is missing."""
-    return F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{name}", "variant"))
-
-
-def is_nested(type_name: Column) -> Column:
-    """Whether a `member_type` is `OBJECT<...>` or `ARRAY<...>`."""
-    return type_name.contains("<")
+    return sealed & (raw.startswith("{") | raw.rlike(rf"^{_WHITE_SPACE}\{{"))
 
 
 def member_text(parsed: Column, name: str) -> Column:
-    """A member as text. Numbers come back normalised, so `1.50` reads as `1.5`."""
+    """Any member as text. Numbers come back normalised, so `1.50` reads as `1.5`."""
     return F.try_variant_get(parsed, f"$[0].{name}", "string")
 
 
-def member_verbatim(raw: Column, name: str) -> Column:
-    """A member as text, with numbers as they were written. This parses `raw` a second time."""
+def is_nested(parsed: Column, name: str, text: Column) -> Column:
+    """Whether the member whose `member_text` is `text` is an object or an array; never null."""
+    type_name = F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{name}", "variant"))
+    return F.when(text.substr(1, 1).isin("{", "["), type_name != "STRING").otherwise(False)
+
+
+def verbatim(raw: Column, name: str, text: Column) -> Column:
+    """A `member_text` with numbers as they were written, which parses `raw` again for those."""
     quoted = F.regexp_replace(raw, rf'(\w"\s*:\s*)({_NUMBER})', '$1"$2"')
-    return F.try_variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
+    as_written = F.try_variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
+    is_numeric = text.between("-", ":") & text.rlike(rf"^{_NUMBER}\z") | text.endswith("Infinity")
+    return F.when(is_numeric, as_written).otherwise(text)
 
 
 def parse_time(text: Column) -> Column:
@@ -82,9 +80,3 @@ def json_object(**members: Column) -> Column:
     """Compact JSON with the members in the given order and nulls written out."""
     fields = [value.alias(name) for name, value in members.items()]
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-
-
-def append_number(json: Column, name: str, digits: Column) -> Column:
-    """Add a last, unquoted member to a flat object, keeping its digits exactly as given."""
-    member = F.concat(F.lit(f',"{name}":'), F.coalesce(digits, F.lit("null")), F.lit("}"))
-    return F.concat(F.btrim(json, F.lit("}")), member)

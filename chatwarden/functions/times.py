@@ -1,6 +1,7 @@
 """Time arithmetic in UTC that does not depend on the time zone of the session."""
 
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,7 +60,6 @@ def iso_shortest(time: Column | str) -> Column:
     return F.regexp_replace(iso_micros(time), r"(\.000)?000Z", "Z")
 
 
-def epoch_seconds_text(time: Column | str) -> Column:
-    """Epoch seconds with exactly nine decimals, such as `1772409600.250000000`."""
-    seconds = (F.unix_micros(time).cast("decimal(19,0)") / SECOND).cast("decimal(19,6)")
-    return F.concat(seconds.cast("string"), F.lit("000"))
+def epoch_seconds(time: Column | str) -> Column:
+    """Epoch seconds as an exact decimal with nine places."""
+    return (F.unix_micros(time).cast("decimal(19,0)") * Decimal("0.000001")).cast("decimal(22,9)")

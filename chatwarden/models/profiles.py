@@ -37,10 +37,9 @@ def sender_profiles(
     if senders.isEmpty():
         return senders.withColumn("profile_no", F.lit(0))
     points = _with_standard_scores(senders)
-    models = [
-        KMeans(k=profiles, seed=seed, tol=0.01, maxIter=60, predictionCol="profile_no").fit(points)
-        for seed in range(_STARTS)
-    ]
+    # The default solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=profiles, solver="row", tol=0.01, maxIter=60, predictionCol="profile_no")
+    models = [k_means.setSeed(seed).fit(points) for seed in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

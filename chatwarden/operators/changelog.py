@@ -75,8 +75,10 @@ class RuleHistory:
     def changes(self) -> DataFrame:
         """`(key, changed_at, is_active)` for every instant at which a key turns on or off."""
         record = F.struct("log_offset", switches_on().alias("on"))
+        # Without busy keys, one shuffle by key serves the grouping and every window after it.
+        records = self._records if self._has_busy_keys else self._records.repartition(self._key)
         instants = (
-            self._records.groupBy(self._key, F.col("record_ts").alias("changed_at"))
+            records.groupBy(self._key, F.col("record_ts").alias("changed_at"))
             .agg(F.max(record).alias("own"))
             .withColumns({"micros": F.unix_micros("changed_at"), "earlier": F.col("own")})
         )

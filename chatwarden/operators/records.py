@@ -5,17 +5,17 @@ null, `valid` for one strict JSON object whose known members are readable, else
 Unknown members are ignored and missing ones are null. All of this works on streams too.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.functions import strict_json
 from chatwarden.functions.keys import is_proper_order_id
-from chatwarden.functions.times import epoch_seconds_text, iso_micros
+from chatwarden.functions.times import epoch_seconds, iso_micros
 from chatwarden.operators.frames import evaluate_once
 
 VALID = "valid"
@@ -53,7 +53,7 @@ def is_valid() -> Column:
 
 def decode_messages(log: DataFrame) -> DataFrame:
     """Add `status` and the five message columns, which are null unless the record is valid."""
-    return _decode(log, MESSAGE, lambda members: F.lit(True))
+    return _decode(log, MESSAGE, is_usable=F.lit(True))
 
 
 def decode_orders(log: DataFrame) -> DataFrame:
@@ -61,55 +61,50 @@ def decode_orders(log: DataFrame) -> DataFrame:
 
     An id is lower-cased. It may be null, but any other improper id makes the record malformed.
     """
-
-    def has_usable_id(members: Column) -> Column:
-        return members["order_id"].isNull() | is_proper_order_id(members["order_id"])
-
+    has_usable_id = F.isnull("order_id") | is_proper_order_id("order_id")
     return _decode(log, ORDER, has_usable_id).withColumn("order_id", F.lower("order_id"))
 
 
 def encode(layout: Layout, iso_time: bool = False) -> Column:
     """A row as compact JSON, with its time as unquoted epoch seconds or as ISO-8601 text."""
     members = {member: F.col(column) for member, column in layout.strings.items()}
-    if iso_time:
-        members[layout.time_member] = iso_micros(layout.time_column)
-        return strict_json.json_object(**members)
-    seconds = epoch_seconds_text(layout.time_column)
-    return strict_json.append_number(strict_json.json_object(**members), layout.time_member, seconds)
-
-
-def _decode(log: DataFrame, layout: Layout, accepts: Callable[[Column], Column]) -> DataFrame:
-    raw, members, time = F.col("record_value"), F.col("_members"), F.col("_time")
-    rows = log.withColumn("_parsed", strict_json.parse_sealed(raw))
-    rows = evaluate_once(rows, "_members", _member_texts(raw, F.col("_parsed"), layout))
-    rows = evaluate_once(rows, "_time", strict_json.parse_time(members["time"]))
-    time_is_readable = members["time"].isNull() | strict_json.in_calendar(time)
+    members[layout.time_member] = (iso_micros if iso_time else epoch_seconds)(layout.time_column)
+    # Zero is the one number of seconds that the JSON writer gives an exponent.
+    time_is = f',"{layout.time_member}":'
+    json = strict_json.json_object(**members)
+    return F.replace(json, F.lit(f"{time_is}0E-9"), F.lit(f"{time_is}0.000000000"))
+
+
+def _decode(log: DataFrame, layout: Layout, is_usable: Column) -> DataFrame:
+    raw, parsed, time_text = F.col("record_value"), F.col("_parsed"), F.col("_time_text")
+    texts = {**layout.strings, layout.time_member: "_time_text"}
+    values = {
+        column: strict_json.verbatim(raw, member, F.col(column))
+        for member, column in layout.strings.items()
+    }
+    # The parser keeps decimals exact. Only a number that it shows with an exponent was rounded.
+    exact_time = F.when(
+        time_text.contains("E"), strict_json.verbatim(raw, layout.time_member, time_text)
+    ).otherwise(time_text)
+    checks = [
+        strict_json.is_object(raw, parsed),
+        *(~strict_json.is_nested(parsed, name, F.col(texts[name])) for name in layout.strings),
+        time_text.isNull() | strict_json.in_calendar(F.col(layout.time_column)),
+        is_usable,
+    ]
+    rows = (
+        log.withColumn("_parsed", strict_json.parse_sealed(raw))
+        .withColumns({column: strict_json.member_text(parsed, name) for name, column in texts.items()})
+        .withColumn("_time_text", exact_time)
+        .withColumn(layout.time_column, strict_json.parse_time(time_text))
+    )
+    fields = [*(value.alias(column) for column, value in values.items()), layout.time_column]
     status = (
-        F.when(members.isNotNull() & time_is_readable & accepts(members), VALID)
+        F.when(F.isnotnull("_record"), VALID)
         .when(strict_json.is_json_null(raw), EMPTY)
         .otherwise(MALFORMED)
     )
-    values = {column: members[column] for column in layout.strings.values()}
-    values[layout.time_column] = time
-    valid = is_valid()
-    return evaluate_once(rows, "status", status).select(
-        *log.columns,
-        "status",
-        *(F.when(valid, value).alias(column) for column, value in values.items()),
+    record = F.when(reduce(and_, checks), F.struct(*fields))
+    return evaluate_once(rows, "_record", record).select(
+        *log.columns, status.alias("status"), "_record.*"
     )
-
-
-def _member_texts(raw: Column, parsed: Column, layout: Layout) -> Column:
-    """A struct of the known members as text; null unless they are all scalars of one object."""
-    texts, nested = [], []
-    for member, column in layout.strings.items():
-        kind = strict_json.member_type(parsed, member)
-        text = F.when(kind != "STRING", strict_json.member_verbatim(raw, member))
-        texts.append(text.otherwise(strict_json.member_text(parsed, member)).alias(column))
-        nested.append(strict_json.is_nested(kind))
-    # A time in any other type has its exact value already, or is unreadable either way.
-    rounded = strict_json.member_type(parsed, layout.time_member) == "DOUBLE"
-    time = F.when(rounded, strict_json.member_verbatim(raw, layout.time_member))
-    texts.append(time.otherwise(strict_json.member_text(parsed, layout.time_member)).alias("time"))
-    unreadable = reduce(or_, nested, ~strict_json.is_object(raw, parsed))
-    return F.when(unreadable, None).otherwise(F.struct(*texts))

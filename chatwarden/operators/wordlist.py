@@ -21,6 +21,9 @@ from chatwarden.operators.frames import evaluate_once, lookup
 MAX_INLINE_ENTRIES = 20_000
 MAX_INLINE_ENTRY_LENGTH = 256
 
+# In a sparse index, most terms of a text are dismissed by their empty bucket.
+_BUCKETS_PER_RULE = 8
+
 
 class WordList:
     """Banned entries, applied to the `message_text` column of a batch DataFrame.
@@ -78,8 +81,7 @@ class WordList:
         if self._inline_index is None:
             rows = self._join_rules(messages)
         else:
-            filed = F.transform(search_terms("message_text"), self._inline_rules)
-            rows = messages.withColumn("_rules", F.flatten(filed))
+            rows = messages.withColumn("_rules", _rules_in_index(self._inline_index))
         rules = F.filter("_rules", _in_force) if self._dated else F.col("_rules")
         # Spark sorts strings by their UTF-8 bytes, which is the order of masking.
         candidates = F.sort_array(F.array_distinct(rules["entry"]))
@@ -96,14 +98,11 @@ class WordList:
         found = filed.limit(self._max_inline_entries + 1).collect()
         if len(found) > self._max_inline_entries or any(rule is None for _, rule in found):
             return None
-        buckets = [[] for _ in range(2 * len(found) + 1)]
+        buckets = [[] for _ in range(_BUCKETS_PER_RULE * len(found) + 1)]
         for anchor_hash, rule in found:
             buckets[anchor_hash % len(buckets)].append(rule.asDict())
-        return F.from_json(F.lit(json.dumps(buckets)), ArrayType(ArrayType(self._rules.schema)))
-
-    def _inline_rules(self, term: Column) -> Column:
-        bucket = F.get(self._inline_index, F.pmod(F.hash(term), F.size(self._inline_index)))
-        return F.filter(bucket, lambda rule: rule["anchor"] == term)
+        constant = json.dumps([bucket or None for bucket in buckets], ensure_ascii=False)
+        return F.from_json(F.lit(constant), ArrayType(ArrayType(self._rules.schema)))
 
     def _join_rules(self, messages: DataFrame) -> DataFrame:
         rows = messages.withColumn("_text_id", fingerprint("message_text"))
@@ -118,6 +117,19 @@ class WordList:
         return joined.withColumn("_rules", F.coalesce("_rules", F.array()))
 
 
+def _rules_in_index(index: Column) -> Column:
+    """The rules that are filed under the terms of the message's text."""
+
+    def bucket(term: Column) -> Column:
+        return F.get(index, F.pmod(F.hash(term), F.size(index)))
+
+    def filed_under(term: Column) -> Column:
+        return F.filter(bucket(term), lambda rule: rule["anchor"] == term)
+
+    terms = F.filter(search_terms("message_text"), lambda term: bucket(term).isNotNull())
+    return F.flatten(F.transform(F.array_distinct(terms), filed_under))
+
+
 def _in_force(rule: Column) -> Column:
     stamp = F.unix_micros("record_ts")
     return (rule["starts_at"] <= stamp) & (rule["ends_at"].isNull() | (stamp < rule["ends_at"]))

@@ -17,8 +17,8 @@ from chatwarden.sources.schemas import LOG, TABLES
 BATCH_SIZE_SETTING = "spark.chatwarden.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
-# Inputs in this range of bytes take long to parse on one core and little time to shuffle.
-_WORTH_SPREADING = range(512 * 1024, 256 * 1024 * 1024)
+# A file in this range of bytes is too small to be split, yet slow to parse on a single core.
+_WORTH_SPREADING = range(512 * 1024, 32 * 1024 * 1024)
 
 
 class MissingColumnsError(ValueError):
