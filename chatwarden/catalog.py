@@ -17,6 +17,7 @@ from chatwarden.plans import (
     networks,
     order_readers,
     orders,
+    repair,
     rules,
     stored_messages,
     word_curation,
@@ -51,6 +52,7 @@ JOBS = _by_name(
     message_logs.filter_blocked,
     message_logs.collect_rejects,
     message_logs.publish_messages,
+    repair.repair_messages,
     stored_messages.audit_masking,
     stored_messages.deliver_as_stamped,
     stored_messages.remoderate,
@@ -77,6 +79,7 @@ QUERIES = _by_name(
     blocks.pair_key_collisions,
     conduct.sender_scorecard,
     conduct.recipient_exposure,
+    conduct.pile_on_targets,
     conduct.repeat_offenders,
     conduct.bulk_campaigns,
     conduct.review_sample,
@@ -86,6 +89,7 @@ QUERIES = _by_name(
     estimates.block_prefilter_approx,
     log_health.log_scan_profile,
     log_health.order_offset_gaps,
+    log_health.record_key_audit,
     message_logs.message_ingest,
     message_logs.block_filter,
     message_logs.message_rejects,
@@ -103,10 +107,12 @@ QUERIES = _by_name(
     order_readers.order_resume,
     order_readers.order_reader_lag,
     order_readers.order_commit_delay,
+    order_readers.order_commit_rewinds,
     orders.order_publish,
     orders.order_ingest,
     orders.order_table_upsert,
     orders.order_reconcile,
+    repair.message_repair,
     rules.blocklist_current,
     rules.banned_words_current,
     rules.blocklist_upsert,

@@ -17,7 +17,7 @@ from chatwarden.catalog import JOBS, QUERIES
 from chatwarden.plans.moderation import ModerationStopped
 from chatwarden.session import build_session
 from chatwarden.sources.inputs import MissingColumnsError
-from chatwarden.sources.outputs import replace_table
+from chatwarden.sources.outputs import replace_tables
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
@@ -40,7 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in {**JOBS, **QUERIES}.items():
         description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_options(command, function)
         if name in QUERIES:
             command.add_argument("--save-to", help=f"write the result to SAVE_TO/{name}")
@@ -57,7 +58,7 @@ def _await_streams(started: object) -> None:
 
 def _present(result: DataFrame, name: str, save_to: str | None) -> None:
     if save_to:
-        replace_table(result, save_to, name)
+        replace_tables(save_to, **{name: result})
     else:
         result.show(truncate=60)
 

@@ -8,14 +8,17 @@ most direct way, at any cost, and serve to check the Spark plans on small data.
 import re
 from importlib.resources import files
 
-_INCLUDE = re.compile(r"^-- include (\w+)$", re.MULTILINE)
-_COMMA_BEFORE_SELECT = re.compile(r",\s+^(?=SELECT)", re.MULTILINE)
+_INCLUDE = re.compile(r"-- include (?P<name>\w+)\n(?P<select>\s*SELECT)?")
 
 
 def _expand(sql: str) -> str:
-    shared = files("chatwarden.operators") / "sql"
-    sql = _INCLUDE.sub(lambda line: _expand((shared / f"{line[1]}.sql").read_text("utf-8")), sql)
-    return _COMMA_BEFORE_SELECT.sub("\n", sql)
+    def included(line: re.Match) -> str:
+        shared = files("chatwarden.operators") / "sql" / f"{line['name']}.sql"
+        expressions = _expand(shared.read_text("utf-8"))
+        # Each shared expression ends in a comma, which the last of a statement must not have.
+        return expressions.rstrip(",\n") + "\nSELECT" if line["select"] else expressions
+
+    return _INCLUDE.sub(included, sql)
 
 
 def expected_results() -> dict[str, str]:

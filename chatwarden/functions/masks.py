@@ -16,6 +16,11 @@ def _pattern(entry: Column | str) -> Column:
     return F.concat(F.lit(r"(?iU)\b"), literal, F.lit(r"\b"))
 
 
+def matches(text: Column | str, entry: Column | str) -> Column:
+    """Whether an entry would match a text as the only entry."""
+    return F.rlike(text, _pattern(entry))
+
+
 def count_matches(text: Column | str, entry: Column | str) -> Column:
     """How many replacements an entry would make in a text as the only entry."""
     return F.regexp_count(text, _pattern(entry))
@@ -66,8 +71,8 @@ def count_exposed(text: Column | str, masked: Column | str, entries: Column | st
     return count_word_characters(masked) - count_word_characters(fully_masked)
 
 
-def search_terms(text: Column | str) -> Column:
-    """The case-folded words and symbol runs of a text, and the empty term, which every text has.
+def fold_for_search(text: Column | str) -> Column:
+    """A text without case, with a space in front and around every run of symbols.
 
     Characters that match each other always fold to the same string. The folding also merges some
     that do not, such as `ß` and `SS`, which costs no more than a needless try of an entry.
@@ -75,7 +80,12 @@ def search_terms(text: Column | str) -> Column:
     spaced = F.regexp_replace(text, r"(?U)[^ \w]+", " $0 ")
     lowered = F.lower(F.replace(spaced, F.lit("İ"), F.lit("i")))
     # Joining between the two steps also stops Catalyst from reducing them to a plain `upper`.
-    return F.split(F.upper(F.concat_ws(" ", F.lit(""), lowered)), " ")
+    return F.upper(F.concat_ws(" ", F.lit(""), lowered))
+
+
+def search_terms(folded: Column | str) -> Column:
+    """The words and symbol runs of a folded text, and the empty term, which every text has."""
+    return F.split(folded, " ")
 
 
 def anchor_term(entry: Column | str) -> Column:
@@ -85,6 +95,11 @@ def anchor_term(entry: Column | str) -> Column:
     two, and the only new terms it creates hold asterisks. Every other term of the entry must have
     been in the text from the start; the longest one is likely to be the rarest.
     """
-    usable = F.filter(search_terms(entry), lambda term: ~term.contains("*"))
+    usable = F.filter(search_terms(fold_for_search(entry)), lambda term: ~term.contains("*"))
     by_length = F.transform(usable, lambda term: F.struct(F.length(term), term.alias("term")))
     return F.array_max(by_length)["term"]
+
+
+def required_stretch(entry: Column | str) -> Column:
+    """What the folded original text must contain: the whole entry, unless masks may complete it."""
+    return F.when(F.contains(entry, F.lit("*")), "").otherwise(F.trim(fold_for_search(entry)))

@@ -12,11 +12,13 @@ from chatwarden.models.training import fit_and_save, report_quality, with_probab
 from chatwarden.operators.labels import labelled
 from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.outputs import replace_table
+from chatwarden.sources.outputs import replace_tables
 from chatwarden.sources.scratch import scratch_folder, temporary_table
 
-# Hashing fixes the size of the model, however large the vocabulary grows.
-_FEATURES = 2**18
+# Terms are hashed to a few features per example, so the vocabulary never sets the model's size.
+_FEATURES_PER_EXAMPLE = 8
+_MIN_FEATURES = 2**14
+_MAX_FEATURES = 2**19
 # Strength of the penalty on the weights, in examples; it fades as labels accumulate.
 _PENALTY = 2.0
 
@@ -30,6 +32,15 @@ def with_terms(messages: DataFrame, words: WordList) -> DataFrame:
     return words.with_matches(messages).withColumn("terms", terms)
 
 
+def _pipeline(n_examples: int) -> Pipeline:
+    n_features = min(max(_FEATURES_PER_EXAMPLE * n_examples, _MIN_FEATURES), _MAX_FEATURES)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
+    regression = LogisticRegression(
+        regParam=_PENALTY / max(n_examples, 1), standardization=False, maxIter=40, tol=1e-4
+    )
+    return Pipeline(stages=[hashing, regression])
+
+
 def abuse_classifier(
     spark: SparkSession, data_dir: str, cut: str = "2026-03-23", output: str | None = None
 ) -> DataFrame:
@@ -44,15 +55,9 @@ def abuse_classifier(
     is_past = F.col("record_ts") < instant(cut)
     past = with_terms(labelled(messages.where(is_past), reviews), words).select("label", "terms")
     with temporary_table(past, "examples") as examples:
-        regression = LogisticRegression(
-            regParam=_PENALTY / (examples.count() + 2), standardization=False, maxIter=40, tol=1e-4
-        )
-        hashing = HashingTF(
-            inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True
-        )
         blank = {"terms": F.array().cast("array<string>")}
-        model = fit_and_save(Pipeline(stages=[hashing, regression]), examples, blank, output)
+        model = fit_and_save(_pipeline(examples.count()), examples, blank, output)
     scored = with_probability(model, with_terms(messages.where(~is_past), words), "abuse_score")
-    scores = replace_table(scored.select("message_no", "abuse_score"), output, "scores")
+    scores = replace_tables(output, scores=scored.select("message_no", "abuse_score"))
     report_quality(labelled(scores, reviews), "abuse_score", output)
     return scores

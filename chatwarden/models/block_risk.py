@@ -13,7 +13,7 @@ from chatwarden.operators.changelog import switches_on
 from chatwarden.operators.verdicts import Rules
 from chatwarden.plans.conduct import sender_activity
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.outputs import replace_table
+from chatwarden.sources.outputs import replace_tables
 from chatwarden.sources.scratch import scratch_folder, temporary_table
 
 _COUNTS = ("n_messages", "n_recipients", "n_blocked", "n_masked", "n_blockers", "n_new_blockers")
@@ -45,7 +45,7 @@ def block_risk_model(
         with temporary_table(_with_label(earlier, rules.block_log, week_ago), "examples") as rows:
             model = fit_and_save(_pipeline(), rows, dict.fromkeys(_FEATURES, F.lit(0.0)), output)
         scored = with_probability(model, _features(judged, rules.block_log, now), "risk")
-        scores = replace_table(scored.select("sender_id", "n_messages", "risk"), output, "scores")
+        scores = replace_tables(output, scores=scored.select("sender_id", "n_messages", "risk"))
     report_quality(_with_label(scores, block_log, now), "risk", output)
     return scores
 

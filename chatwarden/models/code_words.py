@@ -5,12 +5,12 @@ it is written by the same people. Both kinds of company are measured as a densit
 which takes sums per message and per sender, and never a pair of words.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatwarden.functions.keys import fingerprint
 from chatwarden.functions.text import tokens
-from chatwarden.operators.frames import evaluate_once, lookup
+from chatwarden.operators.frames import evaluate_once, lookup, top_rows
 from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset
 from chatwarden.sources.scratch import materialize
@@ -41,8 +41,7 @@ def code_word_discovery(
 
     # The words of a banned phrase are known already, and trivially occur with it.
     known = words.entries.select(F.explode(tokens("entry")).alias("token"))
-    order = [F.desc("score"), "token"]
-    return (
+    candidates = (
         _with_author_density(texts, usual)
         .withColumn("token", F.explode("tokens"))
         .groupBy("token")
@@ -55,10 +54,9 @@ def code_word_discovery(
         .join(known, "token", "anti")
         .withColumn("score", F.sqrt(F.col("context_lift") * F.col("author_lift")))
         .where((F.col("n_senders") >= min_senders) & (F.least("context_lift", "author_lift") > 1))
-        .orderBy(*order)
-        .limit(top)
-        .select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "*")
     )
+    ranked = top_rows(candidates, [F.desc("score"), "token"], top, "rank_no")
+    return ranked.select("rank_no", *candidates.columns)
 
 
 def _distinct_texts(messages: DataFrame, words: WordList) -> DataFrame:
@@ -66,13 +64,13 @@ def _distinct_texts(messages: DataFrame, words: WordList) -> DataFrame:
     known_senders = messages.dropna(subset=["sender_id", "message_text"])
     token_set = F.sort_array(F.array_distinct(tokens("message_text")))
     density = F.least(F.size("matches") / F.size("tokens"), F.lit(1.0))
+    text = F.struct("tokens", "sender_id", density.alias("density"))
     return (
         evaluate_once(words.with_matches(known_senders), "tokens", token_set)
         .where(F.size("tokens") > 1)
-        .select("message_no", F.struct("tokens", "sender_id", density.alias("density")).alias("text"))
-        .groupBy(fingerprint(F.array_join("text.tokens", " ")))
-        .agg(F.min_by("text", "message_no").alias("text"))
-        .select("text.*")
+        .groupBy(fingerprint(F.array_join("tokens", " ")))
+        .agg(F.min_by(text, "message_no").alias("first_copy"))
+        .select("first_copy.*")
     )
 
 

@@ -5,15 +5,17 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatwarden.sources.outputs import replace_folder, replace_table
+from chatwarden.sources.outputs import replace_folders, replace_tables
 
 logger = logging.getLogger(__name__)
 
 
-def fit_and_save(pipeline: Pipeline, examples: DataFrame, blank: dict, output: str) -> PipelineModel:
+def fit_and_save(
+    pipeline: Pipeline, examples: DataFrame, blank: dict[str, Column], output: str
+) -> PipelineModel:
     """Fit a classifier on `examples`, save it as `<output>/model`, and return the saved copy.
 
     One example of each `label` with the `blank` feature values serves as a prior, so the model is
@@ -22,12 +24,14 @@ def fit_and_save(pipeline: Pipeline, examples: DataFrame, blank: dict, output: s
     spark = examples.sparkSession
     prior = spark.range(2, numPartitions=1).toDF("label").withColumns(blank)
     model = pipeline.fit(examples.select(*prior.columns).unionByName(prior))
-    return PipelineModel.load(replace_folder(spark, output, "model", model.save))
+    replace_folders(spark, output, model=model.save)
+    return PipelineModel.load(f"{output}/model")
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the model's probability of label 1 as the column `name`."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    probability = vector_to_array("probability")[1]
+    return model.transform(rows).select(*rows.columns, probability.alias(name))
 
 
 def report_quality(held_out: DataFrame, score: str, output: str) -> None:
@@ -48,4 +52,4 @@ def report_quality(held_out: DataFrame, score: str, output: str) -> None:
         F.lit(roc_auc).cast("double").alias("roc_auc"),
         F.lit(brier_score).cast("double").alias("brier_score"),
     )
-    replace_table(quality, output, "quality")
+    replace_tables(output, quality=quality)

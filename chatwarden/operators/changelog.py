@@ -7,14 +7,19 @@ Records with a null key set no rule.
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
 from chatwarden.operators.scans import TIME_SLICES, UNSLICED, as_of, scan
+from chatwarden.sources import topics
+from chatwarden.sources.inputs import read_log
+from chatwarden.sources.outputs import MergedTable
+from chatwarden.sources.schemas import LOG
+from chatwarden.sources.scratch import materialize
 
 # A key with more records than this is busy: its history is never walked from end to end.
-BUSY_KEY_RECORDS = 512
+BUSY_KEY_RECORDS = 1024
 
 
 def switches_on(value: str = "record_value") -> Column:
@@ -42,6 +47,18 @@ def deciding_records(log: DataFrame) -> DataFrame:
     )
 
 
+def rule_table(spark: SparkSession, path: str, snapshot_every: int = 1) -> MergedTable:
+    """A stored rule list. It remembers deletions, so that a late record cannot undo them."""
+    return MergedTable(spark, path, LOG, deciding_records, snapshot_every)
+
+
+def read_current_rules(spark: SparkSession, location: str) -> DataFrame:
+    """Rule records from a changelog, or from a rule table, which spares reading the history."""
+    if not topics.is_topic(location) and MergedTable.exists_at(spark, location):
+        return rule_table(spark, location).stored_rows()
+    return read_log(spark, location)
+
+
 def active_keys(log: DataFrame, name: str) -> DataFrame:
     """The keys that are active now, in one column called `name`."""
     # Comparing two offsets keeps the buffer numeric, so Spark aggregates by hashing, not sorting.
@@ -72,23 +89,32 @@ class RuleHistory:
     def _slices(self) -> tuple[int, ...]:
         return TIME_SLICES if self._has_busy_keys else UNSLICED
 
-    def changes(self) -> DataFrame:
-        """`(key, changed_at, is_active)` for every instant at which a key turns on or off."""
-        record = F.struct("log_offset", switches_on().alias("on"))
+    @cached_property
+    def _changes(self) -> DataFrame:
         # Without busy keys, one shuffle by key serves the grouping and every window after it.
         records = self._records if self._has_busy_keys else self._records.repartition(self._key)
         instants = (
             records.groupBy(self._key, F.col("record_ts").alias("changed_at"))
-            .agg(F.max(record).alias("own"))
+            .agg(F.max(F.struct("log_offset", switches_on().alias("on"))).alias("own"))
             .withColumns({"micros": F.unix_micros("changed_at"), "earlier": F.col("own")})
         )
         was_active = F.col("earlier.on").eqNullSafe(True)
-        return (
+        changes = (
             scan(instants, [self._key], "micros", {"earlier": F.max}, self._slices)
             .withColumn("is_active", F.greatest("earlier", "own")["on"])
             .where(F.col("is_active") != was_active)
             .select(self._key, "changed_at", "is_active")
         )
+        return materialize(changes, "rule-changes") if self._has_busy_keys else changes
+
+    def changes(self) -> DataFrame:
+        """`(key, changed_at, is_active)` for every instant at which a key turns on or off."""
+        return self._changes
+
+    def starts(self) -> DataFrame:
+        """`(key, starts_at)` for every instant at which a key turns on."""
+        started = self._changes.where("is_active")
+        return started.select(self._key, F.col("changed_at").alias("starts_at"))
 
     def periods(self) -> DataFrame:
         """`(key, starts_at, ends_at)` for every maximal active span; an open one ends at null."""

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, for a costly value that later steps filter on.
+def evaluate_once(rows: DataFrame, name: str, value: Column | None = None) -> DataFrame:
+    """Shield a costly column, which `value` may define, from the filters that follow.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, which
     would parse or mask each row several times. It does not push filters through a generator.
     """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
+    return rows.withColumn(name, F.explode_outer(F.array(name if value is None else value)))
 
 
 def lookup(
@@ -48,3 +48,12 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+    """The first `count` of all rows, numbered from 1 in the column `rank`.
+
+    Every task keeps its own first `count`, so only that many rows meet to be numbered.
+    """
+    first = rows.orderBy(*order).limit(count)
+    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))

@@ -22,6 +22,10 @@ VALID = "valid"
 EMPTY = "empty"
 MALFORMED = "malformed"
 
+_RAW = "record_value"
+_PARSED = "_parsed"
+_TIME_TEXT = "_time_text"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -76,35 +80,35 @@ def encode(layout: Layout, iso_time: bool = False) -> Column:
 
 
 def _decode(log: DataFrame, layout: Layout, is_usable: Column) -> DataFrame:
-    raw, parsed, time_text = F.col("record_value"), F.col("_parsed"), F.col("_time_text")
-    texts = {**layout.strings, layout.time_member: "_time_text"}
-    values = {
-        column: strict_json.verbatim(raw, member, F.col(column))
-        for member, column in layout.strings.items()
-    }
-    # The parser keeps decimals exact. Only a number that it shows with an exponent was rounded.
-    exact_time = F.when(
-        time_text.contains("E"), strict_json.verbatim(raw, layout.time_member, time_text)
-    ).otherwise(time_text)
     checks = [
-        strict_json.is_object(raw, parsed),
-        *(~strict_json.is_nested(parsed, name, F.col(texts[name])) for name in layout.strings),
-        time_text.isNull() | strict_json.in_calendar(F.col(layout.time_column)),
+        strict_json.is_object(F.col(_RAW), F.col(_PARSED)),
+        F.isnull(_TIME_TEXT) | strict_json.in_calendar(F.col(layout.time_column)),
         is_usable,
     ]
-    rows = (
-        log.withColumn("_parsed", strict_json.parse_sealed(raw))
-        .withColumns({column: strict_json.member_text(parsed, name) for name, column in texts.items()})
-        .withColumn("_time_text", exact_time)
-        .withColumn(layout.time_column, strict_json.parse_time(time_text))
-    )
-    fields = [*(value.alias(column) for column, value in values.items()), layout.time_column]
+    fields = []
+    for member, column in layout.strings.items():
+        checks.append(~strict_json.is_nested(F.col(_PARSED), member, F.col(column)))
+        fields.append(strict_json.verbatim(F.col(_RAW), member, F.col(column)).alias(column))
+    record = F.when(reduce(and_, checks), F.struct(*fields, layout.time_column))
     status = (
         F.when(F.isnotnull("_record"), VALID)
-        .when(strict_json.is_json_null(raw), EMPTY)
+        .when(strict_json.is_json_null(F.col(_RAW)), EMPTY)
         .otherwise(MALFORMED)
     )
-    record = F.when(reduce(and_, checks), F.struct(*fields))
-    return evaluate_once(rows, "_record", record).select(
-        *log.columns, status.alias("status"), "_record.*"
+    decoded = evaluate_once(_with_unchecked_members(log, layout), "_record", record)
+    return decoded.select(*log.columns, status.alias("status"), "_record.*")
+
+
+def _with_unchecked_members(log: DataFrame, layout: Layout) -> DataFrame:
+    """Parse each value once and add the columns of the layout, whether or not it is valid."""
+    columns = {**layout.strings, layout.time_member: _TIME_TEXT}
+    texts = {columns[member]: strict_json.member_text(F.col(_PARSED), member) for member in columns}
+    time_text = F.col(_TIME_TEXT)
+    # The parser keeps decimals exact. Only a number that it shows with an exponent was rounded.
+    as_written = strict_json.verbatim(F.col(_RAW), layout.time_member, time_text)
+    return (
+        log.withColumn(_PARSED, strict_json.parse_sealed(F.col(_RAW)))
+        .withColumns(texts)
+        .withColumn(_TIME_TEXT, F.when(time_text.contains("E"), as_written).otherwise(time_text))
+        .withColumn(layout.time_column, strict_json.parse_time(time_text))
     )

@@ -31,8 +31,8 @@ def scan(
     position: str,
     aggregates: Mapping[str, Combine],
     slices: Sequence[int],
-    inclusive: bool = False,
     tiebreak: Sequence[str] = (),
+    inclusive: bool = False,
 ) -> DataFrame:
     """Replace each column of `aggregates` with its aggregate over the earlier rows of the group.
 
@@ -78,7 +78,7 @@ def as_of(
         .agg(F.bool_or("_asked").alias("_asked"), *_combined(aggregates))
     )
     return (
-        scan(instants, keys, "_micros", aggregates, TIME_SLICES, inclusive)
+        scan(instants, keys, "_micros", aggregates, TIME_SLICES, inclusive=inclusive)
         .where("_asked")
         .select(*keys, F.timestamp_micros("_micros").alias(time), *aggregates)
     )

@@ -6,7 +6,8 @@ raw AS (
 -- include parsed_records
 message_records AS (
     SELECT log_offset, record_key, record_value, record_ts,
-        CASE WHEN is_empty THEN 'empty' WHEN is_readable THEN 'valid' ELSE 'malformed' END AS status,
+        CASE WHEN is_empty THEN 'empty' WHEN is_readable THEN 'valid' ELSE 'malformed' END
+            AS status,
         body ->> 'id' AS message_id,
         body ->> 'senderId' AS sender_id,
         body ->> 'recipientId' AS recipient_id,

@@ -5,11 +5,13 @@ The outcome of a record is the first that applies of `empty`, `malformed`, `bloc
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatwarden.operators.blocking import flag_blocked, flag_blocked_when_stamped
+from chatwarden.operators.changelog import read_current_rules
 from chatwarden.operators.frames import evaluate_once
 from chatwarden.operators.records import EMPTY, MALFORMED, MESSAGE, encode, is_valid
 from chatwarden.operators.wordlist import WordList
@@ -36,7 +38,12 @@ class Rules:
 
     @classmethod
     def read(cls, spark: SparkSession, block_log: str, word_log: str) -> "Rules":
-        """The rules that the two locations hold now."""
+        """The current rules, from two changelogs or rule tables."""
+        return cls(read_current_rules(spark, block_log), read_current_rules(spark, word_log))
+
+    @classmethod
+    def with_history(cls, spark: SparkSession, block_log: str, word_log: str) -> "Rules":
+        """The rules of all times, which only the changelogs hold."""
         return cls(read_log(spark, block_log), read_log(spark, word_log))
 
     @classmethod
@@ -44,10 +51,14 @@ class Rules:
         """The rules of a data set."""
         return cls(data.read("block_log"), data.read("word_log"))
 
+    @cached_property
+    def words(self) -> WordList:
+        """The entries that are banned now."""
+        return WordList.current(self.word_log)
+
     def judge(self, messages: DataFrame) -> DataFrame:
         """Judge every message under the current rules, however old it is."""
-        screened = _screen_text(messages, WordList.current(self.word_log))
-        return _conclude(flag_blocked(screened, self.block_log))
+        return _conclude(flag_blocked(_screen_text(messages, self.words), self.block_log))
 
     def judge_when_stamped(self, messages: DataFrame) -> DataFrame:
         """Judge every message under the rules in force at its `record_ts`."""
@@ -91,9 +102,12 @@ def count_outcomes(*outcomes: str) -> list[Column]:
 
 
 def without_spent_values(judged: DataFrame) -> DataFrame:
-    """Keep raw values only where the quarantine needs them, which halves the size of the rows."""
-    return judged.withColumn(
-        "record_value", F.when(has_outcome(MALFORMED, NO_TEXT), F.col("record_value"))
+    """Keep raw values only for the quarantine and original texts only for the audit."""
+    return judged.withColumns(
+        {
+            "record_value": F.when(has_outcome(MALFORMED, NO_TEXT), F.col("record_value")),
+            "message_text": F.when(has_outcome(MASKED), F.col("message_text")),
+        }
     ).drop("pair_key")
 
 
@@ -120,10 +134,11 @@ def unusable_records(decoded: DataFrame, block_log: DataFrame) -> DataFrame:
     return quarantined(flag_blocked(without_text, block_log).withColumn("outcome", outcome))
 
 
-def audit_trail(judged: DataFrame, *position: str) -> DataFrame:
-    """Who wrote what in each masked message, identified by the `position` columns."""
+def audit_trail(judged: DataFrame) -> DataFrame:
+    """Who wrote what in each masked record."""
     return judged.where(has_outcome(MASKED)).select(
-        *position,
+        "log_partition",
+        "log_offset",
         "message_id",
         "sender_id",
         F.col("message_text").alias("original_text"),

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from chatwarden.functions import masks
 from chatwarden.functions.keys import fingerprint
-from chatwarden.functions.masks import anchor_term, count_matches, mask_entries, search_terms
 from chatwarden.operators.changelog import RuleHistory, active_keys
 from chatwarden.operators.frames import evaluate_once, lookup
 
@@ -35,13 +35,7 @@ class WordList:
     def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
         self.entries = entries
         self._max_inline_entries = max_inline_entries
-        self._dated = "starts_at" in entries.columns
-        period = ("starts_at", "ends_at") if self._dated else ()
-        self._rules = entries.where(F.col("entry") != "").select(
-            anchor_term("entry").alias("anchor"),
-            "entry",
-            *(F.unix_micros(edge).alias(edge) for edge in period),
-        )
+        self._is_dated = "starts_at" in entries.columns
 
     @classmethod
     def current(cls, word_log: DataFrame) -> "WordList":
@@ -59,33 +53,32 @@ class WordList:
 
     def mask(self, messages: DataFrame, output: str = "masked_text") -> DataFrame:
         """Put the masked text into the column `output`. A null text stays null."""
-        masked = mask_entries("message_text", "candidates")
+        masked = masks.mask_entries("message_text", "candidates")
         return self._with_candidates(messages).withColumn(output, masked).drop("candidates")
 
     def suspects(self, messages: DataFrame) -> DataFrame:
         """The messages that some entry may match, with those `candidates` in masking order."""
-        rows = evaluate_once(self._with_candidates(messages), "candidates", F.col("candidates"))
+        rows = evaluate_once(self._with_candidates(messages), "candidates")
         return rows.where(F.isnotnull("message_text") & (F.size("candidates") > 0))
 
     def with_matches(self, messages: DataFrame) -> DataFrame:
         """Add `matches`: the entries that would each match the text as the only entry."""
-        found = F.filter("candidates", lambda entry: count_matches("message_text", entry) > 0)
-        return self._with_candidates(messages).withColumn("matches", found).drop("candidates")
+        found = F.filter("candidates", lambda entry: masks.matches("message_text", entry))
+        return evaluate_once(self._with_candidates(messages), "matches", found).drop("candidates")
 
     def matches(self, messages: DataFrame) -> DataFrame:
         """One row per message and `entry` that would match its text as the only entry."""
-        rows = evaluate_once(self.with_matches(messages), "matches", F.col("matches"))
-        return rows.withColumn("entry", F.explode("matches")).drop("matches")
+        return self.with_matches(messages).withColumn("entry", F.explode("matches")).drop("matches")
 
-    def _with_candidates(self, messages: DataFrame) -> DataFrame:
-        if self._inline_index is None:
-            rows = self._join_rules(messages)
-        else:
-            rows = messages.withColumn("_rules", _rules_in_index(self._inline_index))
-        rules = F.filter("_rules", _in_force) if self._dated else F.col("_rules")
-        # Spark sorts strings by their UTF-8 bytes, which is the order of masking.
-        candidates = F.sort_array(F.array_distinct(rules["entry"]))
-        return rows.withColumn("candidates", candidates).drop("_rules")
+    @cached_property
+    def _rules(self) -> DataFrame:
+        period = ("starts_at", "ends_at") if self._is_dated else ()
+        return self.entries.where(F.col("entry") != "").select(
+            masks.anchor_term("entry").alias("anchor"),
+            masks.required_stretch("entry").alias("stretch"),
+            "entry",
+            *(F.unix_micros(edge).alias(edge) for edge in period),
+        )
 
     @cached_property
     def _inline_index(self) -> Column | None:
@@ -93,8 +86,8 @@ class WordList:
 
         A constant map would be simpler, but Spark searches a map key by key.
         """
-        short = F.length("entry") <= MAX_INLINE_ENTRY_LENGTH
-        filed = self._rules.select(F.hash("anchor"), F.when(short, F.struct("*")))
+        is_short = F.length("entry") <= MAX_INLINE_ENTRY_LENGTH
+        filed = self._rules.select(F.hash("anchor"), F.when(is_short, F.struct("*")))
         found = filed.limit(self._max_inline_entries + 1).collect()
         if len(found) > self._max_inline_entries or any(rule is None for _, rule in found):
             return None
@@ -104,32 +97,48 @@ class WordList:
         constant = json.dumps([bucket or None for bucket in buckets], ensure_ascii=False)
         return F.from_json(F.lit(constant), ArrayType(ArrayType(self._rules.schema)))
 
-    def _join_rules(self, messages: DataFrame) -> DataFrame:
-        rows = messages.withColumn("_text_id", fingerprint("message_text"))
-        terms = F.array_distinct(search_terms("message_text"))
-        probes = rows.select("_text_id", F.explode(terms).alias("anchor"))
-        found = (
-            lookup(probes, self._rules, ["anchor"], "inner")
-            .groupBy("_text_id")
-            .agg(F.collect_set(F.struct(*self._rules.columns)).alias("_rules"))
-        )
-        joined = lookup(rows, found, ["_text_id"]).drop("_text_id")
-        return joined.withColumn("_rules", F.coalesce("_rules", F.array()))
+    def _with_candidates(self, messages: DataFrame) -> DataFrame:
+        folded = messages.withColumn("_folded", masks.fold_for_search("message_text"))
+        if self._inline_index is None:
+            rows, rules = _join_rules(folded, self._rules), F.coalesce("_rules", F.array())
+        else:
+            rows, rules = folded, _look_up_rules(self._inline_index)
+        if self._is_dated:
+            rules = F.filter(rules, _is_in_force)
+        # Spark sorts strings by their UTF-8 bytes, which is the order of masking.
+        candidates = F.sort_array(F.array_distinct(rules["entry"]))
+        return rows.select(*messages.columns, candidates.alias("candidates"))
 
 
-def _rules_in_index(index: Column) -> Column:
-    """The rules that are filed under the terms of the message's text."""
+def _look_up_rules(index: Column) -> Column:
+    """The rules of an inline index that the row's folded text may match."""
+    folded = F.col("_folded")
 
     def bucket(term: Column) -> Column:
         return F.get(index, F.pmod(F.hash(term), F.size(index)))
 
-    def filed_under(term: Column) -> Column:
-        return F.filter(bucket(term), lambda rule: rule["anchor"] == term)
+    def rules_of(term: Column) -> Column:
+        return F.filter(
+            bucket(term), lambda rule: (rule["anchor"] == term) & folded.contains(rule["stretch"])
+        )
+
+    terms = F.filter(masks.search_terms(folded), lambda term: bucket(term).isNotNull())
+    return F.flatten(F.transform(F.array_distinct(terms), rules_of))
+
 
-    terms = F.filter(search_terms("message_text"), lambda term: bucket(term).isNotNull())
-    return F.flatten(F.transform(F.array_distinct(terms), filed_under))
+def _join_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add `_rules`: those whose anchor the row's folded text has, or null."""
+    rows = messages.withColumn("_text_id", fingerprint("message_text"))
+    terms = F.array_distinct(masks.search_terms("_folded"))
+    probes = rows.select("_text_id", F.explode(terms).alias("anchor"))
+    found = (
+        lookup(probes, rules, ["anchor"], "inner")
+        .groupBy("_text_id")
+        .agg(F.collect_set(F.struct(*rules.columns)).alias("_rules"))
+    )
+    return lookup(rows, found, ["_text_id"])
 
 
-def _in_force(rule: Column) -> Column:
+def _is_in_force(rule: Column) -> Column:
     stamp = F.unix_micros("record_ts")
     return (rule["starts_at"] <= stamp) & (rule["ends_at"].isNull() | (stamp < rule["ends_at"]))

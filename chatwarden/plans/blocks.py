@@ -13,14 +13,6 @@ from chatwarden.operators.verdicts import Rules
 from chatwarden.sources.inputs import Dataset
 from chatwarden.sources.scratch import materialize
 
-_PAIR = ["pair_key"]
-
-
-def _block_starts(block_log: DataFrame) -> DataFrame:
-    """`(pair_key, starts_at)` for every period of every block."""
-    changes = RuleHistory(block_log, "pair_key").changes()
-    return changes.where("is_active").select("pair_key", F.col("changed_at").alias("starts_at"))
-
 
 def user_block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: how many others they block, how many block them, and how many do both."""
@@ -43,7 +35,7 @@ def user_block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_blocked_weekly(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Each week's `top` users who were newly blocked by the most people."""
-    starts = _block_starts(Dataset(spark, data_dir).read("block_log"))
+    starts = RuleHistory(Dataset(spark, data_dir).read("block_log"), "pair_key").starts()
     counts = (
         blocking.split_plain_keys(starts, "pair_key")
         .withColumn("week_start", week_start(utc_day("starts_at")))
@@ -77,14 +69,14 @@ def block_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every block: the last message to the blocker before it, and that message's outcome."""
     data = Dataset(spark, data_dir)
     rules, messages = Rules.of(data), data.read("chat_messages")
-    starts = materialize(_block_starts(rules.block_log), "block-starts")
-    written = lookup(blocking.with_pair_key(messages), starts.select(*_PAIR).distinct(), _PAIR, "semi")
-    events = written.select(
+    starts = materialize(RuleHistory(rules.block_log, "pair_key").starts(), "block-starts")
+    ever_blocked = starts.select("pair_key").distinct()
+    events = lookup(blocking.with_pair_key(messages), ever_blocked, ["pair_key"], "semi").select(
         "pair_key",
         F.col("record_ts").alias("starts_at"),
         F.struct("record_ts", "message_no").alias("trigger"),
     )
-    latest = as_of(starts, events, _PAIR, "starts_at", {"trigger": F.max})
+    latest = as_of(starts, events, ["pair_key"], "starts_at", {"trigger": F.max})
     triggers = materialize(latest.select("pair_key", "starts_at", "trigger.message_no"), "triggers")
     # Only the few triggering messages are masked.
     judged = rules.judge_when_stamped(messages.join(triggers, "message_no", "semi"))
@@ -194,7 +186,7 @@ def _with_handovers(stopped: DataFrame, copy: list[str]) -> DataFrame:
     marked = stopped.withColumns(
         {"micros": F.unix_micros("record_ts"), "attempt": attempt, "previous": attempt}
     )
-    ordered = scan(marked, copy, "micros", {"previous": F.max}, TIME_SLICES, tiebreak=["message_no"])
+    ordered = scan(marked, copy, "micros", {"previous": F.max}, TIME_SLICES, ["message_no"])
     handover = F.when(F.col("previous.sender_id") != F.col("sender_id"), F.col("previous"))
     return ordered.withColumn("handover", handover)
 

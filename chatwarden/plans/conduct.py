@@ -1,6 +1,6 @@
 """Reports for moderators on how users behave and what reaches them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatwarden.functions.text import wording
@@ -9,7 +9,6 @@ from chatwarden.operators.blocking import count_blockers, flag_blocked_keys
 from chatwarden.operators.frames import evaluate_once, lookup, top_per_group
 from chatwarden.operators.scans import TIME_SLICES, scan
 from chatwarden.operators.verdicts import BLOCKED, CLEAN, MASKED, Rules, count_outcomes, has_outcome
-from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset
 from chatwarden.sources.scratch import materialize
 
@@ -43,11 +42,9 @@ def recipient_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recipient: what moderation kept from them, and what only today's rules would catch."""
     data = Dataset(spark, data_dir)
     rules = Rules.of(data)
-    messages = (
-        WordList.current(rules.word_log)
-        .mask(data.read("chat_messages").where(F.isnotnull("recipient_id")))
-        .withColumn("is_masked", F.col("masked_text") != F.col("message_text"))
-    )
+    addressed = data.read("chat_messages").where(F.isnotnull("recipient_id"))
+    is_masked = F.col("masked_text") != F.col("message_text")
+    messages = rules.words.mask(addressed).withColumn("is_masked", is_masked)
     judged = flag_blocked_keys(rules.judge_when_stamped(messages), rules.block_log)
     trouble_sender = F.when(has_outcome(BLOCKED, MASKED), F.col("sender_id"))
     caught_today = F.col("is_blocked") | F.col("is_masked")
@@ -59,6 +56,33 @@ def recipient_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pile_on_targets(spark: SparkSession, data_dir: str, min_senders: int = 3) -> DataFrame:
+    """Days on which `min_senders` or more people sent one user blocked or masked messages.
+
+    They must make up half of that day's senders, which leaves out a help desk that hears from
+    everybody. Strangers, who had never written to the user before, suggest an organised attack.
+    """
+    data = Dataset(spark, data_dir)
+    messages = data.read("chat_messages").where(F.col("sender_id") != F.col("recipient_id"))
+    first_day = F.min("record_day").over(Window.partitionBy("recipient_id", "sender_id"))
+    is_hostile, hostile_senders = F.col("n_hostile") > 0, F.col("n_hostile_senders")
+    return (
+        Rules.of(data)
+        .judge_when_stamped(messages)
+        .groupBy("recipient_id", "sender_id", utc_day("record_ts").alias("record_day"))
+        .agg(F.count_if(has_outcome(BLOCKED, MASKED)).alias("n_hostile"))
+        .withColumn("is_stranger", F.col("record_day") == first_day)
+        .groupBy("recipient_id", "record_day")
+        .agg(
+            F.count("*").alias("n_senders"),
+            F.count_if(is_hostile).alias("n_hostile_senders"),
+            F.count_if(is_hostile & F.col("is_stranger")).alias("n_hostile_strangers"),
+            F.sum("n_hostile").alias("n_hostile_messages"),
+        )
+        .where((hostile_senders >= min_senders) & (2 * hostile_senders >= F.col("n_senders")))
+    )
+
+
 def repeat_offenders(spark: SparkSession, data_dir: str, strikes: int = 3) -> DataFrame:
     """Senders who had `strikes` or more messages masked within 24 hours, and since when.
 

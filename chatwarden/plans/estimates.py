@@ -13,7 +13,7 @@ from chatwarden.operators.changelog import active_keys
 from chatwarden.operators.verdicts import Rules
 from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset, read_log, read_table
-from chatwarden.sources.outputs import replace_table
+from chatwarden.sources.outputs import replace_tables
 from chatwarden.sources.schemas import CHAT_MESSAGES
 from chatwarden.sources.scratch import scratch_folder, temporary_table
 
@@ -47,7 +47,7 @@ def summarise_audiences(
             *(sketch(column).alias(name) for name, column in _AUDIENCES.items()),
         )
     )
-    return replace_table(daily, output, "daily")
+    return replace_tables(output, daily=daily)
 
 
 def roll_up_audiences(daily: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def blocked_tokens_approx(
 def build_block_prefilter(spark: SparkSession, block_log: str, output: str) -> DataFrame:
     """Write a Bloom filter of the current blocks, two bytes a key, to `<output>/prefilter`."""
     with temporary_table(active_keys(read_log(spark, block_log), "pair_key"), "blocks") as blocks:
-        return replace_table(bloom.build_filter(blocks, "pair_key"), output, "prefilter")
+        return replace_tables(output, prefilter=bloom.build_filter(blocks, "pair_key"))
 
 
 def block_prefilter_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Checks on the logs themselves, without decoding any record."""
+"""Checks on the logs themselves: their extent, their offsets and their keys."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatwarden.functions.times import utc_day
+from chatwarden.operators.records import decode_messages, decode_orders
 from chatwarden.operators.scans import OFFSET_SLICES, scan
-from chatwarden.sources.inputs import Dataset
+from chatwarden.sources.inputs import Dataset, union_logs
 from chatwarden.sources.schemas import LOGS
 
 
@@ -55,3 +57,30 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 def order_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets missing from the order log, as a check for lost records."""
     return offset_gaps(Dataset(spark, data_dir).read("order_log"))
+
+
+def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and day, how many records are not keyed by their sender or their order id.
+
+    No job here trusts the key, but a broker does: it picks the partition, so records with a wrong
+    one lose their order among those of the same sender or order.
+    """
+    data, key = Dataset(spark, data_dir), F.col("record_key")
+
+    def keys(decoded: DataFrame, member: str) -> DataFrame:
+        return decoded.select("record_ts", key, F.col(member).alias("body_key"))
+
+    logs = {
+        "message_log": keys(decode_messages(data.read("message_log")), "sender_id"),
+        "order_log": keys(decode_orders(data.read("order_log")), "order_id"),
+    }
+    return (
+        union_logs(logs)
+        .where(F.isnotnull("body_key"))
+        .groupBy("log_name", utc_day("record_ts").alias("record_day"))
+        .agg(
+            F.count("*").alias("n_checked"),
+            F.count_if(key.isNull()).alias("n_missing_key"),
+            F.count_if(key != F.col("body_key")).alias("n_wrong_key"),
+        )
+    )

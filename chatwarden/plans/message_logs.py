@@ -8,7 +8,7 @@ from chatwarden.operators.blocking import flag_blocked
 from chatwarden.operators.records import MALFORMED, MESSAGE, decode_messages, encode, is_valid
 from chatwarden.operators.verdicts import unusable_records
 from chatwarden.sources.inputs import Dataset, read_log, read_table
-from chatwarden.sources.outputs import replace_table
+from chatwarden.sources.outputs import replace_tables
 from chatwarden.sources.schemas import CHAT_MESSAGES, LOG
 from chatwarden.sources.scratch import scratch_folder, temporary_table
 
@@ -19,9 +19,8 @@ def ingest_messages(spark: SparkSession, message_log: str, output: str) -> DataF
         "record_value", F.when(~is_valid(), F.col("record_value"))
     )
     with temporary_table(records, "decoded") as decoded:
-        _quarantine_malformed(decoded, output)
         messages = decoded.where(is_valid()).drop("log_partition", "record_value", "status")
-        return replace_table(messages, output, "messages")
+        return replace_tables(output, messages=messages, quarantine=_malformed(decoded))
 
 
 def filter_blocked(spark: SparkSession, message_log: str, block_log: str, output: str) -> DataFrame:
@@ -32,9 +31,8 @@ def filter_blocked(spark: SparkSession, message_log: str, block_log: str, output
     decoded = decode_messages(read_log(spark, message_log))
     records = flag_blocked(decoded, read_log(spark, block_log))
     with temporary_table(records.select(*LOG.names, "status", "is_blocked"), "flagged") as flagged:
-        _quarantine_malformed(flagged, output)
         passed = flagged.where(is_valid() & ~F.col("is_blocked")).select(*LOG.names)
-        return replace_table(passed, output, "passed")
+        return replace_tables(output, passed=passed, quarantine=_malformed(flagged))
 
 
 def collect_rejects(
@@ -43,7 +41,7 @@ def collect_rejects(
     """Write the records that would stop fail-fast moderation to `<output>/quarantine`."""
     decoded = decode_messages(read_log(spark, message_log))
     rejects = unusable_records(decoded, read_log(spark, block_log))
-    return replace_table(rejects, output, "quarantine")
+    return replace_tables(output, quarantine=rejects)
 
 
 def publish_messages(spark: SparkSession, chat_messages: str, output: str) -> DataFrame:
@@ -58,13 +56,12 @@ def publish_messages(spark: SparkSession, chat_messages: str, output: str) -> Da
         encode(MESSAGE, iso_time=True).alias("record_value"),
         "record_ts",
     )
-    return replace_table(log, output, "message_log")
+    return replace_tables(output, message_log=log)
 
 
-def _quarantine_malformed(decoded: DataFrame, output: str) -> None:
+def _malformed(decoded: DataFrame) -> DataFrame:
     malformed = decoded.where(F.col("status") == MALFORMED)
-    rejects = malformed.select(*LOG.names, F.col("status").alias("reason"))
-    replace_table(rejects, output, "quarantine")
+    return malformed.select(*LOG.names, F.col("status").alias("reason"))
 
 
 def message_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from chatwarden.operators import verdicts
 from chatwarden.operators.records import EMPTY, MALFORMED, decode_messages
 from chatwarden.operators.verdicts import MASKED, OUTCOMES, Rules, has_outcome
 from chatwarden.sources.inputs import Dataset, read_log
-from chatwarden.sources.outputs import AppendTable, replace_table
+from chatwarden.sources.outputs import AppendTable, replace_tables
 from chatwarden.sources.schemas import BIGINT, STRING, TIMESTAMP, schema_of
 from chatwarden.sources.scratch import scratch_folder, temporary_table
 
@@ -44,9 +44,12 @@ def backfill(
     messages = decode_messages(read_log(spark, message_log))
     rules = Rules.read(spark, block_log, word_log)
     with temporary_table(verdicts.without_spent_values(rules.judge(messages)), "judged") as judged:
-        replace_table(verdicts.quarantined(judged), output, "quarantine")
-        replace_table(verdicts.audit_trail(judged, "log_partition", "log_offset"), output, "audit")
-        return replace_table(_typed_deliveries(judged), output, "delivered")
+        return replace_tables(
+            output,
+            delivered=_typed_deliveries(judged),
+            quarantine=verdicts.quarantined(judged),
+            audit=verdicts.audit_trail(judged),
+        )
 
 
 def replay(
@@ -58,14 +61,17 @@ def replay(
     first, which has a row for every valid record.
     """
     messages = decode_messages(read_log(spark, message_log))
-    replayed = Rules.read(spark, block_log, word_log).judge_when_stamped(messages)
+    replayed = Rules.with_history(spark, block_log, word_log).judge_when_stamped(messages)
     with temporary_table(verdicts.without_spent_values(replayed), "judged") as judged:
-        replace_table(verdicts.quarantined(judged), output, "quarantine")
-        replace_table(_typed_deliveries(judged), output, "delivered")
         outcomes = judged.where(~has_outcome(EMPTY, MALFORMED)).select(
             "log_offset", "message_id", "outcome", F.col("delivered_text").alias("message_text")
         )
-        return replace_table(outcomes, output, "outcomes")
+        return replace_tables(
+            output,
+            outcomes=outcomes,
+            delivered=_typed_deliveries(judged),
+            quarantine=verdicts.quarantined(judged),
+        )
 
 
 def moderate_until_error(

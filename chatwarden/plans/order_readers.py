@@ -105,9 +105,10 @@ def read_order_batches(
 
 
 def order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, bad records and saved progress of each batch of ten in the order log."""
-    order_log = Dataset(spark, data_dir).path("order_log")
-    return read_order_batches(spark, order_log, scratch_folder(spark, "order-batches"))
+    """Size, bad records and progress of each batch of ten, with a restart after the first ones."""
+    order_log, output = Dataset(spark, data_dir).path("order_log"), scratch_folder(spark, "batches")
+    read_order_batches(spark, order_log, output, max_batches=1)
+    return read_order_batches(spark, order_log, output)
 
 
 def _for_each_group(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -192,7 +193,7 @@ def order_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumns({"from_end": -F.col("log_offset"), "is_record": F.isnotnull("record_ts")})
     )
     return (
-        scan(timeline, _READER, "from_end", {"commit": F.min}, OFFSET_SLICES, tiebreak=["is_record"])
+        scan(timeline, _READER, "from_end", {"commit": F.min}, OFFSET_SLICES, ["is_record"])
         .where("is_record")
         .select(
             *_READER,
@@ -201,3 +202,32 @@ def order_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
             micros_between("record_ts", "commit.committed_at").alias("delay_micros"),
         )
     )
+
+
+def order_commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that moved a reader group backwards, and how many records it then got again."""
+    data = Dataset(spark, data_dir)
+    commits = data.read("order_commits").distinct()
+    marked = commits.withColumn("previous", F.struct("commit_no", "next_offset"))
+    rewinds = (
+        scan(marked, _READER, "commit_no", {"previous": F.max}, OFFSET_SLICES)
+        .withColumn("from_offset", F.col("previous.next_offset"))
+        .withColumnRenamed("next_offset", "to_offset")
+        .where(F.col("to_offset") < F.col("from_offset"))
+        .select(*_READER, "commit_no", "committed_at", "from_offset", "to_offset")
+    )
+    # Offsets have gaps, so count the records below both ends of a rewind and take the difference.
+    ends = rewinds.withColumn("log_offset", F.explode(F.array("from_offset", "to_offset")))
+    records = data.read("order_log").select("log_partition", "log_offset", F.lit(1).alias("below"))
+    timeline = records.unionByName(ends, allowMissingColumns=True).withColumn(
+        "is_record", F.isnull("commit_no")
+    )
+    counted = scan(
+        timeline, ["log_partition"], "log_offset", {"below": F.sum}, OFFSET_SLICES, ["is_record"]
+    )
+    sign = F.when(F.col("log_offset") == F.col("from_offset"), 1).otherwise(-1)
+    return (
+        counted.where(~F.col("is_record"))
+        .groupBy(*rewinds.columns)
+        .agg(F.sum(sign * F.zeroifnull("below")).alias("n_reread"))
+    )

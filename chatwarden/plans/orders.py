@@ -7,7 +7,7 @@ from chatwarden.functions.keys import is_proper_order_id
 from chatwarden.operators.records import ORDER, decode_orders, encode, is_valid
 from chatwarden.plans.loads import SECOND_LOAD_FROM, split_loads
 from chatwarden.sources.inputs import Dataset, read_log, read_table
-from chatwarden.sources.outputs import AppendTable, MergedTable, replace_table
+from chatwarden.sources.outputs import AppendTable, MergedTable, replace_tables
 from chatwarden.sources.schemas import (
     BIGINT,
     LOG,
@@ -88,11 +88,10 @@ def ingest_orders(spark: SparkSession, order_log: str, output: str) -> DataFrame
     )
     with temporary_table(records, "decoded") as decoded:
         rejects = decoded.where(~is_valid()).select(*LOG.names, F.col("status").alias("reason"))
-        replace_table(rejects, output, "quarantine")
         orders = decoded.where(is_valid()).select(
             "log_partition", "log_offset", "record_key", "order_id", "username", "created_at"
         )
-        return replace_table(orders, output, "orders")
+        return replace_tables(output, orders=orders, quarantine=rejects)
 
 
 def order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,5 @@
 """The two rule lists: what is in force, how it came to be, and what is wrong with the logs."""
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,13 +11,14 @@ from chatwarden.operators.changelog import (
     active_keys,
     deciding_records,
     keyed,
+    rule_table,
     switches_on,
 )
 from chatwarden.operators.scans import number_in_order
 from chatwarden.plans.loads import SECOND_LOAD_FROM, split_loads
-from chatwarden.sources.inputs import Dataset, read_log
-from chatwarden.sources.outputs import MergedTable, replace_table
-from chatwarden.sources.schemas import LOG, RULE_LOGS
+from chatwarden.sources.inputs import Dataset, read_log, union_logs
+from chatwarden.sources.outputs import replace_tables
+from chatwarden.sources.schemas import RULE_LOGS
 from chatwarden.sources.scratch import scratch_folder
 
 
@@ -40,11 +38,6 @@ def banned_words_current(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_table(spark: SparkSession, path: str, snapshot_every: int = 1) -> MergedTable:
-    """A stored rule list. It remembers deletions, so that a late record cannot undo them."""
-    return MergedTable(spark, path, LOG, deciding_records, snapshot_every)
-
-
 def upsert_rules(spark: SparkSession, rule_log: str, output: str, load: int) -> None:
     """Merge one numbered load of block or word records into the rule table at `output`."""
     rule_table(spark, output).merge(load, read_log(spark, rule_log))
@@ -70,22 +63,15 @@ def blocklist_upsert(spark: SparkSession, data_dir: str, cut: str = SECOND_LOAD_
     return both.withColumn("change_kind", kind)
 
 
-def _for_both_logs(
-    logs: list[DataFrame], extract: Callable[[RuleHistory], DataFrame]
-) -> DataFrame:
-    parts = [
-        extract(RuleHistory(log, "rule_key")).select(F.lit(name).alias("log_name"), "*")
-        for name, log in zip(RULE_LOGS, logs, strict=True)
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def build_rule_history(
     spark: SparkSession, block_log: str, word_log: str, output: str
 ) -> DataFrame:
     """Write every period in which a block or a word ban held to `<output>/rule_periods`."""
-    logs = [read_log(spark, block_log), read_log(spark, word_log)]
-    return replace_table(_for_both_logs(logs, RuleHistory.periods), output, "rule_periods")
+    periods = {
+        log: RuleHistory(read_log(spark, location), "rule_key").periods()
+        for log, location in zip(RULE_LOGS, (block_log, word_log), strict=True)
+    }
+    return replace_tables(output, rule_periods=union_logs(periods))
 
 
 def rule_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +83,14 @@ def rule_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and day, quiet days too: records written, rules switched on and off, list size."""
-    data = Dataset(spark, data_dir)
+    logs = {name: Dataset(spark, data_dir).read(name) for name in RULE_LOGS}
     written = (
-        data.read_logs(*RULE_LOGS)
+        union_logs(logs)
         .groupBy("log_name", utc_day("record_ts").alias("record_day"))
         .agg(F.count("*").alias("n_records"))
     )
     switched = (
-        _for_both_logs([data.read(log) for log in RULE_LOGS], RuleHistory.changes)
+        union_logs({name: RuleHistory(log, "rule_key").changes() for name, log in logs.items()})
         .groupBy("log_name", utc_day("changed_at").alias("record_day"))
         .agg(
             F.count_if("is_active").alias("n_started"),

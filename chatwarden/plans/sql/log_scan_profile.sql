@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT *, make_timestamp(epoch_us(record_ts)) AS stamp,
-        lag(record_ts) OVER (PARTITION BY log_name, log_partition ORDER BY log_offset) AS previous_ts
+        lag(record_ts) OVER (PARTITION BY log_name, log_partition ORDER BY log_offset)
+            AS previous_ts
     FROM (
         SELECT 'message_log' AS log_name, * FROM message_log
         UNION ALL BY NAME SELECT 'block_log' AS log_name, * FROM block_log

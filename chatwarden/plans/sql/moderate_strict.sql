@@ -2,7 +2,9 @@ WITH RECURSIVE
 -- include message_records
 -- include current_verdicts
 handled AS (
-    SELECT log_offset, outcome, delivered_text AS message_text FROM judged WHERE outcome <> 'blocked'
+    SELECT log_offset, outcome, delivered_text AS message_text
+    FROM judged
+    WHERE outcome <> 'blocked'
     UNION ALL
     SELECT log_offset, status, NULL FROM message_records WHERE status = 'malformed'
 )

@@ -3,7 +3,8 @@ WITH
 -- include rules
 examples AS (SELECT * FROM labelled WHERE message_text IS NOT NULL),
 candidates AS (
-    SELECT token, count(*) FILTER (label = 1) AS n_abusive, count(*) FILTER (label = 0) AS n_harmless
+    SELECT token, count(*) FILTER (label = 1) AS n_abusive,
+        count(*) FILTER (label = 0) AS n_harmless
     FROM (SELECT sender_id, label, unnest(list_distinct(tokens)) AS token FROM examples)
     WHERE token NOT IN (SELECT lower(entry) FROM active_entries)
     GROUP BY token

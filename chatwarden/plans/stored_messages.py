@@ -10,7 +10,7 @@ from chatwarden.operators.verdicts import Rules, delivered
 from chatwarden.operators.wordlist import WordList
 from chatwarden.plans.loads import SECOND_LOAD_FROM, split_loads
 from chatwarden.sources.inputs import Dataset, read_table
-from chatwarden.sources.outputs import MergedTable, replace_table
+from chatwarden.sources.outputs import MergedTable, replace_tables
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
 from chatwarden.sources.scratch import scratch_folder
 
@@ -47,10 +47,8 @@ def audit_masking(
 ) -> DataFrame:
     """Write both texts of each delivered message that masking changes to `<output>/audit`."""
     rules = Rules.read(spark, block_log, word_log)
-    masked = WordList.current(rules.word_log).mask(read_table(spark, chat_messages, CHAT_MESSAGES))
-    changed = evaluate_once(masked, "masked_text", F.col("masked_text")).where(
-        F.col("masked_text") != F.col("message_text")
-    )
+    masked = rules.words.mask(read_table(spark, chat_messages, CHAT_MESSAGES))
+    changed = evaluate_once(masked, "masked_text").where("masked_text != message_text")
     audit = drop_blocked(changed, rules.block_log).select(
         "message_no",
         "message_id",
@@ -58,7 +56,7 @@ def audit_masking(
         F.col("message_text").alias("original_text"),
         "masked_text",
     )
-    return replace_table(audit, output, "audit")
+    return replace_tables(output, audit=audit)
 
 
 def censorship_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +69,8 @@ def deliver_as_stamped(
 ) -> DataFrame:
     """Write `<output>/delivered` as recipients saw it, under the rules of each message's time."""
     messages = read_table(spark, chat_messages, CHAT_MESSAGES)
-    judged = Rules.read(spark, block_log, word_log).judge_when_stamped(messages)
-    return replace_table(delivered(judged).select(*CHAT_MESSAGES.names), output, "delivered")
+    judged = Rules.with_history(spark, block_log, word_log).judge_when_stamped(messages)
+    return replace_tables(output, delivered=delivered(judged).select(*CHAT_MESSAGES.names))
 
 
 def remoderate(
@@ -86,13 +84,13 @@ def remoderate(
     stored = read_table(spark, f"{output}/delivered", CHAT_MESSAGES)
     messages = read_table(spark, chat_messages, CHAT_MESSAGES)
     wanted = delivered(Rules.read(spark, block_log, word_log).judge(messages))
-    changes = replace_table(_differences(stored, wanted), output, "changes")
+    changes = replace_tables(output, changes=_differences(stored, wanted))
     if not changes.isEmpty():
         untouched = stored.join(changes, "message_no", "anti")
         upserts = changes.where(F.col("change_kind") != "delete").withColumn(
             "message_text", F.col("new_text")
         )
-        replace_table(untouched.union(upserts.select(*untouched.columns)), output, "delivered")
+        replace_tables(output, delivered=untouched.union(upserts.select(*untouched.columns)))
     return changes
 
 

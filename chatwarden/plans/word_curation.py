@@ -1,12 +1,12 @@
 """Reports for those who maintain the word list: drafts, dodges, accuracy and suggestions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatwarden.functions.text import deletion_variants, is_single_word, skeleton, tokens
 from chatwarden.operators.blocking import drop_blocked
 from chatwarden.operators.changelog import active_keys, keyed
-from chatwarden.operators.frames import evaluate_once, lookup
+from chatwarden.operators.frames import evaluate_once, lookup, top_rows
 from chatwarden.operators.labels import labelled
 from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset
@@ -36,7 +36,7 @@ def word_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         "draft-changes",
     )
     matched = WordList(changes.select("entry")).with_matches(data.read("chat_messages"))
-    touched = evaluate_once(matched, "matches", F.col("matches")).where(F.size("matches") > 0)
+    touched = matched.where(F.size("matches") > 0)
     counts = (
         current.mask(drop_blocked(touched, data.read("block_log")))
         .withColumn("is_clean", F.col("masked_text") == F.col("message_text"))
@@ -84,7 +84,8 @@ def word_disguises(spark: SparkSession, data_dir: str) -> DataFrame:
     words = WordList.current(data.read("word_log"))
     entries = words.entries.where(is_single_word("entry")).withColumn("shape", skeleton("entry"))
     vocabulary = _unlisted_vocabulary(data.read("chat_messages"), words)
-    alike = lookup(evaluate_once(vocabulary, "shape", skeleton("token")), entries, ["shape"], "inner")
+    shapes = evaluate_once(vocabulary, "shape", skeleton("token"))
+    alike = lookup(shapes, entries, ["shape"], "inner")
     spellings = materialize(alike.select("entry", "token"), "disguises")
     usage = (
         _delivered_uses(data, spellings)
@@ -165,14 +166,7 @@ def word_suggestions(
     above, below = F.col("n_abusive") + 1, F.col("n_harmless") + 1
     # 26 decimals tell apart any two fractions of counts below a trillion; a double would not.
     order = [F.desc(above.cast("decimal(38,26)") / below.cast("decimal(12,0)")), "token"]
-    return (
-        candidates.orderBy(*order)
-        .limit(top)
-        .select(
-            "token",
-            F.row_number().over(Window.orderBy(*order)).alias("rank_no"),
-            "n_abusive",
-            "n_harmless",
-            ((above / (all_abusive + 2)) / (below / (all_harmless + 2))).alias("lift"),
-        )
+    lift = (above / (all_abusive + 2)) / (below / (all_harmless + 2))
+    return top_rows(candidates, order, top, "rank_no").select(
+        "token", "rank_no", "n_abusive", "n_harmless", lift.alias("lift")
     )

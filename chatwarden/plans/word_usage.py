@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatwarden.functions.masks import count_exposed, count_matches, mask_entries, trace_masking
+from chatwarden.functions import masks
 from chatwarden.functions.text import is_single_word, utf16_length
 from chatwarden.functions.times import MINUTE, WEEK, floor_time, shift, utc_day
 from chatwarden.operators.blocking import drop_blocked
@@ -21,7 +21,7 @@ def _delivered_suspects(data: Dataset, words: WordList) -> DataFrame:
 
 def _masking_steps(data: Dataset, words: WordList) -> DataFrame:
     """One row per delivered message and `entry` tried on it, with the `gaps` around its hits."""
-    steps = trace_masking(F.col("message_text"), "candidates")
+    steps = masks.trace_masking(F.col("message_text"), "candidates")
     return _delivered_suspects(data, words).select("*", F.inline(steps))
 
 
@@ -50,7 +50,7 @@ def word_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("hits").alias("n_hits"),
         F.count_if(fired).alias("n_messages"),
         F.count_distinct(F.when(fired, F.col("sender_id"))).alias("n_senders"),
-        F.sum(count_matches("message_text", "entry")).alias("n_hits_alone"),
+        F.sum(masks.count_matches("message_text", "entry")).alias("n_hits_alone"),
     )
     return words.entries.join(counts, "entry", "left").fillna(0)
 
@@ -66,10 +66,10 @@ def mask_overlap_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     overlapping = (
         _delivered_suspects(data, WordList.current(data.read("word_log")))
         .where((F.size("candidates") > 1) & (F.size(phrases) > 0))
-        .withColumn("masked_text", mask_entries("message_text", "candidates"))
+        .withColumn("masked_text", masks.mask_entries("message_text", "candidates"))
     )
-    matching = F.filter(phrases, lambda entry: count_matches("message_text", entry) > 0)
-    exposed = count_exposed("message_text", "masked_text", matching)
+    matching = F.filter(phrases, lambda entry: masks.matches("message_text", entry))
+    exposed = masks.count_exposed("message_text", "masked_text", matching)
     return (
         evaluate_once(overlapping, "n_exposed", exposed.cast("bigint"))
         .where(F.col("n_exposed") > 0)
@@ -80,13 +80,13 @@ def mask_overlap_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_trends_daily(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each day's `top` most used banned entries, beside their use in the week before."""
     data = Dataset(spark, data_dir)
-    week_before = Window.partitionBy("entry").orderBy(F.unix_date("record_day")).rangeBetween(-7, -1)
+    by_day = Window.partitionBy("entry").orderBy(F.unix_date("record_day"))
     daily = (
         WordList.current(data.read("word_log"))
         .matches(data.read("chat_messages"))
         .groupBy(utc_day("record_ts").alias("record_day"), "entry")
         .agg(F.count("*").alias("n_messages"))
-        .withColumn("n_week_before", F.sum("n_messages").over(week_before))
+        .withColumn("n_week_before", F.sum("n_messages").over(by_day.rangeBetween(-7, -1)))
         .fillna(0)
     )
     order = [F.desc("n_messages"), "entry"]
@@ -101,10 +101,7 @@ def word_ban_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     A week's count is the difference of two running counts, so no message is paired with each ban.
     """
     data = Dataset(spark, data_dir)
-    changes = RuleHistory(data.read("word_log"), "entry").changes()
-    bans = materialize(
-        changes.where("is_active").select("entry", F.col("changed_at").alias("starts_at")), "bans"
-    )
+    bans = materialize(RuleHistory(data.read("word_log"), "entry").starts(), "bans")
     # The series of an entry counts the messages it matches; the null series counts all messages.
     readings = (
         bans.withColumn("weeks", F.explode(F.lit([-1, 0, 1]).cast("array<bigint>")))

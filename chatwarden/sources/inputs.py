@@ -1,8 +1,8 @@
 """Batch and streaming readers that hold every input to its declared schema."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,58 +18,69 @@ BATCH_SIZE_SETTING = "spark.chatwarden.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 # A file in this range of bytes is too small to be split, yet slow to parse on a single core.
-_WORTH_SPREADING = range(512 * 1024, 32 * 1024 * 1024)
+_WORTH_SPREADING = range(512 * 1024, 16 * 1024 * 1024)
 
 
 class MissingColumnsError(ValueError):
     """An input lacks declared columns, which Spark would silently read as nulls."""
 
 
-def _check_columns(spark: SparkSession, location: str, schema: StructType) -> bool:
-    """Fail on a missing column. Returns false if there is no file to check yet."""
+def _inspect(spark: SparkSession, location: str, schema: StructType) -> DataFrame | None:
+    """Open a table as it is stored and fail on a missing column; None if it has no file yet."""
     try:
-        stored = spark.read.parquet(location).columns
+        stored = spark.read.parquet(location)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return False
+            return None
         raise
-    missing = [name for name in schema.names if name not in stored]
+    missing = [name for name in schema.names if name not in stored.columns]
     if missing:
         raise MissingColumnsError(f"{location} lacks the columns {', '.join(missing)}")
-    return True
+    return stored
 
 
-def _spread_if_small(rows: DataFrame) -> DataFrame:
+def _spread_if_small(rows: DataFrame, source: Folder) -> DataFrame:
     """Spread a lone small file over all cores. Larger inputs have splits enough."""
-    spark = rows.sparkSession
-    files = rows.inputFiles()
-    if len(files) == 1 and Folder(spark, unquote(files[0])).size() in _WORTH_SPREADING:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+    if source.is_file() and source.size() in _WORTH_SPREADING:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
     return rows
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""
-    _check_columns(spark, location, schema)
-    return _spread_if_small(spark.read.schema(schema).parquet(location).select(*schema.names))
-
-
-def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A file stream reader that takes a backlog in micro-batches of bounded size."""
+    rows = _inspect(spark, location, schema)
+    # Listing a large table's files takes long, so it is opened again only if it has to be.
+    if rows is None or rows.schema != schema:
+        rows = spark.read.schema(schema).parquet(location).select(*schema.names)
+    return _spread_if_small(rows, Folder(spark, location))
+
+
+def file_stream(
+    spark: SparkSession, schema: StructType, split_backlog: bool = True
+) -> DataStreamReader:
+    """A file stream reader, which by default takes a backlog in micro-batches of bounded size."""
+    reader = spark.readStream.schema(schema)
     batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_size)
+    return reader.option("maxBytesPerTrigger", batch_size) if split_backlog else reader
+
 
+def stream_table(
+    spark: SparkSession, location: str, schema: StructType, split_backlog: bool = True
+) -> DataFrame:
+    """Follow a Parquet file or folder from its start, with a declared schema.
 
-def stream_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Follow a Parquet file or folder from its start, with a declared schema."""
-    has_files = _check_columns(spark, location, schema)
+    Files that were written together are in no order, so a job that relies on the order of arrival
+    must not let the backlog be split.
+    """
+    is_empty = _inspect(spark, location, schema) is None
     # The layout of a folder that is still empty is unknown, so take files at any depth.
-    reader = file_stream(spark, schema).option("recursiveFileLookup", not has_files)
-    if Folder(spark, location).is_file():
+    reader = file_stream(spark, schema, split_backlog).option("recursiveFileLookup", is_empty)
+    source = Folder(spark, location)
+    if source.is_file():
         # A file stream needs a folder or a pattern; this pattern matches just the one file.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(location).select(*schema.names)
+    return _spread_if_small(reader.parquet(location).select(*schema.names), source)
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
@@ -79,12 +90,18 @@ def read_log(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, LOG)
 
 
-def stream_log(spark: SparkSession, location: str) -> DataFrame:
+def stream_log(spark: SparkSession, location: str, split_backlog: bool = True) -> DataFrame:
     """Follow a log from its earliest offsets, in Parquet or in a topic."""
     if topics.is_topic(location):
         records = spark.readStream.load(format=topics.FORMAT, **topics.read_options(location))
         return topics.to_log(records)
-    return stream_table(spark, location, LOG)
+    return stream_table(spark, location, LOG, split_backlog)
+
+
+def union_logs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of several logs as one table, with the name of each log in `log_name`."""
+    named = [rows.select(F.lit(log).alias("log_name"), "*") for log, rows in tables.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 @dataclass(frozen=True)
@@ -108,5 +125,4 @@ class Dataset:
 
     def read_logs(self, *logs: str) -> DataFrame:
         """Several logs as one table, told apart by `log_name`."""
-        named = [self.read(log).withColumn("log_name", F.lit(log)) for log in logs]
-        return reduce(DataFrame.unionByName, named)
+        return union_logs({log: self.read(log) for log in logs})

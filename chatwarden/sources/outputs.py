@@ -5,9 +5,14 @@ half of it. Like Spark's own streaming checkpoints, this needs a file system tha
 atomically. Nothing here deletes data; superseded folders are left to the retention policy.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,34 +21,45 @@ from chatwarden.sources.folders import Folder
 from chatwarden.sources.inputs import file_stream
 from chatwarden.sources.schemas import BIGINT
 
+T = TypeVar("T")
 
-def _stage(spark: SparkSession, parent: str, write: Callable[[str], None]) -> Folder:
+# Fills the folder whose path it is given.
+Writer = Callable[[str], None]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions at the same time, in the caller's job group."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
+def _stage(spark: SparkSession, parent: str, write: Writer) -> Folder:
     staging = Folder(spark, f"{parent}/_staging-{uuid.uuid4().hex}")
     write(staging.path)
     return staging
 
 
-def replace_folder(
-    spark: SparkSession, output: str, name: str, write: Callable[[str], None]
-) -> str:
-    """Let `write` fill a new folder, put that in place as `<output>/<name>`, and return its path.
+def replace_folders(spark: SparkSession, output: str, **writers: Writer) -> None:
+    """Let each writer fill a new folder, then put those in place as `<output>/<name>`.
 
-    The previous content stays in place until the new one is complete, so the new one may be
-    computed from it. It is then kept below `<output>/_replaced`.
+    The previous contents stay until all new ones are complete, so the new ones may be computed
+    from them. They are then kept below `<output>/_replaced`.
     """
-    staging = _stage(spark, output, write)
-    target = Folder(spark, f"{output}/{name}")
-    if target.exists():
-        target.move_to(Folder(spark, f"{output}/_replaced/{name}-{uuid.uuid4().hex}"))
-    staging.move_to(target)
-    return target.path
+    staged = side_by_side(spark, *(partial(_stage, spark, output, w) for w in writers.values()))
+    for name, staging in zip(writers, staged, strict=True):
+        target = Folder(spark, f"{output}/{name}")
+        if target.exists():
+            target.move_to(Folder(spark, f"{output}/_replaced/{name}-{uuid.uuid4().hex}"))
+        staging.move_to(target)
 
 
-def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Make `rows` the content of the table `<output>/<name>`, and return the written table."""
+def replace_tables(output: str, **tables: DataFrame) -> DataFrame:
+    """Replace the content of each table `<output>/<name>`, and return the first as written."""
+    first, rows = next(iter(tables.items()))
     spark = rows.sparkSession
-    path = replace_folder(spark, output, name, rows.write.parquet)
-    return spark.read.schema(rows.schema).parquet(path)
+    replace_folders(spark, output, **{name: table.write.parquet for name, table in tables.items()})
+    return spark.read.schema(rows.schema).parquet(f"{output}/{first}")
 
 
 class AppendTable:
@@ -119,6 +135,11 @@ class MergedTable:
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", schema)
 
+    @staticmethod
+    def exists_at(spark: SparkSession, path: str) -> bool:
+        """Whether a location holds a merged table."""
+        return Folder(spark, f"{path}/snapshots").exists()
+
     def merge(self, load: int, rows: DataFrame) -> bool:
         """Upsert a load unless it was merged before, and return whether it was new.
 
@@ -131,11 +152,21 @@ class MergedTable:
         rows = rows.select(*self._columns)
         if load % self._snapshot_every:
             return self._changes.append(load, self._combine(rows))
-        return self._snapshots.append(load, self._combine(rows.unionByName(self.read(as_of=load))))
+        return self._snapshots.append(load, self._combine(rows.unionByName(self.stored_rows(load))))
 
-    def read(self, as_of: float = float("inf")) -> DataFrame:
+    def read(self, as_of: float = math.inf) -> DataFrame:
         """The table now, or as it was after the load numbered `as_of`."""
-        latest = [load for load in self._snapshots.loads() if load <= as_of][-1:]
-        newer = [load for load in self._changes.loads() if max(latest, default=-1) < load <= as_of]
-        snapshot = self._snapshots.read(latest)
-        return self._combine(snapshot.unionByName(self._changes.read(newer))) if newer else snapshot
+        snapshot, changes = self._live_loads(as_of)
+        return self._combine(self.stored_rows(as_of)) if changes else self._snapshots.read(snapshot)
+
+    def stored_rows(self, as_of: float = math.inf) -> DataFrame:
+        """What `read` combines, for readers that first narrow it down to some keys."""
+        snapshot, changes = self._live_loads(as_of)
+        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+
+    def _live_loads(self, as_of: float) -> tuple[list[int], list[int]]:
+        """The latest snapshot, if there is one, and the changes since."""
+        # Changes are listed first, so a snapshot that is written meanwhile leaves no hole.
+        changes = [load for load in self._changes.loads() if load <= as_of]
+        snapshot = [load for load in self._snapshots.loads() if load <= as_of][-1:]
+        return snapshot, [load for load in changes if load > max(snapshot, default=-1)]

@@ -1,7 +1,6 @@
-"""Live counts per time window. They are exact: there is no watermark, so no late row is lost."""
+"""Live counts per time window. They are exact, and by default no row is too late to count."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ from pyspark.sql.types import StructType
 
 from chatwarden.functions.times import HOUR, floor_time, micros_between
 from chatwarden.operators.records import decode_messages, decode_orders
-from chatwarden.operators.verdicts import Rules
 from chatwarden.sources.inputs import Dataset, stream_log, stream_table
 from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
+from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import SNAPSHOT_EVERY, on_each_batch, on_each_update
+from chatwarden.streaming.runner import SNAPSHOT_EVERY, forget_after, on_each_batch, on_each_update
 
 OUTCOME_COUNTS = schema_of(hour_start=TIMESTAMP, outcome=STRING, n_messages=BIGINT)
 SENDER_WINDOWS = schema_of(
@@ -40,16 +39,20 @@ def _counts_table(
     return MergedTable(spark, output, schema, combine, SNAPSHOT_EVERY)
 
 
-outcome_counts = partial(
-    _counts_table, schema=OUTCOME_COUNTS, keys=["hour_start", "outcome"], increment="n_messages"
-)
-sender_windows = partial(
-    _counts_table,
-    schema=SENDER_WINDOWS,
-    keys=["sender_id", "window_start"],
-    increment="n_recipients",
-)
-order_rates = partial(_counts_table, schema=ORDER_RATES, keys=["hour_start"], increment="n_orders")
+def outcome_counts(spark: SparkSession, output: str) -> MergedTable:
+    """The table that `start_outcome_counts` keeps."""
+    return _counts_table(spark, output, OUTCOME_COUNTS, ["hour_start", "outcome"], "n_messages")
+
+
+def sender_windows(spark: SparkSession, output: str) -> MergedTable:
+    """The table that `start_sender_windows` keeps."""
+    keys = ["sender_id", "window_start"]
+    return _counts_table(spark, output, SENDER_WINDOWS, keys, "n_recipients")
+
+
+def order_rates(spark: SparkSession, output: str) -> MergedTable:
+    """The table that `start_order_rates` keeps."""
+    return _counts_table(spark, output, ORDER_RATES, ["hour_start"], "n_orders")
 
 
 def _totals_and_first_sightings(
@@ -83,12 +86,12 @@ def start_outcome_counts(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Count the outcomes of the message log by the hour in which the senders wrote."""
-    table = outcome_counts(spark, output)
+    table, rules = outcome_counts(spark, output), LiveRules(spark, block_log, word_log)
+    ones = {"hour_start": floor_time("sent_at", HOUR), "n_messages": F.lit(1).cast("bigint")}
 
     def count(batch_no: int, messages: DataFrame) -> None:
-        judged = Rules.read(spark, block_log, word_log).judge(messages)
-        ones = {"hour_start": floor_time("sent_at", HOUR), "n_messages": F.lit(1).cast("bigint")}
-        table.merge(batch_no, judged.withColumns(ones))
+        with rules.judge(messages) as judged:
+            table.merge(batch_no, judged.withColumns(ones))
 
     messages = decode_messages(stream_log(spark, message_log)).where(F.isnotnull("sent_at"))
     return on_each_batch(messages, count, progress, interval)
@@ -105,16 +108,24 @@ def moderation_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_sender_windows(
-    spark: SparkSession, chat_messages: str, output: str, progress: str, interval: str | None = None
+    spark: SparkSession,
+    chat_messages: str,
+    output: str,
+    progress: str,
+    interval: str | None = None,
+    keep_state: str | None = None,
 ) -> StreamingQuery:
-    """Count each sender's messages and recipients in ten-minute windows that slide by five."""
+    """Count each sender's messages and recipients in ten-minute windows that slide by five.
+
+    With `keep_state`, such as `"30 days"`, older windows are closed and take no more late rows.
+    """
     messages = (
         stream_table(spark, chat_messages, CHAT_MESSAGES)
         .where(F.isnotnull("sender_id"))
         .withColumn("window_start", F.window("record_ts", "10 minutes", "5 minutes")["start"])
     )
     updates = _totals_and_first_sightings(
-        messages,
+        forget_after(messages, "window_start", keep_state),
         keys=["sender_id", "window_start"],
         totals={"n_messages": F.count("*")},
         item="recipient_id",

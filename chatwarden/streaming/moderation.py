@@ -1,6 +1,7 @@
 """The continuous moderation job, from the raw message log to the log of delivered messages."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatwarden.operators import verdicts
 from chatwarden.operators.records import decode_messages
-from chatwarden.operators.verdicts import Rules
 from chatwarden.sources import topics
 from chatwarden.sources.inputs import Dataset, stream_log
-from chatwarden.sources.outputs import AppendTable
+from chatwarden.sources.outputs import AppendTable, side_by_side
 from chatwarden.sources.schemas import BIGINT, LOG, QUARANTINE, STRING, schema_of
+from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun, instalment_by_time
 from chatwarden.streaming.runner import launch, on_each_batch
 
@@ -47,9 +48,12 @@ class ModerationOutput:
         saved = AppendTable(judged.sparkSession, self._verdicts_path, judged.schema)
         saved_by_this_run = saved.append(batch_no, judged)
         rows = saved.read([batch_no])
-        self.quarantine.append(batch_no, verdicts.quarantined(rows))
-        self.audit.append(batch_no, verdicts.audit_trail(rows, "log_partition", "log_offset"))
-        self.delivered.append(batch_no, verdicts.delivered_log(rows))
+        side_by_side(
+            rows.sparkSession,
+            partial(self.delivered.append, batch_no, verdicts.delivered_log(rows)),
+            partial(self.quarantine.append, batch_no, verdicts.quarantined(rows)),
+            partial(self.audit.append, batch_no, verdicts.audit_trail(rows)),
+        )
         if saved_by_this_run:
             saved.folder(batch_no).remove()
 
@@ -68,11 +72,11 @@ def start_moderation(
     Both rule logs are read in full before every micro-batch, so a rule change reaches later
     messages without a restart, and what was delivered is never revised.
     """
-    tables = ModerationOutput(spark, output)
+    tables, rules = ModerationOutput(spark, output), LiveRules(spark, block_log, word_log)
 
     def moderate(batch_no: int, messages: DataFrame) -> None:
-        if not tables.delivered.folder(batch_no).exists():
-            tables.append(batch_no, Rules.read(spark, block_log, word_log).judge(messages))
+        with rules.judge(messages) as judged:
+            tables.append(batch_no, judged)
 
     messages = decode_messages(stream_log(spark, message_log))
     return on_each_batch(messages, moderate, progress, interval)

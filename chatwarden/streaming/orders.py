@@ -88,11 +88,11 @@ def start_order_flow(
     if interval is None:
         # A reader that works off what has arrived must not start before it has.
         writer.awaitTermination()
-    log = publisher.log.stream()
-    return [
-        writer,
-        *(_start_reader(log, f"{output}/{name}", f"{progress}/{name}", interval) for name in readers),
+    consumers = [
+        _start_reader(publisher.log.stream(), f"{output}/{name}", f"{progress}/{name}", interval)
+        for name in readers
     ]
+    return [writer, *consumers]
 
 
 def order_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def start_resend_filter(
     is in the same micro-batch as the update that names its position.
     """
     passed = AppendTable(spark, output, LOG)
-    log = stream_log(spark, message_log)
+    log = stream_log(spark, message_log, split_backlog=False)
     position = F.struct(*_POSITION)
     # A record without an id cannot be a resend, so its position makes it a message of its own.
     message = ["sender_id", "message_id", F.when(F.isnull("message_id"), position)]

@@ -10,7 +10,7 @@ from chatwarden.operators.changelog import keyed, switches_on
 from chatwarden.sources.inputs import Dataset, stream_log, stream_table
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, schema_of
 from chatwarden.streaming.playback import TrialRun
-from chatwarden.streaming.runner import to_files
+from chatwarden.streaming.runner import forget_after, to_files
 
 REACTION_TIME = 10 * MINUTE
 
@@ -22,29 +22,21 @@ REVIEW_QUEUE = schema_of(
 _SALTS = 4
 
 
-def start_review_queue(
-    spark: SparkSession,
-    chat_messages: str,
-    block_log: str,
-    output: str,
-    progress: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Join the message and block streams, and append each message blocked within ten minutes.
-
-    The join key holds the ten-minute slot as well as the pair, so a block meets only the messages
-    of its own slot and the one before. There is no watermark, so late rows still find their match.
-    """
-    slot = floor_time("record_ts", REACTION_TIME)
-    messages = stream_table(spark, chat_messages, CHAT_MESSAGES).select(
+def _slotted_messages(messages: DataFrame) -> DataFrame:
+    return messages.select(
         pair_key().alias("pair_key"),
-        slot.alias("slot"),
+        floor_time("record_ts", REACTION_TIME).alias("slot"),
         F.pmod(F.hash("message_no"), _SALTS).alias("salt"),
         "message_no",
         F.col("record_ts").alias("written_at"),
     )
-    blocks = (
-        keyed(stream_log(spark, block_log))
+
+
+def _slotted_blocks(block_log: DataFrame) -> DataFrame:
+    """Each block for its own slot and the one before, and for every salt."""
+    slot = floor_time("record_ts", REACTION_TIME)
+    return (
+        keyed(block_log)
         .where(switches_on())
         .select(
             F.col("record_key").alias("pair_key"),
@@ -54,8 +46,27 @@ def start_review_queue(
         )
         .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     )
+
+
+def start_review_queue(
+    spark: SparkSession,
+    chat_messages: str,
+    block_log: str,
+    output: str,
+    progress: str,
+    interval: str | None = None,
+    keep_state: str | None = None,
+) -> StreamingQuery:
+    """Join the message and block streams, and append each message blocked within ten minutes.
+
+    The join key holds the ten-minute slot as well as the pair, so a block never meets a pair's
+    whole history. Rows wait for a late match forever, or for `keep_state`, such as `"30 days"`.
+    """
+    messages = _slotted_messages(stream_table(spark, chat_messages, CHAT_MESSAGES))
+    blocks = _slotted_blocks(stream_log(spark, block_log))
     matches = (
-        messages.join(blocks, ["pair_key", "slot", "salt"])
+        forget_after(messages, "slot", keep_state)
+        .join(forget_after(blocks, "slot", keep_state), ["pair_key", "slot", "salt"])
         .withColumn("delay_micros", micros_between("written_at", "blocked_at"))
         .where(F.col("delay_micros").between(1, REACTION_TIME))
     )

@@ -1,15 +1,12 @@
 """Keeping both rule tables up to date from their changelog streams."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatwarden.operators.changelog import switches_on
+from chatwarden.operators.changelog import rule_table, switches_on
 from chatwarden.plans.loads import SECOND_LOAD_FROM
-from chatwarden.plans.rules import rule_table
-from chatwarden.sources.inputs import Dataset, stream_log
+from chatwarden.sources.inputs import Dataset, stream_log, union_logs
 from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import RULE_LOGS
 from chatwarden.streaming.playback import Playback, TrialRun
@@ -20,11 +17,6 @@ def _stores(spark: SparkSession, output: str) -> dict[str, MergedTable]:
     return {log: rule_table(spark, f"{output}/{log}", SNAPSHOT_EVERY) for log in RULE_LOGS}
 
 
-def _by_log_name(logs: dict[str, DataFrame]) -> DataFrame:
-    named = [rows.withColumn("log_name", F.lit(log)) for log, rows in logs.items()]
-    return reduce(DataFrame.unionByName, named)
-
-
 def start_rule_stores(
     spark: SparkSession,
     block_log: str,
@@ -41,12 +33,12 @@ def start_rule_stores(
             store.merge(batch_no, records.where(F.col("log_name") == log))
 
     streams = {"block_log": stream_log(spark, block_log), "word_log": stream_log(spark, word_log)}
-    return on_each_batch(_by_log_name(streams), upsert, progress, interval)
+    return on_each_batch(union_logs(streams), upsert, progress, interval)
 
 
 def read_rule_stores(spark: SparkSession, output: str) -> DataFrame:
     """The keys that the two rule tables hold now."""
-    stored = _by_log_name({log: store.read() for log, store in _stores(spark, output).items()})
+    stored = union_logs({log: store.read() for log, store in _stores(spark, output).items()})
     return stored.where(F.isnotnull("record_value")).select(
         "log_name",
         F.col("record_key").alias("rule_key"),

@@ -14,12 +14,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # A merged table that a stream feeds is rewritten once in this many micro-batches.
 SNAPSHOT_EVERY = 20
 
-# No row is dropped for being late, so state keeps growing and must live on disk, not on the heap.
+# By default no row is dropped for being late, so state grows and must live on disk, not the heap.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -36,6 +37,11 @@ def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def forget_after(stream: DataFrame, time: str, keep_state: str | None) -> DataFrame:
+    """Bound a job's state to an interval such as `"30 days"`, at the price of any later rows."""
+    return stream.withWatermark(time, keep_state) if keep_state else stream
+
+
 def launch(
     spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None
 ) -> StreamingQuery:

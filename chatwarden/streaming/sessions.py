@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatwarden.functions.times import MINUTE, floor_time, micros_between
-from chatwarden.operators.verdicts import BLOCKED, MASKED, Rules, has_outcome
+from chatwarden.operators.verdicts import BLOCKED, MASKED, has_outcome
 from chatwarden.sources.inputs import Dataset, stream_table
 from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
+from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import TrialRun
 from chatwarden.streaming.runner import SNAPSHOT_EVERY, on_each_batch
 
@@ -29,9 +30,22 @@ SESSIONS = schema_of(
     n_masked=BIGINT,
 )
 
+_ENDS = ["sender_id", "recipient_id"]
 _USERS = ["user_a", "user_b"]
 
 
+def _as_sessions(judged: DataFrame) -> DataFrame:
+    return judged.select(
+        F.least(*_ENDS).alias("user_a"),
+        F.greatest(*_ENDS).alias("user_b"),
+        F.col("record_ts").alias("first_ts"),
+        F.col("record_ts").alias("last_ts"),
+        F.lit(1).cast("bigint").alias("n_messages"),
+        has_outcome(BLOCKED).cast("bigint").alias("n_blocked"),
+        has_outcome(MASKED).cast("bigint").alias("n_masked"),
+    )
+
+
 def merge_sessions(sessions: DataFrame) -> DataFrame:
     """Join the sessions of each pair that overlap or lie at most the longest pause apart.
 
@@ -71,23 +85,13 @@ def start_sessions(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of conversations, with how much of each was blocked or masked."""
-    table = session_table(spark, output)
-    ends = ["sender_id", "recipient_id"]
+    table, rules = session_table(spark, output), LiveRules(spark, block_log, word_log)
 
     def extend(batch_no: int, messages: DataFrame) -> None:
-        judged = Rules.read(spark, block_log, word_log).judge(messages)
-        singles = judged.select(
-            F.least(*ends).alias("user_a"),
-            F.greatest(*ends).alias("user_b"),
-            F.col("record_ts").alias("first_ts"),
-            F.col("record_ts").alias("last_ts"),
-            F.lit(1).cast("bigint").alias("n_messages"),
-            has_outcome(BLOCKED).cast("bigint").alias("n_blocked"),
-            has_outcome(MASKED).cast("bigint").alias("n_masked"),
-        )
-        table.merge(batch_no, singles)
-
-    messages = stream_table(spark, chat_messages, CHAT_MESSAGES).dropna(subset=ends)
+        with rules.judge(messages) as judged:
+            table.merge(batch_no, _as_sessions(judged))
+
+    messages = stream_table(spark, chat_messages, CHAT_MESSAGES).dropna(subset=_ENDS)
     return on_each_batch(messages, extend, progress, interval)
 
 

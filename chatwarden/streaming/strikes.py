@@ -11,11 +11,12 @@ from pyspark.sql.types import ArrayType
 
 from chatwarden.operators.frames import top_per_group
 from chatwarden.operators.scans import OFFSET_SLICES, scan
-from chatwarden.operators.verdicts import CLEAN, NO_TEXT, Rules, has_outcome
+from chatwarden.operators.verdicts import CLEAN, NO_TEXT, has_outcome
 from chatwarden.sources.inputs import Dataset, stream_table
 from chatwarden.sources.outputs import AppendTable, MergedTable
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, schema_of
 from chatwarden.sources.scratch import temporary_table
+from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun
 from chatwarden.streaming.runner import SNAPSHOT_EVERY, on_each_batch
 
@@ -45,25 +46,32 @@ def start_strike_alerts(
 
     Messages must arrive in `message_no` order. A clean one ends a streak; time never does.
     """
-    alerts = strike_alerts(spark, output)
+    alerts, rules = strike_alerts(spark, output), LiveRules(spark, block_log, word_log)
     open_streaks = MergedTable(spark, f"{output}/streaks", STREAKS, _last_streaks, SNAPSHOT_EVERY)
 
-    def advance(batch_no: int, messages: DataFrame) -> None:
-        judged = Rules.read(spark, block_log, word_log).judge(messages).where(~has_outcome(NO_TEXT))
-        arrived = judged.select("sender_id", "message_no", has_outcome(CLEAN).alias("is_clean"))
-        with temporary_table(arrived, "arrived") as new:
-            senders = new.select("sender_id").distinct()
-            carried = open_streaks.read(as_of=batch_no - 1).join(senders, "sender_id", "semi")
-            with temporary_table(_streaks(carried, new), "streaks") as streaks:
-                alerts.append(batch_no, _alerts(streaks))
-                open_streaks.merge(batch_no, streaks)
+    def advance(batch_no: int, new: DataFrame) -> None:
+        senders = new.select("sender_id").distinct()
+        carried = open_streaks.stored_rows(as_of=batch_no - 1).join(senders, "sender_id", "semi")
+        with temporary_table(_streaks(_last_streaks(carried), new), "streaks") as streaks:
+            alerts.append(batch_no, _alerts(streaks))
+            open_streaks.merge(batch_no, streaks)
 
-    messages = stream_table(spark, chat_messages, CHAT_MESSAGES).where(F.isnotnull("sender_id"))
-    return on_each_batch(messages, advance, progress, interval)
+    def judge_and_advance(batch_no: int, messages: DataFrame) -> None:
+        with rules.judge(messages) as judged, temporary_table(_counting(judged), "new") as new:
+            advance(batch_no, new)
+
+    messages = stream_table(spark, chat_messages, CHAT_MESSAGES, split_backlog=False)
+    return on_each_batch(messages.dropna(subset="sender_id"), judge_and_advance, progress, interval)
+
+
+def _counting(judged: DataFrame) -> DataFrame:
+    """The messages that extend or end a streak."""
+    decisive = judged.where(~has_outcome(NO_TEXT))
+    return decisive.select("sender_id", "message_no", has_outcome(CLEAN).alias("is_clean"))
 
 
 def _streaks(carried: DataFrame, new: DataFrame) -> DataFrame:
-    """All streaks that the `new` messages continue or begin, and whether their start `has_grown`."""
+    """The streaks that `new` messages continue or begin, and whether their start `has_grown`."""
     number, is_strike = F.col("message_no"), ~F.col("is_clean")
     remembered = F.array_compact(F.array_append("strikes", F.col("reset_by")))
     messages = (

@@ -7,6 +7,9 @@ from chatwarden.session import build_session
 from tests.support.awkward import write_awkward_dataset
 from tests.support.tables import write_dataset
 
+# Short runs finish sooner without the optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
-            # Short runs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "3",

@@ -60,7 +60,8 @@ class _Generator(random.Random):
         stamp = self.stamp()
         seconds = f"{int(stamp.timestamp())}.{stamp.microsecond:06}999"
         shifted = f'"{stamp + timedelta(hours=3):%Y-%m-%dT%H:%M:%S.%f}+03:00"'
-        return self.choice([f'"{stamp.isoformat()}"', shifted, seconds, f'"{seconds}"', "null", "0"])
+        in_utc = f'"{stamp.isoformat()}"'
+        return self.choice([in_utc, shifted, seconds, f'"{seconds}"', "null", "0"])
 
     def value(self, members, time_member):
         body = json.dumps(members, ensure_ascii=self.random() < 0.5)

@@ -18,7 +18,8 @@ def results(spark, request):
     def run(name, data_dir):
         return QUERIES[name](spark.newSession(), data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chatwarden.functions.masks import search_terms
+from chatwarden.functions.masks import fold_for_search
 from chatwarden.functions.text import skeleton, tokens, wording
 from chatwarden.operators.changelog import RuleHistory
 from chatwarden.operators.wordlist import MAX_INLINE_ENTRIES, MAX_INLINE_ENTRY_LENGTH, WordList
@@ -18,9 +18,9 @@ from tests.support.tables import at, chat, column_frame, frame, record, rules_on
 
 def masked(spark, entries, texts, **limits):
     listed = WordList.current(frame(spark, rules_on(*entries))).entries
-    messages = frame(spark, [chat(n, "a", "b", text) for n, text in enumerate(texts)], CHAT_MESSAGES)
-    rows = WordList(listed, **limits).mask(messages).select("message_no", "masked_text")
-    return [text for _, text in sorted(tuples(rows))]
+    messages = [chat(number, "a", "b", text) for number, text in enumerate(texts)]
+    rows = WordList(listed, **limits).mask(frame(spark, messages, CHAT_MESSAGES))
+    return [text for _, text in sorted(tuples(rows.select("message_no", "masked_text")))]
 
 
 @pytest.mark.parametrize(
@@ -35,8 +35,8 @@ def masked(spark, entries, texts, **limits):
         pytest.param(["straße"], "STRASSE", "STRASSE", id="no expanding case folding"),
         pytest.param(["straße"], "STRAẞE", "******", id="capital sharp s"),
         pytest.param(["in"], "İN", "**", id="dotted i"),
-        pytest.param(["ёж"], "ёж еж ёж", "** еж ёж", id="no normalisation"),
-        pytest.param(["a.b", "a\\Eb", "$1"], "axb a.b a\\Eb x$1", "axb *** **** x**", id="literals"),
+        pytest.param(["ёж"], "ёж еж е\u0308ж", "** еж е\u0308ж", id="no normalisation"),
+        pytest.param(["a.b", "a\\Eb", "$1"], "axb a.b a\\Eb x$1", "axb *** **** x**", id="literal"),
         pytest.param(["c++"], "c++ is c++x", "c++ is ***x", id="punctuation at the edge"),
         pytest.param(["😀"], "x 😀 y a😀b", "x 😀 y a**b", id="two units for an emoji"),
         pytest.param(["bad", "bad word"], "bad word", "*** word", id="shorter entry first"),
@@ -96,7 +96,7 @@ def test_all_characters_that_match_each_other_share_a_search_term(spark):
     cased = [c for c in map(chr, range(sys.maxunicode + 1)) if c.upper() != c or c.lower() != c]
     folded = [chr(to_lower(to_upper(ord(letter)))) for letter in cased]
     pairs = column_frame(spark, letter=cased, folded=folded)
-    assert pairs.where(search_terms("letter") != search_terms("folded")).collect() == []
+    assert pairs.where(fold_for_search("letter") != fold_for_search("folded")).collect() == []
 
 
 def test_tokens_wordings_and_skeletons(spark):

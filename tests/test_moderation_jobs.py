@@ -5,15 +5,18 @@ from types import SimpleNamespace
 import pytest
 
 from chatwarden.operators.records import decode_messages
-from chatwarden.plans import message_logs, moderation, stored_messages
+from chatwarden.plans import message_logs, moderation, repair, stored_messages
 from chatwarden.sources.schemas import CHAT_MESSAGES
+from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.moderation import ModerationOutput, start_moderation
+from chatwarden.streaming.rule_stores import start_rule_stores
 from tests.support.failures import crash_after_writing
 from tests.support.tables import (
     add_file,
     assert_same_rows,
     at,
     chat,
+    frame,
     raw_message,
     record,
     rules_on,
@@ -68,7 +71,7 @@ def test_a_running_job_applies_a_new_ban_to_later_messages_only(spark, site):
     assert_same_rows(streamed_texts(spark, site), FIRST_DELIVERIES + later)
 
 
-@pytest.mark.parametrize("last_written", ["audit", "delivered"])
+@pytest.mark.parametrize("last_written", ["_verdicts", "delivered"])
 def test_a_batch_repeated_after_a_crash_keeps_its_verdicts_and_adds_nothing(
     spark, site, last_written
 ):
@@ -85,6 +88,41 @@ def test_a_batch_repeated_after_a_crash_keeps_its_verdicts_and_adds_nothing(
     assert_same_rows(quarantine, [(7, "malformed"), (8, "no_text")])
 
 
+@pytest.mark.parametrize("large_blocklist_bytes", [0, 10**9])
+def test_rule_tables_can_stand_in_for_the_changelogs(spark, site, large_blocklist_bytes):
+    for changes in ([], [record(10, "alice:bob", None)]):
+        add_file(site.blocks, changes)
+        start_rule_stores(spark, *site.locations[1:], site.progress).awaitTermination()
+    tables = [f"{site.output}/block_log", f"{site.output}/word_log"]
+    messages = decode_messages(frame(spark, FIRST_MESSAGES))
+    with LiveRules(spark, *tables, large_blocklist_bytes).judge(messages) as judged:
+        outcomes = dict(tuples(judged.select("log_offset", "outcome")))
+    assert outcomes == {1: "clean", 2: "masked", 3: "masked", 4: "blocked"}
+
+
+def test_quarantined_messages_are_repaired_and_then_delivered(spark, site):
+    values = [
+        '[{"text":"a,}","timestamp":1772409600250,}]',
+        r'{"text":"\"timestamp\":1772409600250}","timestamp":"2026-03-02T00:00:00"}',
+        '[{"text":"one"},{"text":"two"}]',
+        '{"text":"cut off',
+    ]
+    add_file(site.messages, [record(20 + n, "k", value) for n, value in enumerate(values)])
+    moderation.backfill(spark, *site.locations)
+    repaired = repair.repair_messages(spark, f"{site.output}/quarantine", site.output)
+
+    assert dict(tuples(repaired.select("log_offset", "repairs"))) == {
+        20: "wrapped_in_array,trailing_comma,epoch_milliseconds",
+        21: "missing_utc_zone",
+    }
+    assert_same_rows(table(spark, site, "beyond_repair", "record_value"), list(zip(values[2:])))
+    resent = moderation.backfill(spark, f"{site.output}/repaired", *site.locations[1:])
+    assert_same_rows(
+        resent.select("message_text", "sent_at"),
+        [("a,}", at(milliseconds=250)), ('"timestamp":1772409600250}', at())],
+    )
+
+
 def test_a_second_backfill_replaces_all_three_tables(spark, site):
     add_file(site.messages, UNUSABLE)
     moderation.backfill(spark, *site.locations)

@@ -55,7 +55,7 @@ def test_a_hot_pair_is_split_over_several_tasks(spark, nothing_broadcast, hot_pa
     assert "skew=true" in executed_lookup_plan(spark, spark.read.parquet(hot_pair_messages))
 
 
-def test_a_hot_pair_is_split_in_a_micro_batch(spark, nothing_broadcast, hot_pair_messages, tmp_path):
+def test_a_hot_pair_is_split_in_a_stream(spark, nothing_broadcast, hot_pair_messages, tmp_path):
     plans = []
     on_each_batch(
         stream_table(spark, hot_pair_messages, CHAT_MESSAGES),

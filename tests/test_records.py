@@ -13,7 +13,7 @@ EPOCH = datetime.fromtimestamp(0, UTC)
 EMPTY = [None, "null", " \tnull\r\n"]
 MALFORMED = [
     *["", " ", "NULL", "null x", "[]", '[{"id":"a"}]', '"text"', "7", '{"id":"a"', '{"id":"a",}'],
-    *["{'id':'a'}", "{id:1}", '{"id":01}', '{"id":NaN}', '{"id":"a\tb"}', '﻿{"id":"a"}'],
+    *["{'id':'a'}", "{id:1}", '{"id":01}', '{"id":NaN}', '{"id":"a\tb"}', '\ufeff{"id":"a"}'],
     *['{"id":"a"} x', '{"id":"a"}]', '{"id":"a"},1]', '{"id":"a"}{"id":"b"}', "{},{}"],
     *['{"id":"a","id":"a"}', '{"id":"a","\\u0069d":"b"}', '{"x":1,"x":2}'],
     *['{"text":{}}', '{"senderId":["a"]}', '{"timestamp":[]}', '{"timestamp":true}'],
@@ -98,8 +98,10 @@ def test_json_is_compact_and_epoch_seconds_have_nine_decimals(spark):
 
 @pytest.mark.parametrize("iso_time", [False, True])
 def test_decoding_undoes_encoding(spark, iso_time):
-    texts = [None, "", "null", "1.50", "[]", ',"timestamp":0E-9}', "\x00\n \\😀"]
-    times = [None, EPOCH, at(microseconds=1), datetime(1500, 3, 1, tzinfo=UTC), at(days=6, hours=2.5)]
+    texts = [None, "", "null", "1.50", "[]", ',"timestamp":0E-9}', "\x00\n\u2028\\😀"]
+    skipped_by_daylight_saving = at(days=6, hours=2.5)
+    ancient = datetime(1500, 3, 1, tzinfo=UTC)
+    times = [None, EPOCH, at(microseconds=1), ancient, skipped_by_daylight_saving]
     messages = [(1, text, text, text, text, time, at()) for text in texts for time in times]
     members = [*MESSAGE.strings.values(), MESSAGE.time_column]
     typed = frame(spark, messages, CHAT_MESSAGES)

@@ -5,8 +5,7 @@ import random
 import pytest
 
 from chatwarden.operators.blocking import flag_blocked
-from chatwarden.operators.changelog import BUSY_KEY_RECORDS, RuleHistory, active_keys
-from chatwarden.plans.rules import rule_table
+from chatwarden.operators.changelog import BUSY_KEY_RECORDS, RuleHistory, active_keys, rule_table
 from chatwarden.sources.schemas import CHAT_MESSAGES
 from tests.support import brute_force
 from tests.support.tables import (
@@ -73,7 +72,7 @@ def test_history_equals_a_replay_however_many_keys_are_busy(spark, busy_above):
 
 
 @pytest.mark.parametrize("snapshot_every", [1, 2, 10])
-def test_a_late_record_neither_overwrites_nor_revives_a_stored_rule(spark, tmp_path, snapshot_every):
+def test_a_late_record_neither_overwrites_nor_revives_a_rule(spark, tmp_path, snapshot_every):
     table = rule_table(spark, str(tmp_path), snapshot_every)
     table.merge(0, frame(spark, [record(1, "gone", "true"), record(8, "kept", "false")]))
     table.merge(1, frame(spark, [record(9, "gone", None)]))

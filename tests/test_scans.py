@@ -29,7 +29,7 @@ def test_a_sliced_scan_equals_one_window(spark, slices, inclusive):
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
     assert_same_rows(
-        scan(rows, ["key"], "position", aggregates, slices, inclusive, tiebreak=["tie"]),
+        scan(rows, ["key"], "position", aggregates, slices, ["tie"], inclusive),
         rows.withColumns({name: run(name).over(earlier) for name, run in aggregates.items()}),
     )
 

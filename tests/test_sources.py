@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chatwarden.sources import topics
 from chatwarden.sources.inputs import MissingColumnsError, read_log, stream_log
-from chatwarden.sources.outputs import AppendTable, MergedTable, replace_table
+from chatwarden.sources.outputs import AppendTable, MergedTable, replace_tables
 from chatwarden.sources.schemas import BIGINT, LOG, STRING, schema_of
 from chatwarden.sources.scratch import scratch_folder, temporary_table
 from tests.support.tables import add_file, assert_same_rows, at, column_frame, frame, record
@@ -37,10 +37,10 @@ def test_a_log_without_files_is_empty(spark, tmp_path):
 
 
 def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
-    first = replace_table(frame(spark, [("a", 1)], COUNTS), str(tmp_path), "counts")
-    second = replace_table(first.withColumn("n", F.col("n") + 1), str(tmp_path), "counts")
+    first = replace_tables(str(tmp_path), counts=frame(spark, [("a", 1)], COUNTS))
+    second = replace_tables(str(tmp_path), counts=first.withColumn("n", F.col("n") + 1))
     with pytest.raises(PySparkException):
-        replace_table(failing(second), str(tmp_path), "counts")
+        replace_tables(str(tmp_path), counts=failing(second))
     assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), [("a", 2)])
     (previous,) = (tmp_path / "_replaced").iterdir()
     assert_same_rows(spark.read.parquet(str(previous)), [("a", 1)])

@@ -1,5 +1,7 @@
 """Stateful streams must not depend on batch boundaries, the order of arrival or restarts."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tests.support.tables import (
     query_files,
     raw_message,
     raw_order,
+    record,
     rules_on,
 )
 
@@ -109,3 +112,22 @@ def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, settings, run
     query.awaitTermination()
     assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
     assert_same_rows(counts.order_rates(spark, run.output).read(), [(at(), 3, 1, 0)])
+
+
+def test_bounded_state_closes_old_windows_and_keeps_their_counts(spark, run, tmp_path):
+    start = partial(counts.start_sender_windows, keep_state="7 days")
+    for days in ([0, 29, 30], [0, 29]):
+        rows = [chat(day, "bob", "ann", "made up", at(days=day)) for day in days]
+        run.play(start, add_file(tmp_path, rows, CHAT_MESSAGES))
+    windows = counts.sender_windows(spark, run.output).read().drop("sender_id", "window_start")
+    assert_same_rows(windows, [(1, 1), (2, 1), (1, 1)] * 2)
+
+
+def test_bounded_state_lets_only_recent_messages_wait_for_a_block(spark, run, tmp_path):
+    start = partial(review_queue.start_review_queue, keep_state="7 days")
+    rows = [chat(day, "bob", "ann", "made up", at(days=day)) for day in (0, 29, 30)]
+    messages = add_file(tmp_path / "messages", rows, CHAT_MESSAGES)
+    for days in ([30], [0, 29]):
+        blocks = [record(day, "ann:bob", "true", at(days=day, seconds=1)) for day in days]
+        run.play(start, messages, add_file(tmp_path / "blocks", blocks))
+    assert_same_rows(spark.read.parquet(run.output).select("message_no"), [(29,), (30,)])
