@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from chatwarden.models import abuse, anomalies, block_risk, code_words, profiles
 from chatwarden.plans import (
+    batch_reader,
     blocks,
     conduct,
     estimates,
@@ -15,7 +16,7 @@ from chatwarden.plans import (
     message_logs,
     moderation,
     networks,
-    order_readers,
+    order_commits,
     orders,
     repair,
     rules,
@@ -62,8 +63,8 @@ JOBS = _by_name(
     orders.publish_orders,
     orders.ingest_orders,
     orders.upsert_orders,
-    order_readers.read_order_batches,
-    order_readers.resume_readers,
+    batch_reader.read_order_batches,
+    order_commits.resume_readers,
     estimates.summarise_audiences,
     estimates.build_block_prefilter,
 )
@@ -103,11 +104,11 @@ QUERIES = _by_name(
     networks.sender_trust_rank,
     networks.offender_distance,
     networks.chat_communities,
-    order_readers.order_batches,
-    order_readers.order_resume,
-    order_readers.order_reader_lag,
-    order_readers.order_commit_delay,
-    order_readers.order_commit_rewinds,
+    batch_reader.order_batches,
+    order_commits.order_resume,
+    order_commits.order_reader_lag,
+    order_commits.order_commit_delay,
+    order_commits.order_commit_rewinds,
     orders.order_publish,
     orders.order_ingest,
     orders.order_table_upsert,

@@ -1,6 +1,6 @@
 """Strict reading and compact writing of flat JSON objects.
 
-`from_json` accepts repeated member names and trailing text, and rounds decimals through a double,
+`from_json` accepts repeated member names and trailing text, and reads decimals through a double,
 which loses the microseconds of an epoch time. These expressions use the VARIANT parser instead.
 """
 
@@ -55,8 +55,9 @@ def verbatim(raw: Column, name: str, text: Column) -> Column:
     """A `member_text` with numbers as they were written, which parses `raw` again for those."""
     quoted = F.regexp_replace(raw, rf'(\w"\s*:\s*)({_NUMBER})', '$1"$2"')
     as_written = F.try_variant_get(F.try_parse_json(quoted), f"$.{name}", "string")
-    is_numeric = text.between("-", ":") & text.rlike(rf"^{_NUMBER}\z") | text.endswith("Infinity")
-    return F.when(is_numeric, as_written).otherwise(text)
+    # Numbers sort between `-` and `:`, so the comparison spares most texts the regex.
+    is_numeric = text.between("-", ":") & text.rlike(rf"^{_NUMBER}\z")
+    return F.when(is_numeric | text.isin("Infinity", "-Infinity"), as_written).otherwise(text)
 
 
 def parse_time(text: Column) -> Column:

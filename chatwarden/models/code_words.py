@@ -55,8 +55,7 @@ def code_word_discovery(
         .withColumn("score", F.sqrt(F.col("context_lift") * F.col("author_lift")))
         .where((F.col("n_senders") >= min_senders) & (F.least("context_lift", "author_lift") > 1))
     )
-    ranked = top_rows(candidates, [F.desc("score"), "token"], top, "rank_no")
-    return ranked.select("rank_no", *candidates.columns)
+    return top_rows(candidates, [-F.col("score"), "token"], top, "rank_no")
 
 
 def _distinct_texts(messages: DataFrame, words: WordList) -> DataFrame:

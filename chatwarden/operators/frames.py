@@ -50,10 +50,14 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_rows(
+    rows: DataFrame, ascending: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first `count` of all rows, numbered from 1 in the column `rank`.
 
-    Every task keeps its own first `count`, so only that many rows meet to be numbered.
+    Every task keeps its own first `count`, and only the final `count` are gathered and numbered.
     """
-    first = rows.orderBy(*order).limit(count)
-    return first.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    first = rows.orderBy(*ascending).limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct(*ascending, F.struct("*").alias("row"))))
+    numbered = first.select(F.posexplode(in_order["row"]).alias("place", "row"))
+    return numbered.select((F.col("place") + 1).alias(rank), "row.*")

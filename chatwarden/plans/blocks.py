@@ -79,7 +79,8 @@ def block_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = as_of(starts, events, ["pair_key"], "starts_at", {"trigger": F.max})
     triggers = materialize(latest.select("pair_key", "starts_at", "trigger.message_no"), "triggers")
     # Only the few triggering messages are masked.
-    judged = rules.judge_when_stamped(messages.join(triggers, "message_no", "semi"))
+    triggering = messages.join(triggers.select("message_no").distinct(), "message_no", "semi")
+    judged = rules.judge_when_stamped(triggering)
     details = judged.select("message_no", "message_text", "outcome", "record_ts")
     return lookup(triggers, details, ["message_no"]).select(
         "pair_key",
@@ -183,8 +184,11 @@ def block_evasion(spark: SparkSession, data_dir: str, min_length: int = 10) -> D
 def _with_handovers(stopped: DataFrame, copy: list[str]) -> DataFrame:
     """Add each stopped `attempt` and, where it follows another sender's, that one as `handover`."""
     attempt = F.struct("record_ts", "message_no", "sender_id")
-    marked = stopped.withColumns(
-        {"micros": F.unix_micros("record_ts"), "attempt": attempt, "previous": attempt}
+    marked = (
+        stopped.groupBy(*copy, "record_ts", "sender_id")
+        .agg(F.max("message_no").alias("message_no"))
+        .withColumn("micros", F.unix_micros("record_ts"))
+        .withColumns({"attempt": attempt, "previous": attempt})
     )
     ordered = scan(marked, copy, "micros", {"previous": F.max}, TIME_SLICES, ["message_no"])
     handover = F.when(F.col("previous.sender_id") != F.col("sender_id"), F.col("previous"))

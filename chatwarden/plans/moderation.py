@@ -38,8 +38,8 @@ def backfill(
 ) -> DataFrame:
     """Moderate a whole log under the current rules.
 
-    Replaces the tables `delivered`, `quarantine` and `audit` below `output` and returns the first.
-    The audit table holds unmasked text.
+    Replaces four tables below `output` and returns the first: `delivered`, `quarantine`, `audit`,
+    which holds unmasked text, and `summary`, which accounts for every record by its outcome.
     """
     messages = decode_messages(read_log(spark, message_log))
     rules = Rules.read(spark, block_log, word_log)
@@ -49,6 +49,7 @@ def backfill(
             delivered=_typed_deliveries(judged),
             quarantine=verdicts.quarantined(judged),
             audit=verdicts.audit_trail(judged),
+            summary=judged.groupBy("outcome").agg(F.count("*").alias("n_records")),
         )
 
 

@@ -17,6 +17,10 @@ from chatwarden.sources.scratch import materialize
 # Messages that were never answered make a tie of only this share of the usual strength.
 _ONE_WAY_WEIGHT = 0.25
 
+# A community is rated as if it had also sent this many ordinary messages, so that a single rude
+# one does not put a tiny community on top.
+_PRIOR_MESSAGES = 20
+
 
 def _users(pairs: DataFrame) -> DataFrame:
     ids = pairs.select(F.explode(F.array("sender_id", "recipient_id")).alias("node"))
@@ -127,8 +131,9 @@ def _community_figures(members: DataFrame, pairs: DataFrame, block_log: DataFram
     sent = pairs.groupBy(F.col("sender_id").alias("node")).agg(
         *(F.sum(name).alias(name) for name in counts)
     )
-    trouble = F.try_divide(F.sum("n_blocked") + F.sum("n_masked"), F.sum("n_messages"))
-    (overall_trouble,) = pairs.agg(trouble).first()
+    trouble, volume = F.sum("n_blocked") + F.sum("n_masked"), F.sum("n_messages")
+    usual = F.lit(pairs.agg(F.zeroifnull(trouble / volume)).first()[0])
+    trouble_share = (trouble + _PRIOR_MESSAGES * usual) / (volume + _PRIOR_MESSAGES)
     return (
         members.join(sent, "node", "left")
         .join(count_blockers(block_log, "node"), "node", "left")
@@ -137,10 +142,10 @@ def _community_figures(members: DataFrame, pairs: DataFrame, block_log: DataFram
         .agg(
             F.min("node").alias("community_id"),
             F.count("*").alias("community_size"),
-            F.sum("n_messages").alias("community_messages"),
+            volume.alias("community_messages"),
             F.sum("n_blockers").alias("community_blocks"),
-            F.try_divide(F.sum("n_blocked"), F.sum("n_messages")).alias("blocked_share"),
-            F.try_divide(F.sum("n_masked"), F.sum("n_messages")).alias("masked_share"),
-            F.try_divide(trouble, F.lit(overall_trouble)).alias("trouble_lift"),
+            F.try_divide(F.sum("n_blocked"), volume).alias("blocked_share"),
+            F.try_divide(F.sum("n_masked"), volume).alias("masked_share"),
+            F.try_divide(trouble_share, usual).alias("trouble_lift"),
         )
     )

@@ -2,15 +2,21 @@ WITH RECURSIVE
 -- include stored_messages
 -- include current_verdicts
 -- include unlisted_tokens
--- DuckDB's levenshtein() counts bytes, so each possible step is spelled out as a pattern.
+-- DuckDB's levenshtein() counts bytes, so the steps are spelled out, with ? for any character.
 steps AS (
-    SELECT entry, lower(entry) AS word,
-        array_to_string(list_transform(
-            generate_series(0, length(word)),
-            lambda kept: word[:kept] || '(.' || word[kept + 1:] || '|.?' || word[kept + 2:] || ')'
-        ), '|') AS one_step
-    FROM single_words
-    WHERE length(entry) >= 5
+    SELECT entry, unnest([
+        word[:kept] || '?' || word[kept + 1:],
+        word[:kept] || '?' || word[kept + 2:],
+        word[:kept] || word[kept + 2:]
+    ]) AS shape
+    FROM (
+        SELECT entry, lower(entry) AS word, unnest(generate_series(0, length(entry))) AS kept
+        FROM single_words
+        WHERE length(entry) >= 5
+    )
 ),
-nearby AS MATERIALIZED (SELECT * FROM steps JOIN unlisted_uses ON levenshtein(word, token) <= 4)
-SELECT entry, token, n_uses, n_senders FROM nearby WHERE regexp_full_match(token, one_step)
+shapes AS (
+    SELECT *, unnest([token, token[:kept] || '?' || token[kept + 2:]]) AS shape
+    FROM (SELECT *, unnest(range(length(token))) AS kept FROM unlisted_uses)
+)
+SELECT DISTINCT entry, token, n_uses, n_senders FROM steps JOIN shapes USING (shape)

@@ -165,7 +165,7 @@ def word_suggestions(
     )
     above, below = F.col("n_abusive") + 1, F.col("n_harmless") + 1
     # 26 decimals tell apart any two fractions of counts below a trillion; a double would not.
-    order = [F.desc(above.cast("decimal(38,26)") / below.cast("decimal(12,0)")), "token"]
+    order = [(-above).cast("decimal(38,26)") / below.cast("decimal(12,0)"), "token"]
     lift = (above / (all_abusive + 2)) / (below / (all_harmless + 2))
     return top_rows(candidates, order, top, "rank_no").select(
         "token", "rank_no", "n_abusive", "n_harmless", lift.alias("lift")

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from chatwarden.sources import topics
@@ -55,26 +54,20 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return _spread_if_small(rows, Folder(spark, location))
 
 
-def file_stream(
-    spark: SparkSession, schema: StructType, split_backlog: bool = True
-) -> DataStreamReader:
-    """A file stream reader, which by default takes a backlog in micro-batches of bounded size."""
-    reader = spark.readStream.schema(schema)
-    batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
-    return reader.option("maxBytesPerTrigger", batch_size) if split_backlog else reader
-
-
 def stream_table(
     spark: SparkSession, location: str, schema: StructType, split_backlog: bool = True
 ) -> DataFrame:
     """Follow a Parquet file or folder from its start, with a declared schema.
 
-    Files that were written together are in no order, so a job that relies on the order of arrival
-    must not let the backlog be split.
+    A backlog is split into micro-batches of bounded size. Files that were written together are in
+    no order, though, so a job that relies on the order of arrival must switch that off.
     """
     is_empty = _inspect(spark, location, schema) is None
     # The layout of a folder that is still empty is unknown, so take files at any depth.
-    reader = file_stream(spark, schema, split_backlog).option("recursiveFileLookup", is_empty)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", is_empty)
+    if split_backlog:
+        batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
+        reader = reader.option("maxBytesPerTrigger", batch_size)
     source = Folder(spark, location)
     if source.is_file():
         # A file stream needs a folder or a pattern; this pattern matches just the one file.

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chatwarden.sources.folders import Folder
-from chatwarden.sources.inputs import file_stream
 from chatwarden.sources.schemas import BIGINT
 
 T = TypeVar("T")
@@ -107,8 +106,8 @@ class AppendTable:
         return rows.select(*self._columns)
 
     def stream(self) -> DataFrame:
-        """Follow the table from its first load."""
-        rows = file_stream(self._spark, self._stored_schema).parquet(self.path)
+        """Follow the table from its first load, in micro-batches of whole loads."""
+        rows = self._spark.readStream.schema(self._stored_schema).parquet(self.path)
         return rows.select(*self._columns)
 
 

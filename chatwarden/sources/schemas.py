@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Nothing is inferred from the files."""
+"""Declared schemas of the input tables, and of the outputs that several jobs share."""
 
 from pyspark.sql.types import (
     DataType,
@@ -50,6 +50,16 @@ MESSAGE_REVIEWS = schema_of(
 
 ORDER_OUTBOX = schema_of(order_id=STRING, username=STRING, created_at=TIMESTAMP)
 
+# What every reader of the order log keeps of a record.
+CONSUMED_ORDER_COLUMNS = {
+    "log_partition": BIGINT,
+    "log_offset": BIGINT,
+    "status": STRING,
+    "order_id": STRING,
+    "username": STRING,
+    "created_at": TIMESTAMP,
+}
+
 ORDER_COMMITS = schema_of(
     commit_no=BIGINT,
     reader_group=STRING,

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatwarden.functions.times import iso_shortest
 from chatwarden.operators.records import decode_orders, is_valid
+from chatwarden.plans.batch_reader import BatchReader
 from chatwarden.plans.orders import OrderPublisher
 from chatwarden.sources.inputs import Dataset, stream_log, stream_table
 from chatwarden.sources.outputs import AppendTable
-from chatwarden.sources.schemas import BIGINT, ORDER_OUTBOX, STRING, TIMESTAMP, schema_of
+from chatwarden.sources.schemas import CONSUMED_ORDER_COLUMNS, ORDER_OUTBOX, STRING, schema_of
 from chatwarden.streaming.playback import Playback, TrialRun
 from chatwarden.streaming.runner import on_each_batch
 
@@ -20,15 +21,7 @@ SINGLE_READER = "single_reader"
 BATCH_READER = "batch_reader"
 READERS = (SINGLE_READER, BATCH_READER)
 
-CONSUMED_RECORDS = schema_of(
-    log_partition=BIGINT,
-    log_offset=BIGINT,
-    status=STRING,
-    order_id=STRING,
-    username=STRING,
-    created_at=TIMESTAMP,
-    audit_line=STRING,
-)
+ORDER_AUDIT = schema_of(**CONSUMED_ORDER_COLUMNS, audit_line=STRING)
 
 
 def _audit_line() -> Column:
@@ -41,31 +34,37 @@ def _audit_line() -> Column:
     return F.when(is_valid(), line)
 
 
-def consumed_records(spark: SparkSession, output: str) -> AppendTable:
-    """The table in which a reader keeps one row for every record, readable or not."""
-    return AppendTable(spark, output, CONSUMED_RECORDS)
+def audit_table(spark: SparkSession, output: str) -> AppendTable:
+    """The table with one row for every order record, readable or not."""
+    return AppendTable(spark, output, ORDER_AUDIT)
 
 
-def _start_reader(
+def _read_singly(
     log: DataFrame, output: str, progress: str, interval: str | None
 ) -> StreamingQuery:
     records = decode_orders(log).withColumn("audit_line", _audit_line())
-    table = consumed_records(log.sparkSession, output)
-    return on_each_batch(records, table.append, progress, interval)
+    return on_each_batch(records, audit_table(log.sparkSession, output).append, progress, interval)
+
+
+def _read_in_batches(
+    log: DataFrame, output: str, progress: str, interval: str | None
+) -> StreamingQuery:
+    reader = BatchReader(log.sparkSession, output)
+    return on_each_batch(log, lambda _, records: reader.run(records), progress, interval)
 
 
 def start_order_audit(
     spark: SparkSession, order_log: str, output: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one audit row per order record. A bad record affects only its own row."""
-    return _start_reader(stream_log(spark, order_log), output, progress, interval)
+    return _read_singly(stream_log(spark, order_log), output, progress, interval)
 
 
 def order_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One audit line for each record of the order log, streamed with a restart halfway."""
     log = Playback.in_halves(Dataset(spark, data_dir).read("order_log"), F.col("log_offset"))
     output = TrialRun.named(spark, "order-audit").play(start_order_audit, log)
-    audit = consumed_records(spark, output).read()
+    audit = audit_table(spark, output).read()
     return audit.select("log_partition", "log_offset", "status", "audit_line")
 
 
@@ -88,13 +87,22 @@ def start_order_flow(
     if interval is None:
         # A reader that works off what has arrived must not start before it has.
         writer.awaitTermination()
+    starters = {SINGLE_READER: _read_singly, BATCH_READER: _read_in_batches}
     consumers = [
-        _start_reader(publisher.log.stream(), f"{output}/{name}", f"{progress}/{name}", interval)
+        starters[name](publisher.log.stream(), f"{output}/{name}", f"{progress}/{name}", interval)
         for name in readers
     ]
     return [writer, *consumers]
 
 
+def held_orders(spark: SparkSession, output: str, reader: str) -> DataFrame:
+    """The orders that one reader of the flow at `output` has stored."""
+    path = f"{output}/{reader}"
+    table = BatchReader(spark, path).records if reader == BATCH_READER else audit_table(spark, path)
+    orders = table.read().where(is_valid())
+    return orders.select(F.lit(reader).alias("reader_group"), *ORDER_OUTBOX.names)
+
+
 def order_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders as both readers hold them after the whole flow has run over the outbox.
 
@@ -112,10 +120,4 @@ def order_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox.deliver(1)
     work_off(SINGLE_READER)
     work_off(BATCH_READER)
-    held = [
-        consumed_records(spark, f"{run.output}/{reader}")
-        .read()
-        .select(F.lit(reader).alias("reader_group"), *ORDER_OUTBOX.names)
-        for reader in READERS
-    ]
-    return reduce(DataFrame.unionByName, held)
+    return reduce(DataFrame.union, (held_orders(spark, run.output, name) for name in READERS))

@@ -123,7 +123,7 @@ def test_quarantined_messages_are_repaired_and_then_delivered(spark, site):
     )
 
 
-def test_a_second_backfill_replaces_all_three_tables(spark, site):
+def test_a_second_backfill_replaces_all_its_tables(spark, site):
     add_file(site.messages, UNUSABLE)
     moderation.backfill(spark, *site.locations)
     add_file(site.words, [LATER_BAN])
@@ -136,6 +136,8 @@ def test_a_second_backfill_replaces_all_three_tables(spark, site):
         spark.read.parquet(f"{site.output}/quarantine"),
         [(*UNUSABLE[1], "malformed"), (*UNUSABLE[2], "no_text")],
     )
+    summary = dict(tuples(table(spark, site, "summary", "*")))
+    assert summary == {"masked": 2, "blocked": 2, "empty": 1, "malformed": 1, "no_text": 1}
 
 
 def test_a_replay_gives_what_the_running_job_gave(spark, site):

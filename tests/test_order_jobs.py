@@ -9,10 +9,10 @@ from decimal import Decimal
 import pytest
 
 from chatwarden.expected import expected_results
-from chatwarden.plans import order_readers, orders
+from chatwarden.plans import batch_reader, order_commits, orders
 from chatwarden.sources.inputs import Dataset
 from chatwarden.sources.schemas import ORDER_COMMITS, ORDER_OUTBOX
-from chatwarden.streaming.orders import READERS, consumed_records, start_order_flow
+from chatwarden.streaming.orders import READERS, held_orders, start_order_flow
 from tests.support.failures import crash_after_writing
 from tests.support.tables import (
     add_file,
@@ -70,13 +70,13 @@ def test_offsets_rise_from_load_to_load_and_the_log_can_be_ingested(spark, tmp_p
 
 def test_batches_are_the_same_after_a_stop_and_a_crash(spark, awkward_data, tmp_path):
     locations = [Dataset(spark, awkward_data).path("order_log"), str(tmp_path)]
-    assert order_readers.read_order_batches(spark, *locations, max_batches=1).count() == 3
+    assert batch_reader.read_order_batches(spark, *locations, max_batches=1).count() == 3
     with crash_after_writing("records"):
-        order_readers.read_order_batches(spark, *locations, max_batches=2)
-    reader = order_readers.BatchReader(spark, str(tmp_path))
+        batch_reader.read_order_batches(spark, *locations, max_batches=2)
+    reader = batch_reader.BatchReader(spark, str(tmp_path))
     assert reader.progress.read().count() == 3
 
-    batches = order_readers.read_order_batches(spark, *locations)
+    batches = batch_reader.read_order_batches(spark, *locations)
     assert_same_rows(batches, query_files(awkward_data, expected_results()["order_batches"]))
     assert_same_rows(
         reader.records.read().select("log_partition", "log_offset"),
@@ -90,7 +90,7 @@ def test_resumed_readers_commit_past_bad_records_and_then_read_only_what_is_new(
     locations = [log, add_file(tmp_path / "saved", rewound, ORDER_COMMITS), str(tmp_path / "out")]
 
     def resume():
-        return order_readers.resume_readers(spark, *locations).select("log_offset", "status")
+        return order_commits.resume_readers(spark, *locations).select("log_offset", "status")
 
     assert_same_rows(resume(), [(1, "valid"), (2, "malformed")])
     assert_same_rows(resume(), [])
@@ -113,19 +113,19 @@ def test_stopping_one_reader_of_a_running_flow_affects_no_other(spark, tmp_path)
     locations = [outbox, str(tmp_path / "output"), str(tmp_path / "progress")]
 
     def held():
-        tables = [consumed_records(spark, f"{locations[1]}/{reader}") for reader in READERS]
-        return [sorted(tuples(table.read().select("username"))) for table in tables]
+        tables = [held_orders(spark, locations[1], reader) for reader in READERS]
+        return [sorted(tuples(table.select("username"))) for table in tables]
 
-    writer, single_reader, batch_reader = start_order_flow(spark, *locations, interval="0 seconds")
+    writer, singly, in_batches = start_order_flow(spark, *locations, interval="0 seconds")
     try:
-        for query in (writer, single_reader, batch_reader):
+        for query in (writer, singly, in_batches):
             query.processAllAvailable()
-        batch_reader.stop()
+        in_batches.stop()
         add_file(outbox, [(order_id(2), "bob", at())], ORDER_OUTBOX)
-        for query in (writer, single_reader):
+        for query in (writer, singly):
             query.processAllAvailable()
     finally:
-        for query in (writer, single_reader, batch_reader):
+        for query in (writer, singly, in_batches):
             query.stop()
     assert held() == [[("ann",), ("bob",)], [("ann",)]]
     for query in start_order_flow(spark, *locations):

@@ -9,10 +9,11 @@ from chatwarden.operators.blocking import flag_blocked
 from chatwarden.operators.records import decode_messages
 from chatwarden.operators.verdicts import Rules, delivered_log
 from chatwarden.plans import blocks, conduct, stored_messages
+from chatwarden.plans.order_commits import ReaderGroups
 from chatwarden.sources.inputs import Dataset, stream_table
-from chatwarden.sources.schemas import CHAT_MESSAGES
+from chatwarden.sources.schemas import CHAT_MESSAGES, ORDER_COMMITS
 from chatwarden.streaming.runner import on_each_batch
-from tests.support.tables import add_file, chat, frame, rules_on
+from tests.support.tables import add_file, at, chat, frame, rules_on
 
 
 def plan_of(rows):
@@ -92,3 +93,11 @@ def test_the_blocklist_lookup_reads_no_text(spark, sample_data):
 def test_rankings_are_cut_before_the_shuffle(spark, sample_data):
     plan = plan_of(blocks.most_blocked_weekly(spark, sample_data))
     assert re.search("WindowGroupLimit .*Partial", plan)
+
+
+def test_resuming_pushes_the_committed_offsets_down_to_the_scan(spark, sample_data, capsys):
+    commits = [(1, "fast", 0, 900, at()), (2, "slow", 0, 400, at()), (3, "fast", 1, 700, at())]
+    groups = ReaderGroups(frame(spark, commits, ORDER_COMMITS))
+    groups.pending(Dataset(spark, sample_data).read("order_log")).explain("formatted")
+    pushed = re.findall(r"GreaterThanOrEqual\(log_offset,(\d+)\)", capsys.readouterr().out)
+    assert pushed == ["400"]
