@@ -18,7 +18,7 @@ _SWEEPS_PER_LEVEL = 2
 # If all nodes moved at once, two friends would swap places forever.
 _MOVING_PERCENT = 70
 # Merging stops once it could gain no more than this share of all tie weight.
-_NEGLIGIBLE_GAIN = 0.03
+_NEGLIGIBLE_GAIN = 0.02
 
 
 def find_communities(ties: DataFrame, density: float) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chatwarden.functions.keys import fingerprint, pair_key
 from chatwarden.operators.blocking import count_blockers, flag_blocked_keys
 from chatwarden.operators.communities import find_communities
+from chatwarden.operators.contacts import mutual_contacts, users, weighted_ties
 from chatwarden.operators.frames import lookup
 from chatwarden.operators.graphs import connected_components, nearest_sources
 from chatwarden.operators.pagerank import page_rank
@@ -14,36 +15,11 @@ from chatwarden.plans.conduct import with_wording
 from chatwarden.sources.inputs import Dataset
 from chatwarden.sources.scratch import materialize
 
-# Messages that were never answered make a tie of only this share of the usual strength.
-_ONE_WAY_WEIGHT = 0.25
-
 # A community is rated as if it had also sent this many ordinary messages, so that a single rude
 # one does not put a tiny community on top.
 _PRIOR_MESSAGES = 20
 
 
-def _users(pairs: DataFrame) -> DataFrame:
-    ids = pairs.select(F.explode(F.array("sender_id", "recipient_id")).alias("node"))
-    return ids.dropna().distinct()
-
-
-def _exchanges(pairs: DataFrame) -> DataFrame:
-    """`(node, neighbour, n_messages, is_mutual)` in both directions, from counts per pair."""
-    sender, recipient = F.col("sender_id"), F.col("recipient_id")
-    one_direction = (
-        pairs.where(sender != recipient)
-        .groupBy(
-            F.least(sender, recipient).alias("low"), F.greatest(sender, recipient).alias("high")
-        )
-        .agg(F.sum("n_messages").alias("n_messages"), (F.count("*") == 2).alias("is_mutual"))
-    )
-    ends = [
-        F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
-        for node, neighbour in (("low", "high"), ("high", "low"))
-    ]
-    return one_direction.select(F.inline(F.array(*ends)), "n_messages", "is_mutual")
-
-
 def spam_rings(spark: SparkSession, data_dir: str, min_recipients: int = 5) -> DataFrame:
     """Accounts that are linked, directly or through others, by mass-mailing the same wording."""
     messages = Dataset(spark, data_dir).read("chat_messages").where(F.isnotnull("sender_id"))
@@ -78,7 +54,7 @@ def sender_trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bool_or("is_blocked").alias("is_blocked"))
         .where(~F.col("is_blocked"))
     )
-    return page_rank(_users(pairs), materialize(links, "links")).toDF("user_id", "trust")
+    return page_rank(users(pairs), materialize(links, "links")).toDF("user_id", "trust")
 
 
 def offender_distance(spark: SparkSession, data_dir: str, min_blockers: int = 5) -> DataFrame:
@@ -87,12 +63,7 @@ def offender_distance(spark: SparkSession, data_dir: str, min_blockers: int = 5)
     offenders = count_blockers(data.read("block_log"), "node").where(
         F.col("n_blockers") >= min_blockers
     )
-    pairs = (
-        data.read("chat_messages")
-        .groupBy("sender_id", "recipient_id")
-        .agg(F.count("*").alias("n_messages"))
-    )
-    contacts = _exchanges(pairs).where("is_mutual").select("node", "neighbour")
+    contacts = mutual_contacts(data.read("chat_messages"))
     return nearest_sources(contacts, offenders).toDF("user_id", "hops", "nearest_offender")
 
 
@@ -100,8 +71,9 @@ def chat_communities(spark: SparkSession, data_dir: str, density: float = 0.03)
     """Each user's chat community, with how much blocks and banned words concentrate in it.
 
     A community is named after its smallest user id, and a higher `density` gives tighter ones. Its
-    counts cover what its members sent and the current blocks against them. `trouble_lift` is its
-    share of blocked or masked messages relative to that of the whole service.
+    figures cover what its members sent, how much of that stayed inside, and the current blocks
+    against them. `trouble_lift` is its share of blocked or masked messages relative to that of the
+    whole service.
     """
     data = Dataset(spark, data_dir)
     rules = Rules.of(data)
@@ -111,11 +83,9 @@ def chat_communities(spark: SparkSession, data_dir: str, density: float = 0.03)
         .agg(F.count("*").alias("n_messages"), *count_outcomes(BLOCKED, MASKED)),
         "pairs",
     )
-    strength = F.log1p("n_messages") * F.when(F.col("is_mutual"), 1.0).otherwise(_ONE_WAY_WEIGHT)
-    ties = _exchanges(pairs).select("node", "neighbour", strength.alias("weight"))
     members = materialize(
-        _users(pairs)
-        .join(find_communities(ties, density), "node", "left")
+        users(pairs)
+        .join(find_communities(weighted_ties(pairs), density), "node", "left")
         .select("node", F.coalesce("community", "node").alias("community")),
         "members",
     )
@@ -126,16 +96,23 @@ def chat_communities(spark: SparkSession, data_dir: str, density: float = 0.03)
     )
 
 
-def _community_figures(members: DataFrame, pairs: DataFrame, block_log: DataFrame) -> DataFrame:
-    counts = ("n_messages", "n_blocked", "n_masked")
-    sent = pairs.groupBy(F.col("sender_id").alias("node")).agg(
-        *(F.sum(name).alias(name) for name in counts)
+def _sent_by_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per sending `node`, its message counts and how many stayed inside its community."""
+    for end in ("sender", "recipient"):
+        pairs = lookup(pairs, members.toDF(f"{end}_id", f"{end}_community"), [f"{end}_id"])
+    is_internal = F.col("sender_community") == F.col("recipient_community")
+    return pairs.groupBy(F.col("sender_id").alias("node")).agg(
+        *(F.sum(name).alias(name) for name in ("n_messages", "n_blocked", "n_masked")),
+        F.sum(F.when(is_internal, F.col("n_messages"))).alias("n_internal"),
     )
+
+
+def _community_figures(members: DataFrame, pairs: DataFrame, block_log: DataFrame) -> DataFrame:
     trouble, volume = F.sum("n_blocked") + F.sum("n_masked"), F.sum("n_messages")
     usual = F.lit(pairs.agg(F.zeroifnull(trouble / volume)).first()[0])
     trouble_share = (trouble + _PRIOR_MESSAGES * usual) / (volume + _PRIOR_MESSAGES)
     return (
-        members.join(sent, "node", "left")
+        members.join(_sent_by_members(members, pairs), "node", "left")
         .join(count_blockers(block_log, "node"), "node", "left")
         .fillna(0)
         .groupBy("community")
@@ -143,6 +120,7 @@ def _community_figures(members: DataFrame, pairs: DataFrame, block_log: DataFram
             F.min("node").alias("community_id"),
             F.count("*").alias("community_size"),
             volume.alias("community_messages"),
+            F.try_divide(F.sum("n_internal"), volume).alias("internal_share"),
             F.sum("n_blockers").alias("community_blocks"),
             F.try_divide(F.sum("n_blocked"), volume).alias("blocked_share"),
             F.try_divide(F.sum("n_masked"), volume).alias("masked_share"),

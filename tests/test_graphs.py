@@ -100,5 +100,5 @@ def test_circles_of_friends_stay_apart_although_a_bot_writes_to_all(spark, tmp_p
     assert all(row.community_size == sizes[row.community_id] for row in rows.values())
     assert rows["user0.5"].trouble_lift > 4 and rows["user0.5"].community_blocks == 1
     polite = rows["user1.5"]
-    assert polite.masked_share == polite.blocked_share == 0
+    assert polite.masked_share == polite.blocked_share == 0 and polite.internal_share == 56 / 57
     assert polite.trouble_lift == pytest.approx(20 / (20 + polite.community_messages))
