@@ -75,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             _present(QUERIES[name](spark, **options), name, save_to)
         else:
             _await_streams(JOBS[name](spark, **options))
-    except (ModerationStopped, MissingColumnsError) as failure:
+    except (ModerationStopped, MissingColumnsError, FileExistsError) as failure:
         print(f"chatwarden: {failure}", file=sys.stderr)
         return 1
     return 0

@@ -28,9 +28,13 @@ def flag_blocked(messages: DataFrame, block_log: DataFrame) -> DataFrame:
     return flag_blocked_keys(with_pair_key(messages), block_log)
 
 
-def flag_blocked_when_stamped(messages: DataFrame, block_log: DataFrame) -> DataFrame:
+def block_history(block_log: DataFrame) -> RuleHistory:
+    """When each `pair_key` was blocked."""
+    return RuleHistory(block_log, "pair_key")
+
+
+def flag_blocked_when_stamped(messages: DataFrame, history: RuleHistory) -> DataFrame:
     """Add `pair_key` and `is_blocked` under the rules at each message's `record_ts`."""
-    history = RuleHistory(block_log, "pair_key")
     dated = history.with_active_since(with_pair_key(messages), "record_ts")
     return dated.withColumn("is_blocked", F.isnotnull("active_since")).drop("active_since")
 

@@ -78,21 +78,22 @@ class RuleHistory:
     def __init__(self, log: DataFrame, key: str, busy_above: int = BUSY_KEY_RECORDS):
         self._key = key
         self._records = keyed(log).withColumnRenamed("record_key", key)
-        sizes = self._records.groupBy(key).count()
-        self._busy_keys = sizes.where(F.col("count") > busy_above).select(key)
+        self._busy_above = busy_above
 
     @cached_property
-    def _has_busy_keys(self) -> bool:
-        return not self._busy_keys.isEmpty()
+    def _busy_keys(self) -> DataFrame | None:
+        sizes = self._records.groupBy(self._key).count()
+        busy = sizes.where(F.col("count") > self._busy_above).select(self._key)
+        return None if busy.isEmpty() else materialize(busy, "busy-keys")
 
     @property
     def _slices(self) -> tuple[int, ...]:
-        return TIME_SLICES if self._has_busy_keys else UNSLICED
+        return UNSLICED if self._busy_keys is None else TIME_SLICES
 
     @cached_property
     def _changes(self) -> DataFrame:
-        # Without busy keys, one shuffle by key serves the grouping and every window after it.
-        records = self._records if self._has_busy_keys else self._records.repartition(self._key)
+        # Without slices, one shuffle by key serves the grouping and every window after it.
+        records = self._records if self._slices else self._records.repartition(self._key)
         instants = (
             records.groupBy(self._key, F.col("record_ts").alias("changed_at"))
             .agg(F.max(F.struct("log_offset", switches_on().alias("on"))).alias("own"))
@@ -105,7 +106,7 @@ class RuleHistory:
             .where(F.col("is_active") != was_active)
             .select(self._key, "changed_at", "is_active")
         )
-        return materialize(changes, "rule-changes") if self._has_busy_keys else changes
+        return materialize(changes, "rule-changes") if self._slices else changes
 
     def changes(self) -> DataFrame:
         """`(key, changed_at, is_active)` for every instant at which a key turns on or off."""
@@ -133,21 +134,29 @@ class RuleHistory:
         A row is compared with each period of its key. For a busy key that would be quadratic, so
         its rows and changes are instead merged in time order.
         """
-        if not self._has_busy_keys:
+        if self._busy_keys is None:
             return self._match_periods(rows, self.periods(), at)
+        quiet_periods = lookup(self.periods(), self._busy_keys, [self._key], "anti")
+        matched = self._match_periods(rows, quiet_periods, at)
+        return (
+            lookup(matched, self._busy_states(rows, at), [self._key, at])
+            .withColumn("active_since", F.coalesce("active_since", "_busy_since"))
+            .drop("_busy_since")
+        )
+
+    def _busy_states(self, rows: DataFrame, at: str) -> DataFrame:
+        """`(key, at, _busy_since)` for the instants at which `rows` meet an active busy key."""
         key = [self._key]
-        changes = lookup(self.changes(), self._busy_keys, key, "semi").select(
-            *key, F.col("changed_at").alias(at), F.struct("changed_at", "is_active").alias("_last")
+        changes = lookup(self._changes, self._busy_keys, key, "semi").select(
+            *key, F.col("changed_at").alias(at), F.struct("changed_at", "is_active").alias("last")
         )
         moments = lookup(rows.select(*key, at), self._busy_keys, key, "semi")
-        last_changes = as_of(moments, changes, key, at, {"_last": F.max}, inclusive=True)
-        quiet_periods = lookup(self.periods(), self._busy_keys, key, "anti")
-        busy_since = F.when(F.col("_last.is_active"), F.col("_last.changed_at"))
-        return (
-            lookup(self._match_periods(rows, quiet_periods, at), last_changes, [*key, at])
-            .withColumn("active_since", F.coalesce("active_since", busy_since))
-            .drop("_last")
+        states = (
+            as_of(moments, changes, key, at, {"last": F.max}, inclusive=True)
+            .where("last.is_active")
+            .select(*key, at, F.col("last.changed_at").alias("_busy_since"))
         )
+        return materialize(states, "busy-states")
 
     def _match_periods(self, rows: DataFrame, periods: DataFrame, at: str) -> DataFrame:
         spans = periods.withColumnsRenamed({"starts_at": "active_since", "ends_at": "_until"})

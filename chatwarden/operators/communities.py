@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from chatwarden.operators.frames import lookup
 from chatwarden.sources.scratch import materialize
 
-_SWEEPS_PER_LEVEL = 2
+_SWEEPS_PER_LEVEL = 3
 # If all nodes moved at once, two friends would swap places forever.
-_MOVING_PERCENT = 70
+_MOVING_SHARE = 0.7
+# Nodes that join a community together also pay for the pairs among themselves. Only so many are
+# let in that their gain covers this multiple of that cost, or everybody would flock to a hub.
+_CROWDING_MARGIN = 4
 # Merging stops once it could gain no more than this share of all tie weight.
 _NEGLIGIBLE_GAIN = 0.02
 
@@ -70,30 +73,39 @@ def _merge_gain(ties: DataFrame, groups: DataFrame, density: float) -> float:
 def _move_nodes(
     ties: DataFrame, assignment: DataFrame, density: float, seeds: Iterator[int]
 ) -> DataFrame:
+    """Improve a `(node, size, community)` assignment; in each sweep, a random share may move."""
     for seed in islice(seeds, _SWEEPS_PER_LEVEL):
-        assignment = materialize(_sweep(ties, assignment, density, seed), "assignment")
-    return assignment
+        wishes = materialize(_best_options(ties, assignment, density), "wishes")
+        assignment = _grant_some(wishes, density, seed)
+    return materialize(assignment, "assignment")
 
 
-def _sweep(ties: DataFrame, assignment: DataFrame, density: float, seed: int) -> DataFrame:
-    """Move a random share of the `(node, size, community)` to the best neighbouring community."""
+def _best_options(ties: DataFrame, assignment: DataFrame, density: float) -> DataFrame:
+    """Add each node's best `option` of its own and its neighbours' communities, and its `gain`."""
     options = (
         _relabel(ties.select("node", "neighbour", "weight"), "neighbour", assignment)
         .union(assignment.select("node", "community", F.lit(0.0)))
         .groupBy("node", F.col("neighbour").alias("option"))
         .agg(F.sum("weight").alias("weight"))
     )
-    sizes = assignment.groupBy(F.col("community").alias("option")).agg(
-        F.sum("size").alias("option_size")
-    )
+    sizes = assignment.groupBy("community").sum("size").toDF("option", "option_size")
     stays = F.col("option") == F.col("community")
     others = F.col("option_size") - F.when(stays, F.col("size")).otherwise(0)
     # Rounding keeps the order in which weights were added up from breaking ties.
     gain = F.round(F.col("weight") - density * F.col("size") * others, 6)
-    may_move = F.pmod(F.xxhash64("node", F.lit(str(seed))), 100) < _MOVING_PERCENT
     return (
         lookup(lookup(options, sizes, ["option"]), assignment, ["node"])
-        .where(stays | may_move)
-        .groupBy("node", "size")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+        .groupBy("node", "size", "community")
+        .agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "option")).alias("best"))
+        .select("node", "size", "community", "best.*")
     )
+
+
+def _grant_some(wishes: DataFrame, density: float, seed: int) -> DataFrame:
+    """The assignment after those nodes have moved whose lot allows it."""
+    crowds = wishes.where(~F.col("stays")).groupBy("option").agg(F.sum("size").alias("crowd"))
+    crowding_cost = density * F.col("size") * (F.col("crowd") - F.col("size"))
+    lot = F.xxhash64("node", F.lit(str(seed))) / 2.0**64 + 0.5
+    moves = (lot < _MOVING_SHARE) & (lot * _CROWDING_MARGIN * crowding_cost <= F.col("gain"))
+    community = F.when(moves, F.col("option")).otherwise(F.col("community"))
+    return lookup(wishes, crowds, ["option"]).select("node", "size", community.alias("community"))

@@ -44,7 +44,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in the column `rank`.
 
-    Spark applies the limit in every task before the shuffle, so no task receives a whole group.
+    Spark applies a limit of up to 1,000 before the shuffle, so no task receives a whole group.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)

@@ -10,8 +10,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatwarden.operators.blocking import flag_blocked, flag_blocked_when_stamped
-from chatwarden.operators.changelog import read_current_rules
+from chatwarden.operators.blocking import block_history, flag_blocked, flag_blocked_when_stamped
+from chatwarden.operators.changelog import RuleHistory, read_current_rules
 from chatwarden.operators.frames import evaluate_once
 from chatwarden.operators.records import EMPTY, MALFORMED, MESSAGE, encode, is_valid
 from chatwarden.operators.wordlist import WordList
@@ -56,6 +56,11 @@ class Rules:
         """The entries that are banned now."""
         return WordList.current(self.word_log)
 
+    @cached_property
+    def past_blocks(self) -> RuleHistory:
+        """When each pair was blocked."""
+        return block_history(self.block_log)
+
     def judge(self, messages: DataFrame) -> DataFrame:
         """Judge every message under the current rules, however old it is."""
         return _conclude(flag_blocked(_screen_text(messages, self.words), self.block_log))
@@ -63,7 +68,7 @@ class Rules:
     def judge_when_stamped(self, messages: DataFrame) -> DataFrame:
         """Judge every message under the rules in force at its `record_ts`."""
         screened = _screen_text(messages, WordList.when_stamped(self.word_log))
-        return _conclude(flag_blocked_when_stamped(screened, self.block_log))
+        return _conclude(flag_blocked_when_stamped(screened, self.past_blocks))
 
 
 def _screen_text(messages: DataFrame, words: WordList) -> DataFrame:

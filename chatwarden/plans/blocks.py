@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chatwarden.functions.keys import fingerprint, loose_key
 from chatwarden.functions.times import DAY, SECOND, micros_between, shift, utc_day, week_start
 from chatwarden.operators import blocking
-from chatwarden.operators.changelog import RuleHistory, active_keys
+from chatwarden.operators.changelog import active_keys
 from chatwarden.operators.frames import lookup, top_per_group
 from chatwarden.operators.scans import TIME_SLICES, as_of, scan
 from chatwarden.operators.verdicts import Rules
@@ -35,7 +35,7 @@ def user_block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_blocked_weekly(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """Each week's `top` users who were newly blocked by the most people."""
-    starts = RuleHistory(Dataset(spark, data_dir).read("block_log"), "pair_key").starts()
+    starts = blocking.block_history(Dataset(spark, data_dir).read("block_log")).starts()
     counts = (
         blocking.split_plain_keys(starts, "pair_key")
         .withColumn("week_start", week_start(utc_day("starts_at")))
@@ -51,7 +51,7 @@ def most_blocked_weekly(spark: SparkSession, data_dir: str, top: int = 20) -> Da
 def block_stopped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every period of every block: how many messages it stopped, from when to when."""
     data = Dataset(spark, data_dir)
-    history = RuleHistory(data.read("block_log"), "pair_key")
+    history = blocking.block_history(data.read("block_log"))
     stopped = (
         history.with_active_since(blocking.with_pair_key(data.read("chat_messages")), "record_ts")
         .where(F.isnotnull("active_since"))
@@ -69,7 +69,7 @@ def block_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every block: the last message to the blocker before it, and that message's outcome."""
     data = Dataset(spark, data_dir)
     rules, messages = Rules.of(data), data.read("chat_messages")
-    starts = materialize(RuleHistory(rules.block_log, "pair_key").starts(), "block-starts")
+    starts = materialize(rules.past_blocks.starts(), "block-starts")
     ever_blocked = starts.select("pair_key").distinct()
     events = lookup(blocking.with_pair_key(messages), ever_blocked, ["pair_key"], "semi").select(
         "pair_key",
@@ -95,7 +95,7 @@ def block_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages within a second of a block or unblock, which a live run could decide either way."""
     data = Dataset(spark, data_dir)
-    history = RuleHistory(data.read("block_log"), "pair_key")
+    history = blocking.block_history(data.read("block_log"))
     changed = F.unix_seconds("changed_at")
     near_changes = history.changes().select(
         "pair_key", F.explode(F.array(changed - 1, changed, changed + 1)).alias("second")
@@ -156,7 +156,8 @@ def block_evasion(spark: SparkSession, data_dir: str, min_length: int = 10) -> D
         .where(F.length("message_text") >= min_length)
         .withColumn("text_id", fingerprint("message_text"))
     )
-    flagged = blocking.flag_blocked_when_stamped(messages, data.read("block_log"))
+    history = blocking.block_history(data.read("block_log"))
+    flagged = blocking.flag_blocked_when_stamped(messages, history)
     attempts = materialize(
         flagged.select(*copy, "record_ts", "message_no", "sender_id", "is_blocked"), "attempts"
     )

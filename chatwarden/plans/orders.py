@@ -44,14 +44,14 @@ class OrderPublisher:
     def publish(self, load: int, orders: DataFrame) -> None:
         """Append a numbered load of orders as JSON keyed by id; a repeated load is skipped.
 
-        Every task numbers its own records, so nothing is shuffled. Offsets are therefore unique
-        and rise from load to load, but are not consecutive.
+        Every task numbers its own records, so nothing is shuffled. Offsets are therefore not
+        consecutive, but they are unique and rise as long as the load numbers do.
         """
         proper = is_proper_order_id("order_id")
         self.rejected.append(load, orders.where(~proper))
         accepted = orders.where(proper).withColumn("order_id", F.lower("order_id"))
         records = accepted.select(
-            (F.monotonically_increasing_id() + self._end_offset()).alias("log_offset"),
+            (F.monotonically_increasing_id() + self._first_offset(load)).alias("log_offset"),
             F.pmod(F.xxhash64("order_id"), self._partitions).alias("log_partition"),
             F.col("order_id").alias("record_key"),
             encode(ORDER).alias("record_value"),
@@ -59,9 +59,9 @@ class OrderPublisher:
         )
         self.log.append(load, records)
 
-    def _end_offset(self) -> int:
-        for load in reversed(self.log.loads()):
-            (highest,) = self.log.read([load]).agg(F.max("log_offset")).first()
+    def _first_offset(self, load: int) -> int:
+        for earlier in self.log.loads_before(load):
+            (highest,) = self.log.read([earlier]).agg(F.max("log_offset")).first()
             if highest is not None:
                 return highest + 1
         return 0

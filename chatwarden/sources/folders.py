@@ -19,6 +19,10 @@ class Folder:
         """Whether the location is a single file rather than a folder."""
         return self._file_system.isFile(self._handle)
 
+    def holds_files(self) -> bool:
+        """Whether there is any file at or below this location."""
+        return self.exists() and self._file_system.listFiles(self._handle, True).hasNext()
+
     def size(self) -> int:
         """The bytes stored at or below this location."""
         return self._file_system.getContentSummary(self._handle).getLength()

@@ -7,14 +7,13 @@ atomically. Nothing here deletes data; superseded folders are left to the retent
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chatwarden.sources.folders import Folder
@@ -85,6 +84,13 @@ class AppendTable:
         names = Folder(self._spark, self.path).names()
         return sorted(int(name.removeprefix("load=")) for name in names if name.startswith("load="))
 
+    def loads_before(self, load: int) -> Iterator[int]:
+        """The stored loads below `load`, newest first. Consecutive ones need no folder listing."""
+        while self.folder(load - 1).exists():
+            load -= 1
+            yield load
+        yield from (earlier for earlier in reversed(self.loads()) if earlier < load)
+
     def next_load(self) -> int:
         """The number after the highest stored one."""
         return max(self.loads(), default=-1) + 1
@@ -100,9 +106,9 @@ class AppendTable:
 
     def read(self, loads: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all."""
-        reader = self._spark.read.schema(self._stored_schema).option("basePath", self.path)
-        paths = [self.path] if loads is None else [self.folder(load).path for load in loads]
-        rows = reader.parquet(*paths) if paths else reader.parquet(self.path).where(F.lit(False))
+        paths = [self.path] if loads is None else [f"{self.path}/load={load}" for load in loads]
+        reader = self._spark.read.schema(self._stored_schema)
+        rows = reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()
         return rows.select(*self._columns)
 
     def stream(self) -> DataFrame:

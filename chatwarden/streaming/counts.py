@@ -14,7 +14,7 @@ from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import SNAPSHOT_EVERY, forget_after, on_each_batch, on_each_update
+from chatwarden.streaming.runner import Runner, batches_per_snapshot, forget_after
 
 OUTCOME_COUNTS = schema_of(hour_start=TIMESTAMP, outcome=STRING, n_messages=BIGINT)
 SENDER_WINDOWS = schema_of(
@@ -36,7 +36,7 @@ def _counts_table(
             *((F.sum if name == increment else F.max)(name).alias(name) for name in values)
         )
 
-    return MergedTable(spark, output, schema, combine, SNAPSHOT_EVERY)
+    return MergedTable(spark, output, schema, combine, batches_per_snapshot(spark))
 
 
 def outcome_counts(spark: SparkSession, output: str) -> MergedTable:
@@ -94,7 +94,7 @@ def start_outcome_counts(
             table.merge(batch_no, judged.withColumns(ones))
 
     messages = decode_messages(stream_log(spark, message_log)).where(F.isnotnull("sent_at"))
-    return on_each_batch(messages, count, progress, interval)
+    return Runner(spark, output, progress, interval).on_each_batch(messages, count)
 
 
 def moderation_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,8 @@ def start_sender_windows(
         item="recipient_id",
         new_items="n_recipients",
     )
-    return on_each_update(updates, sender_windows(spark, output).merge, progress, interval)
+    runner = Runner(spark, output, progress, interval)
+    return runner.on_each_update(updates, sender_windows(spark, output).merge)
 
 
 def sender_flood_stream(spark: SparkSession, data_dir: str, min_messages: int = 15) -> DataFrame:
@@ -160,7 +161,8 @@ def start_order_rates(
         item="order_id",
         new_items="n_orders",
     )
-    return on_each_update(updates, order_rates(spark, output).merge, progress, interval)
+    runner = Runner(spark, output, progress, interval)
+    return runner.on_each_update(updates, order_rates(spark, output).merge)
 
 
 def order_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatwarden.operators import verdicts
 from chatwarden.operators.records import decode_messages
-from chatwarden.sources import topics
 from chatwarden.sources.inputs import Dataset, stream_log
 from chatwarden.sources.outputs import AppendTable, side_by_side
 from chatwarden.sources.schemas import BIGINT, LOG, QUARANTINE, STRING, schema_of
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun, instalment_by_time
-from chatwarden.streaming.runner import launch, on_each_batch
+from chatwarden.streaming.runner import Runner
 
 WEEKLY_CUTS = ("2026-03-09", "2026-03-16", "2026-03-23")
 
@@ -79,16 +78,14 @@ def start_moderation(
             tables.append(batch_no, judged)
 
     messages = decode_messages(stream_log(spark, message_log))
-    return on_each_batch(messages, moderate, progress, interval)
+    return Runner(spark, output, progress, interval).on_each_batch(messages, moderate)
 
 
 def start_forwarding(
     spark: SparkSession, log: str, topic: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Send the records of a log, such as the delivered messages, to a topic, at least once."""
-    records = topics.from_log(stream_log(spark, log))
-    writer = records.writeStream.format(topics.FORMAT).options(**topics.write_options(topic))
-    return launch(spark, writer, progress, interval)
+    return Runner(spark, topic, progress, interval).to_topic(stream_log(spark, log))
 
 
 def moderate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

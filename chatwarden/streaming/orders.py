@@ -15,7 +15,7 @@ from chatwarden.sources.inputs import Dataset, stream_log, stream_table
 from chatwarden.sources.outputs import AppendTable
 from chatwarden.sources.schemas import CONSUMED_ORDER_COLUMNS, ORDER_OUTBOX, STRING, schema_of
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import on_each_batch
+from chatwarden.streaming.runner import Runner
 
 SINGLE_READER = "single_reader"
 BATCH_READER = "batch_reader"
@@ -39,25 +39,21 @@ def audit_table(spark: SparkSession, output: str) -> AppendTable:
     return AppendTable(spark, output, ORDER_AUDIT)
 
 
-def _read_singly(
-    log: DataFrame, output: str, progress: str, interval: str | None
-) -> StreamingQuery:
+def _read_singly(log: DataFrame, runner: Runner) -> StreamingQuery:
     records = decode_orders(log).withColumn("audit_line", _audit_line())
-    return on_each_batch(records, audit_table(log.sparkSession, output).append, progress, interval)
+    return runner.on_each_batch(records, audit_table(runner.spark, runner.output).append)
 
 
-def _read_in_batches(
-    log: DataFrame, output: str, progress: str, interval: str | None
-) -> StreamingQuery:
-    reader = BatchReader(log.sparkSession, output)
-    return on_each_batch(log, lambda _, records: reader.run(records), progress, interval)
+def _read_in_batches(log: DataFrame, runner: Runner) -> StreamingQuery:
+    reader = BatchReader(runner.spark, runner.output)
+    return runner.on_each_batch(log, lambda _, records: reader.run(records))
 
 
 def start_order_audit(
     spark: SparkSession, order_log: str, output: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one audit row per order record. A bad record affects only its own row."""
-    return _read_singly(stream_log(spark, order_log), output, progress, interval)
+    return _read_singly(stream_log(spark, order_log), Runner(spark, output, progress, interval))
 
 
 def order_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +79,16 @@ def start_order_flow(
     """
     publisher = OrderPublisher(spark, output)
     orders = stream_table(spark, order_outbox, ORDER_OUTBOX)
-    writer = on_each_batch(orders, publisher.publish, f"{progress}/publisher", interval)
+    publishing = Runner(spark, publisher.log.path, f"{progress}/publisher", interval)
+    queries = [publishing.on_each_batch(orders, publisher.publish)]
     if interval is None:
         # A reader that works off what has arrived must not start before it has.
-        writer.awaitTermination()
-    starters = {SINGLE_READER: _read_singly, BATCH_READER: _read_in_batches}
-    consumers = [
-        starters[name](publisher.log.stream(), f"{output}/{name}", f"{progress}/{name}", interval)
-        for name in readers
-    ]
-    return [writer, *consumers]
+        queries[0].awaitTermination()
+    for name in readers:
+        read = {SINGLE_READER: _read_singly, BATCH_READER: _read_in_batches}[name]
+        runner = Runner(spark, f"{output}/{name}", f"{progress}/{name}", interval)
+        queries.append(read(publisher.log.stream(), runner))
+    return queries
 
 
 def held_orders(spark: SparkSession, output: str, reader: str) -> DataFrame:

@@ -9,7 +9,7 @@ from chatwarden.sources.inputs import Dataset, stream_log
 from chatwarden.sources.outputs import AppendTable
 from chatwarden.sources.schemas import LOG
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import on_each_update
+from chatwarden.streaming.runner import Runner
 
 _POSITION = ["log_offset", "log_partition"]
 
@@ -44,7 +44,7 @@ def start_resend_filter(
         return passed.append(batch_no, named.where(F.col("n_rows") == 2).select("record.*"))
 
     both = records.unionByName(first_positions, allowMissingColumns=True)
-    return on_each_update(both, pass_first_copies, progress, interval)
+    return Runner(spark, output, progress, interval).on_each_update(both, pass_first_copies)
 
 
 def resend_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from chatwarden.operators.changelog import keyed, switches_on
 from chatwarden.sources.inputs import Dataset, stream_log, stream_table
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, schema_of
 from chatwarden.streaming.playback import TrialRun
-from chatwarden.streaming.runner import forget_after, to_files
+from chatwarden.streaming.runner import Runner, forget_after
 
 REACTION_TIME = 10 * MINUTE
 
@@ -70,7 +70,7 @@ def start_review_queue(
         .withColumn("delay_micros", micros_between("written_at", "blocked_at"))
         .where(F.col("delay_micros").between(1, REACTION_TIME))
     )
-    return to_files(matches.select(*REVIEW_QUEUE.names), output, progress, interval)
+    return Runner(spark, output, progress, interval).to_files(matches.select(*REVIEW_QUEUE.names))
 
 
 def block_after_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

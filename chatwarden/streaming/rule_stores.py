@@ -10,11 +10,12 @@ from chatwarden.sources.inputs import Dataset, stream_log, union_logs
 from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import RULE_LOGS
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import SNAPSHOT_EVERY, on_each_batch
+from chatwarden.streaming.runner import Runner, batches_per_snapshot
 
 
 def _stores(spark: SparkSession, output: str) -> dict[str, MergedTable]:
-    return {log: rule_table(spark, f"{output}/{log}", SNAPSHOT_EVERY) for log in RULE_LOGS}
+    snapshot_every = batches_per_snapshot(spark)
+    return {log: rule_table(spark, f"{output}/{log}", snapshot_every) for log in RULE_LOGS}
 
 
 def start_rule_stores(
@@ -33,7 +34,7 @@ def start_rule_stores(
             store.merge(batch_no, records.where(F.col("log_name") == log))
 
     streams = {"block_log": stream_log(spark, block_log), "word_log": stream_log(spark, word_log)}
-    return on_each_batch(union_logs(streams), upsert, progress, interval)
+    return Runner(spark, output, progress, interval).on_each_batch(union_logs(streams), upsert)
 
 
 def read_rule_stores(spark: SparkSession, output: str) -> DataFrame:

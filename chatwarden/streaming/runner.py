@@ -1,18 +1,17 @@
-"""Starting streaming queries in one consistent way.
-
-Every job takes a `progress` location, which holds its checkpoint and belongs together with its
-output, and an `interval` such as `"1 second"`. Without an interval, the job works off all that has
-arrived and then ends.
-"""
+"""Starting streaming queries in one consistent way."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# A merged table that a stream feeds is rewritten once in this many micro-batches.
-SNAPSHOT_EVERY = 20
+from chatwarden.sources import topics
+from chatwarden.sources.folders import Folder
+
+SNAPSHOT_SETTING = "spark.chatwarden.batchesPerSnapshot"
+DEFAULT_BATCHES_PER_SNAPSHOT = 20
 
 # By default no row is dropped for being late, so state grows and must live on disk, not the heap.
 _STATE_STORE_DEFAULTS = {
@@ -24,17 +23,9 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings when it starts, so the session itself can stay as it was."""
-    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def batches_per_snapshot(spark: SparkSession) -> int:
+    """In how many micro-batches a merged table that a stream feeds is rewritten once."""
+    return int(spark.conf.get(SNAPSHOT_SETTING, str(DEFAULT_BATCHES_PER_SNAPSHOT)))
 
 
 def forget_after(stream: DataFrame, time: str, keep_state: str | None) -> DataFrame:
@@ -42,44 +33,71 @@ def forget_after(stream: DataFrame, time: str, keep_state: str | None) -> DataFr
     return stream.withWatermark(time, keep_state) if keep_state else stream
 
 
-def launch(
-    spark: SparkSession, writer: DataStreamWriter, progress: str, interval: str | None
-) -> StreamingQuery:
-    """Start a query, going on from the checkpoint at `progress` if there is one."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_store_defaults(spark):
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+@dataclass(frozen=True)
+class Runner:
+    """Starts the query that fills `output`, going on from the checkpoint at `progress`.
 
+    With an `interval` such as `"1 second"` the query keeps running. Without one, it works off all
+    that has arrived and then ends.
+    """
 
-def on_each_batch(
-    stream: DataFrame,
-    store: Callable[[int, DataFrame], object],
-    progress: str,
-    interval: str | None,
-) -> StreamingQuery:
-    """Pass each numbered micro-batch of a stateless stream to `store`.
+    spark: SparkSession
+    output: str
+    progress: str
+    interval: str | None = None
 
-    After a failure the last batch comes again under the same number.
-    """
-    writer = stream.writeStream.foreachBatch(lambda batch, batch_no: store(batch_no, batch))
-    return launch(stream.sparkSession, writer, progress, interval)
+    def on_each_batch(
+        self, stream: DataFrame, store: Callable[[int, DataFrame], object]
+    ) -> StreamingQuery:
+        """Pass each numbered micro-batch of a stateless stream to `store`.
 
+        After a failure the last batch comes again under the same number.
+        """
+        return self._start(stream.writeStream.foreachBatch(lambda rows, no: store(no, rows)))
 
-def on_each_update(
-    stream: DataFrame, store: Callable[[int, DataFrame], bool], progress: str, interval: str | None
-) -> StreamingQuery:
-    """Pass the changed rows of a streaming aggregate to `store`, which says if it read them."""
+    def on_each_update(
+        self, stream: DataFrame, store: Callable[[int, DataFrame], bool]
+    ) -> StreamingQuery:
+        """Pass the changed rows of a streaming aggregate to `store`, which says if it read them."""
 
-    def handle(changes: DataFrame, batch_no: int) -> None:
-        if not store(batch_no, changes):
-            # State advances only as a batch is read, so even a repeated one must be read through.
-            changes.write.format("noop").mode("append").save()
+        def handle(changes: DataFrame, batch_no: int) -> None:
+            if not store(batch_no, changes):
+                # State advances only as a batch is read, so a repeated one must be read as well.
+                changes.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    return launch(stream.sparkSession, writer, progress, interval)
+        return self._start(stream.writeStream.outputMode("update").foreachBatch(handle))
 
+    def to_files(self, stream: DataFrame) -> StreamingQuery:
+        """Append a stream to a Parquet table. Spark's file sink stores each row exactly once."""
+        return self._start(stream.writeStream.format("parquet").option("path", self.output))
 
-def to_files(stream: DataFrame, path: str, progress: str, interval: str | None) -> StreamingQuery:
-    """Append a stream to a Parquet table. Spark's file sink stores each row exactly once."""
-    writer = stream.writeStream.format("parquet").option("path", path)
-    return launch(stream.sparkSession, writer, progress, interval)
+    def to_topic(self, log: DataFrame) -> StreamingQuery:
+        """Send the records of a log to a topic, each at least once."""
+        writer = topics.from_log(log).writeStream.format(topics.FORMAT)
+        return self._start(writer.options(**topics.write_options(self.output)))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        self._check_progress_fits_output()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _state_store_defaults(self.spark):
+            return writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
+
+    def _check_progress_fits_output(self) -> None:
+        """A new checkpoint counts batches from 0, which a used output would skip as repeats."""
+        if topics.is_topic(self.output) or Folder(self.spark, self.progress).holds_files():
+            return
+        if Folder(self.spark, self.output).holds_files():
+            raise FileExistsError(f"{self.output} was not written with progress {self.progress}")
+
+
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings when it starts, so the session itself can stay as it was."""
+    unset = [name for name in _STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, _STATE_STORE_DEFAULTS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -16,7 +16,7 @@ from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import TrialRun
-from chatwarden.streaming.runner import SNAPSHOT_EVERY, on_each_batch
+from chatwarden.streaming.runner import Runner, batches_per_snapshot
 
 LONGEST_PAUSE = 30 * MINUTE
 
@@ -72,7 +72,7 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
 
 def session_table(spark: SparkSession, output: str) -> MergedTable:
     """The table of conversations at the job's output location."""
-    return MergedTable(spark, output, SESSIONS, merge_sessions, SNAPSHOT_EVERY)
+    return MergedTable(spark, output, SESSIONS, merge_sessions, batches_per_snapshot(spark))
 
 
 def start_sessions(
@@ -92,7 +92,7 @@ def start_sessions(
             table.merge(batch_no, _as_sessions(judged))
 
     messages = stream_table(spark, chat_messages, CHAT_MESSAGES).dropna(subset=_ENDS)
-    return on_each_batch(messages, extend, progress, interval)
+    return Runner(spark, output, progress, interval).on_each_batch(messages, extend)
 
 
 def chat_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

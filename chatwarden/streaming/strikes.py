@@ -18,7 +18,7 @@ from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, schema_of
 from chatwarden.sources.scratch import temporary_table
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import SNAPSHOT_EVERY, on_each_batch
+from chatwarden.streaming.runner import Runner, batches_per_snapshot
 
 ALERT_AT = 3
 
@@ -47,7 +47,9 @@ def start_strike_alerts(
     Messages must arrive in `message_no` order. A clean one ends a streak; time never does.
     """
     alerts, rules = strike_alerts(spark, output), LiveRules(spark, block_log, word_log)
-    open_streaks = MergedTable(spark, f"{output}/streaks", STREAKS, _last_streaks, SNAPSHOT_EVERY)
+    open_streaks = MergedTable(
+        spark, f"{output}/streaks", STREAKS, _last_streaks, batches_per_snapshot(spark)
+    )
 
     def advance(batch_no: int, new: DataFrame) -> None:
         senders = new.select("sender_id").distinct()
@@ -61,7 +63,8 @@ def start_strike_alerts(
             advance(batch_no, new)
 
     messages = stream_table(spark, chat_messages, CHAT_MESSAGES, split_backlog=False)
-    return on_each_batch(messages.dropna(subset="sender_id"), judge_and_advance, progress, interval)
+    runner = Runner(spark, output, progress, interval)
+    return runner.on_each_batch(messages.dropna(subset="sender_id"), judge_and_advance)
 
 
 def _counting(judged: DataFrame) -> DataFrame:

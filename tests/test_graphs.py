@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from chatwarden.operators.communities import find_communities
 from chatwarden.operators.graphs import connected_components, nearest_sources
 from chatwarden.operators.pagerank import page_rank
 from chatwarden.plans.networks import chat_communities, sender_trust_rank
@@ -75,6 +76,16 @@ def test_trust_solves_its_equations(spark, request, data):
     assert trust == pytest.approx(exact_ranks(users, links), rel=1e-3)
 
 
+def test_a_hub_that_answers_everybody_draws_no_crowd(spark):
+    triangles = [pair for low in range(0, 900, 3) for pair in combinations(range(low, low + 3), 2)]
+    pairs = triangles + [(node, 1000) for node in range(900)]
+    both_ways = [(*ends, 1.0) for pair in pairs for ends in (pair, pair[::-1])]
+    ties = edge_frame(spark, both_ways, "node", "neighbour", "weight")
+    community = dict(tuples(find_communities(ties, density=0.1)))
+    assert max(Counter(community.values()).values()) <= 25
+    assert np.mean([community[a] == community[b] for a, b in triangles]) >= 0.98
+
+
 def test_circles_of_friends_stay_apart_although_a_bot_writes_to_all(spark, tmp_path):
     # Made-up traffic: ten circles of eight friends, the first of which swears.
     circles = [[f"user{circle}.{n}" for n in range(8)] for circle in range(10)]

@@ -12,7 +12,7 @@ from chatwarden.plans import blocks, conduct, stored_messages
 from chatwarden.plans.order_commits import ReaderGroups
 from chatwarden.sources.inputs import Dataset, stream_table
 from chatwarden.sources.schemas import CHAT_MESSAGES, ORDER_COMMITS
-from chatwarden.streaming.runner import on_each_batch
+from chatwarden.streaming.runner import Runner
 from tests.support.tables import add_file, at, chat, frame, rules_on
 
 
@@ -58,11 +58,9 @@ def test_a_hot_pair_is_split_over_several_tasks(spark, nothing_broadcast, hot_pa
 
 def test_a_hot_pair_is_split_in_a_stream(spark, nothing_broadcast, hot_pair_messages, tmp_path):
     plans = []
-    on_each_batch(
+    Runner(spark, str(tmp_path / "output"), str(tmp_path / "progress")).on_each_batch(
         stream_table(spark, hot_pair_messages, CHAT_MESSAGES),
         lambda _, messages: plans.append(executed_lookup_plan(spark, messages)),
-        str(tmp_path / "progress"),
-        interval=None,
     ).awaitTermination()
     assert "skew=true" in plans[0]
 

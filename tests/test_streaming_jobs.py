@@ -131,3 +131,10 @@ def test_bounded_state_lets_only_recent_messages_wait_for_a_block(spark, run, tm
         blocks = [record(day, "ann:bob", "true", at(days=day, seconds=1)) for day in days]
         run.play(start, messages, add_file(tmp_path / "blocks", blocks))
     assert_same_rows(spark.read.parquet(run.output).select("message_no"), [(29,), (30,)])
+
+
+def test_a_used_output_is_refused_without_its_progress(spark, run, tmp_path):
+    log = add_file(tmp_path / "log", [raw_order(0, 1)])
+    run.play(counts.start_order_rates, log)
+    with pytest.raises(FileExistsError, match="not written with progress"):
+        counts.start_order_rates(spark, log, run.output, str(tmp_path / "other-progress"))
