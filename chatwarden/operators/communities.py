@@ -5,14 +5,13 @@ weight per pair of members than a fixed density. Unlike modularity, this does no
 groups together as the graph grows, and a hub that writes to everybody cannot pull them into one.
 """
 
-from collections.abc import Iterator
 from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import materialize, workspace
 
 _SWEEPS_PER_LEVEL = 3
 # If all nodes moved at once, two friends would swap places forever.
@@ -26,19 +25,27 @@ _NEGLIGIBLE_GAIN = 0.02
 
 def find_communities(ties: DataFrame, density: float) -> DataFrame:
     """`(node, community)` for `(node, neighbour, weight)` ties given in both directions."""
-    ties = materialize(ties, "ties")
-    (total_weight,) = ties.agg(F.zeroifnull(F.sum("weight"))).first()
-    nodes = ties.select("node").distinct().withColumn("size", F.lit(1).cast("bigint"))
-    members = groups = _each_alone(materialize(nodes, "nodes"))
-    between, seeds = ties, count()
-    while _merge_gain(between, groups, density) > _NEGLIGIBLE_GAIN * total_weight:
-        moved = _move_nodes(between, groups, density, seeds)
-        members = materialize(_relabel(members, "community", moved), "members")
-        between = materialize(_contract(between, moved), "ties")
-        sizes = moved.groupBy(F.col("community").alias("node")).agg(F.sum("size").alias("size"))
-        groups = _each_alone(sizes)
-    # Whole groups were moved, so let each node reconsider on its own.
-    return _move_nodes(ties, members, density, seeds).select("node", "community")
+    seeds = count()
+    with workspace(ties.sparkSession, "louvain") as store:
+
+        def move_nodes(graph: DataFrame, assignment: DataFrame) -> DataFrame:
+            """Improve an assignment of `(node, size, community)`."""
+            for seed in islice(seeds, _SWEEPS_PER_LEVEL):
+                wishes = store(_best_options(graph, assignment, density))
+                assignment = _grant_some(wishes, density, seed)
+            return store(assignment)
+
+        ties = between = store(ties)
+        (total_weight,) = ties.agg(F.zeroifnull(F.sum("weight"))).first()
+        nodes = ties.select("node").distinct().withColumn("size", F.lit(1).cast("bigint"))
+        members = groups = _each_alone(store(nodes))
+        while _merge_gain(between, groups, density) > _NEGLIGIBLE_GAIN * total_weight:
+            moved = move_nodes(between, groups)
+            members = store(_relabel(members, "community", moved))
+            between = store(_contract(between, moved))
+            groups = _each_alone(moved.groupBy("community").sum("size").toDF("node", "size"))
+        # Whole groups were moved, so let each node reconsider on its own.
+        return materialize(move_nodes(ties, members).select("node", "community"), "communities")
 
 
 def _each_alone(nodes: DataFrame) -> DataFrame:
@@ -70,16 +77,6 @@ def _merge_gain(ties: DataFrame, groups: DataFrame, density: float) -> float:
     return ties.where(gain > 0).agg(F.zeroifnull(F.sum(gain))).first()[0]
 
 
-def _move_nodes(
-    ties: DataFrame, assignment: DataFrame, density: float, seeds: Iterator[int]
-) -> DataFrame:
-    """Improve a `(node, size, community)` assignment; in each sweep, a random share may move."""
-    for seed in islice(seeds, _SWEEPS_PER_LEVEL):
-        wishes = materialize(_best_options(ties, assignment, density), "wishes")
-        assignment = _grant_some(wishes, density, seed)
-    return materialize(assignment, "assignment")
-
-
 def _best_options(ties: DataFrame, assignment: DataFrame, density: float) -> DataFrame:
     """Add each node's best `option` of its own and its neighbours' communities, and its `gain`."""
     options = (

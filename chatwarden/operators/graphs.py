@@ -4,14 +4,12 @@ Each pass is a few joins and pre-aggregated groupings, so a hub is never gathere
 ends in a scratch table, so a lost executor costs one pass at most.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
 from chatwarden.sources.outputs import AppendTable
-from chatwarden.sources.scratch import materialize, scratch_folder
+from chatwarden.sources.scratch import materialize, scratch_folder, temporary_table, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,10 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    stars = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), "stars")
-    while not _is_star_forest(stars):
-        stars = materialize(_small_star(_large_star(stars)), "stars")
-    return stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
+    with workspace(edges.sparkSession, "stars") as store:
+        stars = store(oriented.where(F.col("high") != F.col("low")).distinct())
+        while not _is_star_forest(stars):
+            stars = store(_small_star(_large_star(stars)))
+        members = stars.union(stars.select("low", "low").distinct()).toDF("node", "component")
+        return materialize(members, "components")
 
 
 def _lowest_neighbours(edges: DataFrame, end: str) -> DataFrame:
@@ -60,19 +60,22 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     row per `node`. The breadth-first search takes one pass per hop and ends only when it is done.
     """
     spark = edges.sparkSession
-    edges = materialize(edges, "edges")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     levels = AppendTable(spark, scratch_folder(spark, "levels"), start.schema)
     levels.append(0, start)
-    for hops in count(1):
-        frontier = levels.read([hops - 1])
-        if frontier.isEmpty():
-            return levels.read()
-        # In an undirected graph, a neighbour that was seen before is on one of the last two levels.
-        recent = levels.read(range(max(hops - 2, 0), hops))
-        reached = (
-            lookup(edges, frontier, ["node"], "inner")
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
-        )
-        levels.append(hops, reached.join(recent, "node", "anti"))
+    hops = 0
+    with temporary_table(edges, "edges") as stored_edges:
+        while not (frontier := levels.read([hops])).isEmpty():
+            # In an undirected graph, a neighbour that was seen before is at most one level back.
+            recent = levels.read(range(max(hops - 1, 0), hops + 1))
+            hops += 1
+            levels.append(hops, _neighbours(stored_edges, frontier).join(recent, "node", "anti"))
+    return levels.read()
+
+
+def _neighbours(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    return (
+        lookup(edges, frontier, ["node"], "inner")
+        .groupBy(F.col("neighbour").alias("node"))
+        .agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
+    )

@@ -14,11 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import materialize, workspace
 
 _STEPS_PER_BLOCK = 6
 _ITERATES = [f"x{step}" for step in range(_STEPS_PER_BLOCK + 1)]
 
+# If no node's residual exceeds `e * (1 + x / horizon)`, no `x` is off by more than `2 * e` of
+# itself. Normalising can double that, and the rest is a margin for using `x` as known so far.
+_ERROR_PER_RESIDUAL = 5
+
 
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
@@ -27,20 +31,21 @@ def page_rank(
 
     The ranks add up to 1, and each is within the relative `tolerance` of its exact value.
     """
-    state = materialize(nodes.select("node", F.lit(1.0).alias("x0")), "ranks")
-    n_nodes = state.count()
-    if n_nodes == 0:
-        return state.toDF("node", "rank")
-    shares = materialize(_shares(state, links, damping), "shares")
-    # If no residual exceeds e * (1 + x / horizon), no value is off by more than 2e of itself,
-    # because at most a share 1 / n_nodes of all weight travels for longer than the horizon.
-    # Normalising can double that again, and the fifth e is a margin for using x as known so far.
-    horizon = math.log(n_nodes / (1 - damping), 1 / damping) + 1 + 1 / (1 - damping)
-    residual = math.inf
-    while residual > tolerance / 5:
-        state, residual = _extrapolate(materialize(_run_block(state, shares), "ranks"), horizon)
-    (total,) = state.agg(F.sum("x0")).first()
-    return state.select("node", (F.col("x0") / total).alias("rank"))
+    with workspace(nodes.sparkSession, "page-rank") as store:
+        state = store(nodes.select("node", F.lit(1.0).alias("x0")))
+        n_nodes = state.count()
+        if n_nodes:
+            shares = store(_shares(state, store(links), damping))
+            horizon, residual = _horizon(n_nodes, damping), math.inf
+            while residual > tolerance / _ERROR_PER_RESIDUAL:
+                state, residual = _extrapolate(store(_run_block(state, shares)), horizon)
+        total = state.agg(F.sum("x0")).scalar()
+        return materialize(state.select("node", (F.col("x0") / total).alias("rank")), "ranks")
+
+
+def _horizon(n_nodes: int, damping: float) -> float:
+    """A bound on the mean number of steps that the weight arriving at any node has travelled."""
+    return math.log(n_nodes / (1 - damping), 1 / damping) + 1 + 1 / (1 - damping)
 
 
 def _shares(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:

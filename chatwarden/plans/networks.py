@@ -54,7 +54,7 @@ def sender_trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bool_or("is_blocked").alias("is_blocked"))
         .where(~F.col("is_blocked"))
     )
-    return page_rank(users(pairs), materialize(links, "links")).toDF("user_id", "trust")
+    return page_rank(users(pairs), links).toDF("user_id", "trust")
 
 
 def offender_distance(spark: SparkSession, data_dir: str, min_blockers: int = 5) -> DataFrame:

@@ -5,6 +5,7 @@ half of it. Like Spark's own streaming checkpoints, this needs a file system tha
 atomically. Nothing here deletes data; superseded folders are left to the retention policy.
 """
 
+import logging
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructField, StructType
 from chatwarden.sources.folders import Folder
 from chatwarden.sources.schemas import BIGINT
 
+logger = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 # Fills the folder whose path it is given.
@@ -50,6 +53,7 @@ def replace_folders(spark: SparkSession, output: str, **writers: Writer) -> None
         if target.exists():
             target.move_to(Folder(spark, f"{output}/_replaced/{name}-{uuid.uuid4().hex}"))
         staging.move_to(target)
+        logger.info("wrote %s", target.path)
 
 
 def replace_tables(output: str, **tables: DataFrame) -> DataFrame:
@@ -99,9 +103,11 @@ class AppendTable:
         """Store a load unless it is stored already. Returns whether it was written."""
         target = self.folder(load)
         if target.exists():
+            logger.info("skipped %s, which is stored already", target.path)
             return False
         writer = rows.select(*self._columns).write.partitionBy(*self._partition_by)
         _stage(self._spark, self.path, writer.parquet).move_to(target)
+        logger.info("wrote %s", target.path)
         return True
 
     def read(self, loads: Iterable[int] | None = None) -> DataFrame:
@@ -151,6 +157,7 @@ class MergedTable:
         The numbers of new loads must ascend.
         """
         if self._snapshots.folder(load).exists() or self._changes.folder(load).exists():
+            logger.info("skipped load %d, which is merged already", load)
             return False
         if load < self._snapshots.next_load():
             raise ValueError(f"load {load} comes after a load with a higher number")

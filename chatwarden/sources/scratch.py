@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatwarden.sources.folders import Folder
 
+# Writes rows to a working table and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -41,10 +45,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, for rows that are needed only inside a `with` block."""
-    path = scratch_folder(rows.sparkSession, label)
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function like `materialize`, whose tables are removed when the `with` block ends."""
+    root, numbers = scratch_folder(spark, label), count()
     try:
-        yield _write_and_read(rows, path)
+        yield lambda rows: _write_and_read(rows, f"{root}/{next(numbers)}")
     finally:
-        Folder(rows.sparkSession, path).remove()
+        Folder(spark, root).remove()
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for rows that are needed only inside a `with` block."""
+    with workspace(rows.sparkSession, label) as store:
+        yield store(rows)

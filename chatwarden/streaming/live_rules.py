@@ -11,7 +11,7 @@ from chatwarden.operators.frames import lookup
 from chatwarden.operators.verdicts import Rules
 from chatwarden.sources import topics
 from chatwarden.sources.folders import Folder
-from chatwarden.sources.scratch import temporary_table
+from chatwarden.sources.scratch import workspace
 
 LARGE_BLOCKLIST_BYTES = 256 * 1024 * 1024
 
@@ -40,11 +40,11 @@ class LiveRules:
         if not self._blocklist_is_large():
             yield rules.judge(messages)
             return
-        with temporary_table(messages, "batch") as batch:
-            pairs = batch.select(pair_key().alias("record_key")).distinct()
-            with temporary_table(pairs, "pairs") as touched:
-                relevant = lookup(rules.block_log, touched, ["record_key"], "semi")
-                yield Rules(relevant, rules.word_log).judge(batch)
+        with workspace(self.spark, "batch") as store:
+            batch = store(messages)
+            pairs = store(batch.select(pair_key().alias("record_key")).distinct())
+            relevant = lookup(rules.block_log, pairs, ["record_key"], "semi")
+            yield Rules(relevant, rules.word_log).judge(batch)
 
     def _blocklist_is_large(self) -> bool:
         if topics.is_topic(self.block_log):

@@ -1,5 +1,6 @@
 """The moderation jobs from end to end. All users and messages are made up for the tests."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -140,6 +141,16 @@ def test_a_second_backfill_replaces_all_its_tables(spark, site):
     assert summary == {"masked": 2, "blocked": 2, "empty": 1, "malformed": 1, "no_text": 1}
 
 
+def test_ingest_and_block_filter_quarantine_malformed_records_as_they_came(spark, site):
+    add_file(site.messages, UNUSABLE)
+    for run_job in (
+        partial(message_logs.ingest_messages, spark, site.messages),
+        partial(message_logs.filter_blocked, spark, site.messages, site.blocks),
+    ):
+        run_job(site.output)
+        assert_same_rows(table(spark, site, "quarantine", "*"), [(*UNUSABLE[1], "malformed")])
+
+
 def test_a_replay_gives_what_the_running_job_gave(spark, site):
     add_file(site.words, [LATER_BAN])
     add_file(site.messages, [LATER_MESSAGE])

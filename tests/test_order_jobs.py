@@ -68,6 +68,14 @@ def test_offsets_rise_from_load_to_load_and_the_log_can_be_ingested(spark, tmp_p
     assert in_order == [(0, order_id(1)), (1, order_id(2)), (2, order_id(3))]
 
 
+def test_ingested_and_quarantined_records_add_up_to_the_log(spark, tmp_path):
+    empty, malformed = record(1, "k", None), record(2, "k", '{"id":"7"}')
+    log = add_file(tmp_path / "log", [raw_order(0, 1), empty, malformed])
+    assert orders.ingest_orders(spark, log, str(tmp_path)).count() == 1
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(quarantine, [(*empty, "empty"), (*malformed, "malformed")])
+
+
 def test_batches_are_the_same_after_a_stop_and_a_crash(spark, awkward_data, tmp_path):
     locations = [Dataset(spark, awkward_data).path("order_log"), str(tmp_path)]
     assert batch_reader.read_order_batches(spark, *locations, max_batches=1).count() == 3
