@@ -67,7 +67,7 @@ def count_exposed(text: Column | str, masked: Column | str, entries: Column | st
         alone = units(mask_entry(text, entry))
         return F.zip_with(shown, alone, lambda old, new: F.when(new == "*", new).otherwise(old))
 
-    fully_masked = F.array_join(F.aggregate(entries, F.array_compact(units(masked)), cover), "")
+    fully_masked = F.array_join(F.aggregate(entries, units(masked), cover), "")
     return count_word_characters(masked) - count_word_characters(fully_masked)
 
 

@@ -42,7 +42,7 @@ def find_communities(ties: DataFrame, density: float) -> DataFrame:
         while _merge_gain(between, groups, density) > _NEGLIGIBLE_GAIN * total_weight:
             moved = move_nodes(between, groups)
             members = store(_relabel(members, "community", moved))
-            between = store(_contract(between, moved))
+            between = store(_collapse(between, moved))
             groups = _each_alone(moved.groupBy("community").sum("size").toDF("node", "size"))
         # Whole groups were moved, so let each node reconsider on its own.
         return materialize(move_nodes(ties, members).select("node", "community"), "communities")
@@ -59,7 +59,7 @@ def _relabel(rows: DataFrame, column: str, assignment: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.col("_label")).drop("_label")
 
 
-def _contract(ties: DataFrame, assignment: DataFrame) -> DataFrame:
+def _collapse(ties: DataFrame, assignment: DataFrame) -> DataFrame:
     """The ties between different communities, as a graph with a node for each."""
     return (
         _relabel(_relabel(ties, "node", assignment), "neighbour", assignment)

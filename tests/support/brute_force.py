@@ -1,5 +1,9 @@
 """The definitions written out in plain Python, one character and one record at a time."""
 
+import json
+from datetime import UTC, datetime, timedelta
+from decimal import Decimal
+
 import regex
 
 _WORD_CHARACTER = r"[\p{Alphabetic}\p{M}\p{Nd}\p{Pc}\p{Join_Control}]"
@@ -43,3 +47,44 @@ def active_keys(log, time=None):
     known = sorted(record for record in log if time is None or record[4] <= time)
     values = {key: value for _, _, key, value, _ in known}
     return {key for key, value in values.items() if key is not None and value == "true"}
+
+
+def _refuse(value):
+    raise ValueError(value)
+
+
+def _unique_members(pairs):
+    return dict(pairs) if len(dict(pairs)) == len(pairs) else _refuse(pairs)
+
+
+def _text(member):
+    if isinstance(member, dict | list):
+        _refuse(member)
+    return json.dumps(member) if isinstance(member, bool) else member
+
+
+def _time(text):
+    if regex.fullmatch(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?", text):
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=int(Decimal(text) * 10**6))
+    zone = r"(Z|[+-](0\d|1[0-7])(:?[0-5]\d)?|[+-]18(:?00)?)"
+    if regex.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?" + zone, text):
+        return datetime.fromisoformat(text).astimezone(UTC)
+    return _refuse(text)
+
+
+def decode_message(value):
+    """`(id, text, timestamp)` of a valid message, or None."""
+    try:
+        body = json.loads(
+            value,
+            object_pairs_hook=_unique_members,
+            parse_int=str,
+            parse_float=str,
+            parse_constant=_refuse,
+        )
+        if not isinstance(body, dict):
+            return None
+        identity, text, time = (_text(body.get(name)) for name in ("id", "text", "timestamp"))
+        return identity, text, None if time is None else _time(time)
+    except (ValueError, OverflowError):
+        return None

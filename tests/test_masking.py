@@ -11,9 +11,19 @@ from chatwarden.functions.masks import fold_for_search
 from chatwarden.functions.text import skeleton, tokens, wording
 from chatwarden.operators.changelog import RuleHistory
 from chatwarden.operators.wordlist import MAX_INLINE_ENTRIES, MAX_INLINE_ENTRY_LENGTH, WordList
+from chatwarden.plans import word_curation, word_usage
 from chatwarden.sources.schemas import CHAT_MESSAGES
 from tests.support import brute_force
-from tests.support.tables import at, chat, column_frame, frame, record, rules_on, tuples
+from tests.support.tables import (
+    at,
+    chat,
+    column_frame,
+    frame,
+    record,
+    rules_on,
+    tuples,
+    write_dataset,
+)
 
 
 def masked(spark, entries, texts, **limits):
@@ -104,3 +114,15 @@ def test_tokens_wordings_and_skeletons(spark):
     row = spark.range(1).select(tokens(text), wording(text), wording(F.lit("a b c d"))).first()
     assert tuple(row) == (["φις", "α", "c_п4ааm", "one", "2"], "φις α c_п4ааm one 2", None)
     assert spark.range(1).select(skeleton(F.lit("5_Р4аam" + "m" * 50_000))).first()[0] == "spam"
+
+
+def test_reports_cover_long_texts_and_long_words_to_their_ends(spark, tmp_path):
+    text = "b a c " * 50_000 + "rot" + "t" * 200_000 + "en roten"
+    messages = [chat(1, "ann", "bob", text)]
+    rules = rules_on("a c", "b a", "rotten")
+    data_dir = write_dataset(tmp_path, chat_messages=messages, word_log=rules)
+    spans = word_usage.mask_spans(spark, data_dir).agg(F.count("*"), F.max("start_pos"))
+    assert tuples(spans) == [(50_000, 6 * 49_999 + 2)]
+    assert word_usage.mask_overlap_leaks(spark, data_dir).first().n_exposed == 50_000
+    assert word_curation.word_disguises(spark, data_dir).count() == 2
+    assert tuples(word_curation.word_near_spellings(spark, data_dir)) == [("rotten", "roten", 1, 1)]

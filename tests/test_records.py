@@ -1,11 +1,13 @@
 """Decoding and encoding of log records. The corrupt values are made up for the tests."""
 
+import random
 from datetime import UTC, datetime
 
 import pytest
 
 from chatwarden.operators.records import MESSAGE, ORDER, decode_messages, decode_orders, encode
 from chatwarden.sources.schemas import CHAT_MESSAGES, ORDER_OUTBOX
+from tests.support import brute_force
 from tests.support.tables import assert_same_rows, at, frame, order_id, record, tuples
 
 EPOCH = datetime.fromtimestamp(0, UTC)
@@ -76,6 +78,30 @@ def test_times_are_cut_to_microseconds_or_rejected(spark):
     assert decode_all(spark, decode_messages, list(expected), "sent_at") == expected
 
 
+def test_randomly_corrupted_records_decode_as_in_a_strict_parser(spark):
+    chance = random.Random(5)
+    originals = [
+        '{"id":-1.50,"text":"a\\":1\\n","timestamp":1772409600.123456789}',
+        '{"id": "7", "x": [1, {"y": null}], "text": true, "timestamp": "17.5"}',
+        '{"text":"[я]","timestamp":"2026-03-02T08:00:00.25+03:00"}',
+    ]
+
+    def corrupt(value):
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randint(0, len(value))
+            inserted = chance.choice(["", "", *'{}[]",:.-+e0139 \\\tZ'])
+            value = value[:place] + inserted + value[place + chance.randint(0, 2) :]
+        return value
+
+    values = sorted({corrupt(chance.choice(originals)) for _ in range(30_000)})
+    log = frame(spark, [record(0, None, value) for value in values])
+    valid = decode_messages(log).where("status = 'valid'")
+    assert_same_rows(
+        valid.select("record_value", "message_id", "message_text", "sent_at"),
+        [(value, *members) for value in values if (members := brute_force.decode_message(value))],
+    )
+
+
 def test_an_order_id_must_be_proper_or_null(spark):
     proper = order_id(1)
     expected = {
