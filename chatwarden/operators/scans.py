@@ -7,11 +7,12 @@ window then spans more than one slice of rows, or one group's slice totals.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import Store, materialize
 
 # Slice widths in bits of the position, from the rows upwards.
 # 16,384 offsets to a slice, and the totals of a million slices to a slice of the next level.
@@ -90,12 +91,21 @@ def number_rows(rows: DataFrame, keys: Sequence[str], position: str, name: str)
     return scan(ones, keys, position, {name: F.sum}, OFFSET_SLICES, inclusive=True)
 
 
+def total_before(
+    rows: DataFrame, order: Sequence[str], size: Column, name: str, store: Store
+) -> DataFrame:
+    """Add the column `name`: the total `size` of all rows before each, in an order of any type."""
+    # After a range sort the generated ids ascend with the rows, though with gaps between tasks.
+    added = {"_position": F.monotonically_increasing_id(), "_group": F.lit(0), name: size}
+    ordered = store(rows.orderBy(*order).withColumns(added))
+    totals = scan(ordered, ["_group"], "_position", {name: F.sum}, OFFSET_SLICES)
+    return totals.fillna(0, [name]).drop("_group", "_position")
+
+
 def number_in_order(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Number all rows from 1 in the order of a column of any type."""
-    # After a range sort the generated ids ascend with the rows, though with gaps between tasks.
-    ordered = rows.orderBy(order).withColumn("_position", F.monotonically_increasing_id())
-    one_group = materialize(ordered.withColumn("_group", F.lit(0)), "ordered")
-    return number_rows(one_group, ["_group"], "_position", name).drop("_group", "_position")
+    numbered = total_before(rows, [order], F.lit(1), name, partial(materialize, label="ordered"))
+    return numbered.withColumn(name, F.col(name) + 1)
 
 
 def _combined(aggregates: Mapping[str, Combine]) -> list[Column]:

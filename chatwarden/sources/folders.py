@@ -11,6 +11,10 @@ class Folder:
         self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with the scheme of the file system."""
+        return self._file_system.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored at this location."""
         return self._file_system.exists(self._handle)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 # A file in this range of bytes is too small to be split, yet slow to parse on a single core.
 _WORTH_SPREADING = range(512 * 1024, 16 * 1024 * 1024)
+_LEAST_BYTES_PER_TASK = 64 * 1024
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 class MissingColumnsError(ValueError):
@@ -45,6 +48,22 @@ def _spread_if_small(rows: DataFrame, source: Folder) -> DataFrame:
     return rows
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a table out among all cores if its files would leave most of them idle.
+
+    A file may be a single row group, which only one task can read, so files are counted and not
+    splits. The shuffle is skipped where a core would get too little to be worth it, and where
+    the files are large enough to hold a row group for every core.
+    """
+    spark = rows.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if 2 * len(files) >= cores:
+        return rows
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    is_worth_it = cores * _LEAST_BYTES_PER_TASK <= size < cores * _ROW_GROUP_BYTES
+    return rows.repartition(cores) if is_worth_it else rows
+
+
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""
     rows = _inspect(spark, location, schema)
