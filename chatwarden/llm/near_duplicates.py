@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from chatwarden.llm import golay
-from chatwarden.llm.arrays import byte_strings, places_in_run
+from chatwarden.llm.arrays import byte_strings
 from chatwarden.llm.tasks import Batches, Columns, derive_columns, map_partitions
 from chatwarden.operators.frames import lookup
 from chatwarden.operators.graphs import connected_components
 from chatwarden.sources.scratch import Store, materialize, workspace
 
 _HASH_SEED = 42
+_PROBES_PER_SLICE = 32
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -87,41 +88,70 @@ def spanning_links(
 ) -> DataFrame:
     """Pairs of nodes that connect the rows `(fingerprint, node)` just as all their links would.
 
-    A key with more than `slice_rows` fingerprints is cut into slices, and every two slices meet in
-    a tile of their own, so no task gathers a crowded key.
+    Fingerprints that share a key are compared in one *tile*. A key with more than about
+    `slice_rows` of them is cut into slices, and every two slices meet in a tile of their own, so no
+    task gathers a crowded key and no pair is skipped.
     """
+    keyed = _with_keys(distinct, max_distance)
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), n_slices)
+    tile = F.xxhash64("key", F.least(own, "other"), F.greatest(own, "other"))
+    tiles = (
+        lookup(keyed, store(_crowded_keys(distinct, max_distance, slice_rows)), ["key"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        .where((F.col("other") != own) | (n_slices == 1))
+        .select(tile.alias("tile"), "fingerprint", "node")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+    )
+    verify = partial(_verified_links, max_distance=max_distance)
+    return map_partitions(tiles, verify, "node bigint, root bigint")
+
 
-    def with_keys(batches: Batches) -> Iterator[Columns]:
+def _with_keys(distinct: DataFrame, max_distance: int) -> DataFrame:
+    def expand(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             prints = batch["fingerprint"].to_numpy()
             positions, keys = golay.fuzzy_keys(prints, max_distance)
             yield keys, prints[positions], batch["node"].take(positions)
 
-    keyed = map_partitions(distinct, with_keys, "key bigint, fingerprint bigint, node bigint")
-    sizes = keyed.groupBy("key").count().where(F.col("count") > 1)
-    shared = store(sizes.select("key", F.ceil(F.col("count") / slice_rows).alias("n_slices")))
-    own = F.pmod(F.xxhash64("fingerprint"), "n_slices")
-    tiles = (
-        lookup(keyed, shared, ["key"], "inner")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .where((F.col("other") != own) | (F.col("n_slices") == 1))
-        .groupBy("key", F.least(own, "other"), F.greatest(own, "other"))
-        .agg(F.collect_list(F.struct("fingerprint", "node")).alias("members"))
-    )
-    verify = partial(_verified_links, max_distance=max_distance)
-    return map_partitions(tiles.select("members"), verify, "node bigint, root bigint")
+    # The rows are about to multiply, so they need more tasks than their bytes suggest.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = distinct.select("fingerprint", "node").repartition(tasks, "node")
+    return map_partitions(rows, expand, "key bigint, fingerprint bigint, node bigint")
 
 
-def _verified_links(batches: Batches, max_distance: int) -> Iterator[Columns]:
+def _crowded_keys(distinct: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
+    """`(key, n_slices)` for the keys that need more than one slice.
+
+    Like the bounds of a range sort, this is estimated from some of the rows. It only spreads the
+    work: whatever it says, all rows of a key are compared.
+    """
+    one_in = max(slice_rows // _PROBES_PER_SLICE, 1)
+    probes = distinct.where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0)
+    n_slices = F.ceil(F.count("*") * one_in / slice_rows).alias("n_slices")
+    return _with_keys(probes, max_distance).groupBy("key").agg(n_slices).where("n_slices > 1")
+
+
+def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Cut rows that are sorted by tile anew, so that no tile spans two batches."""
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy()
-        members = batch["members"].flatten()
-        prints = members.field("fingerprint").to_numpy()
-        nodes, numbers = np.unique(members.field("node").to_numpy(), return_inverse=True)
-        roots = np.arange(len(nodes))
-        followers = np.repeat(sizes, sizes) - places_in_run(sizes) - 1
-        active = np.arange(len(prints))
-        for gap in range(1, sizes.max()):
+        rows = pa.concat_batches([*waiting, batch])
+        tiles = rows["tile"].to_numpy()
+        last_start = np.searchsorted(tiles, tiles[-1])
+        waiting = [rows.slice(last_start)]
+        yield rows.slice(0, last_start)
+    yield from waiting
+
+
+def _verified_links(batches: Batches, max_distance: int) -> Iterator[Columns]:
+    for rows in _whole_tiles(batches):
+        tiles, prints = rows["tile"].to_numpy(), rows["fingerprint"].to_numpy()
+        nodes, numbers = np.unique(rows["node"].to_numpy(), return_inverse=True)
+        roots, active = np.arange(len(nodes)), np.arange(len(rows))
+        followers = np.searchsorted(tiles, tiles, "right") - active - 1
+        for gap in range(1, followers.max(initial=0) + 1):
             active = active[followers[active] >= gap]
             near = active[bit_distances(prints[active], prints[active + gap]) <= max_distance]
             _unite(roots, numbers[near], numbers[near + gap])
