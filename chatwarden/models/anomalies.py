@@ -12,7 +12,7 @@ from chatwarden.functions.times import utc_day
 from chatwarden.operators.verdicts import Rules
 from chatwarden.plans.conduct import sender_activity
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 # How much the population counts in a sender's mean, variance and masking rate.
 _MEAN_PRIOR_DAYS = 1
@@ -25,6 +25,7 @@ _MIN_VARIANCE = 0.1
 _MIN_SUPPORTING_DEVIATION = 3.0
 
 
+@frees_working_tables
 def sender_anomalies(
     spark: SparkSession, data_dir: str, threshold: float = 4.5, min_days: int = 2
 ) -> DataFrame:

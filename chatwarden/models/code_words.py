@@ -13,7 +13,7 @@ from chatwarden.functions.text import tokens
 from chatwarden.operators.frames import evaluate_once, lookup, top_rows
 from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 # Densities are averaged together with this many ordinary texts, so rare words and quiet senders
 # do not stand out by chance.
@@ -21,6 +21,7 @@ _WORD_PRIOR_TEXTS = 30
 _SENDER_PRIOR_TEXTS = 5
 
 
+@frees_working_tables
 def code_word_discovery(
     spark: SparkSession, data_dir: str, top: int = 100, min_senders: int = 3
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from chatwarden.operators.frames import lookup, top_per_group
 from chatwarden.operators.scans import TIME_SLICES, as_of, scan
 from chatwarden.operators.verdicts import Rules
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 
 def user_block_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,7 @@ def block_stopped_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.periods().join(stopped, ["pair_key", "starts_at"], "left").fillna(0)
 
 
+@frees_working_tables
 def block_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every block: the last message to the blocker before it, and that message's outcome."""
     data = Dataset(spark, data_dir)
@@ -141,6 +142,7 @@ def block_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@frees_working_tables
 def block_evasion(spark: SparkSession, data_dir: str, min_length: int = 10) -> DataFrame:
     """Texts that a block stopped and that reached the recipient from another account within a day.
 

@@ -10,7 +10,7 @@ from chatwarden.operators.frames import evaluate_once, lookup, top_per_group
 from chatwarden.operators.scans import TIME_SLICES, scan
 from chatwarden.operators.verdicts import BLOCKED, CLEAN, MASKED, Rules, count_outcomes, has_outcome
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 
 def sender_activity(judged: DataFrame, *also_by: str) -> DataFrame:
@@ -83,6 +83,7 @@ def pile_on_targets(spark: SparkSession, data_dir: str, min_senders: int = 3) ->
     )
 
 
+@frees_working_tables
 def repeat_offenders(spark: SparkSession, data_dir: str, strikes: int = 3) -> DataFrame:
     """Senders who had `strikes` or more messages masked within 24 hours, and since when.
 
@@ -126,6 +127,7 @@ def with_wording(messages: DataFrame) -> DataFrame:
     return evaluate_once(messages, "wording", wording("message_text")).dropna(subset="wording")
 
 
+@frees_working_tables
 def bulk_campaigns(spark: SparkSession, data_dir: str, min_recipients: int = 10) -> DataFrame:
     """Wordings mailed to many recipients, and how much of each mailing the rules catch.
 
@@ -154,6 +156,7 @@ def bulk_campaigns(spark: SparkSession, data_dir: str, min_recipients: int = 10)
     )
 
 
+@frees_working_tables
 def review_sample(spark: SparkSession, data_dir: str, draws: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of `draws` messages per day and outcome, with weights.
 

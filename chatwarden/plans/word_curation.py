@@ -10,7 +10,7 @@ from chatwarden.operators.frames import evaluate_once, lookup, top_rows
 from chatwarden.operators.labels import labelled
 from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 
 def apply_drafts(entries: DataFrame, drafts: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def apply_drafts(entries: DataFrame, drafts: DataFrame) -> DataFrame:
     return untouched.union(active_keys(draft_log, "entry"))
 
 
+@frees_working_tables
 def word_draft_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered messages and senders each drafted addition or removal touches."""
     data = Dataset(spark, data_dir)
@@ -78,6 +79,7 @@ def _delivered_uses(data: Dataset, spellings: DataFrame) -> DataFrame:
     return drop_blocked(wanted, data.read("block_log"))
 
 
+@frees_working_tables
 def word_disguises(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings that dodge an entry by look-alike letters, digits, underscores or stretching."""
     data = Dataset(spark, data_dir)
@@ -95,6 +97,7 @@ def word_disguises(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings.join(usage, "token").select("entry", "token", "n_uses", "n_messages")
 
 
+@frees_working_tables
 def word_near_spellings(spark: SparkSession, data_dir: str, min_length: int = 5) -> DataFrame:
     """Delivered words one typing step away from a banned word, as candidates for the list."""
     data = Dataset(spark, data_dir)

@@ -12,7 +12,7 @@ from chatwarden.operators.frames import evaluate_once, lookup, top_per_group
 from chatwarden.operators.scans import as_of
 from chatwarden.operators.wordlist import WordList
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 
 def _delivered_suspects(data: Dataset, words: WordList) -> DataFrame:
@@ -95,6 +95,7 @@ def word_trends_daily(spark: SparkSession, data_dir: str, top: int = 10) -> Data
     )
 
 
+@frees_working_tables
 def word_ban_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often an entry was written in the week before and the week after each of its bans.
 
