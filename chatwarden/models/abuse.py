@@ -15,10 +15,6 @@ from chatwarden.sources.inputs import Dataset
 from chatwarden.sources.outputs import replace_tables
 from chatwarden.sources.scratch import scratch_folder, temporary_table
 
-# Terms are hashed to a few features per example, so the vocabulary never sets the model's size.
-_FEATURES_PER_EXAMPLE = 8
-_MIN_FEATURES = 2**14
-_MAX_FEATURES = 2**19
 # Strength of the penalty on the weights, in examples; it fades as labels accumulate.
 _PENALTY = 2.0
 
@@ -32,22 +28,27 @@ def with_terms(messages: DataFrame, words: WordList) -> DataFrame:
     return words.with_matches(messages).withColumn("terms", terms)
 
 
-def _pipeline(n_examples: int) -> Pipeline:
-    n_features = min(max(_FEATURES_PER_EXAMPLE * n_examples, _MIN_FEATURES), _MAX_FEATURES)
+def _pipeline(n_examples: int, n_features: int) -> Pipeline:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
     regression = LogisticRegression(
-        regParam=_PENALTY / max(n_examples, 1), standardization=False, maxIter=40, tol=1e-4
+        regParam=_PENALTY / max(n_examples, 1), standardization=False, maxIter=1000, tol=1e-4
     )
     return Pipeline(stages=[hashing, regression])
 
 
 def abuse_classifier(
-    spark: SparkSession, data_dir: str, cut: str = "2026-03-23", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cut: str = "2026-03-23",
+    output: str | None = None,
+    n_features: int = 2**16,
 ) -> DataFrame:
     """The probability of abuse for each message from `cut` on, learned from earlier ones.
 
     A logistic regression learns from the verdicts of moderators. The `model`, the `scores` and
-    their `quality` on the verdicts from `cut` on are written below `output`.
+    their `quality` on the verdicts from `cut` on are written below `output`. Terms are hashed to
+    `n_features` weights, however many labels there are; raise it for a large vocabulary. Training
+    ends when the loss changes by less than one part in 10,000.
     """
     data, output = Dataset(spark, data_dir), output or scratch_folder(spark, "abuse-model")
     words, reviews = WordList.current(data.read("word_log")), data.read("message_reviews")
@@ -56,7 +57,7 @@ def abuse_classifier(
     past = with_terms(labelled(messages.where(is_past), reviews), words).select("label", "terms")
     with temporary_table(past, "examples") as examples:
         blank = {"terms": F.array().cast("array<string>")}
-        model = fit_and_save(_pipeline(examples.count()), examples, blank, output)
+        model = fit_and_save(_pipeline(examples.count(), n_features), examples, blank, output)
     scored = with_probability(model, with_terms(messages.where(~is_past), words), "abuse_score")
     scores = replace_tables(output, scores=scored.select("message_no", "abuse_score"))
     report_quality(labelled(scores, reviews), "abuse_score", output)

@@ -52,7 +52,7 @@ def block_risk_model(
 
 def _pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=0.05, tol=1e-4)])
+    return Pipeline(stages=[assembler, LogisticRegression(regParam=0.05, tol=1e-4, maxIter=1000)])
 
 
 def _blocks_against(block_log: DataFrame) -> DataFrame:

@@ -5,17 +5,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatwarden.operators.convergence import require_convergence
 from chatwarden.operators.verdicts import Rules
 from chatwarden.plans.conduct import sender_activity
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 _TRAITS = ("log_messages", "log_recipients", "blocked_share", "masked_share")
 
 # k-means can settle in a poor local optimum, so the best of several starts is kept.
 _STARTS = 2
+# It has converged when no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.01
+_MAX_ITERATIONS = 1000
 
 
+@frees_working_tables
 def sender_profiles(
     spark: SparkSession, data_dir: str, profiles: int = 5, min_messages: int = 10
 ) -> DataFrame:
@@ -38,10 +43,11 @@ def sender_profiles(
         return senders.withColumn("profile_no", F.lit(0))
     points = _with_standard_scores(senders)
     # The default solver fails when there are fewer distinct points than clusters.
-    k_means = KMeans(k=profiles, solver="row", tol=0.01, maxIter=60, predictionCol="profile_no")
+    k_means = KMeans(k=profiles, solver="row", tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
     models = [k_means.setSeed(seed).fit(points) for seed in range(_STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    require_convergence("k-means", best.summary.numIter, _MAX_ITERATIONS)
+    return best.setPredictionCol("profile_no").transform(points).drop("features")
 
 
 def _with_standard_scores(senders: DataFrame) -> DataFrame:

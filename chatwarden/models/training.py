@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatwarden.operators.convergence import require_convergence
 from chatwarden.sources.outputs import replace_folders, replace_tables
 
 logger = logging.getLogger(__name__)
@@ -19,11 +20,14 @@ def fit_and_save(
     """Fit a classifier on `examples`, save it as `<output>/model`, and return the saved copy.
 
     One example of each `label` with the `blank` feature values serves as a prior, so the model is
-    defined even while a young service has seen only one kind of label, or none.
+    defined even while a young service has seen only one kind of label, or none. Raises
+    `NotConverged` if the last stage runs out of iterations.
     """
     spark = examples.sparkSession
     prior = spark.range(2, numPartitions=1).toDF("label").withColumns(blank)
     model = pipeline.fit(examples.select(*prior.columns).unionByName(prior))
+    classifier = model.stages[-1]
+    require_convergence("training", classifier.summary.totalIterations, classifier.getMaxIter())
     replace_folders(spark, output, model=model.save)
     return PipelineModel.load(f"{output}/model")
 

@@ -5,41 +5,47 @@ weight per pair of members than a fixed density. Unlike modularity, this does no
 groups together as the graph grows, and a hub that writes to everybody cannot pull them into one.
 """
 
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatwarden.operators.convergence import require_convergence
 from chatwarden.operators.frames import lookup
 from chatwarden.sources.scratch import materialize, workspace
 
-_SWEEPS_PER_LEVEL = 3
 # If all nodes moved at once, two friends would swap places forever.
 _MOVING_SHARE = 0.7
 # Nodes that join a community together also pay for the pairs among themselves. Only so many are
 # let in that their gain covers this multiple of that cost, or everybody would flock to a hub.
 _CROWDING_MARGIN = 4
-# Merging stops once it could gain no more than this share of all tie weight.
-_NEGLIGIBLE_GAIN = 0.02
 
 
-def find_communities(ties: DataFrame, density: float) -> DataFrame:
-    """`(node, community)` for `(node, neighbour, weight)` ties given in both directions."""
-    seeds = count()
+def find_communities(
+    ties: DataFrame, density: float, tolerance: float = 0.02, max_sweeps: int = 200
+) -> DataFrame:
+    """`(node, community)` for `(node, neighbour, weight)` ties given in both directions.
+
+    Nodes move, and then whole groups merge, until neither could gain more than `tolerance` of all
+    tie weight. Raises `NotConverged` if that takes `max_sweeps`.
+    """
+    sweeps = count()
     with workspace(ties.sparkSession, "louvain") as store:
 
         def move_nodes(graph: DataFrame, assignment: DataFrame) -> DataFrame:
             """Improve an assignment of `(node, size, community)`."""
-            for seed in islice(seeds, _SWEEPS_PER_LEVEL):
+            for sweep in sweeps:
+                require_convergence("community detection", sweep, max_sweeps)
                 wishes = store(_best_options(graph, assignment, density))
-                assignment = _grant_some(wishes, density, seed)
-            return store(assignment)
+                assignment = _grant_some(wishes, density, seed=sweep)
+                if wishes.agg(F.zeroifnull(F.sum("advantage"))).first()[0] <= negligible:
+                    return store(assignment)
 
         ties = between = store(ties)
-        (total_weight,) = ties.agg(F.zeroifnull(F.sum("weight"))).first()
+        negligible = tolerance * ties.agg(F.zeroifnull(F.sum("weight"))).first()[0]
         nodes = ties.select("node").distinct().withColumn("size", F.lit(1).cast("bigint"))
         members = groups = _each_alone(store(nodes))
-        while _merge_gain(between, groups, density) > _NEGLIGIBLE_GAIN * total_weight:
+        while _merge_gain(between, groups, density) > negligible:
             moved = move_nodes(between, groups)
             members = store(_relabel(members, "community", moved))
             between = store(_collapse(between, moved))
@@ -78,7 +84,10 @@ def _merge_gain(ties: DataFrame, groups: DataFrame, density: float) -> float:
 
 
 def _best_options(ties: DataFrame, assignment: DataFrame, density: float) -> DataFrame:
-    """Add each node's best `option` of its own and its neighbours' communities, and its `gain`."""
+    """Add each node's best `option` of its own and its neighbours' communities, and its `gain`.
+
+    `advantage` is how much better that is than staying.
+    """
     options = (
         _relabel(ties.select("node", "neighbour", "weight"), "neighbour", assignment)
         .union(assignment.select("node", "community", F.lit(0.0)))
@@ -93,8 +102,11 @@ def _best_options(ties: DataFrame, assignment: DataFrame, density: float) -> Dat
     return (
         lookup(lookup(options, sizes, ["option"]), assignment, ["node"])
         .groupBy("node", "size", "community")
-        .agg(F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "option")).alias("best"))
-        .select("node", "size", "community", "best.*")
+        .agg(
+            F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "option")).alias("best"),
+            (F.max(gain) - F.max(F.when(stays, gain))).alias("advantage"),
+        )
+        .select("node", "size", "community", "best.*", "advantage")
     )
 
 

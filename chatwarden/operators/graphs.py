@@ -4,12 +4,14 @@ Each pass is a few joins and pre-aggregated groupings, so a hub is never gathere
 ends in a scratch table, so a lost executor costs one pass at most.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
 from chatwarden.sources.outputs import AppendTable
-from chatwarden.sources.scratch import materialize, scratch_folder, temporary_table, workspace
+from chatwarden.sources.scratch import materialize, working_folder, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,24 +55,32 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame, buckets: int = 32) -> DataFrame:
     """`(node, hops, source)` for each node that a source reaches; ties go to the smallest source.
 
     `edges` has `node` and `neighbour` and holds every edge in both directions; `sources` has one
-    row per `node`. The breadth-first search takes one pass per hop and ends only when it is done.
+    row per `node`. The breadth-first search takes one step per hop and ends only when it is done.
+    The edges are stored once in `buckets` folders, and a step reads only those of its frontier.
     """
     spark = edges.sparkSession
+    bucket = F.pmod(F.hash("node"), F.lit(buckets)).alias("bucket")
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    levels = AppendTable(spark, scratch_folder(spark, "levels"), start.schema)
-    levels.append(0, start)
-    hops = 0
-    with temporary_table(edges, "edges") as stored_edges:
-        while not (frontier := levels.read([hops])).isEmpty():
+    edges = edges.select("node", "neighbour", bucket)
+    with working_folder(spark, "search") as folder:
+        levels = AppendTable(spark, f"{folder}/levels", start.schema)
+        bucketed = AppendTable(spark, f"{folder}/edges", edges.schema, ["bucket"])
+        levels.append(0, start)
+        bucketed.append(0, edges.hint("rebalance", "bucket"))
+        edges = bucketed.read()
+        for hops in count():
+            frontier = levels.read([hops])
+            touched = [row.bucket for row in frontier.select(bucket).distinct().collect()]
+            if not touched:
+                return materialize(levels.read(), "distances")
+            reached = _neighbours(edges.where(F.col("bucket").isin(touched)), frontier)
             # In an undirected graph, a neighbour that was seen before is at most one level back.
             recent = levels.read(range(max(hops - 1, 0), hops + 1))
-            hops += 1
-            levels.append(hops, _neighbours(stored_edges, frontier).join(recent, "node", "anti"))
-    return levels.read()
+            levels.append(hops + 1, reached.join(recent, "node", "anti"))
 
 
 def _neighbours(edges: DataFrame, frontier: DataFrame) -> DataFrame:

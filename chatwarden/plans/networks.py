@@ -13,13 +13,14 @@ from chatwarden.operators.pagerank import page_rank
 from chatwarden.operators.verdicts import BLOCKED, MASKED, Rules, count_outcomes
 from chatwarden.plans.conduct import with_wording
 from chatwarden.sources.inputs import Dataset
-from chatwarden.sources.scratch import materialize
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 # A community is rated as if it had also sent this many ordinary messages, so that a single rude
 # one does not put a tiny community on top.
 _PRIOR_MESSAGES = 20
 
 
+@frees_working_tables
 def spam_rings(spark: SparkSession, data_dir: str, min_recipients: int = 5) -> DataFrame:
     """Accounts that are linked, directly or through others, by mass-mailing the same wording."""
     messages = Dataset(spark, data_dir).read("chat_messages").where(F.isnotnull("sender_id"))
@@ -38,6 +39,7 @@ def spam_rings(spark: SparkSession, data_dir: str, min_recipients: int = 5) -> D
     return lookup(rings, sizes, ["ring_id"])
 
 
+@frees_working_tables
 def sender_trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's standing by who writes to them; pairs with a block either way do not count."""
     data = Dataset(spark, data_dir)
@@ -57,23 +59,28 @@ def sender_trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_rank(users(pairs), links).toDF("user_id", "trust")
 
 
-def offender_distance(spark: SparkSession, data_dir: str, min_blockers: int = 5) -> DataFrame:
+def offender_distance(
+    spark: SparkSession, data_dir: str, min_blockers: int = 5, buckets: int = 32
+) -> DataFrame:
     """How many mutual contacts away each user is from a widely blocked account, and from which."""
     data = Dataset(spark, data_dir)
     offenders = count_blockers(data.read("block_log"), "node").where(
         F.col("n_blockers") >= min_blockers
     )
     contacts = mutual_contacts(data.read("chat_messages"))
-    return nearest_sources(contacts, offenders).toDF("user_id", "hops", "nearest_offender")
+    return nearest_sources(contacts, offenders, buckets).toDF("user_id", "hops", "nearest_offender")
 
 
-def chat_communities(spark: SparkSession, data_dir: str, density: float = 0.03) -> DataFrame:
+@frees_working_tables
+def chat_communities(
+    spark: SparkSession, data_dir: str, density: float = 0.03, tolerance: float = 0.02
+) -> DataFrame:
     """Each user's chat community, with how much blocks and banned words concentrate in it.
 
     A community is named after its smallest user id, and a higher `density` gives tighter ones. Its
     figures cover what its members sent, how much of that stayed inside, and the current blocks
     against them. `trouble_lift` is its share of blocked or masked messages relative to that of the
-    whole service.
+    whole service. The search ends when at most `tolerance` of all tie weight is left to gain.
     """
     data = Dataset(spark, data_dir)
     rules = Rules.of(data)
@@ -85,7 +92,7 @@ def chat_communities(spark: SparkSession, data_dir: str, density: float = 0.03)
     )
     members = materialize(
         users(pairs)
-        .join(find_communities(weighted_ties(pairs), density), "node", "left")
+        .join(find_communities(weighted_ties(pairs), density, tolerance), "node", "left")
         .select("node", F.coalesce("community", "node").alias("community")),
         "members",
     )

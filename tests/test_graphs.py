@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from chatwarden.operators.communities import find_communities
+from chatwarden.operators.convergence import NotConverged
 from chatwarden.operators.graphs import connected_components, nearest_sources
 from chatwarden.operators.pagerank import page_rank
 from chatwarden.plans.networks import chat_communities, sender_trust_rank
@@ -113,3 +114,9 @@ def test_circles_of_friends_stay_apart_although_a_bot_writes_to_all(spark, tmp_p
     polite = rows["user1.5"]
     assert polite.masked_share == polite.blocked_share == 0 and polite.internal_share == 56 / 57
     assert polite.trouble_lift == pytest.approx(20 / (20 + polite.community_messages))
+
+
+def test_a_search_that_runs_out_of_sweeps_says_so(spark):
+    ties = edge_frame(spark, [(1, 2, 1.0), (2, 1, 1.0)], "node", "neighbour", "weight")
+    with pytest.raises(NotConverged):
+        find_communities(ties, density=0.1, max_sweeps=1)
