@@ -2,6 +2,10 @@
 
 `from_json` accepts repeated member names and trailing text, and reads decimals through a double,
 which loses the microseconds of an epoch time. These expressions use the VARIANT parser instead.
+
+That parser has limits of its own. It refuses a string of over 20 million characters, a number of
+over 1,000 digits and nesting of about 1,000 levels, also in unknown members. Such a record counts
+as malformed, so it is quarantined with its raw value.
 """
 
 from pyspark.sql import Column

@@ -17,8 +17,8 @@ from chatwarden.sources.scratch import Store, materialize
 # Slice widths in bits of the position, from the rows upwards.
 # 16,384 offsets to a slice, and the totals of a million slices to a slice of the next level.
 OFFSET_SLICES = (14, 20)
-# About a minute of microseconds to a slice: at most half a million totals per key and year.
-TIME_SLICES = (26,)
+# About a second of microseconds to a slice, and about a day of those to a slice of the next level.
+TIME_SLICES = (20, 16)
 # A plain window, for groups that are known to be small.
 UNSLICED = ()
 

@@ -8,7 +8,7 @@ the few entries filed under those terms, its candidates, are tried. Most texts h
 import json
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,9 +17,14 @@ from chatwarden.functions.keys import fingerprint
 from chatwarden.operators.changelog import RuleHistory, active_keys
 from chatwarden.operators.frames import evaluate_once, lookup
 
-# A list within both limits travels inside the query plan and needs no shuffle. Others are joined.
-MAX_INLINE_ENTRIES = 20_000
-MAX_INLINE_ENTRY_LENGTH = 256
+# An index of up to this size travels inside the query plan and needs no shuffle; that is about
+# 50,000 ordinary entries. A larger list is joined.
+MAX_INLINE_BYTES = 8 * 1024**2
+
+# What a rule takes in the index beside its strings.
+_RULE_BYTES = 128
+# Longer rules are fetched only once the whole index is known to fit.
+_SHORT_RULE_BYTES = 512
 
 # In a sparse index, most terms of a text are dismissed by their empty bucket.
 _BUCKETS_PER_RULE = 8
@@ -32,9 +37,9 @@ class WordList:
     only to messages whose `record_ts` lies in that period.
     """
 
-    def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
+    def __init__(self, entries: DataFrame, max_inline_bytes: int = MAX_INLINE_BYTES):
         self.entries = entries
-        self._max_inline_entries = max_inline_entries
+        self._max_inline_bytes = max_inline_bytes
         self._is_dated = "starts_at" in entries.columns
 
     @classmethod
@@ -86,13 +91,20 @@ class WordList:
 
         A constant map would be simpler, but Spark searches a map key by key.
         """
-        is_short = F.length("entry") <= MAX_INLINE_ENTRY_LENGTH
-        filed = self._rules.select(F.hash("anchor"), F.when(is_short, F.struct("*")))
-        found = filed.limit(self._max_inline_entries + 1).collect()
-        if len(found) > self._max_inline_entries or any(rule is None for _, rule in found):
+        size = F.octet_length(F.concat("anchor", "stretch", "entry")) + _RULE_BYTES
+
+        def fetch(longest: int) -> list[Row]:
+            rule = F.when(size <= longest, F.struct("*"))
+            filed = self._rules.select(F.hash("anchor"), size, rule)
+            return filed.limit(self._max_inline_bytes // _RULE_BYTES + 1).collect()
+
+        found = fetch(_SHORT_RULE_BYTES)
+        if sum(n_bytes for _, n_bytes, _ in found) > self._max_inline_bytes:
             return None
+        if any(rule is None for _, _, rule in found):
+            found = fetch(self._max_inline_bytes)
         buckets = [[] for _ in range(_BUCKETS_PER_RULE * len(found) + 1)]
-        for anchor_hash, rule in found:
+        for anchor_hash, _, rule in found:
             buckets[anchor_hash % len(buckets)].append(rule.asDict())
         constant = json.dumps([bucket or None for bucket in buckets], ensure_ascii=False)
         return F.from_json(F.lit(constant), ArrayType(ArrayType(self._rules.schema)))
@@ -100,7 +112,8 @@ class WordList:
     def _with_candidates(self, messages: DataFrame) -> DataFrame:
         folded = messages.withColumn("_folded", masks.fold_for_search("message_text"))
         if self._inline_index is None:
-            rows, rules = _join_rules(folded, self._rules), F.coalesce("_rules", F.array())
+            rows = _join_rules(folded, self._rules)
+            rules = F.filter(F.coalesce("_rules", F.array()), _has_stretch)
         else:
             rows, rules = folded, _look_up_rules(self._inline_index)
         if self._is_dated:
@@ -112,17 +125,14 @@ class WordList:
 
 def _look_up_rules(index: Column) -> Column:
     """The rules of an inline index that the row's folded text may match."""
-    folded = F.col("_folded")
 
     def bucket(term: Column) -> Column:
         return F.get(index, F.pmod(F.hash(term), F.size(index)))
 
     def rules_of(term: Column) -> Column:
-        return F.filter(
-            bucket(term), lambda rule: (rule["anchor"] == term) & folded.contains(rule["stretch"])
-        )
+        return F.filter(bucket(term), lambda rule: (rule["anchor"] == term) & _has_stretch(rule))
 
-    terms = F.filter(masks.search_terms(folded), lambda term: bucket(term).isNotNull())
+    terms = F.filter(masks.search_terms("_folded"), lambda term: bucket(term).isNotNull())
     return F.flatten(F.transform(F.array_distinct(terms), rules_of))
 
 
@@ -139,6 +149,10 @@ def _join_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(rows, found, ["_text_id"])
 
 
+def _has_stretch(rule: Column) -> Column:
+    return F.col("_folded").contains(rule["stretch"])
+
+
 def _is_in_force(rule: Column) -> Column:
     stamp = F.unix_micros("record_ts")
     return (rule["starts_at"] <= stamp) & (rule["ends_at"].isNull() | (stamp < rule["ends_at"]))

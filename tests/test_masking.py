@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chatwarden.functions.masks import fold_for_search
 from chatwarden.functions.text import skeleton, tokens, wording
 from chatwarden.operators.changelog import RuleHistory
-from chatwarden.operators.wordlist import MAX_INLINE_ENTRIES, MAX_INLINE_ENTRY_LENGTH, WordList
+from chatwarden.operators.wordlist import MAX_INLINE_BYTES, WordList
 from chatwarden.plans import word_curation, word_usage
 from chatwarden.sources.schemas import CHAT_MESSAGES
 from tests.support import brute_force
@@ -71,17 +71,17 @@ _PIECES = st.sampled_from(["a", "A", "b", "ab", " ", " ", "*", "**", "-", "_", "
 def test_inline_and_joined_lists_mask_like_the_definition(spark, entries, texts):
     expected = [brute_force.mask(text, set(entries)) for text in texts]
     assert masked(spark, entries, texts) == expected
-    assert masked(spark, entries, texts, max_inline_entries=0) == expected
+    assert masked(spark, entries, texts, max_inline_bytes=0) == expected
 
 
 @pytest.mark.parametrize(
     "filler",
     [
-        pytest.param([f"w{n}" for n in range(MAX_INLINE_ENTRIES)], id="many entries"),
-        pytest.param(["w" * (MAX_INLINE_ENTRY_LENGTH + 1)], id="long entry"),
+        pytest.param([f"w{n}" for n in range(MAX_INLINE_BYTES // 100)], id="many entries"),
+        pytest.param(["w" * 1000], id="long entry"),
     ],
 )
-def test_a_list_beyond_the_inline_limits_is_applied_in_full(spark, filler):
+def test_a_large_list_is_applied_in_full(spark, filler):
     last = filler[-1]
     assert masked(spark, ["bad", *filler], [f"bad ok {last}"]) == [f"*** ok {'*' * len(last)}"]
 
@@ -90,10 +90,10 @@ def test_a_long_text_is_masked_to_its_end(spark):
     assert masked(spark, ["bad"], ["bad ok " * 100_000]) == ["*** ok " * 100_000]
 
 
-@pytest.mark.parametrize("max_inline_entries", [0, MAX_INLINE_ENTRIES])
-def test_a_dated_entry_holds_from_its_start_until_before_its_end(spark, max_inline_entries):
+@pytest.mark.parametrize("max_inline_bytes", [0, MAX_INLINE_BYTES])
+def test_a_dated_entry_holds_from_its_start_until_before_its_end(spark, max_inline_bytes):
     log = frame(spark, [record(0, "bad", "true", at(hours=1)), record(1, "bad", None, at(hours=3))])
-    words = WordList(RuleHistory(log, "entry").periods(), max_inline_entries)
+    words = WordList(RuleHistory(log, "entry").periods(), max_inline_bytes)
     messages = [chat(hour, "a", "b", "bad", at(hours=hour)) for hour in range(4)]
     rows = words.mask(frame(spark, messages, CHAT_MESSAGES)).select("message_no", "masked_text")
     assert sorted(tuples(rows)) == [(0, "bad"), (1, "***"), (2, "***"), (3, "bad")]

@@ -133,3 +133,15 @@ def test_decoding_undoes_encoding(spark, iso_time):
     typed = frame(spark, messages, CHAT_MESSAGES)
     decoded = decode_messages(typed.select(encode(MESSAGE, iso_time).alias("record_value")))
     assert_same_rows(decoded.select(*members), typed.select(*members))
+
+
+def test_values_beyond_the_limits_of_the_parser_are_malformed(spark):
+    values = {
+        "CONCAT('{\"text\":\"', REPEAT('a', n * 21000), '\"}')": 900,
+        "CONCAT('{\"x\":', REPEAT('[', n), REPEAT(']', n), '}')": 400,
+        "CONCAT('{\"x\":', REPEAT('1', n), '}')": 1000,
+    }
+    for value, within in values.items():
+        sizes = spark.range(1).selectExpr(f"explode(array({within}, 1100)) AS n")
+        decoded = decode_messages(sizes.selectExpr("n", f"{value} AS record_value"))
+        assert_same_rows(decoded.select("n", "status"), [(within, "valid"), (1100, "malformed")])
