@@ -19,9 +19,10 @@ def start_resend_filter(
 ) -> StreamingQuery:
     """Pass each sender's message id on to the log at `output` once, however late a resend comes.
 
-    Records must arrive in offset order. `dropDuplicates` would keep an arbitrary copy of those in
-    one micro-batch, so the state holds each message's first position instead. A record passes if it
-    is in the same micro-batch as the update that names its position.
+    The copy that arrives first passes, in whichever partition; within a micro-batch, the one with
+    the lowest offset. `dropDuplicates` would keep an arbitrary one, so the state holds each
+    message's first arrival instead. A record passes if it is in the same micro-batch as the update
+    that names its position.
     """
     passed = AppendTable(spark, output, LOG)
     log = stream_log(spark, message_log, split_backlog=False)
@@ -31,9 +32,10 @@ def start_resend_filter(
     first_positions = (
         decode_messages(log)
         .where(is_valid())
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy(*message)
-        .agg(*(F.min_by(name, "log_offset").alias(name) for name in _POSITION))
-        .select(*_POSITION)
+        .agg(F.min(F.struct("batch_time", position.alias("position"))).alias("arrival"))
+        .select("arrival.position.*")
     )
     records = log.select(*_POSITION, F.struct(*LOG.names).alias("record"))
 

@@ -18,21 +18,18 @@ REVIEW_QUEUE = schema_of(
     message_no=BIGINT, block_offset=BIGINT, pair_key=STRING, delay_micros=BIGINT
 )
 
-# The messages of one pair in one time slot are dealt out to this many join keys.
-_SALTS = 4
 
-
-def _slotted_messages(messages: DataFrame) -> DataFrame:
+def _slotted_messages(messages: DataFrame, salts: int) -> DataFrame:
     return messages.select(
         pair_key().alias("pair_key"),
         floor_time("record_ts", REACTION_TIME).alias("slot"),
-        F.pmod(F.hash("message_no"), _SALTS).alias("salt"),
+        F.pmod(F.hash("message_no"), salts).alias("salt"),
         "message_no",
         F.col("record_ts").alias("written_at"),
     )
 
 
-def _slotted_blocks(block_log: DataFrame) -> DataFrame:
+def _slotted_blocks(block_log: DataFrame, salts: int) -> DataFrame:
     """Each block for its own slot and the one before, and for every salt."""
     slot = floor_time("record_ts", REACTION_TIME)
     return (
@@ -44,7 +41,7 @@ def _slotted_blocks(block_log: DataFrame) -> DataFrame:
             F.col("log_offset").alias("block_offset"),
             F.col("record_ts").alias("blocked_at"),
         )
-        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
 
 
@@ -56,14 +53,17 @@ def start_review_queue(
     progress: str,
     interval: str | None = None,
     keep_state: str | None = None,
+    salts: int = 4,
 ) -> StreamingQuery:
     """Join the message and block streams, and append each message blocked within ten minutes.
 
     The join key holds the ten-minute slot as well as the pair, so a block never meets a pair's
     whole history. Rows wait for a late match forever, or for `keep_state`, such as `"30 days"`.
+    A pair's burst within one slot is spread over `salts` tasks, at the price of that many copies
+    of each block. The number must stay the same for as long as `progress` is used.
     """
-    messages = _slotted_messages(stream_table(spark, chat_messages, CHAT_MESSAGES))
-    blocks = _slotted_blocks(stream_log(spark, block_log))
+    messages = _slotted_messages(stream_table(spark, chat_messages, CHAT_MESSAGES), salts)
+    blocks = _slotted_blocks(stream_log(spark, block_log), salts)
     matches = (
         forget_after(messages, "slot", keep_state)
         .join(forget_after(blocks, "slot", keep_state), ["pair_key", "slot", "salt"])

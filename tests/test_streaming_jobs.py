@@ -64,7 +64,7 @@ def test_late_messages_join_stored_sessions(spark, data, run):
 
 def test_late_rows_on_either_side_reach_the_review_queue(spark, data, run):
     inputs = [shuffled(data, "chat_messages"), shuffled(data, "block_log")]
-    run.play(review_queue.start_review_queue, *inputs)
+    run.play(partial(review_queue.start_review_queue, salts=7), *inputs)
     assert_as_in_one_batch(spark.read.parquet(run.output), data, "block_after_message_stream")
 
 
@@ -138,3 +138,11 @@ def test_a_used_output_is_refused_without_its_progress(spark, run, tmp_path):
     run.play(counts.start_order_rates, log)
     with pytest.raises(FileExistsError, match="not written with progress"):
         counts.start_order_rates(spark, log, run.output, str(tmp_path / "other-progress"))
+
+
+def test_a_resend_at_a_lower_offset_of_another_partition_is_dropped(spark, run, tmp_path):
+    value = raw_message(0, "bob", "ann", "made up")[3]
+    for offset, partition in [(9, 0), (1, 1)]:
+        log = add_file(tmp_path, [record(offset, "bob", value, partition=partition)])
+        run.play(resends.start_resend_filter, log)
+    assert_same_rows(spark.read.parquet(run.output).select("log_offset"), [(9,)])
