@@ -10,6 +10,7 @@ from chatwarden.models import abuse, anomalies, block_risk, code_words, profiles
 from chatwarden.plans import (
     batch_reader,
     blocks,
+    compaction,
     conduct,
     estimates,
     log_health,
@@ -24,7 +25,15 @@ from chatwarden.plans import (
     word_curation,
     word_usage,
 )
-from chatwarden.streaming import counts, resends, review_queue, rule_stores, sessions, strikes
+from chatwarden.streaming import (
+    counts,
+    outbox_relay,
+    resends,
+    review_queue,
+    rule_stores,
+    sessions,
+    strikes,
+)
 from chatwarden.streaming import moderation as live_moderation
 from chatwarden.streaming import orders as live_orders
 
@@ -35,7 +44,10 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
 
 JOBS = _by_name(
     live_moderation.start_moderation,
+    live_moderation.start_ordered_delivery,
     live_moderation.start_forwarding,
+    outbox_relay.start_outbox_relay,
+    live_orders.start_batch_reader,
     live_orders.start_order_audit,
     live_orders.start_order_flow,
     counts.start_outcome_counts,
@@ -60,6 +72,7 @@ JOBS = _by_name(
     stored_messages.upsert_inbox,
     rules.upsert_rules,
     rules.build_rule_history,
+    compaction.compact_rule_logs,
     orders.publish_orders,
     orders.ingest_orders,
     orders.upsert_orders,
@@ -78,6 +91,7 @@ QUERIES = _by_name(
     blocks.block_near_misses,
     blocks.block_evasion,
     blocks.pair_key_collisions,
+    compaction.rule_log_compaction,
     conduct.sender_scorecard,
     conduct.recipient_exposure,
     conduct.pile_on_targets,
@@ -142,6 +156,9 @@ QUERIES = _by_name(
     counts.order_rate_stream,
     live_moderation.moderate_stream,
     live_moderation.moderate_stream_live_rules,
+    live_moderation.delivery_ordered_stream,
+    outbox_relay.order_outbox_relay,
+    live_orders.order_batch_reader_stream,
     live_orders.order_audit_stream,
     live_orders.order_round_trip,
     resends.resend_filter_stream,

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chatwarden.catalog import JOBS, QUERIES
 from chatwarden.plans.moderation import ModerationStopped
 from chatwarden.session import build_session
-from chatwarden.sources.inputs import MissingColumnsError
+from chatwarden.sources.layout import MissingColumnsError
 from chatwarden.sources.outputs import replace_tables
 
 

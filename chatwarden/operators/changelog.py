@@ -6,12 +6,13 @@ Records with a null key set no rule.
 """
 
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
-from chatwarden.operators.scans import TIME_SLICES, UNSLICED, as_of, scan
+from chatwarden.operators.scans import TIME_SLICES, UNSLICED, scan
 from chatwarden.sources import topics
 from chatwarden.sources.inputs import read_log
 from chatwarden.sources.outputs import MergedTable
@@ -20,6 +21,7 @@ from chatwarden.sources.scratch import materialize
 
 # A key with more records than this is busy: its history is never walked from end to end.
 BUSY_KEY_RECORDS = 1024
+_SMALLEST_PAGE = 4
 
 
 def switches_on(value: str = "record_value") -> Column:
@@ -47,14 +49,19 @@ def deciding_records(log: DataFrame) -> DataFrame:
     )
 
 
-def rule_table(spark: SparkSession, path: str, snapshot_every: int = 1) -> MergedTable:
+def rule_table(spark: SparkSession, path: str, fold_every: int | None = None) -> MergedTable:
     """A stored rule list. It remembers deletions, so that a late record cannot undo them."""
-    return MergedTable(spark, path, LOG, deciding_records, snapshot_every)
+    return MergedTable(spark, path, LOG, deciding_records, fold_every)
+
+
+def is_rule_table(spark: SparkSession, location: str) -> bool:
+    """Whether a location holds a rule table rather than a changelog."""
+    return not topics.is_topic(location) and MergedTable.exists_at(spark, location)
 
 
 def read_current_rules(spark: SparkSession, location: str) -> DataFrame:
     """Rule records from a changelog, or from a rule table, which spares reading the history."""
-    if not topics.is_topic(location) and MergedTable.exists_at(spark, location):
+    if is_rule_table(spark, location):
         return rule_table(spark, location).stored_rows()
     return read_log(spark, location)
 
@@ -81,14 +88,13 @@ class RuleHistory:
         self._busy_above = busy_above
 
     @cached_property
-    def _busy_keys(self) -> DataFrame | None:
+    def _most_records(self) -> int:
         sizes = self._records.groupBy(self._key).count()
-        busy = sizes.where(F.col("count") > self._busy_above).select(self._key)
-        return None if busy.isEmpty() else materialize(busy, "busy-keys")
+        return sizes.agg(F.zeroifnull(F.max("count"))).first()[0]
 
     @property
     def _slices(self) -> tuple[int, ...]:
-        return UNSLICED if self._busy_keys is None else TIME_SLICES
+        return TIME_SLICES if self._most_records > self._busy_above else UNSLICED
 
     @cached_property
     def _changes(self) -> DataFrame:
@@ -132,34 +138,43 @@ class RuleHistory:
         """Add `active_since`: the start of the period of the row's key that holds `at`, or null.
 
         A row is compared with each period of its key. For a busy key that would be quadratic, so
-        its rows and changes are instead merged in time order.
+        its periods are grouped into pages, and those into larger pages. A row then finds its page
+        on each level in turn. Either way, `rows` are read once.
         """
-        if self._busy_keys is None:
-            return self._match_periods(rows, self.periods(), at)
-        quiet_periods = lookup(self.periods(), self._busy_keys, [self._key], "anti")
-        matched = self._match_periods(rows, quiet_periods, at)
-        return (
-            lookup(matched, self._busy_states(rows, at), [self._key, at])
-            .withColumn("active_since", F.coalesce("active_since", "_busy_since"))
-            .drop("_busy_since")
-        )
+        if not self._slices:
+            return _match_spans(rows, self.periods(), [self._key], at)
+        page_size, on_page = max(self._busy_above, _SMALLEST_PAGE), [self._key, "_page"]
+        widths = [page_size]
+        while widths[-1] < self._most_records:
+            widths.append(widths[-1] * page_size)
+        rows = rows.withColumn("_page", F.lit(0).cast("bigint"))
+        for outer, inner in pairwise(reversed(widths)):
+            # Keys that are not busy have only a first page, to which any unmatched row goes.
+            pages = (
+                self._numbered_periods.where(F.col("_number") >= inner)
+                .groupBy(self._key, _page(outer).alias("_page"), _page(inner).alias("_inner"))
+                .agg(F.min("starts_at"), F.max_by("ends_at", "starts_at"))
+                .toDF(*on_page, "_inner", "starts_at", "ends_at")
+            )
+            rows = _match_spans(rows, pages, on_page, at)
+            rows = rows.withColumn("_page", F.zeroifnull("_inner")).drop("_inner", "active_since")
+        periods = self._numbered_periods.withColumn("_page", _page(page_size)).drop("_number")
+        return _match_spans(rows, periods, on_page, at).drop("_page")
+
+    @cached_property
+    def _numbered_periods(self) -> DataFrame:
+        ones = self.periods().withColumns({"at": F.unix_micros("starts_at"), "_number": F.lit(1)})
+        numbered = scan(ones, [self._key], "at", {"_number": F.sum}, self._slices)
+        return materialize(numbered.drop("at").fillna(0, ["_number"]), "periods")
+
+
+def _page(width: int) -> Column:
+    return F.expr(f"_number DIV {width}")
 
-    def _busy_states(self, rows: DataFrame, at: str) -> DataFrame:
-        """`(key, at, _busy_since)` for the instants at which `rows` meet an active busy key."""
-        key = [self._key]
-        changes = lookup(self._changes, self._busy_keys, key, "semi").select(
-            *key, F.col("changed_at").alias(at), F.struct("changed_at", "is_active").alias("last")
-        )
-        moments = lookup(rows.select(*key, at), self._busy_keys, key, "semi")
-        states = (
-            as_of(moments, changes, key, at, {"last": F.max}, inclusive=True)
-            .where("last.is_active")
-            .select(*key, at, F.col("last.changed_at").alias("_busy_since"))
-        )
-        return materialize(states, "busy-states")
 
-    def _match_periods(self, rows: DataFrame, periods: DataFrame, at: str) -> DataFrame:
-        spans = periods.withColumnsRenamed({"starts_at": "active_since", "ends_at": "_until"})
-        moment, until = F.col(at), F.col("_until")
-        holds = (F.col("active_since") <= moment) & (until.isNull() | (moment < until))
-        return lookup(rows, spans, [self._key], condition=holds).drop("_until")
+def _match_spans(rows: DataFrame, spans: DataFrame, keys: list[str], at: str) -> DataFrame:
+    """Add the span from `starts_at`, renamed `active_since`, to `ends_at` that holds each row."""
+    spans = spans.withColumnsRenamed({"starts_at": "active_since", "ends_at": "_until"})
+    moment, until = F.col(at), F.col("_until")
+    holds = (F.col("active_since") <= moment) & (until.isNull() | (moment < until))
+    return lookup(rows, spans, keys, condition=holds).drop("_until")

@@ -1,12 +1,13 @@
 """Reading a log on from saved positions. A `next_offset` is the first one still to be read."""
 
-from functools import reduce
-from operator import and_
+from collections.abc import Callable
+from operator import ge, le
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_MAX_PUSHED_PARTITIONS = 200
+# Beyond this many partitions, neighbouring ones share a bound in the scan's filter.
+_MAX_PUSHED_BOUNDS = 256
 
 
 def is_pending() -> Column:
@@ -17,12 +18,38 @@ def is_pending() -> Column:
 def skip_consumed(log: DataFrame, positions: DataFrame) -> DataFrame:
     """Let the scan skip the row groups before the `(log_partition, next_offset)` positions.
 
-    Only constants reach a scan, so this covers a limited number of partitions. It saves reading and
-    decides nothing: the caller still checks every record with `is_pending`.
+    It saves reading and decides nothing: the caller still checks every record with `is_pending`.
     """
-    known = positions.select("log_partition", "next_offset").take(_MAX_PUSHED_PARTITIONS)
-    not_consumed = [
-        (F.col("log_partition") != partition) | (F.col("log_offset") >= next_offset)
-        for partition, next_offset in known
-    ]
-    return log.where(reduce(and_, not_consumed, F.lit(True)))
+    return log.where(_within(positions, "next_offset", F.min, ge))
+
+
+def skip_beyond(log: DataFrame, ends: DataFrame) -> DataFrame:
+    """Likewise, let the scan skip what follows each `(log_partition, last_offset)`."""
+    return log.where(_within(ends, "last_offset", F.max, le))
+
+
+def _within(
+    bounds: DataFrame,
+    name: str,
+    loosest: Callable[[str], Column],
+    passes: Callable[[Column, int], Column],
+) -> Column:
+    """A filter of constants, since only those reach a scan. It lets unlisted partitions through."""
+    partition = F.col("log_partition")
+    ranges = bounds.select(partition, partition, name).take(_MAX_PUSHED_BOUNDS + 1)
+    if len(ranges) > _MAX_PUSHED_BOUNDS:
+        (span,) = bounds.agg(F.max(partition) - F.min(partition)).first()
+        is_gapless = F.count("*") == F.max(partition) - F.min(partition) + 1
+        merged = bounds.groupBy(F.floor(partition / (span // _MAX_PUSHED_BOUNDS + 1)))
+        bound = F.when(is_gapless, loosest(name)).alias(name)
+        ranges = merged.agg(F.min(partition), F.max(partition), bound).dropna().collect()
+
+    def search(some: list[Row]) -> Column:
+        """A binary search, so that a record is compared with few of the ranges."""
+        low, high, offset = some[len(some) // 2][-3:]
+        if len(some) == 1:
+            return (partition < low) | (partition > high) | passes(F.col("log_offset"), offset)
+        before, after = some[: len(some) // 2], some[len(some) // 2 :]
+        return ((partition < low) & search(before)) | ((partition >= low) & search(after))
+
+    return search(sorted(ranges)) if ranges else F.lit(True)

@@ -4,7 +4,6 @@ The outcome of a record is the first that applies of `empty`, `malformed`, `bloc
 `masked` and `clean`. Masked and clean messages are delivered.
 """
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,16 +24,17 @@ CLEAN = "clean"
 OUTCOMES = (EMPTY, MALFORMED, BLOCKED, NO_TEXT, MASKED, CLEAN)
 
 
-@dataclass(frozen=True)
 class Rules:
-    """The two rule changelogs.
+    """The two rule changelogs, and the `words` that are banned now.
 
     Judging takes stored messages or decoded log records. It keeps every row and adds `pair_key`,
     `outcome` and `delivered_text`, which is null unless the message is delivered.
     """
 
-    block_log: DataFrame
-    word_log: DataFrame
+    def __init__(self, block_log: DataFrame, word_log: DataFrame, words: WordList | None = None):
+        self.block_log = block_log
+        self.word_log = word_log
+        self.words = words or WordList.current(word_log)
 
     @classmethod
     def read(cls, spark: SparkSession, block_log: str, word_log: str) -> "Rules":
@@ -51,28 +51,50 @@ class Rules:
         """The rules of a data set."""
         return cls(data.read("block_log"), data.read("word_log"))
 
-    @cached_property
-    def words(self) -> WordList:
-        """The entries that are banned now."""
-        return WordList.current(self.word_log)
-
     @cached_property
     def past_blocks(self) -> RuleHistory:
         """When each pair was blocked."""
         return block_history(self.block_log)
 
     def judge(self, messages: DataFrame) -> DataFrame:
-        """Judge every message under the current rules, however old it is."""
+        """Judge every message under the current rules, however old it is.
+
+        Masking comes before the blocklist join, so a job that only counts shuffles no text.
+        """
         return _conclude(flag_blocked(_screen_text(messages, self.words), self.block_log))
 
     def judge_when_stamped(self, messages: DataFrame) -> DataFrame:
-        """Judge every message under the rules in force at its `record_ts`."""
+        """Like `judge`, under the rules in force at each message's `record_ts`."""
         screened = _screen_text(messages, WordList.when_stamped(self.word_log))
         return _conclude(flag_blocked_when_stamped(screened, self.past_blocks))
 
+    def moderate(self, decoded: DataFrame) -> DataFrame:
+        """The verdicts of `judge` on log records, for jobs that write the texts out.
+
+        A text crosses the blocklist join once, and only unblocked ones are masked. Raw values are
+        kept only for the quarantine, and original texts only for the audit.
+        """
+        return _mask_unblocked(flag_blocked(_slimmed(decoded), self.block_log), self.words)
+
+    def moderate_when_stamped(self, decoded: DataFrame) -> DataFrame:
+        """Like `moderate`, under the rules in force at each record's `record_ts`."""
+        flagged = flag_blocked_when_stamped(_slimmed(decoded), self.past_blocks)
+        return _mask_unblocked(flagged, WordList.when_stamped(self.word_log))
+
+
+def _slimmed(decoded: DataFrame) -> DataFrame:
+    raw_value = F.when(F.isnull("message_text"), F.col("record_value"))
+    return decoded.withColumn("record_value", raw_value)
+
+
+def _mask_unblocked(flagged: DataFrame, words: WordList) -> DataFrame:
+    contents = ("record_value", "message_text")
+    unblocked = {name: F.when(~F.col("is_blocked"), F.col(name)) for name in contents}
+    judged = _conclude(_screen_text(flagged.drop("pair_key").withColumns(unblocked), words))
+    return judged.withColumn("message_text", F.when(has_outcome(MASKED), F.col("message_text")))
+
 
 def _screen_text(messages: DataFrame, words: WordList) -> DataFrame:
-    """Mask ahead of the blocklist join, so that a job that only counts shuffles no text."""
     text, masked = F.col("message_text"), F.col("_masked")
     verdict = F.when(text.isNull(), NO_TEXT).when(masked != text, MASKED).otherwise(CLEAN)
     return words.mask(messages, "_masked").withColumns(
@@ -106,16 +128,6 @@ def count_outcomes(*outcomes: str) -> list[Column]:
     return [F.count_if(has_outcome(outcome)).alias(f"n_{outcome}") for outcome in outcomes]
 
 
-def without_spent_values(judged: DataFrame) -> DataFrame:
-    """Keep raw values only for the quarantine and original texts only for the audit."""
-    return judged.withColumns(
-        {
-            "record_value": F.when(has_outcome(MALFORMED, NO_TEXT), F.col("record_value")),
-            "message_text": F.when(has_outcome(MASKED), F.col("message_text")),
-        }
-    ).drop("pair_key")
-
-
 def delivered(judged: DataFrame) -> DataFrame:
     """The delivered rows, with the masked text as their `message_text`."""
     return judged.where(is_delivered()).withColumn("message_text", F.col("delivered_text"))

@@ -1,16 +1,18 @@
 """Consuming the order log in small batches, with progress that is saved once per batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
-from chatwarden.operators.offsets import is_pending, skip_consumed
+from chatwarden.operators.offsets import is_pending, skip_beyond, skip_consumed
 from chatwarden.operators.records import decode_orders, is_valid
-from chatwarden.operators.scans import number_rows
+from chatwarden.operators.scans import OFFSET_SLICES, UNSLICED, number_rows, scan
 from chatwarden.sources.inputs import Dataset, read_log
-from chatwarden.sources.outputs import AppendTable
+from chatwarden.sources.outputs import AppendTable, side_by_side
 from chatwarden.sources.schemas import BIGINT, CONSUMED_ORDER_COLUMNS, schema_of
-from chatwarden.sources.scratch import scratch_folder, temporary_table
+from chatwarden.sources.scratch import scratch_folder
 
 BATCH_SIZE = 10
 
@@ -25,72 +27,94 @@ BATCH_PROGRESS = schema_of(
     n_unreadable=BIGINT,
     next_offset=BIGINT,
 )
+POSITIONS = schema_of(log_partition=BIGINT, next_offset=BIGINT, n_batches=BIGINT)
 
 
 class BatchReader:
     """Reads each partition of an order log in consecutive batches of a fixed size.
 
     `records` holds what was read, with the valid orders and each kind of bad record in folders of
-    their own. `progress` has one row per batch, with the offset from which to go on.
+    their own. `progress` has one row per batch, with the offset from which to go on. Every run
+    also saves one position per partition, which is all that the next one needs.
     """
 
     def __init__(self, spark: SparkSession, output: str, batch_size: int = BATCH_SIZE):
+        if batch_size < 1:
+            raise ValueError("a batch must hold at least one record")
         self.records = AppendTable(spark, f"{output}/records", BATCHED_RECORDS, ["status"])
         self.progress = AppendTable(spark, f"{output}/progress", BATCH_PROGRESS)
+        self._positions = AppendTable(spark, f"{output}/positions", POSITIONS)
         self._batch_size = batch_size
 
     def run(self, log: DataFrame, max_batches: int | None = None) -> None:
         """Read on from the saved progress: to the end, or for `max_batches` in each partition."""
-        load = self.progress.next_load()
+        load = min(self.progress.next_load(), self._positions.next_load())
         if self.records.folder(load).exists():
             # The last run stopped between writing its records and saving its progress.
             self._save_progress(load)
             load += 1
-        if load == 0:
-            self._consume(load, log.withColumn("n_batches", F.lit(0)), max_batches)
-            return
-        with temporary_table(self._positions(), "positions") as positions:
-            unread = lookup(skip_consumed(log, positions), positions, ["log_partition"])
-            self._consume(load, unread.where(is_pending()), max_batches)
-
-    def _positions(self) -> DataFrame:
-        return (
-            self.progress.read()
-            .groupBy("log_partition")
-            .agg(F.max("next_offset").alias("next_offset"), F.count("*").alias("n_batches"))
-        )
-
-    def _consume(self, load: int, pending: DataFrame, max_batches: int | None) -> None:
-        """Write the records, which know the `n_batches` before them, and then the progress."""
-        numbered = number_rows(pending, ["log_partition"], "log_offset", "record_no")
-        batch_in_run = F.floor((F.col("record_no") - 1) / self._batch_size)
-        if max_batches is not None:
-            numbered = numbered.where(batch_in_run < max_batches)
-        batched = numbered.withColumn("batch_no", F.zeroifnull("n_batches") + batch_in_run)
+        pending = log.withColumn("n_batches", F.lit(0))
+        if load > 0:
+            positions = self._positions.read([load - 1])
+            pending = lookup(skip_consumed(log, positions), positions, ["log_partition"])
+            pending = pending.where(is_pending())
+        limit = None if max_batches is None else max_batches * self._batch_size
+        batch_no = F.zeroifnull("n_batches") + F.expr(f"(record_no - 1) DIV {self._batch_size}")
+        batched = _first_records(pending, limit).withColumn("batch_no", batch_no)
         self.records.append(load, decode_orders(batched))
         self._save_progress(load)
 
     def _save_progress(self, load: int) -> None:
-        batches = (
-            self.records.read([load])
-            .groupBy("log_partition", "batch_no")
-            .agg(
-                F.min("log_offset").alias("first_offset"),
-                F.max("log_offset").alias("last_offset"),
-                F.count("*").alias("n_records"),
-                F.count_if(is_valid()).alias("n_valid"),
-                F.count_if(~is_valid()).alias("n_unreadable"),
-                (F.max("log_offset") + 1).alias("next_offset"),
-            )
+        records, next_offset = self.records.read([load]), F.col("log_offset") + 1
+        batches = records.groupBy("log_partition", "batch_no").agg(
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+            F.count("*").alias("n_records"),
+            F.count_if(is_valid()).alias("n_valid"),
+            F.count_if(~is_valid()).alias("n_unreadable"),
+            F.max(next_offset).alias("next_offset"),
         )
-        self.progress.append(load, batches)
+        reached = records.select("log_partition", next_offset, F.col("batch_no") + 1)
+        positions = (
+            self._positions.read([load - 1] if load else [])
+            .union(reached)
+            .groupBy("log_partition")
+            .agg(*(F.max(name).alias(name) for name in ("next_offset", "n_batches")))
+        )
+        side_by_side(
+            records.sparkSession,
+            partial(self.progress.append, load, batches),
+            partial(self._positions.append, load, positions),
+        )
+
+
+def _first_records(pending: DataFrame, limit: int | None) -> DataFrame:
+    """All records or the first `limit` of each partition, numbered from 1 in `record_no`."""
+    if limit is None:
+        return number_rows(pending, ["log_partition"], "log_offset", "record_no")
+    # Counting offsets slice by slice shows how far to read, so the rest is never shuffled.
+    slice_no = F.shiftright("log_offset", OFFSET_SLICES[0]).alias("slice_no")
+    slices = pending.groupBy("log_partition", slice_no).agg(
+        F.count("*").alias("n_before"), F.max("log_offset").alias("last_offset")
+    )
+    ends = (
+        scan(slices, ["log_partition"], "slice_no", {"n_before": F.sum}, UNSLICED)
+        .where(F.zeroifnull("n_before") < limit)
+        .groupBy("log_partition")
+        .agg(F.max("last_offset").alias("last_offset"))
+    )
+    return _first_records(skip_beyond(pending, ends), None).where(F.col("record_no") <= limit)
 
 
 def read_order_batches(
-    spark: SparkSession, order_log: str, output: str, max_batches: int | None = None
+    spark: SparkSession,
+    order_log: str,
+    output: str,
+    max_batches: int | None = None,
+    batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Consume an order log in batches of ten, going on from the progress saved below `output`."""
-    reader = BatchReader(spark, output)
+    """Consume an order log in batches, going on from the progress saved below `output`."""
+    reader = BatchReader(spark, output, batch_size)
     reader.run(read_log(spark, order_log), max_batches)
     return reader.progress.read()
 

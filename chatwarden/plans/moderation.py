@@ -43,7 +43,7 @@ def backfill(
     """
     messages = decode_messages(read_log(spark, message_log))
     rules = Rules.read(spark, block_log, word_log)
-    with temporary_table(verdicts.without_spent_values(rules.judge(messages)), "judged") as judged:
+    with temporary_table(rules.moderate(messages), "judged") as judged:
         return replace_tables(
             output,
             delivered=_typed_deliveries(judged),
@@ -62,8 +62,8 @@ def replay(
     first, which has a row for every valid record.
     """
     messages = decode_messages(read_log(spark, message_log))
-    replayed = Rules.with_history(spark, block_log, word_log).judge_when_stamped(messages)
-    with temporary_table(verdicts.without_spent_values(replayed), "judged") as judged:
+    replayed = Rules.with_history(spark, block_log, word_log).moderate_when_stamped(messages)
+    with temporary_table(replayed, "judged") as judged:
         outcomes = judged.where(~has_outcome(EMPTY, MALFORMED)).select(
             "log_offset", "message_id", "outcome", F.col("delivered_text").alias("message_text")
         )
@@ -81,11 +81,14 @@ def moderate_until_error(
     """Deliver a one-partition log up to its first unusable record, then fail and name it.
 
     Appends to `<output>/delivered` and raises `ModerationStopped`. A restart goes on after the last
-    delivered offset, so it stops at the same record until that is repaired.
+    delivered offset, so it stops at the same record until that is repaired. Several partitions
+    have no first record, so such a log is refused.
     """
     deliveries = _strict_deliveries(spark, output)
     rules = Rules.read(spark, block_log, word_log)
     pending = read_log(spark, message_log)
+    if pending.select("log_partition").distinct().count() > 1:
+        raise ValueError(f"{message_log} has more than one partition")
     (last_delivered,) = deliveries.read().agg(F.max("log_offset")).first()
     if last_delivered is not None:
         pending = pending.where(F.col("log_offset") > last_delivered)

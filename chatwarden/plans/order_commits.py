@@ -1,8 +1,6 @@
 """The offsets that reader groups commit: resuming from them, and reports on lag and rewinds."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatwarden.functions.times import micros_between
@@ -13,10 +11,7 @@ from chatwarden.operators.scans import OFFSET_SLICES, scan
 from chatwarden.sources.inputs import Dataset, read_log, read_table
 from chatwarden.sources.outputs import AppendTable
 from chatwarden.sources.schemas import CONSUMED_ORDER_COLUMNS, ORDER_COMMITS, STRING, schema_of
-from chatwarden.sources.scratch import materialize, scratch_folder
-
-# Each group gets a copy of every record, so this many can only come from a corrupt commit table.
-MAX_READER_GROUPS = 10_000
+from chatwarden.sources.scratch import frees_working_tables, materialize, scratch_folder
 
 RESUMED_RECORDS = schema_of(reader_group=STRING, **CONSUMED_ORDER_COLUMNS)
 
@@ -32,30 +27,26 @@ class ReaderGroups:
     def __init__(self, commits: DataFrame):
         in_force = F.max_by("next_offset", "commit_no").alias("next_offset")
         self._positions = materialize(commits.groupBy(*_READER).agg(in_force), "positions")
+        self._groups = self._positions.select("reader_group").distinct()
 
-    @cached_property
-    def _names(self) -> list[str]:
-        found = self._positions.select("reader_group").distinct().take(MAX_READER_GROUPS + 1)
-        if len(found) > MAX_READER_GROUPS:
-            raise ValueError(f"the commits name more than {MAX_READER_GROUPS} reader groups")
-        return [row.reader_group for row in found]
+    def readers(self, log: DataFrame) -> DataFrame:
+        """Every group in every partition of a log, with its `next_offset`; null if it has none."""
+        partitions = log.agg(F.collect_set("log_partition")).scalar()
+        everywhere = self._groups.withColumn("log_partition", partitions)
+        everywhere = everywhere.withColumn("log_partition", F.explode("log_partition"))
+        return materialize(everywhere.join(self._positions, _READER, "left"), "readers")
 
     def for_each(self, log: DataFrame) -> DataFrame:
         """Each record once for every `reader_group`."""
-        return log.withColumn("reader_group", F.explode(F.lit(self._names).cast("array<string>")))
-
-    def with_next_offset(self, log: DataFrame) -> DataFrame:
-        """Each record per group, with the group's `next_offset` there; null if it has none."""
-        return lookup(self.for_each(log), self._positions, _READER)
+        return lookup(log, self.readers(log).select(*_READER), ["log_partition"], "inner")
 
     def pending(self, log: DataFrame) -> DataFrame:
-        """Each record once for every group that has still to read it."""
-        slowest = (
-            self._positions.groupBy("log_partition")
-            .agg(F.min("next_offset").alias("next_offset"), F.count("*").alias("n_groups"))
-            .where(F.col("n_groups") == len(self._names))
-        )
-        return self.with_next_offset(skip_consumed(log, slowest)).where(is_pending())
+        """Each order record, decoded once, for every group that has still to read it."""
+        readers = self.readers(log)
+        slowest = F.when(F.bool_and(F.isnotnull("next_offset")), F.min("next_offset"))
+        read_by_all = readers.groupBy("log_partition").agg(slowest.alias("next_offset")).dropna()
+        records = decode_orders(skip_consumed(log, read_by_all))
+        return lookup(records, readers, ["log_partition"], "inner").where(is_pending())
 
 
 def resume_readers(
@@ -70,7 +61,7 @@ def resume_readers(
     saved = AppendTable(spark, f"{output}/commits", ORDER_COMMITS)
     commits = read_table(spark, order_commits, ORDER_COMMITS).unionByName(saved.read())
     load = saved.next_load()
-    handed.append(load, decode_orders(ReaderGroups(commits).pending(read_log(spark, order_log))))
+    handed.append(load, ReaderGroups(commits).pending(read_log(spark, order_log)))
     records = handed.read([load])
     last_commit_no = commits.agg(F.max("commit_no")).scalar()
     new_commits = (
@@ -90,21 +81,44 @@ def order_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return resume_readers(spark, data.path("order_log"), data.path("order_commits"), output)
 
 
+@frees_working_tables
 def order_reader_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reader group is behind in each partition of the order log."""
+    """How far each reader group is behind in each partition of the order log.
+
+    The log is added up once for all groups: in whole slices of offsets, and record by record only
+    where a group stands. Walking each partition from its end then gives every group its totals.
+    """
     data = Dataset(spark, data_dir)
+    log = data.read("order_log")
+    readers = ReaderGroups(data.read("order_commits")).readers(log)
+
+    def slice_start(offset: str) -> Column:
+        return F.shiftleft(F.shiftright(offset, OFFSET_SLICES[0]), OFFSET_SLICES[0]).alias("slice")
+
+    occupied = readers.select("log_partition", slice_start("next_offset"), F.lit(1).alias("taken"))
+    sliced = log.select("*", slice_start("log_offset"))
+    place = F.when(F.isnull("taken"), F.col("slice")).otherwise(F.col("log_offset"))
+    stretches = materialize(
+        lookup(sliced, occupied.distinct(), ["log_partition", "slice"])
+        .groupBy("log_partition", (-place).alias("from_end"))
+        .agg(F.count("*"), F.min("record_ts"), F.max("log_offset") + 1)
+        .toDF("log_partition", "from_end", "n_pending", "oldest_pending_ts", "end_offset"),
+        "stretches",
+    )
+    ends = stretches.groupBy("log_partition").agg(F.max("end_offset").alias("end_offset"))
+    standing = readers.withColumn("from_end", F.coalesce(-F.col("next_offset"), F.lit(2**63 - 1)))
+    timeline = stretches.drop("end_offset").unionByName(standing, allowMissingColumns=True)
+    totals = {"n_pending": F.sum, "oldest_pending_ts": F.min}
+    # Stretches have no group, so at the same place they sort before the readers.
+    behind = scan(timeline, ["log_partition"], "from_end", totals, OFFSET_SLICES, ["reader_group"])
     return (
-        ReaderGroups(data.read("order_commits"))
-        .with_next_offset(data.read("order_log"))
-        .groupBy(*_READER, "next_offset")
-        .agg(
-            (F.max("log_offset") + 1).alias("end_offset"),
-            F.count_if(is_pending()).alias("n_pending"),
-            F.min(F.when(is_pending(), F.col("record_ts"))).alias("oldest_pending_ts"),
-        )
+        lookup(behind.where(F.isnotnull("reader_group")), ends, ["log_partition"])
+        .select(*_READER, "next_offset", "end_offset", *totals)
+        .fillna(0, ["n_pending"])
     )
 
 
+@frees_working_tables
 def order_commit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order record, how long each reader group took to commit past it.
 

@@ -1,13 +1,18 @@
 """The order feed: publishing orders to a log, and turning the log back into tables."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from chatwarden.functions.keys import is_proper_order_id
+from chatwarden.operators.publishing import LogWriter
 from chatwarden.operators.records import ORDER, decode_orders, encode, is_valid
 from chatwarden.plans.loads import SECOND_LOAD_FROM, split_loads
 from chatwarden.sources.inputs import Dataset, read_log, read_table
-from chatwarden.sources.outputs import AppendTable, MergedTable, replace_tables
+from chatwarden.sources.outputs import AppendTable, MergedTable, replace_tables, side_by_side
 from chatwarden.sources.schemas import (
     BIGINT,
     LOG,
@@ -33,45 +38,54 @@ ORDER_TABLE = schema_of(
 )
 
 
+def order_records(orders: DataFrame, partitions: Sequence[int]) -> DataFrame:
+    """The orders with a proper id as JSON records, keyed by it and placed by it in a partition.
+
+    They have no offsets yet, but a `position`. Store them before reading them more than once.
+    """
+    proper = orders.where(is_proper_order_id("order_id"))
+    choice = F.pmod(F.xxhash64("order_id"), len(partitions)).cast("int")
+    return proper.withColumn("order_id", F.lower("order_id")).select(
+        F.monotonically_increasing_id().alias("position"),
+        F.lit(list(partitions))[choice].cast("bigint").alias("log_partition"),
+        F.col("order_id").alias("record_key"),
+        encode(ORDER).alias("record_value"),
+        F.current_timestamp().alias("record_ts"),
+    )
+
+
 class OrderPublisher:
     """Writes orders to the log `<output>/order_log` and unusable ones to `<output>/rejected`."""
 
     def __init__(self, spark: SparkSession, output: str, partitions: int = ORDER_LOG_PARTITIONS):
-        self.log = AppendTable(spark, f"{output}/order_log", LOG, ["log_partition"])
+        # Each partition has its folder, but is named inside the files too, for any reader to see.
+        in_folders = StructType([*LOG, StructField("part", BIGINT)])
+        self.log = AppendTable(spark, f"{output}/order_log", in_folders, ["part"])
         self.rejected = AppendTable(spark, f"{output}/rejected", ORDER_OUTBOX)
-        self._partitions = partitions
+        self._writer = LogWriter(self.log, self.log.read)
+        self._partitions = range(partitions)
 
     def publish(self, load: int, orders: DataFrame) -> None:
         """Append a numbered load of orders as JSON keyed by id; a repeated load is skipped.
 
-        Every task numbers its own records, so nothing is shuffled. Offsets are therefore not
-        consecutive, but they are unique and rise as long as the load numbers do.
+        Each partition's offsets go on without a gap, as long as the load numbers ascend.
         """
-        proper = is_proper_order_id("order_id")
-        self.rejected.append(load, orders.where(~proper))
-        accepted = orders.where(proper).withColumn("order_id", F.lower("order_id"))
-        records = accepted.select(
-            (F.monotonically_increasing_id() + self._first_offset(load)).alias("log_offset"),
-            F.pmod(F.xxhash64("order_id"), self._partitions).alias("log_partition"),
-            F.col("order_id").alias("record_key"),
-            encode(ORDER).alias("record_value"),
-            F.current_timestamp().alias("record_ts"),
-        )
-        self.log.append(load, records)
 
-    def _first_offset(self, load: int) -> int:
-        for earlier in self.log.loads_before(load):
-            (highest,) = self.log.read([earlier]).agg(F.max("log_offset")).first()
-            if highest is not None:
-                return highest + 1
-        return 0
+        def append_records() -> None:
+            with temporary_table(order_records(orders, self._partitions), "orders") as records:
+                placed = records.withColumn("part", F.col("log_partition"))
+                self._writer.append(load, placed, "position", self._partitions)
+
+        rejects = orders.where(~is_proper_order_id("order_id"))
+        append_rejects = partial(self.rejected.append, load, rejects)
+        side_by_side(orders.sparkSession, append_records, append_rejects)
 
 
 def publish_orders(spark: SparkSession, order_outbox: str, output: str, load: int) -> DataFrame:
     """Publish one numbered load of orders to the three-partition log `<output>/order_log`."""
     publisher = OrderPublisher(spark, output)
     publisher.publish(load, read_table(spark, order_outbox, ORDER_OUTBOX))
-    return publisher.log.read()
+    return publisher.log.read().select(*LOG.names)
 
 
 def order_publish(spark: SparkSession, data_dir: str) -> DataFrame:

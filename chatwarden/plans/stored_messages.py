@@ -10,7 +10,7 @@ from chatwarden.operators.verdicts import Rules, delivered
 from chatwarden.operators.wordlist import WordList
 from chatwarden.plans.loads import SECOND_LOAD_FROM, split_loads
 from chatwarden.sources.inputs import Dataset, read_table
-from chatwarden.sources.outputs import MergedTable, replace_tables
+from chatwarden.sources.outputs import MergedTable, finish_replacing, replace_tables
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
 from chatwarden.sources.scratch import scratch_folder
 
@@ -81,6 +81,7 @@ def remoderate(
     The inserts, updates and deletes are kept as `<output>/changes` and returned. Masking starts
     from the original texts, so a lifted ban restores the word.
     """
+    finish_replacing(spark, output)
     stored = read_table(spark, f"{output}/delivered", CHAT_MESSAGES)
     messages = read_table(spark, chat_messages, CHAT_MESSAGES)
     wanted = delivered(Rules.read(spark, block_log, word_log).judge(messages))

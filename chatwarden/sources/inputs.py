@@ -1,54 +1,27 @@
 """Batch and streaming readers that hold every input to its declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chatwarden.sources import topics
 from chatwarden.sources.folders import Folder
+from chatwarden.sources.layout import TableFiles, refuse_absent_columns, with_absence_marks
 from chatwarden.sources.schemas import LOG, TABLES
 
 BATCH_SIZE_SETTING = "spark.chatwarden.maxBytesPerBatch"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
-# A file in this range of bytes is too small to be split, yet slow to parse on a single core.
-_WORTH_SPREADING = range(512 * 1024, 16 * 1024 * 1024)
 _LEAST_BYTES_PER_TASK = 64 * 1024
 _ROW_GROUP_BYTES = 128 * 1024**2
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks declared columns, which Spark would silently read as nulls."""
-
-
-def _inspect(spark: SparkSession, location: str, schema: StructType) -> DataFrame | None:
-    """Open a table as it is stored and fail on a missing column; None if it has no file yet."""
-    try:
-        stored = spark.read.parquet(location)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
-    missing = [name for name in schema.names if name not in stored.columns]
-    if missing:
-        raise MissingColumnsError(f"{location} lacks the columns {', '.join(missing)}")
-    return stored
-
-
-def _spread_if_small(rows: DataFrame, source: Folder) -> DataFrame:
-    """Spread a lone small file over all cores. Larger inputs have splits enough."""
-    if source.is_file() and source.size() in _WORTH_SPREADING:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
-
-
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     """Share a table out among all cores if its files would leave most of them idle.
 
     A file may be a single row group, which only one task can read, so files are counted and not
@@ -56,7 +29,8 @@ def spread(rows: DataFrame) -> DataFrame:
     the files are large enough to hold a row group for every core.
     """
     spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    files = rows.inputFiles() if files is None else files
     if 2 * len(files) >= cores:
         return rows
     size = sum(Folder(spark, unquote(file)).size() for file in files)
@@ -65,48 +39,47 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a Parquet file or folder with a declared schema."""
-    rows = _inspect(spark, location, schema)
-    # Listing a large table's files takes long, so it is opened again only if it has to be.
-    if rows is None or rows.schema != schema:
-        rows = spark.read.schema(schema).parquet(location).select(*schema.names)
-    return _spread_if_small(rows, Folder(spark, location))
+    """Read a Parquet file, or all files at any depth of a folder, with a declared schema.
+
+    Raises `MissingColumnsError` if any of the files lacks a column.
+    """
+    table = TableFiles.find(spark, location, schema)
+    return spread(table.read(), table.files)
 
 
 def stream_table(
     spark: SparkSession, location: str, schema: StructType, split_backlog: bool = True
 ) -> DataFrame:
-    """Follow a Parquet file or folder from its start, with a declared schema.
+    """Follow a Parquet file or folder from its start. A file that lacks a column fails the stream.
 
     A backlog is split into micro-batches of bounded size. Files that were written together are in
     no order, though, so a job that relies on the order of arrival must switch that off.
     """
-    is_empty = _inspect(spark, location, schema) is None
-    # The layout of a folder that is still empty is unknown, so take files at any depth.
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", is_empty)
+    table = TableFiles.find(spark, location, schema)
+    reader = spark.readStream.schema(with_absence_marks(schema)).options(**table.options)
     if split_backlog:
         batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_BYTES))
         reader = reader.option("maxBytesPerTrigger", batch_size)
-    source = Folder(spark, location)
-    if source.is_file():
+    if Folder(spark, location).is_file():
         # A file stream needs a folder or a pattern; this pattern matches just the one file.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    return _spread_if_small(reader.parquet(location).select(*schema.names), source)
+    return spread(refuse_absent_columns(reader.parquet(location), schema), table.files)
 
 
 def read_log(spark: SparkSession, location: str) -> DataFrame:
     """Read all that a log holds now, from Parquet or from a topic."""
     if topics.is_topic(location):
-        return topics.to_log(spark.read.load(format=topics.FORMAT, **topics.read_options(location)))
+        options = topics.read_options(location, spark.sparkContext.defaultParallelism)
+        return topics.to_log(spark.read.load(format=topics.FORMAT, **options))
     return read_table(spark, location, LOG)
 
 
 def stream_log(spark: SparkSession, location: str, split_backlog: bool = True) -> DataFrame:
-    """Follow a log from its earliest offsets, in Parquet or in a topic."""
+    """Follow a log from its earliest offsets. A topic keeps its order, so it is always split."""
     if topics.is_topic(location):
-        records = spark.readStream.load(format=topics.FORMAT, **topics.read_options(location))
-        return topics.to_log(records)
+        options = topics.stream_options(location, spark.sparkContext.defaultParallelism)
+        return topics.to_log(spark.readStream.load(format=topics.FORMAT, **options))
     return stream_table(spark, location, LOG, split_backlog)
 
 

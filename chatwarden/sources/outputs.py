@@ -10,7 +10,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +22,11 @@ from chatwarden.sources.schemas import BIGINT
 
 logger = logging.getLogger(__name__)
 
+FOLD_SETTING = "spark.chatwarden.loadsPerDigest"
+DEFAULT_FOLD_EVERY = 20
+
+_TIERS = ("snapshots", "digests", "changes")
+
 T = TypeVar("T")
 
 # Fills the folder whose path it is given.
@@ -45,15 +50,30 @@ def replace_folders(spark: SparkSession, output: str, **writers: Writer) -> None
     """Let each writer fill a new folder, then put those in place as `<output>/<name>`.
 
     The previous contents stay until all new ones are complete, so the new ones may be computed
-    from them. They are then kept below `<output>/_replaced`.
+    from them. One rename then commits the whole run. Should the job die while the folders are
+    being swapped, `finish_replacing` completes that. Old contents are kept in `<output>/_replaced`.
     """
-    staged = side_by_side(spark, *(partial(_stage, spark, output, w) for w in writers.values()))
-    for name, staging in zip(writers, staged, strict=True):
-        target = Folder(spark, f"{output}/{name}")
-        if target.exists():
-            target.move_to(Folder(spark, f"{output}/_replaced/{name}-{uuid.uuid4().hex}"))
-        staging.move_to(target)
-        logger.info("wrote %s", target.path)
+    finish_replacing(spark, output)
+
+    def write_all(path: str) -> None:
+        side_by_side(spark, *(partial(write, f"{path}/{name}") for name, write in writers.items()))
+
+    committed = Folder(spark, f"{output}/_committed/{uuid.uuid4().hex}")
+    _stage(spark, output, write_all).move_to(committed)
+    finish_replacing(spark, output)
+    committed.remove()
+
+
+def finish_replacing(spark: SparkSession, output: str) -> None:
+    """Put the folders of a committed run in place. A job that reads its own output starts here."""
+    committed = Folder(spark, f"{output}/_committed")
+    for run in committed.names() if committed.exists() else []:
+        for name in Folder(spark, f"{committed.path}/{run}").names():
+            target = Folder(spark, f"{output}/{name}")
+            if target.exists():
+                target.move_to(Folder(spark, f"{output}/_replaced/{name}-{run}"))
+            Folder(spark, f"{committed.path}/{run}/{name}").move_to(target)
+            logger.info("wrote %s", target.path)
 
 
 def replace_tables(output: str, **tables: DataFrame) -> DataFrame:
@@ -127,9 +147,10 @@ class MergedTable:
     """A keyed table that numbered loads are upserted into, each at most once.
 
     `combine` reduces rows of the table's schema to one per key, and must give the same result
-    however the rows are grouped into loads. Every `snapshot_every`-th load rewrites the table.
-    The loads in between store only their own changes, which `read` folds in, so that a small
-    micro-batch does not pay for the size of the table.
+    however the rows are grouped into loads. A load stores only its own changes, which `read` folds
+    in. Every `fold_every` loads, the changes so far are folded into one digest. The whole table is
+    rewritten only once they are as large as its last snapshot, so writing costs in proportion to
+    what changes.
     """
 
     def __init__(
@@ -138,47 +159,66 @@ class MergedTable:
         path: str,
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 1,
+        fold_every: int | None = None,
     ):
         self._columns = schema.names
         self._combine = combine
-        self._snapshot_every = snapshot_every
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
+        self._fold_every = fold_every or int(spark.conf.get(FOLD_SETTING, str(DEFAULT_FOLD_EVERY)))
+        self._tiers = [AppendTable(spark, f"{path}/{tier}", schema) for tier in _TIERS]
 
     @staticmethod
     def exists_at(spark: SparkSession, path: str) -> bool:
         """Whether a location holds a merged table."""
-        return Folder(spark, f"{path}/snapshots").exists()
+        return Folder(spark, f"{path}/{_TIERS[0]}").exists()
 
     def merge(self, load: int, rows: DataFrame) -> bool:
         """Upsert a load unless it was merged before, and return whether it was new.
 
         The numbers of new loads must ascend.
         """
-        if self._snapshots.folder(load).exists() or self._changes.folder(load).exists():
+        if any(tier.folder(load).exists() for tier in self._tiers):
             logger.info("skipped load %d, which is merged already", load)
             return False
-        if load < self._snapshots.next_load():
+        live = self._live_loads()
+        if any(number > load for numbers in live.values() for number in numbers):
             raise ValueError(f"load {load} comes after a load with a higher number")
-        rows = rows.select(*self._columns)
-        if load % self._snapshot_every:
-            return self._changes.append(load, self._combine(rows))
-        return self._snapshots.append(load, self._combine(rows.unionByName(self.stored_rows(load))))
+        snapshots, digests, changes = self._tiers
+        snapshot_size, *change_sizes = (sum(t.folder(n).size() for n in live[t]) for t in live)
+        if sum(change_sizes) >= snapshot_size:
+            target, absorbed = snapshots, self._tiers
+        elif len(live[changes]) + 1 >= self._fold_every:
+            target, absorbed = digests, [digests, changes]
+        else:
+            target, absorbed = changes, []
+        parts = [rows.select(*self._columns), *(t.read(live[t]) for t in absorbed if live[t])]
+        return target.append(load, self._combine(reduce(DataFrame.union, parts)))
 
     def read(self, as_of: float = math.inf) -> DataFrame:
         """The table now, or as it was after the load numbered `as_of`."""
-        snapshot, changes = self._live_loads(as_of)
-        return self._combine(self.stored_rows(as_of)) if changes else self._snapshots.read(snapshot)
+        live = self._live_loads(as_of)
+        rows = _rows_of(live)
+        return self._combine(rows) if sum(map(len, live.values())) > 1 else rows
 
     def stored_rows(self, as_of: float = math.inf) -> DataFrame:
         """What `read` combines, for readers that first narrow it down to some keys."""
-        snapshot, changes = self._live_loads(as_of)
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
-
-    def _live_loads(self, as_of: float) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes since."""
-        # Changes are listed first, so a snapshot that is written meanwhile leaves no hole.
-        changes = [load for load in self._changes.loads() if load <= as_of]
-        snapshot = [load for load in self._snapshots.loads() if load <= as_of][-1:]
-        return snapshot, [load for load in changes if load > max(snapshot, default=-1)]
+        return _rows_of(self._live_loads(as_of))
+
+    def live_folders(self) -> list[Folder]:
+        """The folders that make up the table now. All others are superseded."""
+        return [tier.folder(n) for tier, numbers in self._live_loads().items() for n in numbers]
+
+    def _live_loads(self, as_of: float = math.inf) -> dict[AppendTable, list[int]]:
+        """The latest snapshot, the latest digest after it, and the changes after both."""
+        # Changes are listed first, so a digest or snapshot written meanwhile leaves no hole.
+        changes, digests, snapshots = (
+            [load for load in tier.loads() if load <= as_of] for tier in reversed(self._tiers)
+        )
+        snapshot = snapshots[-1:]
+        digest = [load for load in digests[-1:] if load > max(snapshot, default=-1)]
+        since = [load for load in changes if load > max(snapshot + digest, default=-1)]
+        return dict(zip(self._tiers, (snapshot, digest, since), strict=True))
+
+
+def _rows_of(live: dict[AppendTable, list[int]]) -> DataFrame:
+    filled = [tier for tier, loads in live.items() if loads] or list(live)[:1]
+    return reduce(DataFrame.union, (tier.read(live[tier]) for tier in filled))

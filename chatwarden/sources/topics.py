@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 FORMAT = "kafka"
 
-_READ_DEFAULTS = {"startingOffsets": "earliest"}
+_RECORDS_PER_CORE_AND_BATCH = 100_000
 
 # A write counts once all in-sync replicas have it, and a retried send is stored once.
 _WRITE_DEFAULTS = {"kafka.acks": "all", "kafka.retries": "10", "kafka.enable.idempotence": "true"}
@@ -30,9 +30,16 @@ def _options(location: str, topic_option: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": address.netloc, topic_option: topic, **extras}
 
 
-def read_options(location: str) -> dict[str, str]:
-    """Connector options that read a topic from its earliest offsets."""
-    return {**_READ_DEFAULTS, **_options(location, "subscribe")}
+def read_options(location: str, cores: int) -> dict[str, str]:
+    """Connector options that read a topic from its earliest offsets, split among all cores."""
+    defaults = {"startingOffsets": "earliest", "minPartitions": str(cores)}
+    return {**defaults, **_options(location, "subscribe")}
+
+
+def stream_options(location: str, cores: int) -> dict[str, str]:
+    """Like `read_options`, with micro-batches of bounded size."""
+    batch_records = str(cores * _RECORDS_PER_CORE_AND_BATCH)
+    return {"maxOffsetsPerTrigger": batch_records, **read_options(location, cores)}
 
 
 def write_options(location: str) -> dict[str, str]:
@@ -52,5 +59,25 @@ def to_log(records: DataFrame) -> DataFrame:
 
 
 def from_log(log: DataFrame) -> DataFrame:
-    """Give log records the columns that the connector writes."""
-    return log.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+    """A batch of log records in the columns that the connector writes, and in the order to send.
+
+    Only one producer can keep a partition in order, so one task gets all its records of the batch.
+    The header `log_offset` lets a consumer recognise a record that was sent again.
+    """
+    offset = F.col("log_offset").cast("string").cast("binary")
+    header = F.struct(F.lit("log_offset").alias("key"), offset.alias("value"))
+    return (
+        log.repartition("log_partition")
+        .sortWithinPartitions("log_offset")
+        .select(
+            F.col("record_key").alias("key"),
+            F.col("record_value").alias("value"),
+            F.col("log_partition").cast("int").alias("partition"),
+            F.array(header).alias("headers"),
+        )
+    )
+
+
+def send(rows: DataFrame, location: str) -> None:
+    """Hand rows of `from_log` to a topic, and return once the broker has acknowledged them all."""
+    rows.write.save(format=FORMAT, mode="append", **write_options(location))

@@ -14,7 +14,7 @@ from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import Runner, batches_per_snapshot, forget_after
+from chatwarden.streaming.runner import Runner, forget_after
 
 OUTCOME_COUNTS = schema_of(hour_start=TIMESTAMP, outcome=STRING, n_messages=BIGINT)
 SENDER_WINDOWS = schema_of(
@@ -36,7 +36,7 @@ def _counts_table(
             *((F.sum if name == increment else F.max)(name).alias(name) for name in values)
         )
 
-    return MergedTable(spark, output, schema, combine, batches_per_snapshot(spark))
+    return MergedTable(spark, output, schema, combine)
 
 
 def outcome_counts(spark: SparkSession, output: str) -> MergedTable:

@@ -1,52 +1,116 @@
-"""Judging micro-batches under rules that change while a job runs."""
+"""Rules that change while a job runs, kept up to date without rereading their history."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatwarden.functions.keys import pair_key
+from chatwarden.operators.changelog import is_rule_table, rule_table
 from chatwarden.operators.frames import lookup
 from chatwarden.operators.verdicts import Rules
+from chatwarden.operators.wordlist import WordList
 from chatwarden.sources import topics
-from chatwarden.sources.folders import Folder
-from chatwarden.sources.scratch import workspace
+from chatwarden.sources.inputs import stream_log
+from chatwarden.sources.layout import TableFiles
+from chatwarden.sources.outputs import side_by_side
+from chatwarden.sources.schemas import LOG
+from chatwarden.sources.scratch import scratch_folder, workspace
+from chatwarden.streaming.runner import Runner
 
 LARGE_BLOCKLIST_BYTES = 256 * 1024 * 1024
 
 
-@dataclass(frozen=True)
+class RuleFeed:
+    """A job's own rule table, into which only the unread part of a location is merged.
+
+    The location is a changelog, in files or in a topic, or a rule table. `records` and `size`, in
+    bytes, describe the table as of the last `refresh`.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark, self._location = spark, location
+        self._start_over()
+
+    def refresh(self) -> bool:
+        """Merge what has arrived, and return whether there was anything."""
+        before = self.records
+        if topics.is_topic(self._location):
+            runner = Runner(self._spark, self._path, f"{self._path}-progress")
+            log = stream_log(self._spark, self._location)
+            runner.on_each_batch(log, lambda _, tail: self._merge(tail)).awaitTermination()
+        elif is_rule_table(self._spark, self._location):
+            folders = rule_table(self._spark, self._location).live_folders()
+            reader = self._spark.read.schema(LOG)
+            self._merge_new({folder.path for folder in folders}, lambda new: reader.parquet(*new))
+        else:
+            log = TableFiles.find(self._spark, self._location, LOG)
+            self._merge_new(set(log.files), log.read)
+        return self.records is not before
+
+    def _start_over(self) -> None:
+        self._path = scratch_folder(self._spark, "rules")
+        self._table, self._loads, self._merged = rule_table(self._spark, self._path), count(), set()
+        self.records, self.size = self._table.stored_rows(), 0
+
+    def _merge_new(self, parts: set[str], read: Callable[[Collection[str]], DataFrame]) -> None:
+        if not self._merged <= parts:
+            # The location was compacted or replaced, and may have lost a deletion on the way.
+            for folder in self._table.live_folders():
+                folder.remove()
+            self._start_over()
+        if new := parts - self._merged:
+            self._merge(read(new))
+            self._merged = parts
+
+    def _merge(self, tail: DataFrame) -> None:
+        before = self._table.live_folders()
+        self._table.merge(next(self._loads), tail)
+        live = {folder.path: folder.size() for folder in self._table.live_folders()}
+        for folder in before:
+            if folder.path not in live:
+                folder.remove()
+        self.records, self.size = self._table.stored_rows(), sum(live.values())
+
+
 class LiveRules:
-    """The locations of both rule lists, each a changelog or a rule table.
+    """Both rule lists, brought up to date before every micro-batch.
 
-    They are read anew for every micro-batch, because a stream-static join would never see files
-    that arrive after the query has started.
+    A stream-static join would never see files that arrive after the query has started. The history
+    is read once, when the job starts, and the word index is rebuilt only after a change.
     """
 
-    spark: SparkSession
-    block_log: str
-    word_log: str
-    large_blocklist_bytes: int = LARGE_BLOCKLIST_BYTES
+    def __init__(
+        self,
+        spark: SparkSession,
+        block_log: str,
+        word_log: str,
+        large_blocklist_bytes: int = LARGE_BLOCKLIST_BYTES,
+    ):
+        self._spark = spark
+        self._blocks, self._words = RuleFeed(spark, block_log), RuleFeed(spark, word_log)
+        self._word_list: WordList | None = None
+        self._large_blocklist_bytes = large_blocklist_bytes
 
     @contextmanager
-    def judge(self, messages: DataFrame) -> Iterator[DataFrame]:
+    def judge(
+        self, messages: DataFrame, by: Callable[[Rules, DataFrame], DataFrame] = Rules.judge
+    ) -> Iterator[DataFrame]:
         """The micro-batch with its verdicts under all rule records that have arrived.
 
         A batch touches few pairs. A large blocklist is cut down to those as it is scanned, so
         that it is not shuffled again for every batch.
         """
-        rules = Rules.read(self.spark, self.block_log, self.word_log)
-        if not self._blocklist_is_large():
-            yield rules.judge(messages)
+        _, words_changed = side_by_side(self._spark, self._blocks.refresh, self._words.refresh)
+        blocks, words = self._blocks.records, self._words.records
+        if words_changed or self._word_list is None:
+            self._word_list = WordList.current(words)
+        if self._blocks.size <= self._large_blocklist_bytes:
+            yield by(Rules(blocks, words, self._word_list), messages)
             return
-        with workspace(self.spark, "batch") as store:
+        with workspace(self._spark, "batch") as store:
             batch = store(messages)
             pairs = store(batch.select(pair_key().alias("record_key")).distinct())
-            relevant = lookup(rules.block_log, pairs, ["record_key"], "semi")
-            yield Rules(relevant, rules.word_log).judge(batch)
-
-    def _blocklist_is_large(self) -> bool:
-        if topics.is_topic(self.block_log):
-            return True
-        return Folder(self.spark, self.block_log).size() > self.large_blocklist_bytes
+            relevant = lookup(blocks, pairs, ["record_key"], "semi")
+            yield by(Rules(relevant, words, self._word_list), batch)

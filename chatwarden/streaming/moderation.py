@@ -6,12 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from chatwarden.operators import verdicts
+from chatwarden.operators.publishing import Destination
 from chatwarden.operators.records import decode_messages
-from chatwarden.sources.inputs import Dataset, stream_log
+from chatwarden.sources import topics
+from chatwarden.sources.inputs import Dataset, read_table, stream_log
 from chatwarden.sources.outputs import AppendTable, side_by_side
-from chatwarden.sources.schemas import BIGINT, LOG, QUARANTINE, STRING, schema_of
+from chatwarden.sources.schemas import BIGINT, LOG, QUARANTINE, RULE_LOGS, STRING, schema_of
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun, instalment_by_time
 from chatwarden.streaming.runner import Runner
@@ -27,6 +30,9 @@ AUDIT = schema_of(
     masked_text=STRING,
 )
 
+# A log in which each record also names its offset in the input.
+ORDERED_LOG = StructType([*LOG, StructField("source_offset", BIGINT)])
+
 
 class ModerationOutput:
     """The `delivered` log and the `quarantine` and `audit` tables. The last holds unmasked text."""
@@ -43,7 +49,6 @@ class ModerationOutput:
         The verdicts are saved first. A batch that is repeated after a failure finishes from them,
         so the tables agree even if the rules have changed in between.
         """
-        judged = verdicts.without_spent_values(judged)
         saved = AppendTable(judged.sparkSession, self._verdicts_path, judged.schema)
         saved_by_this_run = saved.append(batch_no, judged)
         rows = saved.read([batch_no])
@@ -68,24 +73,67 @@ def start_moderation(
 ) -> StreamingQuery:
     """Drop blocked messages and mask banned words as the message log grows.
 
-    Both rule logs are read in full before every micro-batch, so a rule change reaches later
-    messages without a restart, and what was delivered is never revised.
+    The rules are brought up to date before every micro-batch, so a change reaches later messages
+    without a restart, and what was delivered is never revised.
+    """
+    rules = LiveRules(spark, block_log, word_log)
+    messages = decode_messages(stream_log(spark, message_log))
+    moderate = partial(_moderate, ModerationOutput(spark, output), rules)
+    return Runner(spark, output, progress, interval).on_each_batch(messages, moderate)
+
+
+def _moderate(tables: ModerationOutput, rules: LiveRules, batch_no: int, batch: DataFrame) -> None:
+    with rules.judge(batch, by=verdicts.Rules.moderate) as judged:
+        tables.append(batch_no, judged)
+
+
+def start_ordered_delivery(
+    spark: SparkSession,
+    message_log: str,
+    block_log: str,
+    word_log: str,
+    destination: str,
+    output: str,
+    progress: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Moderate like `start_moderation`, and deliver to a topic or a stored log in input order.
+
+    Records must arrive in offset order. All go to partition 0 of `destination`, so that a consumer
+    reads every chat in sequence, also across restarts.
     """
     tables, rules = ModerationOutput(spark, output), LiveRules(spark, block_log, word_log)
+    target = Destination(spark, destination, output, ORDERED_LOG)
 
-    def moderate(batch_no: int, messages: DataFrame) -> None:
-        with rules.judge(messages) as judged:
-            tables.append(batch_no, judged)
+    def deliver(batch_no: int, batch: DataFrame) -> None:
+        _moderate(tables, rules, batch_no, batch)
+        placed = {"source_offset": F.col("log_offset"), "log_partition": F.lit(0).cast("bigint")}
+        records = tables.delivered.read([batch_no]).withColumns(placed)
+        target.append(batch_no, records, order="source_offset", partitions=[0])
 
-    messages = decode_messages(stream_log(spark, message_log))
-    return Runner(spark, output, progress, interval).on_each_batch(messages, moderate)
+    messages = decode_messages(stream_log(spark, message_log, split_backlog=False))
+    return Runner(spark, output, progress, interval).on_each_batch(messages, deliver)
 
 
 def start_forwarding(
     spark: SparkSession, log: str, topic: str, progress: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Send the records of a log, such as the delivered messages, to a topic, at least once."""
-    return Runner(spark, topic, progress, interval).to_topic(stream_log(spark, log))
+    """Send each partition of a log to the same partition of a topic, in order and at least once."""
+    records = stream_log(spark, log, split_backlog=False)
+    runner = Runner(spark, topic, progress, interval)
+    return runner.on_each_batch(records, lambda _, rows: topics.send(topics.from_log(rows), topic))
+
+
+def delivery_ordered_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one-partition log that ordered delivery fills, stopped and resumed halfway."""
+    data, run = Dataset(spark, data_dir), TrialRun.named(spark, "delivery")
+    messages = Playback.in_halves(data.read("message_log"), F.col("log_offset"))
+    destination = f"{run.output}-log"
+    run.play(start_ordered_delivery, messages, *data.paths("block_log", "word_log"), destination)
+    delivered = read_table(spark, destination, ORDERED_LOG)
+    return delivered.withColumnRenamed("log_offset", "out_offset").select(
+        "out_offset", "source_offset", "record_key", "record_value", "record_ts"
+    )
 
 
 def moderate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,29 +155,10 @@ def moderate_stream_live_rules(
     In each instalment the rules arrive before the messages. The job keeps running through the rule
     changes, and is restarted once before the last instalment.
     """
-    data, run = Dataset(spark, data_dir), TrialRun.named(spark, "live-rules")
-    messages, blocks, words = (
-        Playback.by_time(data.read(log), cuts) for log in ("message_log", "block_log", "word_log")
-    )
-    locations = [messages.path, blocks.path, words.path, run.output, run.progress]
-
-    def deliver(instalment: int) -> None:
-        for playback in (blocks, words, messages):
-            playback.deliver(instalment)
-
-    first, *middle, last = range(messages.count)
-    deliver(first)
-    query = start_moderation(spark, *locations, interval="0 seconds")
-    try:
-        query.processAllAvailable()
-        for instalment in middle:
-            deliver(instalment)
-            query.processAllAvailable()
-    finally:
-        query.stop()
-    deliver(last)
-    start_moderation(spark, *locations).awaitTermination()
-    return decode_messages(ModerationOutput(spark, run.output).delivered.read()).select(
+    data = Dataset(spark, data_dir)
+    logs = [Playback.by_time(data.read(log), cuts) for log in ("message_log", *RULE_LOGS)]
+    output = TrialRun.named(spark, "live-rules").play_live(start_moderation, *logs)
+    return decode_messages(ModerationOutput(spark, output).delivered.read()).select(
         "log_offset",
         (instalment_by_time(cuts) + 1).alias("round_no"),
         "record_key",

@@ -1,7 +1,7 @@
 """The order feed as streams: a publisher, and readers that each keep their own progress."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatwarden.functions.times import iso_shortest
 from chatwarden.operators.records import decode_orders, is_valid
-from chatwarden.plans.batch_reader import BatchReader
+from chatwarden.plans.batch_reader import BATCH_SIZE, BatchReader
 from chatwarden.plans.orders import OrderPublisher
 from chatwarden.sources.inputs import Dataset, stream_log, stream_table
 from chatwarden.sources.outputs import AppendTable
@@ -44,8 +44,8 @@ def _read_singly(log: DataFrame, runner: Runner) -> StreamingQuery:
     return runner.on_each_batch(records, audit_table(runner.spark, runner.output).append)
 
 
-def _read_in_batches(log: DataFrame, runner: Runner) -> StreamingQuery:
-    reader = BatchReader(runner.spark, runner.output)
+def _read_in_batches(log: DataFrame, runner: Runner, size: int = BATCH_SIZE) -> StreamingQuery:
+    reader = BatchReader(runner.spark, runner.output, size)
     return runner.on_each_batch(log, lambda _, records: reader.run(records))
 
 
@@ -64,6 +64,35 @@ def order_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select("log_partition", "log_offset", "status", "audit_line")
 
 
+def start_batch_reader(
+    spark: SparkSession,
+    order_log: str,
+    output: str,
+    progress: str,
+    interval: str | None = None,
+    batch_size: int = BATCH_SIZE,
+) -> StreamingQuery:
+    """Consume any order log in batches of at most `batch_size` records as it grows.
+
+    Each partition must arrive in offset order. The records go to `<output>/records`, and then one
+    row per batch to `<output>/progress`. A batch is short only if nothing more is waiting.
+    """
+    log = stream_log(spark, order_log, split_backlog=False)
+    return _read_in_batches(log, Runner(spark, output, progress, interval), batch_size)
+
+
+def order_batch_reader_stream(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Each order record with its batch, read while the log grows and across a restart."""
+    log = Playback.in_parts(Dataset(spark, data_dir).read("order_log"), F.col("log_offset"), 3)
+    start = partial(start_batch_reader, batch_size=batch_size)
+    reader = BatchReader(spark, TrialRun.named(spark, "batch-reader").play_live(start, log))
+    batches = reader.progress.read().withColumnRenamed("n_records", "batch_size")
+    batched = reader.records.read().join(batches, ["log_partition", "batch_no"])
+    return batched.select(*CONSUMED_ORDER_COLUMNS, "batch_no", "batch_size", "next_offset")
+
+
 def start_order_flow(
     spark: SparkSession,
     order_outbox: str,

@@ -5,6 +5,7 @@ This shows what a job would have produced over recorded traffic, restarts includ
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +37,14 @@ class Playback:
     @classmethod
     def in_halves(cls, rows: DataFrame, position: Column) -> "Playback":
         """First the half of the rows with the lower `position`, then the rest."""
-        (middle,) = rows.agg(F.percentile_approx(position, 0.5, 100)).first()
-        return cls(rows, (position > F.lit(middle)).cast("int"), 2)
+        return cls.in_parts(rows, position, 2)
+
+    @classmethod
+    def in_parts(cls, rows: DataFrame, position: Column, count: int) -> "Playback":
+        """Parts of about equal size, in the order of `position`."""
+        shares = [part / count for part in range(1, count)]
+        (cuts,) = rows.agg(F.percentile_approx(position, shares, 100)).first()
+        return cls(rows, sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0)), count)
 
     @classmethod
     def by_time(cls, rows: DataFrame, cuts: Sequence[str]) -> "Playback":
@@ -80,3 +87,30 @@ class TrialRun:
                 playback.deliver(instalment)
             start(self.spark, *locations, self.output, self.progress).awaitTermination()
         return self.output
+
+    def play_live(self, start: Callable[..., StreamingQuery], *inputs: Playback | str) -> str:
+        """Like `play`, but the job keeps running, and is restarted only before the last instalment.
+
+        Within an instalment, the first input arrives after the others.
+        """
+        playbacks = [source for source in inputs if isinstance(source, Playback)]
+        locations = [source.path if source in playbacks else source for source in inputs]
+        begin = partial(start, self.spark, *locations, self.output, self.progress)
+
+        def deliver(instalment: int) -> None:
+            for playback in reversed(playbacks):
+                playback.deliver(instalment)
+
+        first, *middle, last = range(playbacks[0].count)
+        deliver(first)
+        query = begin(interval="0 seconds")
+        try:
+            query.processAllAvailable()
+            for instalment in middle:
+                deliver(instalment)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        deliver(last)
+        begin().awaitTermination()
+        return self.output

@@ -10,12 +10,11 @@ from chatwarden.sources.inputs import Dataset, stream_log, union_logs
 from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import RULE_LOGS
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import Runner, batches_per_snapshot
+from chatwarden.streaming.runner import Runner
 
 
 def _stores(spark: SparkSession, output: str) -> dict[str, MergedTable]:
-    snapshot_every = batches_per_snapshot(spark)
-    return {log: rule_table(spark, f"{output}/{log}", snapshot_every) for log in RULE_LOGS}
+    return {log: rule_table(spark, f"{output}/{log}") for log in RULE_LOGS}
 
 
 def start_rule_stores(

@@ -10,9 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from chatwarden.sources import topics
 from chatwarden.sources.folders import Folder
 
-SNAPSHOT_SETTING = "spark.chatwarden.batchesPerSnapshot"
-DEFAULT_BATCHES_PER_SNAPSHOT = 20
-
 # By default no row is dropped for being late, so state grows and must live on disk, not the heap.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,11 +20,6 @@ _STATE_STORE_DEFAULTS = {
 }
 
 
-def batches_per_snapshot(spark: SparkSession) -> int:
-    """In how many micro-batches a merged table that a stream feeds is rewritten once."""
-    return int(spark.conf.get(SNAPSHOT_SETTING, str(DEFAULT_BATCHES_PER_SNAPSHOT)))
-
-
 def forget_after(stream: DataFrame, time: str, keep_state: str | None) -> DataFrame:
     """Bound a job's state to an interval such as `"30 days"`, at the price of any later rows."""
     return stream.withWatermark(time, keep_state) if keep_state else stream
@@ -71,11 +63,6 @@ class Runner:
         """Append a stream to a Parquet table. Spark's file sink stores each row exactly once."""
         return self._start(stream.writeStream.format("parquet").option("path", self.output))
 
-    def to_topic(self, log: DataFrame) -> StreamingQuery:
-        """Send the records of a log to a topic, each at least once."""
-        writer = topics.from_log(log).writeStream.format(topics.FORMAT)
-        return self._start(writer.options(**topics.write_options(self.output)))
-
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         self._check_progress_fits_output()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

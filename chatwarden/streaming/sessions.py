@@ -16,7 +16,7 @@ from chatwarden.sources.outputs import MergedTable
 from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, TIMESTAMP, schema_of
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import TrialRun
-from chatwarden.streaming.runner import Runner, batches_per_snapshot
+from chatwarden.streaming.runner import Runner
 
 LONGEST_PAUSE = 30 * MINUTE
 
@@ -72,7 +72,7 @@ def merge_sessions(sessions: DataFrame) -> DataFrame:
 
 def session_table(spark: SparkSession, output: str) -> MergedTable:
     """The table of conversations at the job's output location."""
-    return MergedTable(spark, output, SESSIONS, merge_sessions, batches_per_snapshot(spark))
+    return MergedTable(spark, output, SESSIONS, merge_sessions)
 
 
 def start_sessions(

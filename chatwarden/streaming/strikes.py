@@ -18,7 +18,7 @@ from chatwarden.sources.schemas import BIGINT, CHAT_MESSAGES, STRING, schema_of
 from chatwarden.sources.scratch import temporary_table
 from chatwarden.streaming.live_rules import LiveRules
 from chatwarden.streaming.playback import Playback, TrialRun
-from chatwarden.streaming.runner import Runner, batches_per_snapshot
+from chatwarden.streaming.runner import Runner
 
 ALERT_AT = 3
 
@@ -47,9 +47,7 @@ def start_strike_alerts(
     Messages must arrive in `message_no` order. A clean one ends a streak; time never does.
     """
     alerts, rules = strike_alerts(spark, output), LiveRules(spark, block_log, word_log)
-    open_streaks = MergedTable(
-        spark, f"{output}/streaks", STREAKS, _last_streaks, batches_per_snapshot(spark)
-    )
+    open_streaks = MergedTable(spark, f"{output}/streaks", STREAKS, _last_streaks)
 
     def advance(batch_no: int, new: DataFrame) -> None:
         senders = new.select("sender_id").distinct()

@@ -1,10 +1,12 @@
 """Simulated crashes."""
 
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pytest
 
+from chatwarden.sources.folders import Folder
 from chatwarden.sources.outputs import AppendTable
 
 
@@ -22,3 +24,18 @@ def crash_after_writing(table_name):
     with patch.object(AppendTable, "append", append_and_crash):
         with pytest.raises(Exception, match="simulated crash"):
             yield
+
+
+@contextmanager
+def crash_at_rename(number):
+    """Expect the job in the block to die just before its rename with this number, from 0."""
+    move_to, renames = Folder.move_to, count()
+
+    def move_or_crash(folder, target):
+        if next(renames) == number:
+            raise RuntimeError("simulated crash")
+        move_to(folder, target)
+
+    with patch.object(Folder, "move_to", move_or_crash):
+        with pytest.raises(RuntimeError, match="simulated crash"):
+            yield

@@ -1,17 +1,30 @@
-"""The moderation jobs from end to end. All users and messages are made up for the tests."""
+"""The moderation jobs from end to end, starting from the acceptance examples.
+
+All further users and messages are made up for the tests.
+"""
 
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from chatwarden.operators.records import decode_messages
 from chatwarden.plans import message_logs, moderation, repair, stored_messages
+from chatwarden.sources import topics
+from chatwarden.sources.inputs import read_log
+from chatwarden.sources.layout import TableFiles
+from chatwarden.sources.outputs import replace_tables
 from chatwarden.sources.schemas import CHAT_MESSAGES
 from chatwarden.streaming.live_rules import LiveRules
-from chatwarden.streaming.moderation import ModerationOutput, start_moderation
+from chatwarden.streaming.moderation import (
+    ModerationOutput,
+    start_forwarding,
+    start_moderation,
+    start_ordered_delivery,
+)
 from chatwarden.streaming.rule_stores import start_rule_stores
-from tests.support.failures import crash_after_writing
+from tests.support.failures import crash_after_writing, crash_at_rename
 from tests.support.tables import (
     add_file,
     assert_same_rows,
@@ -190,6 +203,8 @@ def test_remoderation_converges_on_the_current_rules(spark, site, tmp_path):
     add_file(site.blocks, [record(8, "alice:bob", "false"), record(9, "alice:eve", "true")])
     add_file(site.words, [record(9, "спам", None)])
 
+    with crash_at_rename(2):
+        replace_tables(site.output, delivered=table(spark, site, "delivered", "*"))
     changes = stored_messages.remoderate(spark, *locations).select("message_no", "change_kind")
     assert dict(tuples(changes)) == {1: "insert", 2: "delete", 3: "update"}
     assert stored_messages.remoderate(spark, *locations).collect() == []
@@ -203,3 +218,68 @@ def test_an_inbox_load_applied_twice_counts_once(spark, site, tmp_path):
         stored_messages.upsert_inbox(spark, stored, *site.locations[1:], load=20260302)
     inbox = stored_messages.Inbox(spark, site.output).read()
     assert_same_rows(inbox, [("ann", "eve", 2, 1, at(days=1), "****")])
+
+
+def test_rules_in_subfolders_are_applied(spark, site, tmp_path):
+    add_file(tmp_path / "b" / "2026-03", rules_on("alice:bob", "charlie:dave"))
+    add_file(tmp_path / "w" / "2026-03", rules_on("спам", "реклама"))
+    rules = [str(tmp_path / name) for name in "bw"]
+    delivered = moderation.backfill(spark, site.messages, *rules, site.output)
+    assert_same_rows(delivered.select("message_id", "message_text"), FIRST_DELIVERIES)
+
+
+def test_strict_mode_refuses_a_log_with_two_partitions(spark, site):
+    add_file(site.messages, [record(0, "k", "{}", partition=1)])
+    with pytest.raises(ValueError, match="more than one partition"):
+        moderation.moderate_until_error(spark, *site.locations)
+
+
+def test_only_new_rule_files_are_read_and_only_new_words_rebuild_the_index(spark, site):
+    rules, word_lists = LiveRules(spark, site.blocks, site.words), []
+    messages = decode_messages(frame(spark, FIRST_MESSAGES[:2]))
+
+    def note_words(current, batch):
+        word_lists.append(current.words)
+        return current.judge(batch)
+
+    def next_batch():
+        with patch.object(TableFiles, "read", autospec=True, side_effect=TableFiles.read) as read:
+            with rules.judge(messages, note_words) as judged:
+                assert not any(site.blocks in file for file in judged.inputFiles())
+                outcomes = [row.outcome for row in judged.orderBy("log_offset").collect()]
+        return sum(len(call.args[1]) for call in read.call_args_list), outcomes
+
+    assert next_batch() == (2, ["clean", "blocked"])
+    assert next_batch() == (0, ["clean", "blocked"])
+    add_file(site.blocks, [record(10, "alice:bob", None)])
+    assert next_batch() == (1, ["clean", "masked"])
+    add_file(site.words, [LATER_BAN])
+    assert next_batch() == (1, ["masked", "masked"])
+    assert [words is word_lists[0] for words in word_lists] == [True, True, True, False]
+
+
+def test_ordered_delivery_continues_its_log_after_a_crash(spark, site, tmp_path):
+    destination = add_file(tmp_path / "destination", [record(41, "earlier", "{}")])
+    locations = [*site.locations[:3], destination, site.output, site.progress]
+    with crash_after_writing("delivered"):
+        start_ordered_delivery(spark, *locations).awaitTermination()
+    add_file(site.messages, [raw_message(2**40, "zoe", "al", "b"), raw_message(9, "al", "jo", "a")])
+    start_ordered_delivery(spark, *locations).awaitTermination()
+    keys = ["earlier", "charlie", "charlie", "al", "zoe"]
+    found = read_log(spark, destination).select("log_offset", "record_key")
+    assert_same_rows(found, list(enumerate(keys, 41)))
+
+
+def test_a_topic_gets_each_partition_in_offset_order(spark, site, tmp_path):
+    # The broker address is made up, and nothing is sent to it.
+    topic, sent = "kafka://broker.example:9092/delivered", []
+    for first in range(3):
+        add_file(site.messages, [raw_message(n, "al", "jo", "a") for n in range(90 - first, 9, -3)])
+    with patch.object(topics, "send", lambda rows, _: sent.append(rows.collect())):
+        for _ in range(2):
+            locations = [*site.locations[:3], topic, site.output, site.progress]
+            start_ordered_delivery(spark, *locations).awaitTermination()
+        start_forwarding(spark, site.messages, topic, str(tmp_path / "sent")).awaitTermination()
+    delivered, forwarded = ([int(row.headers[0].value) for row in rows] for rows in sent)
+    assert delivered == list(range(83)) and forwarded == [1, 2, 3, 4, *range(10, 91)]
+    assert [row.value.split('"')[3] for row in sent[0]] == [f"m{n}" for n in (1, 3, *range(10, 91))]

@@ -5,24 +5,38 @@ import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import groupby
 
 import pytest
 
 from chatwarden.expected import expected_results
+from chatwarden.operators.offsets import skip_consumed
+from chatwarden.operators.publishing import Destination
 from chatwarden.plans import batch_reader, order_commits, orders
-from chatwarden.sources.inputs import Dataset
+from chatwarden.sources.inputs import Dataset, read_log
 from chatwarden.sources.schemas import ORDER_COMMITS, ORDER_OUTBOX
-from chatwarden.streaming.orders import READERS, held_orders, start_order_flow
+from chatwarden.streaming.orders import (
+    READERS,
+    audit_table,
+    held_orders,
+    order_batch_reader_stream,
+    start_order_audit,
+    start_order_flow,
+)
+from chatwarden.streaming.outbox_relay import order_outbox_relay, start_outbox_relay
 from tests.support.failures import crash_after_writing
 from tests.support.tables import (
     add_file,
     assert_same_rows,
     at,
+    column_frame,
+    frame,
     order_id,
     query_files,
     raw_order,
     record,
     tuples,
+    write_dataset,
 )
 
 
@@ -58,14 +72,26 @@ def test_a_key_has_one_partition_and_keys_spread_evenly(spark, sample_data):
     assert set(sizes) == {0, 1, 2} and min(sizes.values()) > 0.28 * len(placed)
 
 
-def test_offsets_rise_from_load_to_load_and_the_log_can_be_ingested(spark, tmp_path):
-    for load, numbers in enumerate([[1, 2], [], [3]]):
-        rows = [(order_id(number), "ann", at()) for number in numbers]
-        outbox = add_file(tmp_path / f"outbox-{load}", rows, ORDER_OUTBOX)
-        orders.publish_orders(spark, outbox, str(tmp_path), load)
-    table = orders.ingest_orders(spark, str(tmp_path / "order_log"), str(tmp_path))
-    in_order = sorted(tuples(table.select("log_offset", "order_id")))
-    assert in_order == [(0, order_id(1)), (1, order_id(2)), (2, order_id(3))]
+def test_offsets_go_on_without_gaps_and_a_reader_started_first_sees_them(spark, tmp_path):
+    log, audit = tmp_path / "order_log", str(tmp_path / "audit")
+    log.mkdir()
+    reader = start_order_audit(spark, str(log), audit, str(tmp_path / "progress"), "0 seconds")
+    try:
+        for load, numbers in enumerate([range(20), [], [20], range(21, 40)]):
+            rows = [(order_id(number), str(load), at()) for number in numbers]
+            outbox = add_file(tmp_path / f"outbox-{load}", rows, ORDER_OUTBOX)
+            orders.publish_orders(spark, outbox, str(tmp_path), load)
+        reader.processAllAvailable()
+    finally:
+        reader.stop()
+    table = orders.ingest_orders(spark, str(log), str(tmp_path))
+    in_order = sorted(tuples(table.select("log_partition", "log_offset", "username")))
+    for partition in range(3):
+        offsets, loads = zip(*(row[1:] for row in in_order if row[0] == partition), strict=True)
+        assert offsets == tuple(range(len(offsets))) and list(loads) == sorted(loads)
+    audited = audit_table(spark, audit).read().select("log_partition", "log_offset")
+    assert len(in_order) == 40
+    assert_same_rows(audited, [row[:2] for row in in_order])
 
 
 def test_ingested_and_quarantined_records_add_up_to_the_log(spark, tmp_path):
@@ -139,3 +165,59 @@ def test_stopping_one_reader_of_a_running_flow_affects_no_other(spark, tmp_path)
     for query in start_order_flow(spark, *locations):
         query.awaitTermination()
     assert held() == [[("ann",), ("bob",)]] * 2
+
+
+def test_any_number_of_reader_groups_is_served(spark, tmp_path):
+    commits = [(n, f"group {n}", 0, n % 3, at()) for n in range(10_001)]
+    log = [raw_order(0, 0), raw_order(1, 1), raw_order(0, 2, partition=1)]
+    data_dir = write_dataset(tmp_path, order_log=log, order_commits=commits)
+    lag = order_commits.order_reader_lag(spark, data_dir).groupBy("log_partition", "n_pending")
+    assert_same_rows(lag.count(), [(0, 2, 3334), (0, 1, 3334), (0, 0, 3333), (1, 1, 10_001)])
+    assert order_commits.order_resume(spark, data_dir).count() == 3 * 3334 + 10_001
+
+
+def test_offsets_of_many_partitions_reach_the_scan_and_lose_nothing(spark):
+    partitions = [n for n in range(700) if n != 300]
+    positions = column_frame(spark, log_partition=partitions, next_offset=partitions)
+    log = [record(n + lead, "k", None, partition=n) for n in range(700) for lead in (-9, 0)]
+    kept = tuples(skip_consumed(frame(spark, log), positions).select("log_partition", "log_offset"))
+    assert {(n, n) for n in range(700)} | {(300, 291)} <= set(kept) and len(kept) < 710
+
+
+def test_the_relay_appends_exactly_the_unsent_orders(spark, awkward_data):
+    data = Dataset(spark, awkward_data)
+    sent = query_files(awkward_data, expected_results()["order_ingest"])["order_id"].to_pylist()
+    outbox = [(r[0].lower(), *r[1:]) for r in tuples(data.read("order_outbox")) if is_proper(r[0])]
+    appended = order_outbox_relay(spark, awkward_data).collect()
+    unsent = Counter(row for row in outbox if row[0] not in sent)
+    assert Counter(read_back(row.record_value) for row in appended) == unsent
+    assert 0 < unsent.total() < len(outbox)
+    ends = data.read("order_log").groupBy("log_partition").max("log_offset")
+    for partition, last in ends.collect():
+        offsets = sorted(row.log_offset for row in appended if row.log_partition == partition)
+        assert offsets == list(range(last + 1, last + 1 + len(offsets)))
+
+
+def test_a_restarted_relay_adds_nothing_but_sends_a_repeated_order_again(spark, tmp_path):
+    known, new = ((order_id(number).upper(), "ann", at()) for number in (1, 2))
+    outbox = add_file(tmp_path / "outbox", [known, new, ("cut", "ann", at())], ORDER_OUTBOX)
+    log = add_file(tmp_path / "log", [raw_order(7, 1, partition=4)])
+    locations = [outbox, log, str(tmp_path / "output"), str(tmp_path / "progress")]
+    with crash_after_writing(Destination(spark, log, locations[2]).appended.path):
+        start_outbox_relay(spark, *locations).awaitTermination()
+    add_file(outbox, [new], ORDER_OUTBOX)
+    start_outbox_relay(spark, *locations).awaitTermination()
+    found = read_log(spark, log).select("log_partition", "log_offset", "record_key")
+    assert_same_rows(found, [(4, 7, order_id(1)), (4, 8, order_id(2)), (4, 9, order_id(2))])
+    assert spark.read.parquet(f"{locations[2]}/rejected").count() == 1
+
+
+def test_streamed_batches_are_successive_and_of_the_chosen_size(spark, awkward_data):
+    rows = sorted(order_batch_reader_stream(spark, awkward_data, batch_size=4).collect())
+    statuses = query_files(awkward_data, expected_results()["order_audit_stream"])
+    assert_same_rows(statuses.drop_columns("audit_line"), [tuple(row[:3]) for row in rows])
+    for _, partition in groupby(rows, lambda row: row.log_partition):
+        batches = [list(batch) for _, batch in groupby(partition, lambda row: row.batch_no)]
+        for number, batch in enumerate(batches):
+            assert {row[-3:] for row in batch} == {(number, len(batch), batch[-1].log_offset + 1)}
+        assert max(map(len, batches)) <= 4 and sum(len(batch) < 4 for batch in batches) <= 3

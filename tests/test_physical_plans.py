@@ -13,7 +13,7 @@ from chatwarden.plans.order_commits import ReaderGroups
 from chatwarden.sources.inputs import Dataset, stream_table
 from chatwarden.sources.schemas import CHAT_MESSAGES, ORDER_COMMITS
 from chatwarden.streaming.runner import Runner
-from tests.support.tables import add_file, at, chat, frame, rules_on
+from tests.support.tables import add_file, at, chat, frame, record, rules_on
 
 
 def plan_of(rows):
@@ -73,6 +73,23 @@ def test_moderation_decodes_and_masks_once_and_inside_the_jvm(spark, sample_data
     assert plan.count("aggregate(sort_array(") == 1
 
 
+def test_a_long_entry_and_a_busy_key_cost_no_second_decoding(spark, sample_data):
+    flips = [record(n, "a:b", "true" if n % 2 else None, at(seconds=n)) for n in range(3000)]
+    rules = Rules(frame(spark, flips), frame(spark, rules_on("w" * 257, "w" * 5000)))
+    # Reading these messages at any time before the plan runs would fail.
+    log = Dataset(spark, sample_data).read("message_log").where("raise_error('read') IS NULL")
+    plan = plan_of(rules.moderate_when_stamped(decode_messages(log)))
+    assert plan.count("parseJson(concat(") == 1
+
+
+def test_a_text_crosses_the_blocklist_shuffle_once(spark, sample_data, nothing_broadcast, capsys):
+    data = Dataset(spark, sample_data)
+    Rules.of(data).moderate(decode_messages(data.read("message_log"))).explain("formatted")
+    before_shuffle, shuffled = re.split(r"\) Exchange\n", capsys.readouterr().out)[:2]
+    assert re.search(r"CASE WHEN isnull\(\S*message_text\S*\) THEN record_value", before_shuffle)
+    assert "message_text" in shuffled.splitlines()[0] and "_masked" not in shuffled.splitlines()[0]
+
+
 def test_masking_shuffles_nothing(spark, sample_data):
     assert "Exchange" not in plan_of(stored_messages.mask_text(spark, sample_data))
 

@@ -71,9 +71,9 @@ def test_history_equals_a_replay_however_many_keys_are_busy(spark, busy_above):
     )
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 10])
-def test_a_late_record_neither_overwrites_nor_revives_a_rule(spark, tmp_path, snapshot_every):
-    table = rule_table(spark, str(tmp_path), snapshot_every)
+@pytest.mark.parametrize("fold_every", [1, 2, 10])
+def test_a_late_record_neither_overwrites_nor_revives_a_rule(spark, tmp_path, fold_every):
+    table = rule_table(spark, str(tmp_path), fold_every)
     table.merge(0, frame(spark, [record(1, "gone", "true"), record(8, "kept", "false")]))
     table.merge(1, frame(spark, [record(9, "gone", None)]))
     table.merge(2, frame(spark, [record(2, "gone", "true"), record(3, "kept", "true")]))

@@ -8,10 +8,18 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chatwarden.sources import topics
-from chatwarden.sources.inputs import MissingColumnsError, read_log, stream_log
-from chatwarden.sources.outputs import AppendTable, MergedTable, replace_tables
+from chatwarden.sources.inputs import read_log, stream_log
+from chatwarden.sources.layout import MissingColumnsError
+from chatwarden.sources.outputs import AppendTable, MergedTable, finish_replacing, replace_tables
 from chatwarden.sources.schemas import BIGINT, LOG, STRING, schema_of
-from chatwarden.sources.scratch import scratch_folder, temporary_table
+from chatwarden.sources.scratch import (
+    frees_working_tables,
+    materialize,
+    scratch_folder,
+    temporary_table,
+)
+from chatwarden.streaming.runner import Runner
+from tests.support.failures import crash_at_rename
 from tests.support.tables import add_file, assert_same_rows, at, column_frame, frame, record
 
 COUNTS = schema_of(key=STRING, n=BIGINT)
@@ -32,6 +40,38 @@ def test_a_missing_column_fails_instead_of_reading_as_null(spark, tmp_path, read
         read(spark, path)
 
 
+@pytest.mark.parametrize("absent", LOG.names)
+def test_every_file_is_checked_for_every_column(spark, tmp_path, absent):
+    add_file(tmp_path / "a", [record(1, "k", "true")])
+    frame(spark, [record(2, "k", "true")]).drop(absent).write.parquet(str(tmp_path / "b"))
+    with pytest.raises(MissingColumnsError, match=absent):
+        read_log(spark, str(tmp_path))
+
+
+def test_a_later_file_without_a_column_fails_the_stream(spark, tmp_path):
+    log, seen = add_file(tmp_path / "log", [record(1, "k", None)]), []
+    stream = stream_log(spark, log)
+    runner = Runner(spark, str(tmp_path / "output"), str(tmp_path / "progress"))
+
+    def work_off():
+        runner.on_each_batch(stream, lambda _, rows: seen.append(rows.count())).awaitTermination()
+
+    work_off()
+    frame(spark, [record(2, "k", "true")]).drop("record_value").write.parquet(f"{log}/later")
+    with pytest.raises(PySparkException, match="lacks the column record_value"):
+        work_off()
+    assert seen == [1] and stream.schema == LOG
+
+
+def test_files_are_found_at_any_depth_and_in_partition_folders(spark, tmp_path):
+    rows = [record(1, "k", "true"), record(2, "k", None), record(3, None, "x", partition=1)]
+    for folder, row in zip(["nested", "nested/2026 03", "nested/load=1/deep"], rows, strict=True):
+        add_file(tmp_path / folder, [row])
+    frame(spark, rows).write.parquet(str(tmp_path / "split"), partitionBy="log_partition")
+    for location in ("nested", "split"):
+        assert_same_rows(read_log(spark, str(tmp_path / location)), rows)
+
+
 def test_a_log_without_files_is_empty(spark, tmp_path):
     assert read_log(spark, str(tmp_path)).collect() == []
 
@@ -46,6 +86,17 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(previous)), [("a", 1)])
 
 
+@pytest.mark.parametrize("rename", range(5))
+def test_a_crash_at_any_rename_leaves_all_tables_old_or_all_new(spark, tmp_path, rename):
+    old, new = (frame(spark, [("a", n)], COUNTS) for n in (1, 2))
+    replace_tables(str(tmp_path), left=old, right=old)
+    with crash_at_rename(rename):
+        replace_tables(str(tmp_path), left=new, right=new)
+    finish_replacing(spark, str(tmp_path))
+    for name in ("left", "right"):
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), new if rename else old)
+
+
 def test_a_load_is_appended_once_and_only_when_complete(spark, tmp_path):
     table, rows = AppendTable(spark, str(tmp_path), COUNTS), frame(spark, [("a", 1)], COUNTS)
     with pytest.raises(PySparkException):
@@ -55,9 +106,9 @@ def test_a_load_is_appended_once_and_only_when_complete(spark, tmp_path):
     assert_same_rows(spark.read.parquet(table.path), [("a", 1, 0), ("a", 1, 1)])
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 3])
-def test_a_merged_table_counts_each_load_once_and_keeps_its_past(spark, tmp_path, snapshot_every):
-    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, snapshot_every)
+@pytest.mark.parametrize("fold_every", [1, 3])
+def test_a_merged_table_counts_each_load_once_and_keeps_its_past(spark, tmp_path, fold_every):
+    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, fold_every)
     for load in (0, 1, 1, 3, 4, 0):
         table.merge(load, frame(spark, [("a", 1), ("a", 1)], COUNTS))
     assert_same_rows(table.read(), [("a", 8)])
@@ -66,6 +117,37 @@ def test_a_merged_table_counts_each_load_once_and_keeps_its_past(spark, tmp_path
         table.merge(2, frame(spark, [], COUNTS))
 
 
+def test_small_loads_do_not_rewrite_a_large_table(spark, tmp_path):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, fold_every=2)
+    large = spark.range(20_000).selectExpr("sha1(string(id)) AS key", "1L AS n")
+    table.merge(0, large)
+    before = stored_bytes()
+    for load in range(1, 6):
+        table.merge(load, frame(spark, [("a", 1)], COUNTS))
+    assert stored_bytes() < 1.02 * before and len(table.live_folders()) == 3
+    assert_same_rows(table.read().where("key = 'a'"), [("a", 5)])
+    for load in (6, 7):
+        table.merge(load, large.union(large.selectExpr("upper(key)", "n")))
+    assert len(table.live_folders()) == 1
+    assert_same_rows(table.read().agg(F.sum("n")), [(100_005,)])
+
+
+def test_a_query_frees_all_its_tables_but_the_result(spark):
+    files = []
+
+    @frees_working_tables
+    def query(session):
+        numbers = materialize(session.range(3), "numbers")
+        files.extend(Path(file.removeprefix("file://")) for file in numbers.inputFiles())
+        return numbers.agg(F.sum("id").alias("total"))
+
+    assert_same_rows(query(spark), [(3,)])
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_temporary_table_lives_in_the_checkpoint_folder_until_its_block_ends(spark):
     with temporary_table(spark.range(3), "numbers") as numbers:
         stored = Path(numbers.inputFiles()[0].removeprefix("file://"))
@@ -82,15 +164,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_topic_addresses_become_connector_options():
     # The broker addresses are made up.
     topic = "kafka://one.example:9092,two.example:9092/messages?maxOffsetsPerTrigger=10"
-    assert topics.read_options(topic) == {
+    assert topics.stream_options(topic, cores=64) == {
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
         "subscribe": "messages",
         "startingOffsets": "earliest",
+        "minPartitions": "64",
         "maxOffsetsPerTrigger": "10",
     }
+    assert "maxOffsetsPerTrigger" in topics.stream_options("kafka://one.example:9092/a", cores=1)
     assert {"topic": "messages", "kafka.acks": "all"}.items() <= topics.write_options(topic).items()
     with pytest.raises(ValueError, match="host:port/topic"):
-        topics.read_options("kafka://one.example:9092")
+        topics.read_options("kafka://one.example:9092", cores=1)
 
 
 def test_connector_rows_map_to_log_records_and_back(spark):
@@ -100,4 +184,4 @@ def test_connector_rows_map_to_log_records_and_back(spark):
     log = topics.to_log(rows)
     assert log.schema == LOG
     assert_same_rows(log, [record(5, "ключ", "true", partition=2)])
-    assert_same_rows(topics.from_log(log), [("ключ", "true")])
+    assert_same_rows(topics.from_log(log).drop("headers"), [("ключ", "true", 2)])
