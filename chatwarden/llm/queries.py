@@ -15,7 +15,7 @@ from chatwarden.llm.tokenization import Vocabulary
 from chatwarden.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from chatwarden.llm.vector_search import build_index, quantise, top_matches
 from chatwarden.sources.inputs import spread
-from chatwarden.sources.scratch import scratch_folder
+from chatwarden.sources.scratch import frees_working_tables, scratch_folder
 
 TOXIC_FROM = 0.7
 SEQUENCE_LENGTH = 1024
@@ -54,6 +54,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_matches(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+@frees_working_tables
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
     documents = read_corpus_table(spark, data_dir, "documents")

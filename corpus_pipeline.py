@@ -19,7 +19,7 @@ from chatwarden.llm.near_duplicates import drop_near_duplicates, near_duplicate_
 from chatwarden.llm.packing import pack_documents
 from chatwarden.llm.toxicity import score_toxicity
 from chatwarden.sources.inputs import spread
-from chatwarden.sources.scratch import materialize, workspace
+from chatwarden.sources.scratch import frees_working_tables, materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -73,11 +73,11 @@ STAGES = [
 ]
 
 
+@frees_working_tables
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each one's result is stored and read by the next."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    *filters, (name, last) = STAGES
-    with workspace(spark, "pipeline") as store:
-        for _, stage in filters:
-            docs = spread(store(stage(spark, docs, sf_dir)))
-        return materialize(last(spark, docs, sf_dir), name)
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
+        docs = spread(materialize(stage(spark, docs, sf_dir), name))
+    return last(spark, docs, sf_dir)
