@@ -15,7 +15,7 @@ from chatwarden.llm.tree_model import Forest
 # the sibling before or after it or within one, and anywhere else.
 _RELATIONS = 8
 # The number of values of each feature, in the order of `Pages.features`.
-_SIZES = (len(Kind) * 3, len(Cue) * 3, *[_RELATIONS] * 3, 5 * 3, 5 * 2, 4, 4, 4, 4, 2)
+_SIZES = (len(Kind) * 3, len(Cue) * 3, *[_RELATIONS] * 3, 5 * 3, 5 * 2, 4, 4, 4, 4, 2, 2, 3)
 N_FEATURES = sum(_SIZES)
 FEATURES_PER_NODE = len(_SIZES)
 _CONTAINERS = (Kind.ROOT, Kind.ARTICLE, Kind.MAIN, Kind.DIVISION, Kind.FORM, Kind.CELL)
@@ -36,6 +36,8 @@ class Pages:
         self._classes = np.array([node.classes for node in nodes], object)
         self.forest = Forest(np.where(parents < 0, -1, parents + self.roots[self.page]), depths)
         self.is_text = self._kinds == Kind.TEXT
+        self._is_furniture = np.isin(self._kinds, (Kind.FURNITURE, Kind.FORM))
+        self._is_furniture |= self._cues == Cue.FURNITURE
         self._ends = np.arange(len(nodes)) + self.forest.sum_below(np.ones(len(nodes)))
 
     def features(self) -> np.ndarray:
@@ -52,6 +54,12 @@ class Pages:
         link_density = np.digitize(links / np.maximum(chars, 1), [0.01, 0.3, 0.6, 0.9])
         is_header = (kinds == Kind.HEADER) | (cues == Cue.HEADER)
         has_copyright = below(np.array(["©" in text for text in self.texts])) > 0
+        # A heading just before an article that opens without one is likely to be its title.
+        in_heading = self.forest.sum_above(np.isin(kinds, (Kind.HEADLINE, Kind.HEADING))) > 0
+        texts_before = np.cumsum(self.is_text) - self.is_text
+        opening = texts_before[np.where(landmark < 0, core, landmark)][self.page]
+        is_untitled = ~np.append(in_heading[self.is_text], True)[opening]
+        is_lead_in = (blocks == 1) & (texts_before + 1 == opening) & (below(in_heading) > 0)
         columns = [
             kinds * 3 + side,
             cues * 3 + side,
@@ -65,6 +73,8 @@ class Pages:
             (below(self._controls) > 0) * 2 + (side == 0),
             has_copyright * 2 + (side == 2),
             (self._classes != "") & (self._classes == self._classes[core][self.page]) & (side == 2),
+            self.forest.sum_above(self._is_furniture & (side != 0)) > 0,
+            is_lead_in * (1 + is_untitled),
         ]
         return np.column_stack(columns) + offsets_of(_SIZES)[:-1]
 
@@ -75,9 +85,8 @@ class Pages:
         is marked as content, and the headline.
         """
         kinds, cues, forest = self._kinds, self._cues, self.forest
-        is_furniture = np.isin(kinds, (Kind.FURNITURE, Kind.FORM)) | (cues == Cue.FURNITURE)
         is_marked = np.isin(kinds, (Kind.ARTICLE, Kind.MAIN)) | (cues == Cue.CONTENT)
-        trust = 1e-4 ** np.minimum(forest.sum_above(is_furniture), 8)
+        trust = 1e-4 ** np.minimum(forest.sum_above(self._is_furniture), 8)
         trust *= 3.0 ** np.minimum(forest.sum_above(is_marked), 3)
         is_container = np.isin(kinds, _CONTAINERS)
         # An unmarked wrapper around a single block is no more than a paragraph.

@@ -39,7 +39,7 @@ def all_links(prints):
     return [(a, b) for (a, x), (b, y) in pairs if ((x ^ y) % 2**64).bit_count() <= 3]
 
 
-@given(st.text("aAbÉ \t\n\x0b\x0c\r\x1c\x85 "))
+@given(st.text("aAbÉ \t\n\x0b\x0c\r\x1c\x85\xa0"))
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 
