@@ -3,10 +3,11 @@
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.operators.frames import lookup
+from chatwarden.operators.scans import scan
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, key: str, per_class: int) -> DataFrame:
@@ -18,11 +19,11 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, key: str, per_class: int
     """
     known = labels.select(key, "label").dropna().distinct()
     sized = lookup(known, known.groupBy("label").count(), ["label"], "inner")
-    lot = F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52
-    # Only the few rows that can be among the first reach the window, however large a class is.
-    likely = sized.where(lot * F.col("count") < 2 * per_class + 50)
+    # Lots are scaled to about one row for each number, so slices of them are evenly filled.
+    lot = F.floor(F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52 * F.col("count"))
+    likely = sized.withColumns({"lot": lot, "rank": F.lit(1)}).where(lot < 2 * per_class + 50)
     chosen = (
-        likely.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(lot)))
+        scan(likely, ["label"], "lot", {"rank": F.sum}, (6,), tiebreak=[key], inclusive=True)
         .where(F.col("rank") <= per_class)
         .select(key, "label", F.greatest(F.col("count") / per_class, F.lit(1.0)).alias("weight"))
     )
