@@ -18,8 +18,9 @@ from chatwarden.llm.arrays import scramble
 from chatwarden.llm.quality_views import VIEWS, extract_views, view_matrix
 from chatwarden.llm.tasks import Batches, Columns, derive_columns, map_partitions
 from chatwarden.llm.training import labelled_sample, minimise, sigmoid
-from chatwarden.operators.frames import top_per_group
-from chatwarden.sources.scratch import materialize, temporary_table
+from chatwarden.operators.frames import lookup
+from chatwarden.operators.scans import total_before
+from chatwarden.sources.scratch import materialize, temporary_table, workspace
 
 logger = logging.getLogger(__name__)
 
@@ -171,14 +172,18 @@ def _surest_rows(
                     sure = np.flatnonzero(is_new & (sigmoid(margins) >= min_confidence))
                     best = sure[np.lexsort([doc_ids[sure], -margins[sure]])[: quotas[label]]]
                     names = [pa.repeat(name, len(best)) for name in (view, label)]
-                    yield [*batch.take(best).columns, *names, margins[best]]
+                    yield [*batch.take(best).columns, *names, -margins[best]]
 
-    schema = f"{views.schema.toDDL()}, teacher string, label int, margin double"
+    schema = f"{views.schema.toDDL()}, teacher string, label int, doubt double"
     proposed = map_partitions(views.where(F.isnotnull("doc_id")), propose, schema)
-    order = [F.desc("margin"), "doc_id"]
-    ranked = top_per_group(proposed, ["teacher", "label"], order, max(quotas), "rank")
-    surest = ranked.where(F.col("rank") <= F.lit(quotas)[F.col("label")]).toArrow()
-    return surest.sort_by([("doc_id", "ascending"), ("teacher", "ascending")])
+    # Proposals grow with the corpus, so a range sort ranks them and not one task for each group.
+    group = ["teacher", "label"]
+    with workspace(views.sparkSession, "proposals") as store:
+        order = [*group, "doubt", "doc_id"]
+        placed = total_before(store(proposed), order, F.lit(1), "place", store)
+        firsts = placed.groupBy(*group).agg(F.min("place").alias("first"))
+        is_surest = F.col("place") - F.col("first") < F.lit(quotas)[F.col("label")]
+        return lookup(placed, firsts, group, "inner").where(is_surest).toArrow().sort_by("place")
 
 
 def _calibrated(classifiers: dict[str, Logistic], kept_back: pa.Table) -> QualityModel:
