@@ -158,13 +158,15 @@ def _matches(
     slack = F.expr("item_words DIV 8 + 2").cast("int")
     first = F.greatest(item_start - slack, F.lit(0))
     span = F.slice("words", first + 1, item_start - first + F.col("item_words") + slack)
+    spare = _spare_words(search).alias("spare_words")
     candidates = (
         window_fingerprints(texts, sizes, _STRIDE)
         .withColumn("key", _block_keys())
         .join(F.broadcast(index), "key")
         .where(distance <= search.radius)
         .select("doc_id", "item_no", first.alias("span_start"), span.alias("span"))
-        .join(F.broadcast(items.select("item_no", "item_id", "weights")), "item_no")
+        .join(F.broadcast(items.select("item_no", "item_id", "words", "weights", spare)), "item_no")
+        .where(F.size(F.array_except("words", "span")) <= F.col("spare_words"))
     )
     candidates = evaluate_once(candidates, "span", _shingles("span", search.shingle_words))
     present = F.filter("weights", lambda entry: F.array_contains("span", entry["shingle"]))
@@ -178,5 +180,15 @@ def _matches(
     )
 
 
+def _spare_words(search: LeakSearch) -> Column:
+    """How many distinct words of an item a span can lack and still be similar enough.
+
+    Beyond the words before the end of the first shingle, each one that is lacking costs at least
+    the shingle that ends with its first use. This dismisses most chance matches cheaply.
+    """
+    spare_weight = (1 - search.min_similarity) * _total_weight(F.col("weights"))
+    return F.ceil(spare_weight / F.array_min("weights.weight")) + search.shingle_words - 1
+
+
 def _total_weight(entries: Column) -> Column:
     return F.aggregate(entries["weight"], F.lit(0.0), lambda total, weight: total + weight)
