@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate, compress
 
 Kind = IntEnum(
     "Kind",
@@ -91,7 +92,22 @@ def parse_page(html: str) -> list[Node]:
     # Browsers read a marked section as a comment, while older versions of the parser refuse it.
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
-    return builder.nodes
+    return _without_empty(builder.nodes)
+
+
+def _without_empty(nodes: list[Node]) -> list[Node]:
+    """Drop the elements with no text below them; their form controls pass to their parents."""
+    is_kept = [node.kind in (Kind.ROOT, Kind.TEXT) for node in nodes]
+    for place in range(len(nodes) - 1, 0, -1):
+        node = nodes[place]
+        if is_kept[place]:
+            is_kept[node.parent] = True
+        else:
+            nodes[node.parent].controls += node.controls
+    kept_before = [0, *accumulate(is_kept)]
+    for node in nodes[1:]:
+        node.parent = kept_before[node.parent]
+    return list(compress(nodes, is_kept))
 
 
 @lru_cache(maxsize=4096)
