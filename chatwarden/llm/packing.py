@@ -23,7 +23,7 @@ from chatwarden.sources.scratch import materialize
 
 _HASH_BITS = 10
 _KEY_BITS = 60
-_CHUNK_BYTES = 2 * 1024**2
+_CHUNK_BYTES = 1024**2
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint"

@@ -9,6 +9,7 @@ tasks' parameters are averaged after every epoch.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from chatwarden.sources.scratch import temporary_table
 
 _ENDINGS, _ENDING_LENGTH = 512, 2
 _FIRST_ENDING = N_TOKENS - _ENDINGS
-# The text whose words are counted, or whose examples are shuffled, in one go.
-_POOL_BYTES = 16 * 1024**2
+# The chunks of text whose words are counted, or whose examples are shuffled, in one go.
+_CHUNKS_PER_POOL = 64
 
 
 @dataclass(frozen=True)
@@ -107,11 +108,15 @@ def _word_keys(words: Words) -> np.ndarray:
     return (words.hashes() * np.uint64(_ENDINGS) + endings).view(np.int64)
 
 
+def _pooled(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    while pool := list(islice(arrays, _CHUNKS_PER_POOL)):
+        yield np.concatenate(pool)
+
+
 def _count_words(texts: DataFrame) -> Lexicon:
     def count(batches: Batches) -> Iterator[Columns]:
-        for pool in chunks(batches, chunk_bytes=_POOL_BYTES):
-            keys = [_word_keys(Words(chunk["text"])) for chunk in chunks([pool])]
-            yield np.unique(np.concatenate(keys), return_counts=True)
+        for keys in _pooled(_word_keys(Words(chunk["text"])) for chunk in chunks(batches)):
+            yield np.unique(keys, return_counts=True)
 
     counted = map_partitions(texts, count, "key bigint, count bigint")
     totals = counted.groupBy("key").agg(F.sum("count").alias("count"))
@@ -142,8 +147,7 @@ def _train_partition(
         masked = np.flatnonzero(random.random(len(tokens)) < mask_rate)
         return np.column_stack([contexts_of(tokens, words.per_text, masked), tokens[masked]])
 
-    for pool in chunks(batches, chunk_bytes=_POOL_BYTES):
-        pooled = np.concatenate([examples(chunk) for chunk in chunks([pool])])
+    for pooled in _pooled(map(examples, chunks(batches))):
         shuffled = pooled.take(random.permutation(len(pooled)), axis=0)
         trainer.learn(shuffled[:, :-1], shuffled[:, -1])
     if trainer.n_examples:

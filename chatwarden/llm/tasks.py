@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 256 * 1024
 # What a row counts for beside its text, so that a chunk of empty texts is bounded as well.
 _ROW_BYTES = 512
+# A batch on its way to Python is held several times over, all of it outside the JVM's heap.
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 
 # The columns of some output rows, each an Arrow array, a numpy array or a list.
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -32,6 +34,8 @@ def map_partitions(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in compute(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers outlive their tasks, and would otherwise each hold on to their peak memory.
+        pa.default_memory_pool().release_unused()
 
     _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(run, declared)
@@ -67,8 +71,14 @@ def chunks(
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from a checkout, and keep each to its one core."""
+    """Let Python workers import this package from a checkout, on one core and in little memory.
+
+    Whatever the session has set itself stays as it is.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     environment.setdefault("TOKENIZERS_PARALLELISM", "false")
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     paths = dict.fromkeys([*known, str(Path(__file__).resolve().parents[2])])

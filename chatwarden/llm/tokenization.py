@@ -21,7 +21,7 @@ from chatwarden.llm.arrays import byte_strings, offsets_of
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Together these keep the fragments that a worker remembers below about 100 MB.
-_REMEMBERED_FRAGMENTS = 600_000
+_REMEMBERED_FRAGMENTS = 500_000
 _LONGEST_REMEMBERED = 48
 
 # A tokenizer that encodes this text differently in fragments is given whole texts.
