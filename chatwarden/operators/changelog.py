@@ -144,8 +144,10 @@ class RuleHistory:
         if not self._slices:
             return _match_spans(rows, self.periods(), [self._key], at)
         page_size, on_page = max(self._busy_above, _SMALLEST_PAGE), [self._key, "_page"]
+        # Only levels that hold pages are joined. Spark drops a join with an empty side after
+        # shuffling the other, and then no longer splits its hot keys.
         widths = [page_size]
-        while widths[-1] < self._most_records:
+        while widths[-1] < self._most_periods:
             widths.append(widths[-1] * page_size)
         rows = rows.withColumn("_page", F.lit(0).cast("bigint"))
         for outer, inner in pairwise(reversed(widths)):
@@ -161,6 +163,10 @@ class RuleHistory:
         periods = self._numbered_periods.withColumn("_page", _page(page_size)).drop("_number")
         return _match_spans(rows, periods, on_page, at).drop("_page")
 
+    @cached_property
+    def _most_periods(self) -> int:
+        return self._numbered_periods.agg(F.zeroifnull(F.max("_number") + 1)).first()[0]
+
     @cached_property
     def _numbered_periods(self) -> DataFrame:
         ones = self.periods().withColumns({"at": F.unix_micros("starts_at"), "_number": F.lit(1)})

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from chatwarden.operators.blocking import flag_blocked
+from chatwarden.operators.blocking import block_history, flag_blocked, flag_blocked_when_stamped
 from chatwarden.operators.records import decode_messages
 from chatwarden.operators.verdicts import Rules, delivered_log
 from chatwarden.plans import blocks, conduct, stored_messages
@@ -65,6 +65,20 @@ def test_a_hot_pair_is_split_in_a_stream(spark, nothing_broadcast, hot_pair_mess
     assert "skew=true" in plans[0]
 
 
+@pytest.mark.parametrize(("records_per_flip", "n_joins"), [(100, 1), (1, 2)])
+def test_a_hot_pair_with_a_long_history_is_split_in_every_join(
+    spark, nothing_broadcast, hot_pair_messages, records_per_flip, n_joins
+):
+    values = ["true" if n // records_per_flip % 2 else None for n in range(2100)]
+    log = [record(n, "desk:bot", value, at(seconds=n)) for n, value in enumerate(values)]
+    messages = spark.read.parquet(hot_pair_messages)
+    flagged = flag_blocked_when_stamped(messages, block_history(frame(spark, log)))
+    totals = flagged.groupBy("is_blocked").agg(F.max("message_no"))
+    assert plan_of(totals).count("SortMergeJoin") == n_joins
+    totals.collect()
+    assert plan_of(totals).count("skew=true") == n_joins
+
+
 def test_moderation_decodes_and_masks_once_and_inside_the_jvm(spark, sample_data):
     data = Dataset(spark, sample_data)
     plan = plan_of(delivered_log(Rules.of(data).judge(decode_messages(data.read("message_log")))))
