@@ -30,7 +30,8 @@ _PREFIX_LENGTHS = (3, 4, 5, 6)
 _LEAST_EVIDENCE, _LEAST_LIFT = 7.9, 4.0
 # The prior variance of a weight, for each unit of the feature's test statistic.
 _VARIANCE_PER_EVIDENCE = 0.1
-_SPARSITY = 10.0
+# The statistic at p = 0.0001. The prior mean of a weight is negative below it, and nears 1 above.
+_CLEAR_EVIDENCE = 15.1
 
 
 @dataclass(frozen=True)
@@ -228,9 +229,13 @@ def _fit(
     evidence: np.ndarray,
     penalty: _Entries,
 ) -> np.ndarray:
-    """The weights and then the bias. The less evidence a feature has, the more it is shrunk."""
-    spread = np.append(np.sqrt(_VARIANCE_PER_EVIDENCE * evidence), 10.0)
-    price = np.append(_SPARSITY / evidence, 0.0)
+    """The weights and then the bias, under a Gaussian prior that follows each feature's evidence.
+
+    Insults come in company, so a few of them explain all labels. A prior around zero would leave
+    the others without weight, and they would pass in a text that has none of those few.
+    """
+    variance = np.append(_VARIANCE_PER_EVIDENCE * evidence, 100.0)
+    mean = np.append(1 - _CLEAR_EVIDENCE / evidence, 0.0)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
@@ -240,8 +245,8 @@ def _fit(
         loss = row_weights @ (np.logaddexp(0, logits) - is_toxic * logits) + weights @ unfairness
         gradient = cells.transposed().times(errors, len(weights)) + 2 * unfairness
         return (
-            loss + price @ point + 0.5 * np.sum((point / spread) ** 2),
-            np.append(gradient, errors.sum()) + price + point / spread**2,
+            loss + (point / 2 - mean) @ (point / variance),
+            np.append(gradient, errors.sum()) + (point - mean) / variance,
         )
 
-    return minimise(objective, len(spread), non_negative=price > 0)
+    return minimise(objective, len(mean), non_negative=np.arange(len(mean)) < len(evidence))

@@ -51,6 +51,18 @@ def test_the_penalty_removes_false_alarms_on_neutral_mentions(spark, model):
     assert named < 0.1 and insulting > 0.9
 
 
+def test_insults_that_were_seen_only_beside_another_count_without_it(spark):
+    def text(n):
+        abuse = f" blorg {'zunkhead' if n % 8 else 'frabble'}" if n % 4 == 0 else ""
+        return corpora.prose(n, 60) + abuse
+
+    rows, known = [(n, text(n)) for n in range(120)], [(n, int(n % 4 == 0)) for n in range(120)]
+    model = train_toxicity(corpora.texts(spark, rows), corpora.labels(spark, known))
+    filler = corpora.prose(999, 60)
+    clean, abusive = scores(spark, model, [filler, f"{filler} zunkhead frabble"])
+    assert clean < 0.1 and abusive > 0.7
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     long = corpora.prose(1, 100_000)
     clean, abusive = scores(spark, model, [long, f"{long} {' '.join(INSULTS)}"])
