@@ -8,7 +8,7 @@
    of their blocks (multi-index hashing, Norouzi et al., 2012), so no such pair is lost.
 3. A matching window tells where the item would lie, and that span is compared with it exactly.
 
-Documents are never shuffled. The benchmark is broadcast in shards of bounded size.
+Documents are never shuffled. The benchmark is broadcast in shards of bounded size, one at a time.
 """
 
 from collections.abc import Sequence
@@ -64,15 +64,20 @@ def find_leaks(
     with workspace(documents.sparkSession, "leaks") as store:
         items = store(_prepare_items(benchmark, search, store))
         shards = items.groupBy("shard").agg(F.collect_set("window_size")).collect()
-        found = [
-            _matches(texts, items.where(F.col("shard") == shard), sizes, search, store)
-            for shard, sizes in shards or [(0, WINDOW_SIZES[:1])]
-        ]
-        best = F.max(F.struct("similarity", (-F.col("word_start")).alias("earliness")))
-        leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best.alias("best"))
-        word_start = (-F.col("best.earliness")).alias("word_start")
-        leaks = leaks.select("doc_id", "item_id", "best.similarity", word_start)
-        return materialize(leaks, "leaks")
+        found = []
+        # Each shard is a query of its own; in a single one, all would be broadcast together.
+        for shard, sizes in shards or [(0, WINDOW_SIZES[:1])]:
+            matches = _matches(texts, items.where(F.col("shard") == shard), sizes, search, store)
+            found.append(store(_best_matches(matches)))
+        return materialize(_best_matches(reduce(DataFrame.union, found)), "leaks")
+
+
+def _best_matches(matches: DataFrame) -> DataFrame:
+    """The most similar match of each document and item, the earliest if several tie."""
+    best = F.max(F.struct("similarity", (-F.col("word_start")).alias("earliness")))
+    chosen = matches.groupBy("doc_id", "item_id").agg(best.alias("best"))
+    word_start = (-F.col("best.earliness")).alias("word_start")
+    return chosen.select("doc_id", "item_id", "best.similarity", word_start)
 
 
 def _hashed_words() -> Column:

@@ -3,6 +3,7 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chatwarden.llm.decontamination import LeakSearch, find_leaks
 from chatwarden.llm.window_hashes import WINDOW_SIZES, window_fingerprints
@@ -93,6 +94,27 @@ def test_edited_copies_are_found_exactly_when_a_window_is_within_the_radius(spar
     assert len(expected) >= 0.9 * len(similar) > 30
 
 
+def test_no_query_broadcasts_more_than_one_shard(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(writer._df._jdf.queryExecution().analyzed().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    # Two wordings of one item, which fall into different shards.
+    wordings = [" ".join(distinct_words(prefix, 5)) for prefix in "ab"]
+    leaks = find_leaks(
+        corpora.texts(spark, [(1, "so " + " and ".join(wordings))]),
+        corpora.table(spark, [(7, wording) for wording in wordings], ITEMS),
+        LeakSearch(shard_rows=1),
+    )
+    assert list(map(tuple, leaks.collect())) == [(1, 7, 1.0, 1)]
+    index_and_items = 2
+    broadcasts = [plan.count("strategy=broadcast") for plan in plans]
+    assert [count for count in broadcasts if count] == [index_and_items] * len(wordings)
+
+
 def test_an_empty_side_gives_no_leaks(spark):
     some = [(1, corpora.prose(0, 9))]
     assert find_leaks(corpora.texts(spark, []), corpora.table(spark, some, ITEMS)).isEmpty()
