@@ -19,8 +19,9 @@ from chatwarden.llm.tasks import Batches, Columns, map_partitions
 from chatwarden.operators.frames import evaluate_once, top_per_group
 from chatwarden.sources.scratch import materialize, workspace
 
-# The product of two vectors that are shorter than this fits into 64 bits.
-_LONGEST_VECTOR = 2.0**31
+# Below this length, the difference of two levels fits into 64 bits and a score into 38 digits.
+_LONGEST_VECTOR = 2.0**62
+_SCORE = pa.decimal128(38, 0)
 # The bitmap words that one numpy call handles for each term, over all its queries.
 _WORDS_AT_ONCE = 2048
 
@@ -29,7 +30,7 @@ def quantise(vectors: DataFrame, scale: float = 256.0) -> DataFrame:
     """`(vec_id, levels)` for `(vec_id, embedding)`: each component x becomes floor(scale * x).
 
     Rows are left out if their id or vector is null, if a component is null or not finite, or if
-    the scaled vector is 2 ** 31 long or more, since its scores might not fit a BIGINT.
+    the scaled vector is 2 ** 62 long or more, which 64-bit levels cannot serve.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     rows = evaluate_once(vectors.select("vec_id", scaled.alias("scaled")), "scaled")
@@ -64,7 +65,8 @@ def top_matches(index: DataFrame, queries: DataFrame, k: int, block_rows: int =
     Ties go to the smaller `vec_id`, and a row with the query's own id is no candidate. A query with
     fewer candidates gets all of them, so an empty side gives no rows. The shorter of two vectors
     counts as padded with zeros. A repeated index row is a candidate each time; queries that share
-    an id are one query, with the smallest of their vectors. Other columns are ignored.
+    an id are one query, with the smallest of their vectors. Other columns are ignored. A score
+    beyond the range of BIGINT is ranked by its exact value and returned as null.
     """
 
     def query_blocks(batches: Batches) -> Iterator[Columns]:
@@ -75,10 +77,11 @@ def top_matches(index: DataFrame, queries: DataFrame, k: int, block_rows: int =
     asked = map_partitions(distinct, query_blocks, "query_ids array<bigint>, weights binary")
     with workspace(index.sparkSession, "search") as store:
         pairs = _block_pairs(store(index.select("vec_ids", "lowest", "slices")), store(asked))
-        schema = "query_id bigint, vec_id bigint, score bigint"
+        schema = "query_id bigint, vec_id bigint, score decimal(38, 0)"
         found = map_partitions(pairs, partial(_search, k=k), schema)
         ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-        return materialize(ranked.select("query_id", "rank", "vec_id", "score"), "matches")
+        score = F.col("score").try_cast("bigint").alias("score")
+        return materialize(ranked.select("query_id", "rank", "vec_id", score), "matches")
 
 
 def _block_pairs(index: DataFrame, queries: DataFrame) -> DataFrame:
@@ -128,10 +131,17 @@ def _search(batches: Batches, k: int) -> Iterator[Columns]:
                 eligible = bit_slices.to_bitmaps(query_ids[some, None] != vec_ids)
                 sums = bit_slices.weighted_sums(slices, weights[some])
                 query, best = np.nonzero(bit_slices.highest(sums, eligible, k))
-                scores = (weights[some][query] * (_levels_of(slices, best) + lowest)).sum(axis=1)
+                scores = _inner_products(weights[some][query], _levels_of(slices, best) + lowest)
                 yield query_ids[some][query], vec_ids[best], scores
 
 
+def _inner_products(left: np.ndarray, right: np.ndarray) -> pa.Array:
+    """The exact product of each pair of rows, in Python's integers if 64 bits might overflow."""
+    if np.abs(left.astype(float) * right).sum(axis=1).max(initial=0) < 2.0**62:
+        return pa.array((left * right).sum(axis=1)).cast(_SCORE)
+    return pa.array((left.astype(object) * right).sum(axis=1).tolist(), _SCORE)
+
+
 def _levels_of(slices: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Read `[row, attribute]` for some rows back from the slices."""
     bits = (slices[:, :, rows // 64] >> (rows % 64).astype(np.uint64) & 1).astype(np.int64)

@@ -47,6 +47,15 @@ def test_search_equals_brute_force_on_odd_vectors(spark):
     assert_same_rows(found, expected)
 
 
+def test_huge_vectors_take_part_and_are_ranked_exactly(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0**40, 1.0]), (3, [2.0**40, 2.0]), (4, [2.0**40, 3.0])]
+    vectors = quantise(corpora.table(spark, [*rows, (5, [-(2.0**61), 0.0])], SCHEMA), scale=1.0)
+    found = top_matches(build_index(vectors, block_rows=2), vectors.where("vec_id <= 2"), k=4)
+    of_small = [(1, 1, 2, 2**40), (1, 2, 3, 2**40), (1, 3, 4, 2**40), (1, 4, 5, -(2**61))]
+    of_huge = [(2, 1, 4, None), (2, 2, 3, None), (2, 3, 1, 2**40), (2, 4, 5, None)]
+    assert_same_rows(found, of_small + of_huge)
+
+
 def test_few_or_no_candidates(spark):
     two = quantise(corpora.table(spark, [(1, [1.0]), (2, [-0.5])], SCHEMA))
     none = quantise(corpora.table(spark, [], SCHEMA))
