@@ -11,6 +11,11 @@ SETTINGS = {
     # Adaptive execution splits the hot keys of every lookup join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # This rule drops a join whose table turns out empty, but keeps the other side's shuffle with
+    # its hot key unsplit. Without it, the empty table is broadcast.
+    "spark.sql.adaptive.optimizer.excludedRules": (
+        "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+    ),
     "spark.sql.session.timeZone": "UTC",
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -56,6 +56,19 @@ def test_a_hot_pair_is_split_over_several_tasks(spark, nothing_broadcast, hot_pa
     assert "skew=true" in executed_lookup_plan(spark, spark.read.parquet(hot_pair_messages))
 
 
+def test_a_hot_pair_stays_spread_when_every_block_has_been_lifted(
+    spark, nothing_broadcast, settings, hot_pair_messages
+):
+    # The log is too large to broadcast, but what is left of it after the shuffle is not.
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "1k"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lifted = frame(spark, [record(0, "desk:bot", "true"), record(1, "desk:bot", "false")])
+    flagged = flag_blocked(spark.read.parquet(hot_pair_messages), lifted)
+    tasks = flagged.groupBy(F.spark_partition_id(), "is_blocked").count()
+    per_task = [task["count"] for task in tasks.collect()]
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_a_hot_pair_is_split_in_a_stream(spark, nothing_broadcast, hot_pair_messages, tmp_path):
     plans = []
     Runner(spark, str(tmp_path / "output"), str(tmp_path / "progress")).on_each_batch(
