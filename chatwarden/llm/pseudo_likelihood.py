@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under the corpus' own model.
 
 Words are counted over the whole corpus. The frequent ones are tokens of their own, and every other
-is the token of its ending, whose probability is shared evenly among the rare words with that
-ending. The network is trained on all documents: each task goes through its own partition, and the
+is the token of its ending, whose probability is shared among the rare words with that ending in
+proportion to their counts. The counts grow with the corpus, so they stay a table that scoring
+joins. The network is trained on all documents: each task goes through its own partition, and the
 tasks' parameters are averaged after every epoch.
 """
 
@@ -17,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatwarden.llm.arrays import positions_in, sum_runs
+from chatwarden.llm.arrays import offsets_of, positions_in, sum_runs
 from chatwarden.llm.tasks import Batches, Columns, chunks, derive_columns, map_partitions
 from chatwarden.llm.window_network import (
     N_PARAMETERS,
@@ -27,35 +28,36 @@ from chatwarden.llm.window_network import (
     contexts_of,
 )
 from chatwarden.llm.words import Words
-from chatwarden.sources.scratch import temporary_table
+from chatwarden.sources.scratch import materialize, temporary_table
 
 _ENDINGS, _ENDING_LENGTH = 512, 2
 _FIRST_ENDING = N_TOKENS - _ENDINGS
 # The chunks of text whose words are counted, or whose examples are shuffled, in one go.
 _CHUNKS_PER_POOL = 64
+# Each ending has room for a word that was never seen, which counts less than any that was.
+_UNSEEN_COUNT = 0.5
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The keys of the `frequent` words, and for each token its count and its number of words."""
+    """The keys of the `frequent` words, and the count of each token."""
 
     frequent: np.ndarray
     token_counts: np.ndarray
-    token_words: np.ndarray
 
-    def tokens(self, words: Words) -> np.ndarray:
-        """The token of each word."""
-        keys = _word_keys(words)
+    def tokens(self, keys: np.ndarray) -> np.ndarray:
+        """The token of each word, given its key."""
         ranks = positions_in(keys, self.frequent)
         return np.where(ranks >= 0, ranks, _FIRST_ENDING + (keys & _ENDINGS - 1)).astype(np.int16)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A lexicon, and the parameters of the network that predicts its tokens."""
+    """A lexicon, the network that predicts its tokens, and the `(key, count)` of every word."""
 
     lexicon: Lexicon
     parameters: np.ndarray
+    word_counts: DataFrame
 
 
 def train_masked_model(
@@ -66,17 +68,17 @@ def train_masked_model(
     The same seed and partitions give the same model. Without words, all tokens are equally likely.
     """
     texts = documents.select("text")
-    lexicon = _count_words(texts)
+    word_counts = materialize(_count_words(texts), "word-counts")
+    lexicon = _lexicon_of(word_counts)
     parameters = WindowNetwork.untrained(lexicon.token_counts, seed).parameters
     for epoch in range(epochs):
-        model = MaskedModel(lexicon, parameters)
-        train = partial(_train_partition, model=model, mask_rate=mask_rate, seed=(seed, epoch))
+        train = partial(_train_partition, lexicon, parameters, mask_rate, (seed, epoch))
         trained = map_partitions(texts, train, "place int, value float, n_examples bigint")
         mean = F.sum(F.col("value") * F.col("n_examples").cast("double")) / F.sum("n_examples")
         averaged = trained.groupBy("place").agg(mean.alias("value")).toArrow()
         parameters = parameters.copy()
         parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
-    return MaskedModel(lexicon, parameters)
+    return MaskedModel(lexicon, parameters, word_counts)
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -88,18 +90,42 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFra
     A null or empty text has no words, a log-likelihood of 0 and a null perplexity. Each row is
     scored on its own, repeated or without an id; other columns are ignored.
     """
-    sharing = np.log(model.lexicon.token_words)
+    scored = _score_tokens(documents, model.lexicon, model.parameters)
+    numbered = scored.withColumn("row_no", F.monotonically_increasing_id())
+    with temporary_table(numbered, "token-scores") as rows:
+        log_counts = (
+            rows.select("row_no", F.explode("rare_keys").alias("key"))
+            .join(model.word_counts.hint("shuffle_hash"), "key", "left")
+            .groupBy("row_no")
+            .agg(F.sum(F.log(F.coalesce("count", F.lit(_UNSEEN_COUNT)))).alias("log_counts"))
+        )
+        total = F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))
+        scores = (
+            rows.join(log_counts, "row_no", "left")
+            .select("doc_id", "n_words", total.alias("log_likelihood"))
+            .withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+        )
+        return materialize(scores, "likelihoods")
+
+
+def _score_tokens(documents: DataFrame, lexicon: Lexicon, parameters: np.ndarray) -> DataFrame:
+    """The keys of each text's rare words, and its log-likelihood if they all had a count of one."""
+    sharing = np.log(lexicon.token_counts + _UNSEEN_COUNT)
+    sharing[:_FIRST_ENDING] = 0
 
     def compute(chunk: pa.RecordBatch) -> Columns:
         words = Words(chunk["text"])
-        tokens = model.lexicon.tokens(words)
+        keys = _word_keys(words)
+        tokens = lexicon.tokens(keys)
         contexts = contexts_of(tokens, words.per_text, slice(None))
-        logs = WindowNetwork(model.parameters).log_probabilities(contexts, tokens)
-        return words.per_text, sum_runs(logs - sharing[tokens], words.per_text)
+        logs = WindowNetwork(parameters).log_probabilities(contexts, tokens)
+        rare = np.flatnonzero(tokens >= _FIRST_ENDING)
+        offsets = np.searchsorted(rare, offsets_of(words.per_text))
+        rare_keys = pa.ListArray.from_arrays(offsets, keys[rare])
+        return words.per_text, sum_runs(logs - sharing[tokens], words.per_text), rare_keys
 
-    added = "n_words bigint, log_likelihood double"
-    scored = derive_columns(documents.select("doc_id", "text"), compute, added, ["doc_id"])
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
+    added = "n_words bigint, log_likelihood double, rare_keys array<bigint>"
+    return derive_columns(documents.select("doc_id", "text"), compute, added, ["doc_id"])
 
 
 def _word_keys(words: Words) -> np.ndarray:
@@ -113,37 +139,40 @@ def _pooled(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pool)
 
 
-def _count_words(texts: DataFrame) -> Lexicon:
+def _count_words(texts: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[Columns]:
         for keys in _pooled(_word_keys(Words(chunk["text"])) for chunk in chunks(batches)):
             yield np.unique(keys, return_counts=True)
 
     counted = map_partitions(texts, count, "key bigint, count bigint")
-    totals = counted.groupBy("key").agg(F.sum("count").alias("count"))
-    with temporary_table(totals, "word-counts") as words:
-        top = words.orderBy(F.desc("count"), "key").limit(_FIRST_ENDING).toArrow()
-        ending = F.col("key").bitwiseAND(_ENDINGS - 1)
-        endings = words.groupBy(ending).agg(F.sum("count"), F.count("*")).collect()
+    return counted.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def _lexicon_of(word_counts: DataFrame) -> Lexicon:
+    top = word_counts.orderBy(F.desc("count"), "key").limit(_FIRST_ENDING).toArrow()
+    ending = F.col("key").bitwiseAND(_ENDINGS - 1)
     frequent, counts = top["key"].to_numpy(), top["count"].to_numpy()
-    # Each ending has room for one word more than were seen.
-    token_counts, token_words = np.zeros(N_TOKENS), np.ones(N_TOKENS)
+    token_counts = np.zeros(N_TOKENS)
     token_counts[: len(counts)] = counts
-    for number, total, distinct in endings:
+    for number, total in word_counts.groupBy(ending).agg(F.sum("count")).collect():
         have_own_token = frequent & _ENDINGS - 1 == number
         token_counts[_FIRST_ENDING + number] = total - counts[have_own_token].sum()
-        token_words[_FIRST_ENDING + number] += distinct - have_own_token.sum()
-    return Lexicon(frequent, token_counts, token_words)
+    return Lexicon(frequent, token_counts)
 
 
 def _train_partition(
-    batches: Batches, model: MaskedModel, mask_rate: float, seed: tuple[int, int]
+    lexicon: Lexicon,
+    parameters: np.ndarray,
+    mask_rate: float,
+    seed: tuple[int, int],
+    batches: Batches,
 ) -> Iterator[Columns]:
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    trainer = Trainer(model.parameters)
+    trainer = Trainer(parameters)
 
     def examples(chunk: pa.RecordBatch) -> np.ndarray:
         words = Words(chunk["text"])
-        tokens = model.lexicon.tokens(words)
+        tokens = lexicon.tokens(_word_keys(words))
         masked = np.flatnonzero(random.random(len(tokens)) < mask_rate)
         return np.column_stack([contexts_of(tokens, words.per_text, masked), tokens[masked]])
 

@@ -55,6 +55,20 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
     assert shuffled.perplexity > 90
 
 
+def test_rare_words_are_as_likely_as_their_own_counts_make_them(spark):
+    # Made-up words: more frequent ones than there are tokens, and rare ones with the same ending.
+    frequent = " ".join(f"word{n}x" for n in range(N_TOKENS))
+    counts = {"oftenzq": 10, "twicezq": 2, "oncezq": 1, "neverzq": 0}
+    corpus = [frequent] * 11 + [f"{word} " * count for word, count in counts.items()]
+    model = train_masked_model(corpora.texts(spark, list(enumerate(corpus))))
+    rows = [*enumerate(counts), (4, "oftenzq oftenzq"), (4, "oncezq oncezq")]
+    scores = sorted(score_pseudo_likelihood(corpora.texts(spark, rows), model).collect())
+    often, twice, once, never, both_once, both_often = (row.log_likelihood for row in scores)
+    gains = [often - once, twice - once, both_often - both_once]
+    assert np.exp(gains) == pytest.approx([10, 2, 100], rel=1e-4)
+    assert never < once
+
+
 def test_odd_rows_are_each_scored(spark, model):
     long = phrases(1, 40_000)
     rows = [(1, None), (2, " ... "), (3, long), (3, long), (None, "never seen")]
