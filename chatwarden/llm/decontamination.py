@@ -1,32 +1,28 @@
 """Finding benchmark items inside training documents, with DataFrame operations alone.
 
-1. Each item takes the largest window size that fits into it wherever it may lie in a document.
-   Documents are cut into windows of those sizes at every fourth word, and items at every word, so
-   a copied item always shares a whole window with the document.
-2. A SimHash fingerprint has four blocks of 16 bits. If two fingerprints differ in at most `radius`
-   bits, one block differs in at most a quarter of that. Items are indexed under all such variants
-   of their blocks (multi-index hashing, Norouzi et al., 2012), so no such pair is lost.
-3. A matching window tells where the item would lie, and that span is compared with it exactly.
-
-Documents are never shuffled. The benchmark is broadcast in shards of bounded size, one at a time.
+1. An item's anchors are its rarest shingles, so many that the others together weigh too little for
+   a leak. Every span that is similar enough thus holds an anchor, however it was edited (prefix
+   filtering, Chaudhuri et al., 2006).
+2. The shingle at every word of every document is looked up among the anchors.
+3. All spans of the passage around an anchor are compared with the item exactly.
+
+Only those passages are shuffled. The benchmark is broadcast in shards of bounded size, one at a
+time.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatwarden.llm.window_hashes import WINDOW_SIZES, window_fingerprints
 from chatwarden.operators.frames import evaluate_once, lookup
 from chatwarden.operators.scans import total_before
 from chatwarden.sources.scratch import Store, materialize, workspace
 
-_STRIDE = 4
-_BLOCKS, _BLOCK_BITS = 4, 16
 _WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+# More than rounding can add to a similarity, so that a span at the very threshold holds an anchor.
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -35,13 +31,13 @@ class LeakSearch:
 
     `min_similarity` is the weighted share of an item's distinct shingles that a span must hold. A
     shingle weighs ln(1 + items / items that have it), so the phrases of a template count little.
-    A shard has at most `shard_rows` index rows and words, plus those of its last item; an item
-    has about 500 at the default radius. Each shard costs one pass over the documents.
+    A span is longer than the item by a quarter and four words, to allow for words that were put in.
+    A shard has at most `shard_rows` anchors and shingles, plus those of its last item. Each shard
+    costs one pass over the documents.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 7
     shard_rows: int = 2_000_000
 
 
@@ -51,11 +47,11 @@ def find_leaks(
     """`(doc_id, item_id, similarity, word_start)` for each item that lies in a document.
 
     The inputs are `(doc_id, text)` and `(item_id, text)`. Words are runs of letters, marks and
-    digits in any case, so punctuation and spacing hide nothing. A verbatim copy is always found,
-    anywhere in a text of any length, and an edited one if some window stays within the radius.
+    digits in any case, so punctuation and spacing hide nothing. Every copy that is similar enough
+    is found, verbatim or edited, anywhere in a text of any length.
     `word_start` counts the words before the most similar passage, the first one if several tie.
 
-    Null and empty texts match nothing, nor does an item with fewer words than a shingle or five.
+    Null and empty texts match nothing, nor does an item with fewer words than a shingle.
     Repeated rows count once, rows without an id are left out, other columns are ignored, and an
     empty table gives no rows.
     """
@@ -63,11 +59,11 @@ def find_leaks(
     texts = documents.where(F.isnotnull("doc_id")).select("doc_id", _hashed_words().alias("words"))
     with workspace(documents.sparkSession, "leaks") as store:
         items = store(_prepare_items(benchmark, search, store))
-        shards = items.groupBy("shard").agg(F.collect_set("window_size")).collect()
+        shards = [row.shard for row in items.select("shard").distinct().collect()]
         found = []
         # Each shard is a query of its own; in a single one, all would be broadcast together.
-        for shard, sizes in shards or [(0, WINDOW_SIZES[:1])]:
-            matches = _matches(texts, items.where(F.col("shard") == shard), sizes, search, store)
+        for shard in shards or [0]:
+            matches = _matches(texts, items.where(F.col("shard") == shard), search)
             found.append(store(_best_matches(matches)))
         return materialize(_best_matches(reduce(DataFrame.union, found)), "leaks")
 
@@ -85,115 +81,104 @@ def _hashed_words() -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def _shingles(words: str, length: int) -> Column:
-    """The hashes of all runs of `length` words; a shorter array is a single run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length)))
+def _shingle_starts(length: int) -> Column:
+    """Where each run of `length` of the `words` starts; a shorter array is a single run."""
+    return F.sequence(F.lit(0), F.greatest(F.size("words") - length, F.lit(0)))
 
 
-def _block_errors(radius: int) -> list[int]:
-    """Every way in which the closest block of two fingerprints within `radius` can differ."""
-    counts = range(radius // _BLOCKS + 1)
-    flipped = (bits for count in counts for bits in combinations(range(_BLOCK_BITS), count))
-    return [sum(1 << bit for bit in bits) for bits in flipped]
+def _shingle_at(start: Column, length: int) -> Column:
+    return F.xxhash64(*(F.get("words", start + place) for place in range(length)))
 
 
-def _block_keys() -> Column:
-    """One key for each block of a window's fingerprint, from its size, number and bits."""
-    keys = [
-        F.shiftleft(F.col("size") * _BLOCKS + block, _BLOCK_BITS)
-        + F.shiftrightunsigned("fingerprint", block * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1)
-        for block in range(_BLOCKS)
-    ]
-    return F.explode(F.array(*keys))
+def _shingles(length: int) -> Column:
+    return F.transform(_shingle_starts(length), lambda start: _shingle_at(start, length))
 
 
 def _prepare_items(benchmark: DataFrame, search: LeakSearch, store: Store) -> DataFrame:
-    """The usable items with their `words`, shingle `weights`, `window_size` and `shard`."""
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + _STRIDE - 1 <= F.size("words"))
+    """The usable items with their `shingles` and `weights`, heaviest first, and their `shard`.
+
+    The first `n_anchors` shingles are the anchors, and a span is `span_length` shingles long.
+    """
     items = store(
         benchmark.where(F.isnotnull("item_id"))
         .select("item_id", _hashed_words().alias("words"))
         .distinct()
-        .withColumn("window_size", F.array_max(fitting))
-        .where(F.isnotnull("window_size") & (F.size("words") >= search.shingle_words))
+        .where(F.size("words") >= search.shingle_words)
         .withColumn("item_no", F.monotonically_increasing_id())
     )
-    shingle = F.explode(F.array_distinct(_shingles("words", search.shingle_words)))
+    shingle = F.explode(F.array_distinct(_shingles(search.shingle_words)))
     shingles = items.select("item_no", shingle.alias("shingle"))
     weight = F.log1p(items.count() / F.col("count")).alias("weight")
     weights = (
         lookup(shingles, shingles.groupBy("shingle").count(), ["shingle"], "inner")
         .groupBy("item_no")
-        .agg(F.sort_array(F.collect_list(F.struct("shingle", weight))).alias("weights"))
-    )
-    windows = (F.size("words") - F.col("window_size") + 1).cast("bigint")
-    rows = windows * _BLOCKS * len(_block_errors(search.radius)) + F.size("words")
-    placed = total_before(items, ["item_no"], rows, "shard", store)
-    return placed.withColumn("shard", F.expr(f"shard DIV {search.shard_rows}")).join(
-        weights, "item_no"
+        .agg(F.sort_array(F.collect_list(F.struct(weight, "shingle")), asc=False).alias("entries"))
+        .selectExpr("item_no", "entries.shingle AS shingles", "entries.weight AS weights")
+        .withColumn("n_anchors", _anchor_count(search))
     )
-
-
-def _block_index(items: DataFrame, sizes: Sequence[int], radius: int) -> DataFrame:
-    """Every window of every item, under each key that a window within `radius` may have."""
-    windows = window_fingerprints(items.select("item_no", "words", "window_size"), sizes, stride=1)
+    slack = F.expr("size(words) DIV 8 + 2").cast("int")
+    span_length = F.size("words") + 2 * slack - search.shingle_words + 1
+    sized = items.select("item_no", "item_id", span_length.alias("span_length"))
+    weighed = store(sized.join(weights, "item_no"))
+    rows = F.size("shingles").cast("bigint") + F.col("n_anchors")
+    placed = total_before(weighed, ["item_no"], rows, "shard", store)
+    return placed.withColumn("shard", F.expr(f"shard DIV {search.shard_rows}"))
+
+
+def _anchor_count(search: LeakSearch) -> Column:
+    """The fewest of the first `weights` that add up to more than a similar span can lack."""
+
+    def take(taken: Column, weight: Column) -> Column:
+        more = F.struct((taken["spare"] - weight).alias("spare"), (taken["n"] + 1).alias("n"))
+        return F.when(taken["spare"] >= 0, more).otherwise(taken)
+
+    spare = (1 - search.min_similarity + _ROUNDING_MARGIN) * _total(F.col("weights"))
+    return F.aggregate("weights", F.struct(spare.alias("spare"), F.lit(0).alias("n")), take)["n"]
+
+
+def _passages(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Runs of `words`, from `passage_start` on, that cover all spans with an anchor of an item."""
+    anchor = F.explode(F.slice("shingles", 1, F.col("n_anchors")))
+    anchors = items.select("item_no", "span_length", anchor.alias("shingle"))
+    start, span_length = F.col("start"), F.col("span_length")
+    # Anchors in the same stretch of a text give the same passage, which is then compared once.
+    stretch = start - start % span_length
+    first = F.greatest(stretch - span_length, F.lit(0))
+    passage = F.slice("words", first + 1, stretch + 2 * span_length + search.shingle_words - first)
     return (
-        windows.where(F.col("size") == F.col("window_size"))
-        .withColumn("key", _block_keys())
-        .withColumn("error", F.explode(F.lit(_block_errors(radius))))
-        .select(
-            F.col("key").bitwiseXOR(F.col("error")).alias("key"),
-            F.col("fingerprint").alias("item_fingerprint"),
-            F.col("start").alias("start_in_item"),
-            F.size("words").alias("item_words"),
-            "item_no",
-        )
+        texts.withColumn("start", F.explode(_shingle_starts(search.shingle_words)))
+        .withColumn("shingle", _shingle_at(start, search.shingle_words))
+        .join(F.broadcast(anchors), "shingle")
+        .select("doc_id", "item_no", first.alias("passage_start"), passage.alias("words"))
+        .distinct()
     )
 
 
-def _matches(
-    texts: DataFrame, items: DataFrame, sizes: Sequence[int], search: LeakSearch, store: Store
-) -> DataFrame:
+def _matches(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The spans of `texts` that are similar enough to an item of one shard."""
-    index = store(_block_index(items, sizes, search.radius))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    item_start = F.greatest(F.col("start") - F.col("start_in_item"), F.lit(0))
-    # The span is a little wider than the item, to allow for words that were put in.
-    slack = F.expr("item_words DIV 8 + 2").cast("int")
-    first = F.greatest(item_start - slack, F.lit(0))
-    span = F.slice("words", first + 1, item_start - first + F.col("item_words") + slack)
-    spare = _spare_words(search).alias("spare_words")
-    candidates = (
-        window_fingerprints(texts, sizes, _STRIDE)
-        .withColumn("key", _block_keys())
-        .join(F.broadcast(index), "key")
-        .where(distance <= search.radius)
-        .select("doc_id", "item_no", first.alias("span_start"), span.alias("span"))
-        .join(F.broadcast(items.select("item_no", "item_id", "words", "weights", spare)), "item_no")
-        .where(F.size(F.array_except("words", "span")) <= F.col("spare_words"))
+    passages = _passages(texts, items, search).join(F.broadcast(items), "item_no")
+    # Each shingle's rank among those of the item, counted from 1; 0 if it is not one of them.
+    ranks = F.transform(
+        _shingles(search.shingle_words),
+        lambda shingle: F.array_position("shingles", shingle).cast("int"),
+    )
+    # A span loses nothing by moving on to its first shared shingle, so only those are starts.
+    spans = (
+        evaluate_once(passages, "ranks", ranks)
+        .withColumn("item_weight", _total(F.col("weights")))
+        .select("*", F.posexplode("ranks").alias("start", "rank"))
+        .where(F.col("rank") > 0)
     )
-    candidates = evaluate_once(candidates, "span", _shingles("span", search.shingle_words))
-    present = F.filter("weights", lambda entry: F.array_contains("span", entry["shingle"]))
-    share = F.round(_total_weight(present) / _total_weight(F.col("weights")), 12)
-    first_shared = F.get(F.array_intersect("span", "weights.shingle"), 0)
-    word_start = F.col("span_start") + F.array_position("span", first_shared) - 1
+    span = F.slice("ranks", F.col("start") + 1, F.col("span_length"))
+    held = F.sort_array(F.array_distinct(F.array_remove(span, 0)))
+    weight = _total(F.transform(held, lambda rank: F.element_at("weights", rank)))
+    word_start = (F.col("passage_start") + F.col("start")).cast("bigint")
     return (
-        evaluate_once(candidates, "similarity", share)
+        evaluate_once(spans, "similarity", F.round(weight / F.col("item_weight"), 12))
         .where(F.col("similarity") >= search.min_similarity)
         .select("doc_id", "item_id", "similarity", word_start.alias("word_start"))
     )
 
 
-def _spare_words(search: LeakSearch) -> Column:
-    """How many distinct words of an item a span can lack and still be similar enough.
-
-    Beyond the words before the end of the first shingle, each one that is lacking costs at least
-    the shingle that ends with its first use. This dismisses most chance matches cheaply.
-    """
-    spare_weight = (1 - search.min_similarity) * _total_weight(F.col("weights"))
-    return F.ceil(spare_weight / F.array_min("weights.weight")) + search.shingle_words - 1
-
-
-def _total_weight(entries: Column) -> Column:
-    return F.aggregate(entries["weight"], F.lit(0.0), lambda total, weight: total + weight)
+def _total(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight)

@@ -1,5 +1,6 @@
 import math
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -20,6 +21,27 @@ def simhash(hashes):
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
+def shingles(words):
+    return set(zip(*(words[skip:] for skip in range(5))))
+
+
+def brute_force_leaks(documents, items, min_similarity):
+    """Compare every span of every document with every item that it shares a shingle with."""
+    uses = Counter(shingle for item in items for shingle in shingles(item))
+    for item_id, item in enumerate(items):
+        weights = {s: math.log1p(len(items) / uses[s]) for s in shingles(item)}
+        width, total = len(item) + 2 * (len(item) // 8 + 2), math.fsum(weights.values())
+        for doc_id, words in enumerate(documents):
+            held = {
+                start: math.fsum(weights.get(s, 0) for s in shingles(words[start : start + width]))
+                for start in range(len(words))
+                if tuple(words[start : start + 5]) in weights
+            }
+            similarity = round(max(held.values(), default=0) / total, 9)
+            if similarity >= min_similarity:
+                yield doc_id, item_id, similarity, max(held, key=held.get)
+
+
 def test_window_fingerprints_are_majorities_in_methods_that_the_jvm_compiles(spark, capsys):
     random = Random(0)
     arrays = [[random.getrandbits(64) - 2**63 for _ in range(n)] for n in (0, 1, 9, 70)]
@@ -58,40 +80,53 @@ def test_copies_of_any_length_are_found_wherever_they_lie(spark):
     assert sorted(map(tuple, leaks.collect())) == [*expected, (100, 20, 1.0, 40_000)]
 
 
-def test_edited_copies_are_found_exactly_when_a_window_is_within_the_radius(spark):
+def test_edited_copies_are_found_exactly_when_they_are_similar_enough(spark):
     template = distinct_words("t", 8)
     item, other = template + distinct_words("a", 32), template + distinct_words("b", 32)
     random, edited = Random(3), []
     for n in range(80):
         changed = random.sample(range(len(item)), 1 + n % 2)
         edited.append([f"x{n}" if place in changed else word for place, word in enumerate(item)])
-    vocabulary = [(0, word) for word in {word for words in edited for word in words}]
-    hashes = dict(corpora.texts(spark, vocabulary).selectExpr("text", "xxhash64(text)").collect())
-
-    def prints(words, stride):
-        starts = range(0, len(words) - 33 + 1, stride)
-        return [simhash([hashes[word] for word in words[i : i + 33]]) for i in starts]
-
-    def shingles(words):
-        return set(zip(*(words[skip:] for skip in range(5))))
-
     weights = {s: math.log(1 + 2 / (1 + (s in shingles(other)))) for s in shingles(item)}
     similar = {
         n: sum(weights.get(s, 0) for s in shingles(words)) / sum(weights.values())
         for n, words in enumerate(edited)
     }
     similar = {n: similarity for n, similarity in similar.items() if similarity >= 0.8}
-    expected = {
-        n: similarity
-        for n, similarity in similar.items()
-        if any((a ^ b).bit_count() <= 7 for a in prints(edited[n], 4) for b in prints(item, 1))
-    }
     leaks = find_leaks(
         corpora.texts(spark, [(n, " ".join(words)) for n, words in enumerate(edited)]),
         corpora.table(spark, [(0, " ".join(item)), (1, " ".join(other))], ITEMS),
     )
-    assert dict(leaks.select("doc_id", "similarity").collect()) == pytest.approx(expected)
-    assert len(expected) >= 0.9 * len(similar) > 30
+    assert dict(leaks.select("doc_id", "similarity").collect()) == pytest.approx(similar)
+    assert len(similar) > 33
+
+
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(min_similarity=0.5, shard_rows=300)])
+def test_lengthened_and_shortened_copies_are_found_as_by_brute_force(spark, search):
+    # Made-up items and edits. Some items share a template, and one repeats itself.
+    items = [distinct_words(f"i{n}", n) for n in (9, 14, 24, 37, 59, 130)]
+    items += [distinct_words("t", 12) + distinct_words(prefix, 20) for prefix in "abc"]
+    items.append(distinct_words("r", 7) * 4)
+    random, documents = Random(5), []
+    for item in items:
+        cut, middle = len(item) * 15 // 100, len(item) // 2
+        copies = [item[cut:], item[:-cut], item[:middle] + item[middle + 1 :]]
+        copies += [item[middle:] + item[:middle], item[cut:] + distinct_words("y", 50) + item]
+        for count in (3, 5, 10, 11, 40):
+            for place in (middle, random.randrange(len(item))):
+                copies.append(item[:place] + distinct_words("x", count) + item[place:])
+        for copy in copies:
+            before, after = (distinct_words(side, random.randrange(200)) for side in "pq")
+            documents += [copy, before + copy + after]
+    leaks = find_leaks(
+        corpora.texts(spark, list(enumerate(map(" ".join, documents)))),
+        corpora.table(spark, list(enumerate(map(" ".join, items))), ITEMS),
+        search,
+    )
+    found = [(*row[:2], round(row.similarity, 9), row.word_start) for row in leaks.collect()]
+    expected = sorted(brute_force_leaks(documents, items, search.min_similarity))
+    assert len(found) == len(expected) > 100
+    assert sorted(found) == expected
 
 
 def test_no_query_broadcasts_more_than_one_shard(spark, monkeypatch):
