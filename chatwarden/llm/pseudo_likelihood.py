@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatwarden.llm.arrays import offsets_of, positions_in, sum_runs
+from chatwarden.llm.arrays import offsets_of, places_in_run, positions_in, sum_runs
 from chatwarden.llm.tasks import Batches, Columns, chunks, derive_columns, map_partitions
 from chatwarden.llm.window_network import (
     N_PARAMETERS,
@@ -60,10 +60,8 @@ class MaskedModel:
     word_counts: DataFrame
 
 
-def train_masked_model(
-    documents: DataFrame, epochs: int = 2, mask_rate: float = 0.15, seed: int = 0
-) -> MaskedModel:
-    """Train on the `text` of all rows. In each epoch, a new `mask_rate` of all words is predicted.
+def train_masked_model(documents: DataFrame, epochs: int = 2, seed: int = 0) -> MaskedModel:
+    """Train on the `text` of all rows. Every word is predicted once, in one of the `epochs`.
 
     The same seed and partitions give the same model. Without words, all tokens are equally likely.
     """
@@ -72,7 +70,7 @@ def train_masked_model(
     lexicon = _lexicon_of(word_counts)
     parameters = WindowNetwork.untrained(lexicon.token_counts, seed).parameters
     for epoch in range(epochs):
-        train = partial(_train_partition, lexicon, parameters, mask_rate, (seed, epoch))
+        train = partial(_train_partition, lexicon, parameters, epoch, epochs, seed)
         trained = map_partitions(texts, train, "place int, value float, n_examples bigint")
         mean = F.sum(F.col("value") * F.col("n_examples").cast("double")) / F.sum("n_examples")
         averaged = trained.groupBy("place").agg(mean.alias("value")).toArrow()
@@ -161,19 +159,19 @@ def _lexicon_of(word_counts: DataFrame) -> Lexicon:
 
 
 def _train_partition(
-    lexicon: Lexicon,
-    parameters: np.ndarray,
-    mask_rate: float,
-    seed: tuple[int, int],
-    batches: Batches,
+    lexicon: Lexicon, parameters: np.ndarray, epoch: int, epochs: int, seed: int, batches: Batches
 ) -> Iterator[Columns]:
-    random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+    random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
     trainer = Trainer(parameters)
 
     def examples(chunk: pa.RecordBatch) -> np.ndarray:
         words = Words(chunk["text"])
         tokens = lexicon.tokens(_word_keys(words))
-        masked = np.flatnonzero(random.random(len(tokens)) < mask_rate)
+        # The epochs take turns. Which one begins follows from the text alone, since the order of
+        # rows may change from pass to pass.
+        first_turns = sum_runs(tokens, words.per_text).astype(np.int64)
+        turns = np.repeat(first_turns, words.per_text) + places_in_run(words.per_text)
+        masked = np.flatnonzero(turns % epochs == epoch)
         return np.column_stack([contexts_of(tokens, words.per_text, masked), tokens[masked]])
 
     for pooled in _pooled(map(examples, chunks(batches))):

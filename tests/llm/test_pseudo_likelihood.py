@@ -1,10 +1,14 @@
 import math
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
+from chatwarden.llm import pseudo_likelihood
 from chatwarden.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from chatwarden.llm.tasks import map_partitions
 from chatwarden.llm.window_network import N_PARAMETERS, N_TOKENS, WindowNetwork, contexts_of
 from tests.llm import corpora
 
@@ -69,6 +73,24 @@ def test_rare_words_are_as_likely_as_their_own_counts_make_them(spark):
     assert never < once
 
 
+@pytest.mark.parametrize("epochs", [2, 3])
+def test_every_word_is_a_training_target_once(spark, monkeypatch, epochs):
+    targets, random = [], np.random.default_rng(0)
+
+    def also_in_this_process(rows, compute, schema):
+        table = rows.toArrow()
+        # After a shuffle, rows may arrive in another order in every pass.
+        list(compute(table.take(random.permutation(len(table))).to_batches(7)))
+        return map_partitions(rows, compute, schema)
+
+    monkeypatch.setattr(pseudo_likelihood, "map_partitions", also_in_this_process)
+    monkeypatch.setattr(pseudo_likelihood.Trainer, "learn", lambda *call: targets.extend(call[-1]))
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    rows = [(n, " ".join(f"text{n}word{place}" for place in range(n))) for n in range(50)]
+    train_masked_model(corpora.texts(spark, rows), epochs)
+    assert len(targets) == len(set(targets)) == sum(range(50))
+
+
 def test_odd_rows_are_each_scored(spark, model):
     long = phrases(1, 40_000)
     rows = [(1, None), (2, " ... "), (3, long), (3, long), (None, "never seen")]
