@@ -3,6 +3,7 @@
 The objective is the constant Potts model (Traag et al., 2011): a community must hold more tie
 weight per pair of members than a fixed density. Unlike modularity, this does not lump ever larger
 groups together as the graph grows, and a hub that writes to everybody cannot pull them into one.
+Nodes, communities and ties stay on the executors; only the short list of hubs may be broadcast.
 """
 
 from itertools import count
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.operators.convergence import require_convergence
-from chatwarden.operators.frames import lookup
+from chatwarden.operators.frames import lookup, on_executors
 from chatwarden.sources.scratch import materialize, workspace
 
 # If all nodes moved at once, two friends would swap places forever.
@@ -19,6 +20,8 @@ _MOVING_SHARE = 0.7
 # Nodes that join a community together also pay for the pairs among themselves. Only so many are
 # let in that their gain covers this multiple of that cost, or everybody would flock to a hub.
 _CROWDING_MARGIN = 4
+# A node's options are dealt into one lane for so many ties, so that no task weighs all of a hub's.
+_TIES_PER_LANE = 256
 
 
 def find_communities(
@@ -34,12 +37,13 @@ def find_communities(
 
         def move_nodes(graph: DataFrame, assignment: DataFrame) -> DataFrame:
             """Improve an assignment of `(node, size, community)`."""
+            hubs = store(_hubs(graph))
             for sweep in sweeps:
                 require_convergence("community detection", sweep, max_sweeps)
-                wishes = store(_best_options(graph, assignment, density))
-                assignment = _grant_some(wishes, density, seed=sweep)
+                wishes = store(_best_options(graph, hubs, assignment, density))
+                assignment = store(_grant_some(wishes, density, seed=sweep))
                 if wishes.agg(F.zeroifnull(F.sum("advantage"))).first()[0] <= negligible:
-                    return store(assignment)
+                    return assignment
 
         ties = between = store(ties)
         negligible = tolerance * ties.agg(F.zeroifnull(F.sum("weight"))).first()[0]
@@ -61,7 +65,7 @@ def _each_alone(nodes: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, assignment: DataFrame) -> DataFrame:
     """Replace the node in `column` with its community."""
     labels = assignment.select(F.col("node").alias(column), F.col("community").alias("_label"))
-    joined = lookup(rows, labels, [column], "inner")
+    joined = lookup(rows, on_executors(labels), [column], "inner")
     return joined.withColumn(column, F.col("_label")).drop("_label")
 
 
@@ -78,29 +82,63 @@ def _collapse(ties: DataFrame, assignment: DataFrame) -> DataFrame:
 def _merge_gain(ties: DataFrame, groups: DataFrame, density: float) -> float:
     """How much all worthwhile merges of two neighbours would add to the objective."""
     for end in ("node", "neighbour"):
-        ties = lookup(ties, groups.select("node", "size").toDF(end, f"{end}_size"), [end])
+        sizes = groups.select("node", "size").toDF(end, f"{end}_size")
+        ties = lookup(ties, on_executors(sizes), [end])
     gain = F.col("weight") - density * F.col("node_size") * F.col("neighbour_size")
     return ties.where(gain > 0).agg(F.zeroifnull(F.sum(gain))).first()[0]
 
 
-def _best_options(ties: DataFrame, assignment: DataFrame, density: float) -> DataFrame:
+def _hubs(ties: DataFrame) -> DataFrame:
+    """`(hub, n_lanes)` for the few nodes whose ties do not fit into one lane."""
+    n_lanes = F.ceil(F.count("*") / _TIES_PER_LANE).alias("n_lanes")
+    return ties.groupBy(F.col("node").alias("hub")).agg(n_lanes).where(F.col("n_lanes") > 1)
+
+
+def _with_lane_count(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    return rows.join(hubs, F.col("node") == F.col("hub"), "left").fillna(1, ["n_lanes"]).drop("hub")
+
+
+def _options(ties: DataFrame, hubs: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Each node's tie `weight` to every `option`: its own and its neighbours' communities.
+
+    One shuffle by `node` and `lane` serves both these sums and the choice among them.
+    """
+    sizes = assignment.groupBy("community").agg(F.sum("size").alias("option_size"))
+    offers = lookup(assignment, on_executors(sizes), ["community"]).select(
+        F.col("node").alias("neighbour"), F.col("community").alias("option"), "option_size"
+    )
+    offered = (
+        ties.select("node", "neighbour", "weight")
+        .union(assignment.select("node", "node", F.lit(0.0)))
+        .join(on_executors(offers), "neighbour")
+    )
+    return (
+        _with_lane_count(offered, hubs)
+        .withColumn("lane", F.pmod(F.xxhash64("option"), F.col("n_lanes")))
+        .repartition("node", "lane")
+        .groupBy("node", "lane", "option", "option_size")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _best_options(
+    ties: DataFrame, hubs: DataFrame, assignment: DataFrame, density: float
+) -> DataFrame:
     """Add each node's best `option` of its own and its neighbours' communities, and its `gain`.
 
     `advantage` is how much better that is than staying.
     """
-    options = (
-        _relabel(ties.select("node", "neighbour", "weight"), "neighbour", assignment)
-        .union(assignment.select("node", "community", F.lit(0.0)))
-        .groupBy("node", F.col("neighbour").alias("option"))
-        .agg(F.sum("weight").alias("weight"))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+    choosers = _with_lane_count(assignment, hubs).select(
+        "node", "size", "community", every_lane.alias("lane")
     )
-    sizes = assignment.groupBy("community").sum("size").toDF("option", "option_size")
     stays = F.col("option") == F.col("community")
     others = F.col("option_size") - F.when(stays, F.col("size")).otherwise(0)
     # Rounding keeps the order in which weights were added up from breaking ties.
     gain = F.round(F.col("weight") - density * F.col("size") * others, 6)
     return (
-        lookup(lookup(options, sizes, ["option"]), assignment, ["node"])
+        _options(ties, hubs, assignment)
+        .join(on_executors(choosers), ["node", "lane"])
         .groupBy("node", "size", "community")
         .agg(
             F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "option")).alias("best"),
@@ -117,4 +155,5 @@ def _grant_some(wishes: DataFrame, density: float, seed: int) -> DataFrame:
     lot = F.xxhash64("node", F.lit(str(seed))) / 2.0**64 + 0.5
     moves = (lot < _MOVING_SHARE) & (lot * _CROWDING_MARGIN * crowding_cost <= F.col("gain"))
     community = F.when(moves, F.col("option")).otherwise(F.col("community"))
-    return lookup(wishes, crowds, ["option"]).select("node", "size", community.alias("community"))
+    crowded = lookup(wishes, on_executors(crowds), ["option"])
+    return crowded.select("node", "size", community.alias("community"))

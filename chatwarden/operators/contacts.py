@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatwarden.operators.frames import lookup
+from chatwarden.operators.frames import lookup, on_executors
 
 
 def users(messages: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def weighted_ties(messages: DataFrame) -> DataFrame:
     relations = _relations(messages)
     fan_out = relations.groupBy("writer").agg(F.count_if(~F.col("is_mutual")).alias("n_unanswered"))
     weight = F.when(F.col("is_mutual"), 1.0).otherwise(1 / F.sqrt(1 + F.col("n_unanswered")))
-    weighted = lookup(relations, fan_out, ["writer"]).withColumn("weight", weight)
+    weighted = lookup(relations, on_executors(fan_out), ["writer"]).withColumn("weight", weight)
     return _both_directions(weighted, "weight")
 
 

@@ -39,6 +39,15 @@ def lookup(
     return left.join(right, matches, how).drop("_key_hash", *aliases.values())
 
 
+def on_executors(table: DataFrame) -> DataFrame:
+    """Let the join with `table` shuffle both sides, however small their files look.
+
+    Every broadcast is gathered on the driver first. For a table that grows with the data and is
+    joined on each pass of an iteration, that adds up to many times its size.
+    """
+    return table.hint("merge")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

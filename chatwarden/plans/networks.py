@@ -7,7 +7,7 @@ from chatwarden.functions.keys import fingerprint, pair_key
 from chatwarden.operators.blocking import count_blockers, flag_blocked_keys
 from chatwarden.operators.communities import find_communities
 from chatwarden.operators.contacts import mutual_contacts, users, weighted_ties
-from chatwarden.operators.frames import lookup
+from chatwarden.operators.frames import lookup, on_executors
 from chatwarden.operators.graphs import connected_components, nearest_sources
 from chatwarden.operators.pagerank import page_rank
 from chatwarden.operators.verdicts import BLOCKED, MASKED, Rules, count_outcomes
@@ -90,14 +90,16 @@ def chat_communities(
         .agg(F.count("*").alias("n_messages"), *count_outcomes(BLOCKED, MASKED)),
         "pairs",
     )
+    communities = find_communities(weighted_ties(pairs), density, tolerance)
     members = materialize(
         users(pairs)
-        .join(find_communities(weighted_ties(pairs), density, tolerance), "node", "left")
+        .join(on_executors(communities), "node", "left")
         .select("node", F.coalesce("community", "node").alias("community")),
         "members",
     )
+    figures = _community_figures(members, pairs, rules.block_log)
     return (
-        lookup(members, _community_figures(members, pairs, rules.block_log), ["community"])
+        lookup(members, on_executors(figures), ["community"])
         .withColumnRenamed("node", "user_id")
         .drop("community")
     )
@@ -106,7 +108,8 @@ def chat_communities(
 def _sent_by_members(members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per sending `node`, its message counts and how many stayed inside its community."""
     for end in ("sender", "recipient"):
-        pairs = lookup(pairs, members.toDF(f"{end}_id", f"{end}_community"), [f"{end}_id"])
+        labels = members.toDF(f"{end}_id", f"{end}_community")
+        pairs = lookup(pairs, on_executors(labels), [f"{end}_id"])
     is_internal = F.col("sender_community") == F.col("recipient_community")
     return pairs.groupBy(F.col("sender_id").alias("node")).agg(
         *(F.sum(name).alias(name) for name in ("n_messages", "n_blocked", "n_masked")),
@@ -119,8 +122,8 @@ def _community_figures(members: DataFrame, pairs: DataFrame, block_log: DataFram
     usual = F.lit(pairs.agg(F.zeroifnull(trouble / volume)).first()[0])
     trouble_share = (trouble + _PRIOR_MESSAGES * usual) / (volume + _PRIOR_MESSAGES)
     return (
-        members.join(_sent_by_members(members, pairs), "node", "left")
-        .join(count_blockers(block_log, "node"), "node", "left")
+        members.join(on_executors(_sent_by_members(members, pairs)), "node", "left")
+        .join(on_executors(count_blockers(block_log, "node")), "node", "left")
         .fillna(0)
         .groupBy("community")
         .agg(
