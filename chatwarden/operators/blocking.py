@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatwarden.functions.keys import blocked_user, blocker, is_plain_key, pair_key
-from chatwarden.operators.changelog import RuleHistory, active_keys
+from chatwarden.operators.bloom import sift
+from chatwarden.operators.changelog import RuleHistory, active_keys, switches_on
 from chatwarden.operators.frames import lookup
 
 
@@ -16,6 +17,12 @@ def with_pair_key(messages: DataFrame) -> DataFrame:
     return messages.withColumn("pair_key", pair_key())
 
 
+def sift_by_blocks(messages: DataFrame, block_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add `pair_key`, and split into the messages whose pair may ever be blocked and the rest."""
+    ever_blocked = block_log.where(switches_on()).select(F.col("record_key").alias("pair_key"))
+    return sift(with_pair_key(messages), ever_blocked, "pair_key")
+
+
 def flag_blocked_keys(rows: DataFrame, block_log: DataFrame) -> DataFrame:
     """Add `is_blocked`: whether the row's `pair_key` is active now."""
     blocks = active_keys(block_log, "pair_key").withColumn("_listed", F.lit(True))

@@ -4,6 +4,8 @@ All bits of a key lie in one 64-bit word, which makes a query a single equi-join
 key, about one absent key in two hundred is reported as maybe present.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +15,32 @@ _KEYS_PER_WORD = 4
 _BITS_SET_PER_KEY = 6
 _WORDS_PER_ROW = 1024
 
+# The size of a filter that every task gets a copy of: 16 MB, or two bytes for 8 million keys.
+MAX_COPIED_WORDS = 2 * 1024**2
+
 
 def _word_no(key: str, n_words: int) -> Column:
     return F.pmod(F.xxhash64(key), n_words)
 
 
 def _bits(key: str) -> Column:
-    def set_bit(word: Column, probe: Column) -> Column:
-        # A shift uses only the lowest six bits of its distance.
-        return word.bitwiseOR(F.call_function("shiftleft", one, F.hash(probe, key)))
-
     one = F.lit(1).cast("bigint")
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_BITS_SET_PER_KEY)), one - one, set_bit)
+    hashes = [F.hash(F.lit(probe), key) for probe in range(1, _BITS_SET_PER_KEY + 1)]
+    # A shift uses only the lowest six bits of its distance.
+    bits = [F.call_function("shiftleft", one, place) for place in hashes]
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
 
 
 def build_filter(keys: DataFrame, key: str) -> DataFrame:
     """The filter of the distinct keys in column `key`, as rows of `(first_word, words)`."""
-    n_words = keys.count() // _KEYS_PER_WORD + 1
+    return _filter_rows(keys, key, _words_needed(keys))
+
+
+def _words_needed(keys: DataFrame) -> int:
+    return keys.count() // _KEYS_PER_WORD + 1
+
+
+def _filter_rows(keys: DataFrame, key: str, n_words: int) -> DataFrame:
     blank = keys.sparkSession.range(n_words).withColumn("bits", F.lit(0))
     word_no = F.col("word_no")
     return (
@@ -51,3 +62,19 @@ def flag_possible_members(rows: DataFrame, key: str, bloom: DataFrame, flag: str
     probes = rows.withColumns({"_word_no": _word_no(key, n_words), "_bits": _bits(key)})
     all_set = F.col("_word").bitwiseAND(F.col("_bits")) == F.col("_bits")
     return lookup(probes, words, ["_word_no"]).select(*rows.columns, all_set.alias(flag))
+
+
+def sift(
+    rows: DataFrame, keys: DataFrame, key: str, max_words: int = MAX_COPIED_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose `key` may be in `keys` and the rest.
+
+    Only the first part needs to enter a join with `keys`. If they are too many for `max_words`,
+    that part takes more needless rows, but it never misses one. Each part reads `rows` anew.
+    """
+    n_words = min(_words_needed(keys), max_words)
+    in_order = F.sort_array(F.collect_list(F.struct("first_word", "words")))
+    words = _filter_rows(keys, key, n_words).select(F.flatten(in_order["words"])).scalar()
+    word = F.get(words, _word_no(key, n_words).cast("int"))
+    missing_bits = _bits(key).bitwiseAND(F.bitwise_not(word))
+    return rows.where(missing_bits == 0), rows.where(missing_bits != 0)

@@ -4,6 +4,7 @@ import re
 from itertools import permutations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from chatwarden.operators.blocking import block_history, flag_blocked, flag_blocked_when_stamped
@@ -158,6 +159,28 @@ def test_finding_communities_broadcasts_neither_users_nor_ties(spark, tmp_path,
     assert kinds == {"SortMergeJoin"}
 
 
+def test_remoderation_shuffles_few_of_the_texts(spark, tmp_path, settings, monkeypatch, capsys):
+    # Made-up long messages; one sender in a hundred is blocked a day after writing.
+    text = "w" * 2000
+    sent = [chat(n, f"user{n % 100}", "desk", text) for n in range(2000)]
+    later_block = record(0, "desk:user7", "true", at(days=1))
+    data_dir = write_dataset(tmp_path, chat_messages=sent, block_log=[later_block])
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.collect()
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    changes = stored_messages.remoderation_merge(spark, data_dir).collect()
+    assert sorted(changes) == [(n, "delete", text, None) for n in range(7, 2000, 100)]
+    plans, unit = capsys.readouterr().out, {"B": 1, "KiB": 1024, "MiB": 1024**2}
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plans)
+    assert 0 < sum(float(size) * unit[name] for size, name in sizes) < len(sent) * len(text) / 4
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, sample_data):
     plan = plan_of(blocks.most_blocked_weekly(spark, sample_data))
     assert re.search("WindowGroupLimit .*Partial", plan)
